@@ -1,13 +1,13 @@
 """Building, reading and encoding the nested ``body`` column."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.functions.quoting import literal
-from clickloom.schema import PATH_OF, STRUCT_PATHS, path_tree
+from clickloom.schema import EVENT_TYPE, PATH_OF, STRUCT_PATHS, path_tree
 
 
 def nested(by_path: Mapping[str, str]) -> Column:
@@ -32,9 +32,23 @@ def leaf_path(name: str) -> str:
     return f"body.{PATH_OF[name]}"
 
 
-def with_leaves(by_name: Mapping[str, Column]) -> Column:
-    """``body`` with some leaves replaced. Null structs stay null."""
-    return reduce(lambda body, name: body.withField(PATH_OF[name], by_name[name]), by_name, F.col("body"))
+def with_leaves(by_name: Mapping[str, str], create_structs: bool = False) -> Column:
+    """``body`` with some leaves replaced by SQL expressions.
+
+    A null struct above such a leaf stays null, unless ``create_structs`` is set. The struct is built in one go
+    because a chain of ``withField`` calls on deep paths grows exponentially.
+    """
+
+    def build(path: str, data_type: StructType, changes: dict | str | None) -> str:
+        if not isinstance(changes, dict):
+            return changes or path
+        members = ", ".join(
+            f"'{field.name}', {build(f'{path}.{field.name}', field.dataType, changes.get(field.name))}"
+            for field in data_type
+        )
+        return f"named_struct({members})" if create_structs else f"if({path} is null, null, named_struct({members}))"
+
+    return F.expr(build("body", EVENT_TYPE, path_tree({PATH_OF[name]: value for name, value in by_name.items()})))
 
 
 def null_structs() -> Column:

@@ -23,6 +23,12 @@ _FITTING_KINDS = {
     TEXT_LIST: "in ('VOID', 'ARRAY<VOID>', 'ARRAY<STRING>')",
 }
 
+# A dump that differs from JSON only in its quotes and in None: no escapes, no trailing commas, ordinary numbers.
+_PLAIN_VALUE = r"""(?:'[^'"\\\x00-\x1f]*+'|None|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:e[-+]?[0-9]++)?|\[\]|\{\})"""
+_PLAIN_MEMBER = rf"(?:'[A-Za-z]*+': |[\[{{](?![\]}}]))*+{_PLAIN_VALUE}[\]}}]*+"
+_PLAIN_DUMP = rf"\A{_PLAIN_MEMBER}(?:, {_PLAIN_MEMBER})*+\z"
+_NONE_OUTSIDE_STRINGS = r"\G((?:[^'N]++|'[^']*+')*+)None"
+
 _JSON_KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 
 
@@ -46,11 +52,15 @@ def parse_json_events(lines: DataFrame, column: str = "raw_text") -> DataFrame:
 def parse_dumped_events(lines: DataFrame, column: str = "raw_text") -> DataFrame:
     """Read events that were printed as Python dictionaries. Adds ``parsed``, and ``body`` where it is true.
 
-    The text is only ever parsed, never run.
+    The text is only ever parsed, never run. Nearly every line is plain enough to be respelled as JSON inside
+    the JVM; only the others, such as those with escapes, reach Python's own parser.
     """
     ship_library_with_tasks()
-    as_json = F.udf(python_literal_to_json, "string", useArrow=True)
-    typed = _with_typed_body(lines.withColumn("_json", as_json(column)), "_json")
+    by_python = F.udf(_python_literal_to_json, "string", useArrow=True)(F.when(~F.col("_plain"), F.col(column)))
+    respelled = F.replace(F.regexp_replace(column, _NONE_OUTSIDE_STRINGS, "$1null"), F.lit("'"), F.lit('"'))
+    marked = lines.withColumn("_plain", F.col(column).rlike(_PLAIN_DUMP))
+    as_json = marked.withColumn("_json", F.when(F.col("_plain"), respelled).otherwise(by_python))
+    typed = _with_typed_body(as_json, "_json")
     parsed = F.isnotnull(DOCUMENT) & ~F.col("mistyped")
     return typed.select(*lines.columns, parsed.alias("parsed"), F.when(parsed, F.col("body")).alias("body"))
 
@@ -66,24 +76,27 @@ def _with_typed_body(lines: DataFrame, column: str) -> DataFrame:
     return typed.withColumn("mistyped", mistyped)
 
 
-def python_literal_to_json(text: str | None) -> str | None:
+def _python_literal_to_json(text: str | None) -> str | None:
     """Rewrite a literal of dictionaries, lists, strings, numbers and ``None`` as JSON. Anything else gives none."""
     if text is None:
         return None
     try:
         with warnings.catch_warnings(action="ignore"):
-            return json.dumps(_json_value(ast.literal_eval(text)), allow_nan=False)
+            return _json_text(ast.literal_eval(text))
     except (SyntaxError, ValueError, TypeError, RecursionError, MemoryError):
         return None
 
 
-def _json_value(value: Any) -> Any:
+def _json_text(value: Any) -> str:
     if isinstance(value, dict):
-        return {_json_value(key): _json_value(member) for key, member in value.items()}
+        keys = (json.dumps(key if isinstance(key, str) else _json_text(key)) for key in value)
+        return "{" + ",".join(f"{key}:{_json_text(member)}" for key, member in zip(keys, value.values())) + "}"
     if isinstance(value, list):
-        return [_json_value(element) for element in value]
-    if value is None or type(value) in (str, int, float):
-        return value
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    if type(value) in (int, float):
+        return repr(value).replace("inf", "1e999")
+    if value is None or isinstance(value, str):
+        return json.dumps(value)
     raise TypeError(f"an event holds no {type(value).__name__}")
 
 

@@ -68,20 +68,12 @@ def make_event_ids_unique(events: DataFrame) -> DataFrame:
     ``reissued``. An event without the struct that holds the id gets that struct, otherwise empty.
     """
     ids = not_null(fields(events, "event_no", "event_id"), "event_id")
-    keepers = ids.groupBy("event_id").agg(F.min("event_no").alias("event_no"))
+    keepers = ids.groupBy(F.col("event_id").alias("kept_id")).agg(F.min("event_no").alias("event_no"))
     # Joining on the event number, not on the id, leaves no trace of an id that many events share.
-    marked = events.dropDuplicates(["event_no"]).join(keepers.withColumnRenamed("event_id", "kept_id"), "event_no", "left")
-    holder = PATH_OF["event_id"].rpartition(".")[0]
-    empty_holder = F.from_json(F.lit("{}"), events.schema["body"].dataType[holder].dataType)
-    prepared = marked.withColumns(
-        {
-            "old_event_id": leaf("event_id"),
-            "reissued": F.isnull("kept_id"),
-            "body": F.col("body").withField(holder, F.coalesce(f"body.{holder}", empty_holder)),
-        }
-    )
-    new_id = F.coalesce("kept_id", F.expr(_unused_long_id(events)))
-    return prepared.withColumn("body", with_leaves({"event_id": new_id})).drop("kept_id")
+    marked = events.dropDuplicates(["event_no"]).join(keepers, "event_no", "left")
+    body = with_leaves({"event_id": f"coalesce(kept_id, {_unused_long_id(events)})"}, create_structs=True)
+    mended = marked.withColumns({"old_event_id": leaf("event_id"), "reissued": F.isnull("kept_id"), "body": body})
+    return mended.drop("kept_id")
 
 
 def _unused_long_id(events: DataFrame) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.draws import DEFAULT_SEED, Chance
-from clickloom.functions.nesting import leaf, with_leaves
+from clickloom.functions.nesting import leaf, leaf_path, with_leaves
 from clickloom.operators.columns import with_draws
 from clickloom.operators.sessions import SESSION, START, session_steps
 from clickloom.operators.shape import not_null
@@ -39,6 +39,6 @@ def copy_sessions(events: DataFrame, copies: int, base_time: int, seed: int = DE
     repeated = originals.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     repeated = with_draws(repeated, {"new_session_id": RECIPES["session_id"]}, [*SESSION, "copy_no"], seed)
     repeated = with_draws(repeated, {"new_event_id": RECIPES["event_id"]}, ["event_no", "copy_no"], seed)
-    changes = {name: leaf(name) + F.col("shift") for name in TIME_LEAVES}
-    changes |= {"session_id": F.col("new_session_id"), "event_id": F.col("new_event_id")}
+    changes = {name: f"{leaf_path(name)} + shift" for name in TIME_LEAVES}
+    changes |= {"session_id": "new_session_id", "event_id": "new_event_id"}
     return repeated.select("event_no", "copy_no", "user_no", with_leaves(changes).alias("body"))

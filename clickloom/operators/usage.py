@@ -93,10 +93,12 @@ def roll_up_devices(events: DataFrame) -> DataFrame:
     groupings = [[*levels[:depth], "user_no", "session_id"] for depth in range(len(levels) + 1)]
     depth = sum(1 - F.grouping(level) for level in levels).alias("depth")
     sessions = named.groupingSets(groupings, *groupings[-1]).agg(depth, F.count("*").alias("events"))
+    is_session = F.isnotnull("user_no") & F.isnotnull("session_id")
     users = sessions.groupBy("depth", *levels, "user_no").agg(
-        F.sum("events").alias("events"), F.count_if(F.isnotnull("user_no") & F.isnotnull("session_id")).alias("sessions")
+        F.sum("events").alias("events"), F.count_if(is_session).alias("sessions")
     )
-    totals = users.groupBy("depth", *levels).agg(
+    empty_total = events.sparkSession.sql("select 0 as depth, 0L as events, 0L as sessions")
+    totals = users.unionByName(empty_total, allowMissingColumns=True).groupBy("depth", *levels).agg(
         F.sum("events").alias("events"), F.count("user_no").alias("users"), F.sum("sessions").alias("sessions")
     )
     return totals.fillna(ALL, levels)

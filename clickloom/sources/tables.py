@@ -47,8 +47,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read a table's files as a stream with its declared schema, ``files_per_batch`` at a time."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a plain path for a folder, whereas a pattern also matches a table that is one file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream with its declared schema."""
+    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Read a Parquet file, or a folder to which files are added, as a stream."""
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    # A stream takes a plain path for a folder, whereas a pattern also matches a single file.
+    pattern = f"{parent}{separator}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

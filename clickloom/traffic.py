@@ -1,6 +1,5 @@
 """The end-to-end entry points: make traffic, then report on it, send it in the background, or export it."""
 
-import time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,11 +36,6 @@ class Traffic(NamedTuple):
     base_time: int
     seed: int = DEFAULT_SEED
 
-    @classmethod
-    def starting_now(cls, preset: Preset, seed: int = DEFAULT_SEED) -> "Traffic":
-        """Traffic whose sessions start at the current second."""
-        return cls(preset, int(time.time()), seed)
-
     def events_for(self, users: DataFrame, tasks: int | None = None) -> DataFrame:
         """The events of every ``user_no``."""
         return generate_events(users.select("user_no"), self.preset, self.base_time, self.seed, tasks=tasks)

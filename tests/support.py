@@ -4,13 +4,14 @@ import json
 import math
 import sys
 from collections import Counter
-from collections.abc import Hashable, Iterable, Mapping
+from collections.abc import Hashable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.plans import all_jobs
 from clickloom.sources.tables import SCHEMAS
@@ -28,6 +29,30 @@ def rows_of(frame: DataFrame) -> list[dict[str, Any]]:
     return frame.toArrow().to_pylist()
 
 
+def grouped(rows: Iterable[Any], *keys: Hashable) -> dict[Any, list[Any]]:
+    """Rows by the value of one key, or by the tuple of several, in their given order."""
+    groups: dict[Any, list[Any]] = {}
+    for row in rows:
+        groups.setdefault(row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys), []).append(row)
+    return groups
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def query(data_dir: str, sql: str) -> list[dict[str, Any]]:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -36,7 +61,7 @@ def query(data_dir: str, sql: str) -> list[dict[str, Any]]:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table().to_pylist()
+        return connection.sql(sql).to_arrow_table().to_pylist()
 
 
 def assert_same_rows(actual: list[dict[str, Any]], expected: list[dict[str, Any]]) -> None:
