@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.delivery.sender import LANE, NOT_BEFORE_MS, Route, as_requests, post
 from clickloom.delivery.transport import RUN_HEADER, Collector
+from clickloom.functions.quoting import literals
 from clickloom.operators.ordered import with_position
 from clickloom.operators.skew import find_heavy_groups
 from clickloom.session import task_count
@@ -41,8 +42,13 @@ def deliver(
     route: Route = Route(),
     keep_failed: bool = False,
 ) -> DataFrame:
-    """Post each event once, in any order, and return the stored receipts. Rows with equal ``key`` are copies."""
-    requests = as_requests(events, route=route).dropDuplicates(list(key))
+    """Post each event once, in any order, and return the stored receipts.
+
+    Rows with equal ``key`` are copies. For a table that has none, an empty ``key`` saves the only shuffle.
+    """
+    requests = as_requests(events, route=route)
+    if key:
+        requests = requests.dropDuplicates(list(key))
     receipts = StoredTable(events.sparkSession, f"{folder}/receipts")
     receipts.append(post(requests, collector, keep_failed), number=0)
     return receipts.read()
@@ -73,16 +79,17 @@ def deliver_in_lanes(
     if not receipts.commits() and not backlog.commits():
         _store_long_lanes(requests, key, backlog)
 
-    def send(wave: int, rows: DataFrame) -> None:
-        receipts.append(post(_arrange(rows, key, senders), collector), wave)
-
     if not backlog.commits():
-        send(0, requests)
+        receipts.append(post(_arrange(requests, key, senders), collector), number=0)
         return receipts.read()
 
     # There are fewer long lanes than tasks, which bounds both the collected and the broadcast rows.
     waiting = backlog.read()
     last_waves = dict(waiting.groupBy(LANE).max(_WAVE).collect())
+
+    def send(wave: int, rows: DataFrame) -> None:
+        receipts.append(post(_arrange(rows, key, senders, long_lanes=list(last_waves)), collector), wave)
+
     short_lanes = requests.where(~F.col(LANE).isin(*last_waves))
     send(0, short_lanes.unionByName(waiting.where(F.col(_WAVE) == 0).drop(_WAVE)))
     for wave in range(1, max(last_waves.values()) + 1):
@@ -102,15 +109,22 @@ def _store_long_lanes(requests: DataFrame, key: Sequence[str], backlog: StoredTa
         backlog.append(waves.drop("_position"), partition_by=[_WAVE])
 
 
-def _arrange(requests: DataFrame, key: Sequence[str], senders: int) -> DataFrame:
-    """Give each lane to one sender, in order and without copies, in a single shuffle."""
-    order = ["_sender", LANE, *key]
+def _arrange(requests: DataFrame, key: Sequence[str], senders: int, long_lanes: Sequence[int] = ()) -> DataFrame:
+    """Give each lane to one task, in order and without copies, in a single shuffle.
+
+    Short lanes share ``senders`` tasks. A long lane gets a task of its own, among the first to start.
+    """
+    task = f"{len(long_lanes)} + pmod({LANE}, {senders})"
+    if long_lanes:
+        own_tasks = literals(number for position, lane in enumerate(long_lanes) for number in (lane, position))
+        task = f"coalesce(try_element_at(map({own_tasks}), {LANE}), {task})"
+    order = ["_task", LANE, *key]
     return (
-        requests.withColumn("_sender", F.pmod(LANE, F.lit(senders)).cast("int"))
-        .repartitionById(senders, "_sender")
+        requests.withColumn("_task", F.expr(task).cast("int"))
+        .repartitionById(len(long_lanes) + senders, "_task")
         .dropDuplicates(order)
         .sortWithinPartitions(*order)
-        .drop("_sender")
+        .drop("_task")
     )
 
 

@@ -5,22 +5,16 @@ import re
 import secrets
 from collections import Counter
 from collections.abc import Callable, Mapping
-from typing import Any
 
 from clickloom.delivery.transport import ATTEMPT_HEADER, RUN_HEADER, Collector, Reply, Request, Transport
 
-_WELL_FORMED_ID = re.compile("event-([0-9a-f]{6})")
+# Inside a JSON string these quotes would be escaped, so this finds the event's id without parsing the body.
+_WELL_FORMED_ID = re.compile(rb'"eventId": ?"event-([0-9a-f]{6})"')
 _OK = Reply(200, "ok")
 _SERVER_ERROR = Reply(500, "server error")
 _UNAUTHORIZED = Reply(401, "unauthorized")
 
 
-def _value_at(event: Any, *keys: str) -> Any:
-    for key in keys:
-        event = event.get(key) if event else None
-    return event
-
-
 class DryRunClock:
     """A clock that starts at 0 and advances only when told to sleep."""
 
@@ -51,8 +45,7 @@ class FlakyTransport(AcceptingTransport):
     """
 
     def send(self, request: Request) -> Reply:
-        event_id = _value_at(json.loads(request.body), "eventInformation", "eventId")
-        match = _WELL_FORMED_ID.fullmatch(event_id or "")
+        match = _WELL_FORMED_ID.search(request.body)
         remainder = int(match[1], 16) % 10 if match else None
         if remainder == 0:
             raise ConnectionError("refused")
@@ -103,8 +96,8 @@ class EchoTransport(AcceptingTransport):
             "content_type": headers.get("content-type"),
             "api_version": headers.get("x-api-version"),
             "has_bearer": headers.get("authorization") == self._bearer,
-            "echoed_event_id": _value_at(event, "eventInformation", "eventId"),
-            "echoed_description": _value_at(event, "payload", "description"),
+            "echoed_event_id": (event.get("eventInformation") or {}).get("eventId"),
+            "echoed_description": (event.get("payload") or {}).get("description"),
             "arrival_no": self._arrivals[headers.get(RUN_HEADER)],
         }
         return Reply(200, json.dumps(echo))

@@ -74,7 +74,8 @@ def post(requests: DataFrame, collector: Collector, keep_failed: bool = False) -
     def post_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(_Sender(collector)) as sender:
             for batch in filter(len, batches):
-                outcomes = map(sender.attempt, *(batch[name].to_pylist() for name in _REQUEST_COLUMNS))
+                columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in _REQUEST_COLUMNS)
+                outcomes = map(sender.attempt, *columns)
                 added = [pa.array(values, kind) for values, kind in zip(zip(*outcomes), kinds)]
                 yield pa.record_batch(batch.select(kept_names).columns + added, names)
 

@@ -6,6 +6,7 @@ Text is parsed into a variant instead, which keeps the JSON type of every value.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from clickloom.functions.quoting import identifier
 
@@ -14,6 +15,12 @@ DOCUMENT = "document"
 # With this session setting the last of a repeated key counts. Without it, the whole text is refused.
 _ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+_SCALAR_PATTERNS = {
+    "string": r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"',
+    "long": r"-?(?:0|[1-9][0-9]{0,17}+)",
+    "double": r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,30}+)?(?:[eE][-+]?[0-9]{1,2}+)?",
+}
+
 
 def with_document(rows: DataFrame, column: str) -> DataFrame:
     """Add ``document``: the text of ``column`` as a variant, or null unless it is exactly one JSON object.
@@ -31,6 +38,20 @@ def with_document(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_sealed", sealed).withColumn(DOCUMENT, evaluated_once(document)).drop("_sealed")
 
 
+def canonical_pattern(data_type: DataType) -> str:
+    """A regular expression for JSON that surely fits a type: every key in order, with a fitting value or null.
+
+    ``from_json`` reads such text correctly, and several times faster than a check by way of a variant.
+    """
+    if isinstance(data_type, StructType):
+        members = ", ?".join(f'"{field.name}": ?{canonical_pattern(field.dataType)}' for field in data_type)
+        return rf"(?:\{{{members}\}}|null)"
+    if isinstance(data_type, ArrayType):
+        element = canonical_pattern(data_type.elementType)
+        return rf"(?:\[(?:{element}(?:, ?{element})*+)?\]|null)"
+    return f"(?:{_SCALAR_PATTERNS[data_type.typeName()]}|null)"
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` behind a one-row generator, which stops the optimizer from copying it into later filters."""
     return F.explode(F.array(value))

@@ -8,6 +8,7 @@ from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.sessions import SCREEN, SESSION, SESSION_ORDER, session_steps
 from clickloom.operators.shape import not_null
 from clickloom.operators.weighted import Lottery
+from clickloom.session import task_count
 from clickloom.vocabulary import MAX_EVENTS
 
 
@@ -33,7 +34,8 @@ def walk(plans: DataFrame, moves: DataFrame, max_screens: int = MAX_EVENTS, seed
     """One independent walk of the chain per ``plan_id``: a row with ``nav_no`` and ``screen_name`` per step."""
     lottery = Lottery(moves, given=["from_screen"], outcome=["to_screen"], weight="moves")
     bits = row_bits(seed, ["plan_id"])
-    walks = plans.selectExpr("plan_id", "string(null) as from_screen", "cast(array() as array<string>) as path")
+    spread = plans.select("plan_id").repartition(task_count(plans.sparkSession), "plan_id")
+    walks = spread.selectExpr("plan_id", "string(null) as from_screen", "cast(array() as array<string>) as path")
     for step in range(max_screens):
         # A walk that has ended draws on with the others, which keeps the plan one chain, but records no more.
         goes_on = f"size(path) = {step} and to_screen is not null"

@@ -9,7 +9,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.strict_json import DOCUMENT, evaluated_once, kind_at, value_at, with_document
+from clickloom.functions.strict_json import (
+    DOCUMENT,
+    canonical_pattern,
+    evaluated_once,
+    kind_at,
+    value_at,
+    with_document,
+)
 from clickloom.schema import EVENT_TYPE, INTEGER, LEAVES, PATH_OF, REAL, STRUCT_PATHS, TEXT, TEXT_LIST
 from clickloom.session import ship_library_with_tasks
 
@@ -40,7 +47,7 @@ def parse_json_events(lines: DataFrame, column: str = "raw_text") -> DataFrame:
     """
     verdict = (
         F.when(F.isnull(column) | ~F.col(column).rlike(r"[^ \t\n\r]"), "blank")
-        .when(F.isnull(DOCUMENT), "malformed")
+        .when(F.isnull("body"), "malformed")
         .when(F.col("mistyped"), "mistyped")
         .when(F.isnull(f"body.{PATH_OF['event_id']}"), "no_id")
         .otherwise("ok")
@@ -61,19 +68,21 @@ def parse_dumped_events(lines: DataFrame, column: str = "raw_text") -> DataFrame
     marked = lines.withColumn("_plain", F.col(column).rlike(_PLAIN_DUMP))
     as_json = marked.withColumn("_json", F.when(F.col("_plain"), respelled).otherwise(by_python))
     typed = _with_typed_body(as_json, "_json")
-    parsed = F.isnotnull(DOCUMENT) & ~F.col("mistyped")
+    parsed = F.isnotnull("body") & ~F.col("mistyped")
     return typed.select(*lines.columns, parsed.alias("parsed"), F.when(parsed, F.col("body")).alias("body"))
 
 
 def _with_typed_body(lines: DataFrame, column: str) -> DataFrame:
-    """Add ``document``, its cast to ``body``, and ``mistyped``: whether that cast converted or lost a value."""
-    body = F.try_variant_get(DOCUMENT, "$", EVENT_TYPE.simpleString())
-    lost_structs = [f"(body.{path} is null and not is_variant_null({value_at(path)}) "
-                    f"and {value_at(path)} is not null)" for path in STRUCT_PATHS]
+    """Add ``body``, null unless the text is one JSON object, and ``mistyped``: whether a value did not fit it."""
+    is_canonical = F.col("_is_canonical")
+    marked = lines.withColumn("_is_canonical", F.col(column).rlike(rf"\A{canonical_pattern(EVENT_TYPE)}\z"))
+    parsed = with_document(marked.withColumn("_unusual", F.when(~is_canonical, F.col(column))), "_unusual")
+    cast = F.try_variant_get(DOCUMENT, "$", EVENT_TYPE.simpleString())
+    body = F.when(is_canonical, F.from_json(column, EVENT_TYPE)).otherwise(cast)
+    lost_structs = [f"body.{path} is null and {kind_at(path)} != 'VOID'" for path in STRUCT_PATHS]
     converted_leaves = [f"not {kind_at(leaf.path)} {_FITTING_KINDS[leaf.data_type]}" for leaf in LEAVES]
     mistyped = F.expr(f"exists(array({', '.join(lost_structs + converted_leaves)}), wrong -> wrong is true)")
-    typed = with_document(lines, column).withColumn("body", evaluated_once(body))
-    return typed.withColumn("mistyped", mistyped)
+    return parsed.withColumn("body", evaluated_once(body)).withColumn("mistyped", F.isnotnull(DOCUMENT) & mistyped)
 
 
 def _python_literal_to_json(text: str | None) -> str | None:

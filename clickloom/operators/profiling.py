@@ -1,13 +1,14 @@
 """Statistics on the leaves of an event table. Repeated rows count once throughout."""
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from clickloom.functions.nesting import leaf_path
 from clickloom.functions.quoting import literals
-from clickloom.operators.shape import distinct_fields, not_null
+from clickloom.operators.shape import distinct_fields, fields, not_null
 from clickloom.schema import INTEGER, LEAVES, REAL, TEXT, TEXT_LIST
 
 # The categorical leaves, by the names that the audits report them under.
@@ -23,35 +24,32 @@ CATEGORICAL_LEAVES = {
     "language": "media_language",
 }
 
-# Per type: SQL for the text, the integer and the measure that together stand for a value.
-_VALUE_FORMS = {
-    TEXT: "{0}, null, double(length({0}))",
-    INTEGER: "null, {0}, double({0})",
-    REAL: "null, null, {0}",
-    TEXT_LIST: "to_json({0}), null, double(array_size({0}))",
-}
+# What a profile's range is taken over, for each type of value.
+_MEASURES = {TEXT: "length(value)", INTEGER: "value", REAL: "value", TEXT_LIST: "array_size(value)"}
 
 
 def profile_leaves(events: DataFrame) -> DataFrame:
     """Per leaf: its nulls, its exact number of distinct values, and the range of its values or lengths.
 
-    Copies add no distinct values, and a null is told apart by its event's number. So one pass of distinct
-    values answers everything, and the events themselves are never shuffled.
+    Copies add no distinct values, and a null is told apart by its event's number. So the distinct values
+    answer everything: each leaf is read once, and the events themselves are never shuffled.
     """
-    values = ", ".join(
-        f"{number}, {_VALUE_FORMS[leaf.data_type].format(leaf_path(leaf.name))}" for number, leaf in enumerate(LEAVES)
-    )
-    stacked = events.selectExpr("event_no", f"stack({len(LEAVES)}, {values}) as (leaf_no, text, number, measure)")
-    distinct = stacked.withColumn("event_no", F.when(F.isnull("measure"), F.col("event_no"))).distinct()
-    profile = distinct.groupBy("leaf_no").agg(
+    profile = reduce(DataFrame.unionByName, (_profile_type(events, data_type) for data_type in _MEASURES))
+    leaves = events.sparkSession.sql(f"select explode(array({literals(leaf.path for leaf in LEAVES)})) as leaf_path")
+    return leaves.join(profile, "leaf_path", "left").fillna(0, ["null_count", "distinct_count"])
+
+
+def _profile_type(events: DataFrame, data_type: DataType) -> DataFrame:
+    names, paths = zip(*((leaf.name, leaf.path) for leaf in LEAVES if leaf.data_type == data_type))
+    listed = fields(events, "event_no", *names).select("event_no", F.posexplode(F.array(*names)).alias("leaf", "value"))
+    distinct = listed.withColumn("event_no", F.when(F.isnull("value"), F.col("event_no"))).distinct()
+    measure = F.expr(_MEASURES[data_type]).cast("double")
+    return distinct.groupBy(F.expr(f"get(array({literals(paths)}), leaf)").alias("leaf_path")).agg(
         F.count("event_no").alias("null_count"),
-        F.count("measure").alias("distinct_count"),
-        F.min("measure").alias("low"),
-        F.max("measure").alias("high"),
+        F.count("value").alias("distinct_count"),
+        F.min(measure).alias("low"),
+        F.max(measure).alias("high"),
     )
-    paths = literals(leaf.path for leaf in LEAVES)
-    leaves = events.sparkSession.sql(f"select posexplode(array({paths})) as (leaf_no, leaf_path)")
-    return leaves.join(profile, "leaf_no", "left").drop("leaf_no").fillna(0, ["null_count", "distinct_count"])
 
 
 def _category_counts(events: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def roll_up_devices(events: DataFrame) -> DataFrame:
     # Reducing to sessions and then to users turns both distinct counts into plain ones.
     groupings = [[*levels[:depth], "user_no", "session_id"] for depth in range(len(levels) + 1)]
     depth = sum(1 - F.grouping(level) for level in levels).alias("depth")
-    sessions = named.groupingSets(groupings, *groupings[-1]).agg(depth, F.count("*").alias("events"))
+    finest = named.groupBy(*groupings[-1]).count()
+    sessions = finest.groupingSets(groupings, *groupings[-1]).agg(depth, F.sum("count").alias("events"))
     is_session = F.isnotnull("user_no") & F.isnotnull("session_id")
     users = sessions.groupBy("depth", *levels, "user_no").agg(
         F.sum("events").alias("events"), F.count_if(is_session).alias("sessions")

@@ -114,7 +114,7 @@ def send_flat_rows(rows: DataFrame, collector: Collector, folder: str) -> DataFr
     require_columns(rows, {"row_id": "bigint"} | FLAT_COLUMNS)
     identified, lacking = split_by_identity(rows)
     quarantined = store(lacking, f"{folder}/quarantine")
-    receipts = deliver(nest_flat_rows(identified, keep=["row_id"]), collector, folder, key=["row_id"])
+    receipts = deliver(nest_flat_rows(identified, keep=["row_id"]), collector, folder, key=[])
     sent = receipts.select("row_id", "event_id", F.lit("sent").alias("outcome"), "status", "message", "transport_error")
     set_aside = quarantined.select("row_id", "event_id", F.lit("quarantined").alias("outcome"))
     return sent.unionByName(set_aside, allowMissingColumns=True)
