@@ -10,6 +10,7 @@ from clickloom.functions.strict_json import text_at, with_document
 from clickloom.functions.times import monday_of, utc_date
 from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.shape import not_null
+from clickloom.operators.skew import join_evenly
 from clickloom.schema import PATH_OF
 
 
@@ -17,6 +18,10 @@ def _attempts(receipts: DataFrame, *columns: Column | str) -> DataFrame:
     return receipts.select("attempt_no", *columns).distinct()
 
 
+def _with_collector(attempts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    return join_evenly(attempts, runs.select("run_id", "collector_url"), ["run_id"], ["attempt_no"], how)
+
+
 def summarize_runs(runs: DataFrame, events: DataFrame, receipts: DataFrame) -> DataFrame:
     """For every run: how many of its events were attempted and delivered, and the ``run_state`` that follows."""
     per_event = _attempts(receipts, "event_no", "status", "transport_error", "sent_at").groupBy("event_no").agg(
@@ -46,10 +51,12 @@ def summarize_runs(runs: DataFrame, events: DataFrame, receipts: DataFrame) -> D
 def reconcile(runs: DataFrame, receipts: DataFrame, collector_lines: DataFrame) -> DataFrame:
     """Compare what was sent with what the collector logged, per captured run and event id, and give a ``verdict``."""
     captured = runs.where("is_captured").select("run_id")
-    sent = receipts.join(captured, "run_id").select("run_id", "event_id", "attempt_no", "event_no", "status")
-    logged = with_document(collector_lines.join(captured, "run_id"), "raw_text").select(
+    attempts = receipts.select("run_id", "event_id", "attempt_no", "event_no", "status")
+    sent = join_evenly(attempts, captured, ["run_id"], spread_by=["attempt_no"])
+    lines = with_document(collector_lines, "raw_text").select(
         "run_id", text_at(PATH_OF["event_id"]).alias("event_id"), "line_no"
     )
+    logged = join_evenly(lines, captured, ["run_id"], spread_by=["line_no"], sized_by=collector_lines)
     both_sides = not_null(sent.unionByName(logged, allowMissingColumns=True), "event_id").distinct()
     counts = both_sides.groupBy("run_id", "event_id").agg(
         F.count("attempt_no").alias("attempts"),
@@ -70,7 +77,7 @@ def reconcile(runs: DataFrame, receipts: DataFrame, collector_lines: DataFrame)
 def audit_pacing(receipts: DataFrame, runs: DataFrame) -> DataFrame:
     """For every run: its shortest rest between attempts, how many were too short, and its busiest second."""
     timings = receipts.select("run_id", "attempt_no", "sent_at", "elapsed_ms")
-    paced = timings.join(runs.select("run_id", "pause_ms"), "run_id", "left")
+    paced = join_evenly(timings, runs.select("run_id", "pause_ms"), ["run_id"], spread_by=["attempt_no"], how="left")
     attempts = scan_in_order(paced, ["run_id"], ["attempt_no"], following={"next_sent_at": "sent_at"})
     idle_us = F.unix_micros("next_sent_at") - F.unix_micros("sent_at") - F.col("elapsed_ms").cast("long") * 1000
     per_second = attempts.groupBy("run_id", "pause_ms", F.unix_seconds("sent_at")).agg(
@@ -121,7 +128,7 @@ def group_failures(receipts: DataFrame, runs: DataFrame) -> DataFrame:
     kind = ["status", "transport_error", "cause"]
     failed = receipts.where(~succeeded()).withColumn("cause", cause_of("message"))
     attempts = _attempts(failed, "run_id", "event_no", "sent_at", *kind)
-    return attempts.join(runs.select("run_id", "collector_url"), "run_id", "left").groupBy("collector_url", *kind).agg(
+    return _with_collector(attempts, runs, "left").groupBy("collector_url", *kind).agg(
         F.count("*").alias("attempts"),
         F.count_distinct("event_no").alias("events"),
         F.count_distinct("run_id").alias("runs"),
@@ -133,7 +140,7 @@ def latency_quantiles(receipts: DataFrame, runs: DataFrame, accuracy: int = 5000
     """Median and tail reply times per collector and week. A rank is off by at most one in ``accuracy``."""
     answered = not_null(receipts, "elapsed_ms").where(~F.col("transport_error"))
     week_start = monday_of(utc_date(F.unix_seconds("sent_at"))).alias("week_start")
-    replies = _attempts(answered, "run_id", week_start, "elapsed_ms").join(runs, "run_id")
+    replies = _with_collector(_attempts(answered, "run_id", week_start, "elapsed_ms"), runs, "inner")
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     estimates = F.percentile_approx("elapsed_ms", list(quantiles.values()), accuracy)
     return replies.groupBy("collector_url", "week_start").agg(

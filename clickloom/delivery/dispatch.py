@@ -15,7 +15,7 @@ from clickloom.delivery.sender import LANE, NOT_BEFORE_MS, Route, as_requests, p
 from clickloom.delivery.transport import RUN_HEADER, Collector
 from clickloom.functions.quoting import literals
 from clickloom.operators.ordered import with_position
-from clickloom.operators.skew import find_heavy_groups
+from clickloom.operators.skew import find_heavy_groups, join_evenly
 from clickloom.session import task_count
 from clickloom.sources.stored import StoredTable
 from clickloom.vocabulary import COMPACT
@@ -33,24 +33,30 @@ def run_lane() -> Column:
     return F.xxhash64("run_id")
 
 
+def with_run(events: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
+    """Join events to their rows of ``runs``, however many events one run has."""
+    return join_evenly(events, runs, ["run_id"], spread_by=["event_no"], how=how)
+
+
 def deliver(
     events: DataFrame,
     collector: Collector,
     folder: str,
     *,
     key: Sequence[str] = ("event_no",),
+    has_copies: bool = True,
     route: Route = Route(),
     keep_failed: bool = False,
 ) -> DataFrame:
     """Post each event once, in any order, and return the stored receipts.
 
-    Rows with equal ``key`` are copies. For a table that has none, an empty ``key`` saves the only shuffle.
+    Rows with equal ``key`` are copies. Saying that a table has none saves the only shuffle.
     """
     requests = as_requests(events, route=route)
-    if key:
+    if has_copies:
         requests = requests.dropDuplicates(list(key))
     receipts = StoredTable(events.sparkSession, f"{folder}/receipts")
-    receipts.append(post(requests, collector, keep_failed), number=0)
+    receipts.append(post(requests, collector, key, keep_failed), number=0)
     return receipts.read()
 
 
@@ -80,7 +86,7 @@ def deliver_in_lanes(
         _store_long_lanes(requests, key, backlog)
 
     if not backlog.commits():
-        receipts.append(post(_arrange(requests, key, senders), collector), number=0)
+        receipts.append(post(_arrange(requests, key, senders), collector, key), number=0)
         return receipts.read()
 
     # There are fewer long lanes than tasks, which bounds both the collected and the broadcast rows.
@@ -88,7 +94,7 @@ def deliver_in_lanes(
     last_waves = dict(waiting.groupBy(LANE).max(_WAVE).collect())
 
     def send(wave: int, rows: DataFrame) -> None:
-        receipts.append(post(_arrange(rows, key, senders, long_lanes=list(last_waves)), collector), wave)
+        receipts.append(post(_arrange(rows, key, senders, long_lanes=list(last_waves)), collector, key), wave)
 
     short_lanes = requests.where(~F.col(LANE).isin(*last_waves))
     send(0, short_lanes.unionByName(waiting.where(F.col(_WAVE) == 0).drop(_WAVE)))
@@ -130,7 +136,7 @@ def _arrange(requests: DataFrame, key: Sequence[str], senders: int, long_lanes:
 
 def deliver_runs(events: DataFrame, runs: DataFrame, collector: Collector, folder: str) -> DataFrame:
     """Post each event to its own run's ``collector_url``, in order. Events of unknown runs are not sent."""
-    addressed = events.join(runs.select("run_id", "collector_url"), "run_id")
+    addressed = with_run(events, runs.select("run_id", "collector_url"))
     route = Route(url=F.col("collector_url"), headers={RUN_HEADER: F.col("run_id")})
     return deliver_in_lanes(addressed, collector, folder, run_lane(), route=route)
 
@@ -139,7 +145,7 @@ def deliver_paced(
     events: DataFrame, runs: DataFrame, collector: Collector, folder: str, default_pause_ms: int = COMPACT.pause_ms
 ) -> DataFrame:
     """Post every run in order, resting for its ``pause_ms`` after each attempt, or for the default if it has none."""
-    paced = events.join(runs.select("run_id", "pause_ms"), "run_id", "left")
+    paced = with_run(events, runs.select("run_id", "pause_ms"), how="left")
     pause_ms = F.when(F.col("pause_ms") >= 0, F.col("pause_ms")).otherwise(default_pause_ms)
     return deliver_in_lanes(paced, collector, folder, run_lane(), route=Route(pause_ms=pause_ms))
 

@@ -104,8 +104,10 @@ def deliver_until_settled(
     carried = [name for name in events.columns if name != "body"] + ["event_id", "json_text"]
     pending, settled = events, None
     for attempt in range(1, max_attempts + 1):
-        route, key = Route(headers={ATTEMPT_HEADER: F.lit(attempt)}), ["event_no"] if attempt == 1 else []
-        receipts = deliver(pending, collector, f"{folder}/attempt-{attempt}", key=key, route=route, keep_failed=True)
+        route = Route(headers={ATTEMPT_HEADER: F.lit(attempt)})
+        receipts = deliver(
+            pending, collector, f"{folder}/attempt-{attempt}", has_copies=attempt == 1, route=route, keep_failed=True
+        )
         pending = receipts.where(retry).select(*carried)
         is_last = attempt == max_attempts or pending.isEmpty()
         finished = (receipts if is_last else receipts.where(~retry)).withColumn("attempts", F.lit(attempt))

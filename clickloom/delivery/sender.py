@@ -1,7 +1,8 @@
 """The one step that leaves the JVM: posting a partition's rows, in the order they come."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from types import MappingProxyType
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,7 +27,9 @@ NO_REPLY_STATUS = 500
 # What a receipt says about the attempt. free_ms is the lane's clock after the pause that follows it.
 OUTCOME_COLUMNS = "status int, message string, transport_error boolean, sent_ms bigint, elapsed_ms int, free_ms bigint"
 
-_REQUEST_COLUMNS = (LANE, NOT_BEFORE_MS, "_url", "_headers", "_body", "_pause_ms")
+_REQUEST_COLUMNS = (LANE, NOT_BEFORE_MS, "_url", "_body", "_pause_ms")
+# A column whose name starts like this holds the header named by the rest.
+_HEADER = "_header_"
 
 
 class Route(NamedTuple):
@@ -34,47 +37,52 @@ class Route(NamedTuple):
 
     :param url: where to post, instead of the collector's own address.
     :param pause_ms: how long the lane rests after the attempt, failed or not.
-    :param headers: further headers, such as an idempotency key. A null value leaves the header out.
+    :param headers: further headers. A null value leaves the header out.
     """
 
     url: Column | None = None
     pause_ms: Column | int = 0
-    headers: Mapping[str, Column] = {}
+    headers: Mapping[str, Column] = MappingProxyType({})
 
 
 def as_requests(events: DataFrame, lane: Column | int = 0, route: Route = Route()) -> DataFrame:
     """Prepare events for :func:`post`. They need a nested ``body`` or, if already encoded, a ``json_text``."""
-    headers = (part for name, value in route.headers.items() for part in (F.lit(name.lower()), value.cast("string")))
+    headers = {_HEADER + name.lower(): value.cast("string") for name, value in route.headers.items()}
     routed = events.withColumns(
         {
             LANE: F.lit(lane).cast("long"),
             NOT_BEFORE_MS: F.lit(0).cast("long"),
             "_url": F.lit(route.url).cast("string"),
-            "_headers": F.create_map(*headers) if route.headers else F.lit(None).cast("map<string, string>"),
-            "_pause_ms": F.lit(route.pause_ms).cast("long"),
+            "_pause_ms": F.coalesce(F.lit(route.pause_ms), F.lit(0)).cast("long"),
+            **headers,
         }
     )
     encoded = encode_json(routed) if "body" in events.columns else routed
     return encoded.withColumn("_body", F.col("json_text").cast("binary")).drop("json_text")
 
 
-def post(requests: DataFrame, collector: Collector, keep_failed: bool = False) -> DataFrame:
+def post(requests: DataFrame, collector: Collector, key: Sequence[str], keep_failed: bool = False) -> DataFrame:
     """Post every request and return its receipt: the event's other columns, and what came of the attempt.
 
-    With ``keep_failed``, the receipt of an undelivered event also has its ``json_text``.
-    The result is lazy, and every action on it sends again. Write it to a table once and read that.
+    The ``key`` columns identify an event. With ``keep_failed``, the receipt of an undelivered event also has its
+    ``json_text``. The result is lazy, and every action on it sends again: write it to a table once and read that.
     """
     ship_library_with_tasks()
-    dropped = set(_REQUEST_COLUMNS) - ({LANE, "_body"} if keep_failed else {LANE})
+    if collector.idempotency_header:
+        value = F.concat_ws("-", *key, F.hex(F.xxhash64("_body")))
+        requests = requests.withColumn(_HEADER + collector.idempotency_header.lower(), value)
+    header_columns = [name for name in requests.columns if name.startswith(_HEADER)]
+    arguments = [*_REQUEST_COLUMNS, *header_columns]
+    dropped = set(arguments) - ({LANE, "_body"} if keep_failed else {LANE})
     kept = [field for field in requests.schema if field.name not in dropped]
     kept_names = [field.name for field in kept]
     outcome = StructType.fromDDL(OUTCOME_COLUMNS)
     names, kinds = kept_names + outcome.names, to_arrow_schema(outcome).types
 
     def post_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(_Sender(collector)) as sender:
+        with closing(_Sender(collector, [name.removeprefix(_HEADER) for name in header_columns])) as sender:
             for batch in filter(len, batches):
-                columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in _REQUEST_COLUMNS)
+                columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in arguments)
                 outcomes = map(sender.attempt, *columns)
                 added = [pa.array(values, kind) for values, kind in zip(zip(*outcomes), kinds)]
                 yield pa.record_batch(batch.select(kept_names).columns + added, names)
@@ -88,8 +96,9 @@ def post(requests: DataFrame, collector: Collector, keep_failed: bool = False) -
 class _Sender:
     """One task's connection, and the clock of the lane that it is working through."""
 
-    def __init__(self, collector: Collector) -> None:
+    def __init__(self, collector: Collector, own_headers: Sequence[str]) -> None:
         self._collector = collector
+        self._own_headers = own_headers
         self._headers = collector.request_headers()
         self._secrets = collector.secrets()
         self._transport = collector.transport()
@@ -97,14 +106,15 @@ class _Sender:
         self._clock: Clock = collector.clock()
 
     def attempt(
-        self, lane: int, not_before_ms: int, url: str | None, own_headers: list | None, body: bytes, pause_ms: int
+        self, lane: int, not_before_ms: int, url: str | None, body: bytes, pause_ms: int, *header_values: str | None
     ) -> tuple[int, str, bool, int, int, int]:
         """Post one event and take the pause after it."""
         if lane != self._lane:
             self._start_lane(lane, not_before_ms)
         headers = self._headers
-        if own_headers:
-            headers = headers | {name: value for name, value in own_headers if value is not None}
+        if header_values:
+            own = zip(self._own_headers, header_values)
+            headers = headers | {name: value for name, value in own if value is not None}
         sent_ms = self._clock.now_ms()
         request = Request("POST", url or self._collector.url, headers, body, self._collector.timeout_s, sent_ms)
         try:

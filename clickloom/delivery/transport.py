@@ -100,6 +100,8 @@ class Collector:
     :param url: the endpoint; it may be left out when each event names its own.
     :param headers: sent with every request, over and above the standard ones.
     :param token: sent as a bearer token.
+    :param idempotency_header: if set, a header of this name has the same value whenever the same event is sent
+        again, so that the collector can drop the repeat.
     :param transport: makes one connection per task.
     :param clock: makes one clock per lane.
     """
@@ -108,6 +110,7 @@ class Collector:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     token: str | None = field(default=None, repr=False)
     timeout_s: float = 30.0
+    idempotency_header: str | None = None
     transport: Callable[[], Transport] = HttpTransport
     clock: Callable[[], Clock] = SystemClock
 

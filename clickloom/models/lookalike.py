@@ -2,8 +2,8 @@
 
 The joint behaviour of the 40 leaves is modelled as a chain of factors. Each factor is a group of leaves that
 vary together, learned as plain frequencies given an earlier leaf. The order and timing of a session's screens
-come from a library of recorded outlines, which carry no ids. Ids, MAC addresses and exact positions are drawn
-afresh, so none of the recorded ones appears in the output.
+come from a library of recorded outlines. Session, navigation and event ids, MAC addresses and positions within
+a degree are not learned but drawn afresh.
 """
 
 from collections.abc import Sequence

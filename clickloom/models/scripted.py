@@ -10,7 +10,7 @@ from clickloom.operators.sessions import END, SCREEN, START, with_rhythm
 from clickloom.operators.shape import not_null
 from clickloom.vocabulary import DWELL_SECONDS, STEP_SECONDS
 
-_PENALTY = 0.02
+_PENALTY = 0.01
 
 
 def _share(condition: Column) -> Column:
@@ -27,14 +27,17 @@ def _traits() -> list[Column]:
         _share(F.col("chain_break")),
         _share(F.col(SCREEN) == F.col("screen_before")),
         _share(F.col("device_change")),
+        _share(F.col("event_type") == "click"),
+        _share(F.col("event_type") == "view"),
+        F.count_distinct(SCREEN) / F.count("*"),
         *(statistic(F.log1p(seconds)) for seconds in (dwell, gap) for statistic in (F.avg, F.stddev_pop)),
     ]
 
 
 def behaviour_features(events: DataFrame) -> DataFrame:
-    """Per ``user_no`` with events, ``traits`` of its timing, navigation and devices. None derives from who it is."""
+    """Per ``user_no`` with events, ``traits`` of how it acts, moves and changes device, never of who it is."""
     traits = _traits()
-    measured = with_rhythm(events).groupBy("user_no").agg(F.array(*traits).alias("traits"))
+    measured = with_rhythm(events, "event_type").groupBy("user_no").agg(F.array(*traits).alias("traits"))
     active = not_null(events, "user_no").select("user_no").distinct()
     known = F.array(*(F.coalesce(F.get("traits", position), F.lit(0.0)) for position in range(len(traits))))
     return active.join(measured, "user_no", "left").withColumn("traits", known)

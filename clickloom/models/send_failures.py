@@ -44,7 +44,7 @@ def train_failure_model(attempts: DataFrame, model_dir: str) -> None:
     Equal attempts are counted first, so the optimizer iterates over a small table of weighted cells. One blank
     failure and one blank success are added, so that no history at all gives 0.5 and none gives a certainty.
     """
-    counted = attempts.groupBy("traits", F.col("failed").cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    counted = attempts.groupBy("traits", F.col("failed").cast("double")).count().toDF("traits", "label", "weight")
     blanks = attempts.sparkSession.range(2, numPartitions=1).selectExpr(
         "cast(array() as array<string>) as traits", "double(id) as label", "1L as weight"
     )

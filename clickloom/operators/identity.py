@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.shape import fields, not_null
-from clickloom.operators.skew import salted_join
+from clickloom.operators.skew import join_evenly
 from clickloom.session import ship_library_with_tasks
 from clickloom.sources.workspace import materialize
 from clickloom.vocabulary import RECIPES
@@ -24,16 +24,17 @@ def group_users_by_device(events: DataFrame) -> DataFrame:
     addresses = not_null(fields(events, "user_no", "mac_address"), "user_no")
     normalized = addresses.withColumn("device", F.replace(F.lower("mac_address"), F.lit("-"), F.lit(":")))
     is_real = F.expr(RECIPES["mac_address"].accepts("device")) & (F.col("device") != PLACEHOLDER_MAC)
-    owned = materialize(normalized.select("user_no", F.when(is_real, F.col("device")).alias("device")).distinct(), "owned")
+    devices = normalized.select("user_no", F.when(is_real, F.col("device")).alias("device"))
+    owned = materialize(devices.distinct(), "devices")
 
     # Linking a device's users to the lowest of them connects them all without listing their pairs.
     owners = not_null(owned, "device")
     shared = owners.groupBy("device").agg(F.min("user_no").alias("low"), F.count("*").alias("users")).where("users > 1")
-    links = salted_join(owners, shared, ["device"], spread_by=["user_no"]).selectExpr("user_no as high", "low")
+    links = join_evenly(owners, shared, ["device"], spread_by=["user_no"]).selectExpr("user_no as high", "low")
     roots = connected_components(links.where("high > low")).toDF("user_no", "group_no")
 
     sizes = roots.groupBy("group_no").agg((F.count("*") + 1).alias("group_users"))
-    members = salted_join(roots, sizes, ["group_no"], spread_by=["user_no"])
+    members = join_evenly(roots, sizes, ["group_no"], spread_by=["user_no"])
     linked = members.unionByName(sizes.withColumn("user_no", F.col("group_no")))
     users = owned.groupBy("user_no").agg(F.count("device").alias("devices"))
     return users.join(linked, "user_no", "left").select(
@@ -60,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _with_lowest_neighbour(neighbours: DataFrame) -> DataFrame:
     lowest = neighbours.groupBy("node").agg(F.least("node", F.min("other")).alias("lowest"))
-    return salted_join(neighbours, lowest, ["node"], spread_by=["other"])
+    return join_evenly(neighbours, lowest, ["node"], spread_by=["other"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -3,25 +3,19 @@
 import ast
 import json
 import warnings
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.strict_json import (
-    DOCUMENT,
-    canonical_pattern,
-    evaluated_once,
-    kind_at,
-    value_at,
-    with_document,
-)
+from clickloom.functions.strict_json import DOCUMENT, canonical_pattern, evaluated_once, kind_at, with_document
 from clickloom.schema import EVENT_TYPE, INTEGER, LEAVES, PATH_OF, REAL, STRUCT_PATHS, TEXT, TEXT_LIST
 from clickloom.session import ship_library_with_tasks
 
 DUMP_PREFIX = "{'appInfo':"
 
+_CANONICAL_EVENT = rf"\A(?!null){canonical_pattern(EVENT_TYPE)}\z"
+
 # The variant types that may fill a leaf of each type. A JSON null fits anywhere.
 _FITTING_KINDS = {
     TEXT: "in ('VOID', 'STRING')",
@@ -75,7 +69,7 @@ def parse_dumped_events(lines: DataFrame, column: str = "raw_text") -> DataFrame
 def _with_typed_body(lines: DataFrame, column: str) -> DataFrame:
     """Add ``body``, null unless the text is one JSON object, and ``mistyped``: whether a value did not fit it."""
     is_canonical = F.col("_is_canonical")
-    marked = lines.withColumn("_is_canonical", F.col(column).rlike(rf"\A{canonical_pattern(EVENT_TYPE)}\z"))
+    marked = lines.withColumn("_is_canonical", F.col(column).rlike(_CANONICAL_EVENT))
     parsed = with_document(marked.withColumn("_unusual", F.when(~is_canonical, F.col(column))), "_unusual")
     cast = F.try_variant_get(DOCUMENT, "$", EVENT_TYPE.simpleString())
     body = F.when(is_canonical, F.from_json(column, EVENT_TYPE)).otherwise(cast)
@@ -132,11 +126,12 @@ def _sightings(count: Column, first: str, last: str) -> list[Column]:
 
 
 def _keys_of(text: str) -> list[tuple[str, str]]:
-    def walk(members: dict, parent: str) -> Iterator[tuple[str, str]]:
+    keys, unvisited = [], [("", json.loads(text))]
+    while unvisited:
+        parent, members = unvisited.pop()
         for key, value in members.items():
             pointer = f"{parent}/{key.replace('~', '~0').replace('/', '~1')}"
-            yield pointer.encode(errors="replace").decode(), _JSON_KINDS.get(type(value), "null")
+            keys.append((pointer.encode(errors="replace").decode(), _JSON_KINDS.get(type(value), "null")))
             if isinstance(value, dict):
-                yield from walk(value, pointer)
-
-    return list(walk(json.loads(text), ""))
+                unvisited.append((pointer, value))
+    return keys

@@ -86,4 +86,4 @@ def _unused_long_id(events: DataFrame) -> str:
     if in_use.isEmpty():
         return next(candidates)
     numbers = events.select("event_no").distinct()
-    return next(new for new in candidates if numbers.selectExpr(f"{new} as event_id").join(in_use, "event_id").isEmpty())
+    return next(new for new in candidates if numbers.join(in_use, F.expr(f"event_id = {new}")).isEmpty())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.sessions import SESSION, SESSION_ORDER, session_steps
 from clickloom.operators.shape import not_null
-from clickloom.operators.skew import find_heavy_groups, salted_join
+from clickloom.operators.skew import find_heavy_groups, join_evenly
 from clickloom.sources.workspace import materialize, materialize_measured
 
 # An extra node that holds the part of the score which every real node has alike.
@@ -39,9 +39,9 @@ def page_rank(nodes: DataFrame, size: int, links: DataFrame, iterations: int, da
         return nodes.withColumn("score", F.lit(0.0))
     flows = materialize(_flows(nodes, size, links, damping), "flows")
     heavy = find_heavy_groups(flows, ["source"])
-    held = nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).toDF("source").withColumn("held", F.lit(1 / size))
+    held = nodes.sparkSession.sql(f"select {_POOL}L as source, 1 / {size}D as held")
     for done in range(1, iterations + 1):
-        moved = salted_join(flows, held, ["source"], spread_by=["target"], heavy=heavy)
+        moved = heavy.join(flows, held, spread_by=["target"])
         held = moved.groupBy("target").agg(F.sum(F.col("held") * F.col("share"))).toDF("source", "held")
         if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
             held = materialize(held, "scores")
@@ -54,7 +54,7 @@ def _flows(nodes: DataFrame, size: int, links: DataFrame, damping: float) -> Dat
     """The ``share`` of what each ``source`` holds that moves to each ``target`` in one iteration."""
     links = materialize(links, "links")
     out_weights = links.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    along_links = salted_join(links, out_weights, ["source"], spread_by=["target"]).select(
+    along_links = join_evenly(links, out_weights, ["source"], spread_by=["target"]).select(
         "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
     spread = F.when(F.isnull("out_weight"), 1.0).otherwise(1 - damping) / size

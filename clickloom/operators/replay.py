@@ -8,7 +8,7 @@ from clickloom.functions.nesting import leaf, leaf_path, with_leaves
 from clickloom.operators.columns import with_draws
 from clickloom.operators.sessions import SESSION, START, session_steps
 from clickloom.operators.shape import not_null
-from clickloom.operators.skew import salted_join
+from clickloom.operators.skew import join_evenly
 from clickloom.schema import TIME_LEAVES
 from clickloom.vocabulary import RECIPES
 
@@ -34,7 +34,7 @@ def copy_sessions(events: DataFrame, copies: int, base_time: int, seed: int = DE
     steps = session_steps(events).distinct()
     shifts = steps.groupBy(*SESSION).agg((base_time - F.min(START)).alias("shift"))
     # Shifts are worked out on the keys alone, so bodies are shuffled just once, and evenly.
-    shifted = salted_join(steps, shifts, SESSION, spread_by=["event_no"])
+    shifted = join_evenly(steps, shifts, SESSION, spread_by=["event_no"])
     originals = events.select("event_no", "body").dropDuplicates(["event_no"]).join(shifted, "event_no")
     repeated = originals.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     repeated = with_draws(repeated, {"new_session_id": RECIPES["session_id"]}, [*SESSION, "copy_no"], seed)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.ordered import scan_in_order, with_position
 from clickloom.operators.sessions import SCREEN, SESSION, SESSION_ORDER, session_steps
 from clickloom.operators.shape import not_null
+from clickloom.operators.skew import join_evenly
 from clickloom.sources.workspace import materialize, materialize_measured
 
 PATH_SEPARATOR = " > "
@@ -31,20 +32,24 @@ def frequent_sequences(
         numbered.select(*SESSION, "position", SCREEN), "steps", F.count_if(F.col("position") == 0)
     )
     needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * (sessions or 0)))
-    visits = materialize(_next_visits(not_null(steps, SCREEN), block_size), "visits")
+    reach = not_null(steps, SCREEN).groupBy(SCREEN).agg(F.count_distinct(*SESSION).alias("sessions"))
+    common = materialize(reach.where(F.col("sessions") >= needed).select(SCREEN), "screens")
+    useful = join_evenly(steps, common, [SCREEN], spread_by=[*SESSION, "position"])
+    visits = materialize(_next_visits(useful, block_size), "visits")
 
     first_visits = visits.where((F.col("since") < 0) & (F.col("block") == 0))
     matches = first_visits.select(*SESSION, F.array(SCREEN).alias("path"), F.col("position").alias("end"))
-    frequent = _frequent(matches, needed)
     found = []
     for length in range(2, max_length + 1):
-        matches = _extend(matches.join(frequent, "path", "left_semi"), visits, block_size)
+        matches = _extend(matches, visits, block_size)
         if length < max_length:
             matches = materialize(matches, "matches")
-        frequent, paths = materialize_measured(_frequent(matches, needed), "paths", F.count("*"))
+        counted = matches.groupBy("path").agg(F.count("*").alias("sessions"))
+        frequent, paths = materialize_measured(counted.where(F.col("sessions") >= needed), "paths", F.count("*"))
         found.append(frequent)
         if not paths:
             break
+        matches = join_evenly(matches, frequent.select("path"), ["path"], spread_by=SESSION)
     return reduce(DataFrame.unionByName, found).select(
         F.array_join("path", PATH_SEPARATOR).alias("screen_path"), F.size("path").alias("path_length"), "sessions"
     )
@@ -57,10 +62,6 @@ def _next_visits(steps: DataFrame, block_size: int) -> DataFrame:
     return visits.fillna({"since": -1}).withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
 
 
-def _frequent(matches: DataFrame, needed: int) -> DataFrame:
-    return matches.groupBy("path").agg(F.count("*").alias("sessions")).where(F.col("sessions") >= needed)
-
-
 def _extend(matches: DataFrame, visits: DataFrame, block_size: int) -> DataFrame:
     """Lengthen each match by the next visit to every screen that the session still shows."""
     end = F.col("end")

@@ -56,13 +56,14 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     return sessions.groupBy("start_day").agg(F.count("*").alias("sessions"), *stages)
 
 
-def with_rhythm(events: DataFrame) -> DataFrame:
+def with_rhythm(events: DataFrame, *names: str) -> DataFrame:
     """Session steps, each compared with the one before: the ``gap`` in seconds, ``device_change`` and ``chain_break``.
 
     The chain breaks where a step claims to come from another screen than the one before it showed.
+    Any further fields that are named come along.
     """
     steps = scan_in_order(
-        session_steps(events, END, SCREEN, "previous_screen_name", "mac_address"),
+        session_steps(events, END, SCREEN, "previous_screen_name", "mac_address", *names),
         SESSION,
         SESSION_ORDER,
         previous={"start_before": START, "screen_before": SCREEN, "mac_before": "mac_address"},

@@ -44,8 +44,9 @@ def hot_resources(events: DataFrame, share: float = 0.005, error: float = 0.0005
     if not 0 < error < share:
         raise ValueError("the error must be positive and below the share")
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / error)
+    urls = not_null(fields(events, "url"), "url")
     # Merging in two steps keeps the sketches of a million tasks from meeting in one.
-    partial = not_null(fields(events, "url"), "url").groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
+    partial = urls.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
         F.expr(f"approx_top_k_accumulate(url, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
     # Grouping, even into a single group, gives no row for no input, where a global merge would fail.

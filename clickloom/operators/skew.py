@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.quoting import identifier, literals
 from clickloom.session import task_count
 
 # Session setting: a group with no more rows than this is never worth splitting.
@@ -15,8 +16,8 @@ _DEFAULT_MIN_HEAVY_ROWS = 100_000
 _SALT = "_salt"
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *map(identifier, keys)])})"
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,16 @@ class HeavyGroups:
     @property
     def holds_row(self) -> Column:
         """Whether a row belongs to one of the groups."""
-        return _group_hash(self.keys).isin(*self.hashes) if self else F.lit(False)
+        return F.expr(f"{_group_hash(self.keys)} in ({literals(self.hashes)})") if self else F.lit(False)
+
+    def join(self, many: DataFrame, one: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join on the keys, dealing the heavy groups' rows of ``many`` to all tasks and copying those of ``one``."""
+        if not self:
+            return many.join(one, list(self.keys), how)
+        salts = F.when(self.holds_row, task_count(many.sparkSession)).otherwise(1).cast("long")
+        spread = many.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
+        copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(copied, [*self.keys, _SALT], how).drop(_SALT)
 
 
 def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups:
@@ -47,34 +57,36 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups:
     """
     tasks = task_count(rows.sparkSession)
     limit = int(rows.sparkSession.conf.get(MIN_HEAVY_ROWS, str(_DEFAULT_MIN_HEAVY_ROWS)))
-    sizes = rows.groupBy(_group_hash(keys).alias("hash")).count()
+    sizes = rows.groupBy(F.expr(_group_hash(keys))).count()
     largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(tasks).collect()
     if largest:
         limit = max(limit, 2 * rows.count() // tasks)
     return HeavyGroups(keys, [group for group, size in largest if size > limit], limit)
 
 
-def salted_join(
+def join_evenly(
     many: DataFrame,
     one: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    heavy: HeavyGroups | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join of ``many`` rows per key to ``one``, with heavy keys spread over all tasks.
+    """An inner, left or semi join of ``many`` rows per key to ``one``, in which no key piles up in a task.
 
-    Adaptive execution splits skewed joins by itself, but not when a side is aggregated on the join key,
-    because no shuffle lies between the two steps. This covers that case. The ``spread_by`` columns must
-    tell a key's rows apart. Pass ``heavy`` to reuse one count over several joins.
+    If ``one`` is within the session's broadcast threshold, it is broadcast. Otherwise the heavy keys are salted
+    by the ``spread_by`` columns, which must tell a key's rows apart. Adaptive execution cannot be left to do
+    that, since it keeps a join whole when a step before or after it shares the join's partitioning.
+    Where ``many`` is costly to compute, ``sized_by`` is a cheaper table in which to count the keys.
     """
-    heavy = find_heavy_groups(many, keys) if heavy is None else heavy
-    if not heavy:
-        return many.join(one, list(keys), how)
-    salts = F.when(heavy.holds_row, task_count(many.sparkSession)).otherwise(1).cast("long")
-    spread = many.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    if _fits_broadcast(one):
+        return many.join(F.broadcast(one), list(keys), how)
+    return find_heavy_groups(many if sized_by is None else sized_by, keys).join(many, one, spread_by, how)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import duration, monday_of, utc_date
 from clickloom.operators.sessions import END, SCREEN, START
 from clickloom.operators.shape import distinct_fields, fields, not_null
+from clickloom.sources.workspace import materialize_measured
 from clickloom.vocabulary import RECIPES
 
 UNKNOWN, ALL = "(unknown)", "(all)"
@@ -53,8 +54,9 @@ def _timed_users(events: DataFrame) -> DataFrame:
 
 def count_moves(events: DataFrame) -> DataFrame:
     """The moves between screens that events report, and each move's share of those from its screen."""
-    reported = not_null(distinct_fields(events, "user_no", "previous_screen_name", SCREEN), "previous_screen_name", SCREEN)
-    moves = reported.groupBy(F.col("previous_screen_name").alias("from_screen"), F.col(SCREEN).alias("to_screen")).agg(
+    ends = {"previous_screen_name": "from_screen", SCREEN: "to_screen"}
+    reported = not_null(distinct_fields(events, "user_no", *ends), *ends).withColumnsRenamed(ends)
+    moves = reported.groupBy(*ends.values()).agg(
         F.count("*").alias("moves"), F.count_distinct("user_no").alias("users")
     )
     return moves.withColumn("move_share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_screen")))
@@ -127,14 +129,14 @@ def count_tag_pairs(events: DataFrame) -> DataFrame:
     """
     tag_set = F.sort_array(F.array_distinct(F.array_compact("tags"))).alias("tags")
     tagged = fields(events, "event_no", "tags").select("event_no", tag_set).where(F.size("tags") > 0)
-    sets = tagged.distinct().groupBy("tags").count()
+    sets, total = materialize_measured(tagged.distinct().groupBy("tags").count(), "tag-sets", F.sum("count"))
     members = sets.select("tags", "count", F.posexplode("tags").alias("position", "tag_a"))
     later_tags = F.slice("tags", F.col("position") + 2, F.size("tags"))
     pairs = members.withColumn("tag_b", F.explode(later_tags)).groupBy("tag_a", "tag_b").agg(
         F.sum("count").alias("events")
     )
     singles = members.groupBy("tag_a").agg(F.sum("count").cast("double"))
-    lift = F.col("events") * float(tagged.select("event_no").distinct().count()) / (F.col("with_a") * F.col("with_b"))
+    lift = F.col("events") * float(total or 0) / (F.col("with_a") * F.col("with_b"))
     return (
         pairs.join(singles.toDF("tag_a", "with_a"), "tag_a")
         .join(singles.toDF("tag_b", "with_b"), "tag_b")

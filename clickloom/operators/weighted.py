@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.draws import row_bits
 from clickloom.operators.ordered import scan_in_order
-from clickloom.operators.skew import salted_join
+from clickloom.operators.skew import join_evenly
 from clickloom.sources.workspace import materialize
 
 
@@ -29,7 +29,7 @@ class Lottery:
         self._sizes = materialize(sizes, "contexts")
         ranges = scan_in_order(options, ["_context"], outcome, running={"_end": F.col("_weight")})
         drawers = F.expr("explode(sequence((_end - _weight) div _per_drawer, (_end - 1) div _per_drawer))")
-        filed = salted_join(ranges, self._sizes, ["_context"], spread_by=["_end"]).withColumn("_drawer", drawers)
+        filed = join_evenly(ranges, self._sizes, ["_context"], spread_by=["_end"]).withColumn("_drawer", drawers)
         self._drawers = materialize(filed.drop("_tickets", "_per_drawer"), "drawers")
         self._outcome = list(outcome)
 

@@ -50,13 +50,24 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_reports(read_table(spark, data_dir, "send_receipts"))
 
 
-DELIVERY_REPORT_SQL = f"""
-SELECT run_id, count(*) AS receipts,
+_REPORT_COLUMNS = """count(*) AS receipts,
     first(event_id ORDER BY attempt_no) AS first_event_id,
     last(event_id ORDER BY attempt_no) AS last_event_id,
     json_object('results', list(struct_pack(eventId := event_id, status := status, message := message)
-        ORDER BY attempt_no))::VARCHAR AS report
-FROM {ATTEMPTS} GROUP BY run_id
+        ORDER BY attempt_no))::VARCHAR AS report"""
+
+DELIVERY_REPORT_SQL = f"SELECT run_id, {_REPORT_COLUMNS} FROM {ATTEMPTS} GROUP BY run_id"
+
+
+def delivery_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect each run's receipts, in send order, into JSON reports of 500 entries, for runs of any size."""
+    return reports.report_pages(read_table(spark, data_dir, "send_receipts"), page_size=500)
+
+
+DELIVERY_REPORT_PAGES_SQL = f"""
+SELECT run_id, page_no, {_REPORT_COLUMNS}
+FROM (SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY attempt_no) - 1) // 500 AS page_no FROM {ATTEMPTS})
+GROUP BY run_id, page_no
 """
 
 

@@ -105,12 +105,13 @@ def _copy_of_history(spark: SparkSession, data_dir: str) -> recovery.ReceiptHist
 def resume_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the compact runs that stopped midway, by posting only the events that have no receipt."""
     compact_runs = read_table(spark, data_dir, "delivery_runs").where(F.col("preset") == COMPACT.name)
-    events = read_table(spark, data_dir, "app_events").join(compact_runs, "run_id", "left_semi")
+    events = dispatch.with_run(read_table(spark, data_dir, "app_events"), compact_runs.select("run_id"))
     return recovery.resume(events, _copy_of_history(spark, data_dir), dry_run_collector())
 
 
 RESUME_DELIVERY_SQL = f"""
-WITH due AS (SELECT event_no, run_id, event_id FROM {EVENTS} JOIN delivery_runs USING (run_id) WHERE preset = 'compact'),
+WITH due AS (
+    SELECT event_no, run_id, event_id FROM {EVENTS} JOIN delivery_runs USING (run_id) WHERE preset = 'compact'),
 latest AS (FROM {ATTEMPTS} QUALIFY attempt_no = max(attempt_no) OVER (PARTITION BY event_no))
 SELECT event_no, due.run_id, false AS resumed, status, message, transport_error FROM due JOIN latest USING (event_no)
 UNION ALL SELECT event_no, run_id, true, {FLAKY_REPLY} FROM due ANTI JOIN latest USING (event_no)

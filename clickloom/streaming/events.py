@@ -41,11 +41,12 @@ def deliver_stream(
 
     The stream's state holds only the numbers of the events seen, never their bodies.
     """
-    requests = as_requests(events, route=route).dropDuplicates(["event_no"])
-    receipts = StoredTable(events.sparkSession, f"{folder}/receipts", post(requests, collector).schema)
+    key = ["event_no"]
+    requests = as_requests(events, route=route).dropDuplicates(key)
+    receipts = StoredTable(events.sparkSession, f"{folder}/receipts", post(requests, collector, key).schema)
 
     def store_batch(unseen: DataFrame, number: int) -> bool:
-        return receipts.append(post(unseen, collector), number)
+        return receipts.append(post(unseen, collector, key), number)
 
     return StreamJob(start_stream(requests, folder, store_batch, every=every), receipts.read)
 

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.delivery.dispatch import with_run
 from clickloom.functions.logic import succeeded
 from clickloom.functions.times import DAY
+from clickloom.operators.skew import join_evenly
 from clickloom.sources.stored import MergedTable, StoredTable
 from clickloom.streaming.runner import StreamJob, start_stream
 
+_MICROS = 1_000_000
 _HEALTH_COUNTS = ("attempts", "failures", "transport_errors")
 _HEALTH_SCHEMA = "collector_url string, window_start timestamp, " + ", ".join(f"{n} bigint" for n in _HEALTH_COUNTS)
 _MATCH_SCHEMA = "event_no bigint, queued_at timestamp, attempts bigint, delivered_at timestamp"
@@ -56,8 +59,9 @@ def match_receipts(
     for ever, so they wait in a table of ``arrivals`` instead, of which a batch reads only the nearby times.
     """
     spark = events.sparkSession
-    queued = events.select("event_no", "run_id", F.col("queued_at").alias("at"))
-    attempted = receipts.select("event_no", "attempt_no", F.col("sent_at").alias("at"), "status")
+    # Times are stored as integers, because Parquet keeps no ranges for timestamps as Spark writes them by default.
+    queued = events.select("event_no", "run_id", F.unix_micros("queued_at").alias("at"))
+    attempted = receipts.select("event_no", "attempt_no", F.unix_micros("sent_at").alias("at"), "status")
     both = queued.unionByName(attempted, allowMissingColumns=True).dropDuplicates(["event_no", "attempt_no"])
     arrivals = StoredTable(spark, f"{folder}/arrivals", both.schema)
     matches = MergedTable(StoredTable(spark, f"{folder}/matches", _MATCH_SCHEMA), _add_up_matches)
@@ -67,9 +71,14 @@ def match_receipts(
         new = arrivals.read(number)
         earlier = arrivals.read_paths([commit.path for commit in arrivals.commits() if commit.number < number])
         earlier = earlier.where(_within_reach_of(new, deadline))
+        new_events, earlier_events = _watched_events(new, runs), _watched_events(earlier, runs)
         # Every pair is counted in the batch that brings its later half.
-        new_events = _pair(new, new.unionByName(earlier), runs, deadline, "left")
-        matches.merge(new_events.unionByName(_pair(earlier, new, runs, deadline, "inner")), number)
+        changes = (
+            new_events.selectExpr("*", "0L as attempts", "cast(null as timestamp) as delivered_at")
+            .unionByName(_pair(new_events, new.unionByName(earlier), deadline))
+            .unionByName(_pair(earlier_events, new, deadline))
+        )
+        matches.merge(changes, number)
         return was_read
 
     query = start_stream(both, folder, store_batch, every=every)
@@ -78,23 +87,22 @@ def match_receipts(
 
 def _within_reach_of(arrivals: DataFrame, deadline: int) -> Column:
     """A range of times as constants, which lets the file scan skip everything outside it."""
-    seconds = F.unix_seconds("at")
-    bounds = arrivals.agg(F.min(seconds) - deadline, F.max(seconds) + deadline + 1).first()
-    return F.col("at").between(*(F.timestamp_seconds(F.lit(bound).cast("long")) for bound in bounds))
+    reach = deadline * _MICROS
+    return F.col("at").between(*arrivals.agg(F.min("at") - reach, F.max("at") + reach).first())
 
 
-def _pair(with_events: DataFrame, with_attempts: DataFrame, runs: DataFrame, deadline: int, how: str) -> DataFrame:
-    watched = with_events.where(F.isnull("attempt_no")).join(runs, "run_id", "left_semi")
-    events = watched.select("event_no", F.col("at").alias("queued_at"))
-    attempts = with_attempts.where(F.isnotnull("attempt_no")).select(
-        F.col("event_no").alias("sent_event_no"), F.col("at").alias("sent_at"), "status"
-    )
-    in_time = (F.unix_micros("sent_at") - F.unix_micros("queued_at")).between(0, deadline * 1_000_000)
-    return events.join(attempts, (F.col("event_no") == F.col("sent_event_no")) & in_time, how).select(
+def _watched_events(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
+    events = with_run(arrivals.where(F.isnull("attempt_no")), runs.select("run_id"), how="left_semi")
+    return events.select("event_no", F.timestamp_micros("at").alias("queued_at"))
+
+
+def _pair(events: DataFrame, arrivals: DataFrame, deadline: int) -> DataFrame:
+    pairs = join_evenly(arrivals.where(F.isnotnull("attempt_no")), events, ["event_no"], spread_by=["attempt_no"])
+    return pairs.where((F.col("at") - F.unix_micros("queued_at")).between(0, deadline * _MICROS)).select(
         "event_no",
         "queued_at",
-        F.isnotnull("sent_at").cast("long").alias("attempts"),
-        F.when(succeeded(), F.col("sent_at")).alias("delivered_at"),
+        F.lit(1).cast("long").alias("attempts"),
+        F.when(succeeded(), F.timestamp_micros("at")).alias("delivered_at"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 class StreamJob(NamedTuple):
@@ -53,7 +55,7 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     spark = rows.sparkSession
-    with _defaults(spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+    with _STARTING, _defaults(spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
 

@@ -64,7 +64,7 @@ class _Campaign:
             {"session_id": leaf("session_id"), "start_time": leaf("screen_start_time")}
         )
         requests = as_requests(events, F.col("user_no"), Route(pause_ms=self._traffic.preset.pause_ms))
-        self.receipts.append(post(requests, self._collector), number)
+        self.receipts.append(post(requests, self._collector, EVENT_KEYS), number)
         self._log.append(log_lines(self.receipts.read(number), EVENT_KEYS), number)
 
 
@@ -114,7 +114,8 @@ def send_flat_rows(rows: DataFrame, collector: Collector, folder: str) -> DataFr
     require_columns(rows, {"row_id": "bigint"} | FLAT_COLUMNS)
     identified, lacking = split_by_identity(rows)
     quarantined = store(lacking, f"{folder}/quarantine")
-    receipts = deliver(nest_flat_rows(identified, keep=["row_id"]), collector, folder, key=[])
+    events = nest_flat_rows(identified, keep=["row_id"])
+    receipts = deliver(events, collector, folder, key=["row_id"], has_copies=False)
     sent = receipts.select("row_id", "event_id", F.lit("sent").alias("outcome"), "status", "message", "transport_error")
     set_aside = quarantined.select("row_id", "event_id", F.lit("quarantined").alias("outcome"))
     return sent.unionByName(set_aside, allowMissingColumns=True)

@@ -56,7 +56,7 @@ SOUND_LEAVES = {
     "user_label": "user4",
 }
 
-AWKWARD_TEXTS = ["", " ", 'say "hi"', "it's", "back\\slash", "two\nlines\r\n", "\x00\x1f\x7f", "é😀 ", "None", "{}"]
+AWKWARD_TEXTS = ["", " ", 'say "hi"', "it's", "back\\slash", "two\nlines\r\n", "\x00\x1f\x7f", "é😀\u2028", "None", "{}"]
 
 
 def at(seconds: float) -> datetime:
@@ -97,13 +97,15 @@ def flattened(tree: Row | None) -> Row:
 def event(event_no: int, user_no: int | None = 1, run_id: int = 1, queued: float = 0, **changes: Any) -> Row:
     """A row of ``app_events``."""
     changes.setdefault("event_id", f"event-{event_no % 16**6:06x}")
-    return {"event_no": event_no, "run_id": run_id, "user_no": user_no, "queued_at": at(queued), "body": body(**changes)}
+    keys = {"event_no": event_no, "run_id": run_id, "user_no": user_no}
+    return keys | {"queued_at": at(queued), "body": body(**changes)}
 
 
 def receipt(attempt_no: int, event_no: int, status: int = 200, sent: float = 0, **changes: Any) -> Row:
     """A row of ``send_receipts``."""
     row = {"attempt_no": attempt_no, "run_id": 1, "event_no": event_no, "status": status, "sent_at": at(sent)}
-    return row | {"event_id": f"event-{event_no:06x}", "message": "", "transport_error": False, "elapsed_ms": 5} | changes
+    usual = {"event_id": f"event-{event_no:06x}", "message": "", "transport_error": False, "elapsed_ms": 5}
+    return row | usual | changes
 
 
 def run(run_id: int, preset: str = "compact", pause_ms: int | None = 100, is_captured: bool = True) -> Row:
@@ -136,6 +138,7 @@ def odd_tables() -> dict[str, list[Row]]:
     receipts = [_odd_receipt(dice, 3 * number, dice.choice(events[:300])) for number in range(500)]
     lines = [_odd_line(dice, line_no, dice.choice(events[:120])) for line_no in range(250)]
     printed = [{"line_no": line_no, "run_id": 1, "raw_text": _odd_print(dice)} for line_no in range(120)]
+    steps = [(0, at(0.9)), (-3, at(-0.1)), (2**31 - 1, at(1)), (None, None)]
     foreign_ids = [0, 1, 1, -1, 16**6, 2**63 - 1, -(2**63)]
 
     def with_copies(rows: list[Row]) -> list[Row]:
@@ -163,7 +166,7 @@ def odd_tables() -> dict[str, list[Row]]:
         ],
         "nav_steps": [
             {"step_id": step_id, "user_no": None, "session_id": None, "nav_no": nav_no, "base_at": base_at}
-            for step_id, (nav_no, base_at) in enumerate([(0, at(0.9)), (-3, at(-0.1)), (2**31 - 1, at(1)), (None, None)])
+            for step_id, (nav_no, base_at) in enumerate(steps)
         ],
         "planned_sessions": [{"plan_id": plan_id} for plan_id in range(5)],
         "events": [
@@ -177,7 +180,7 @@ def _odd_event(dice: random.Random, event_no: int) -> Row:
     pick = dice.choice
     is_hot = dice.random() < 0.4
     start = pick([0, 3590, 86390, 8 * 86400, 32 * 86400]) + pick([0, 0, 10, 20, 30, 1800, 3601, 5402])
-    screens = ["a", "a", "b", "c", "A", "a ", "", "é", "😀", "￿", None]
+    screens = ["a", "a", "b", "c", "A", "a ", "", "é", "😀", "\uffff", None]
     return event(
         event_no,
         user_no=1 if is_hot else pick([None, -1, 1, 2, 3, 4, 5]),
@@ -196,7 +199,7 @@ def _odd_event(dice: random.Random, event_no: int) -> Row:
         mac_address=pick([None, "", "02:00:00:00:00:00", "aa:bb:cc:dd:ee:ff\n"] * 30 + ["AA-BB-CC-DD-EE-FF"] * 2),
         title=pick(AWKWARD_TEXTS),
         description=pick([*AWKWARD_TEXTS, None, "long " * 5000]),
-        tags=pick([None, [], [None], ["a", "b"], ["b", "a", "a"], ["", "😀", "￿", None], ["a,b"]]),
+        tags=pick([None, [], [None], ["a", "b"], ["b", "a", "a"], ["", "😀", "\uffff", None], ["a,b"]]),
         category=pick(["news", "news ", None]),
         url="hub" if is_hot and dice.random() < 0.5 else pick([None, "?", "u1?x=1", *(f"u{n}" for n in range(14))]),
         media_language=pick(["en", "fr", "EN", None]),
@@ -217,7 +220,7 @@ def _odd_receipt(dice: random.Random, attempt_no: int, sent: Row) -> Row:
         sent_at=sent["queued_at"] + timedelta(seconds=pick([-0.000001, 0, 0.105, 0.9, 86400, 86400.000001])),
         run_id=sent["run_id"],
         event_id=value_at(sent["body"], PATH_OF["event_id"]),
-        message=pick([*AWKWARD_TEXTS, None, "Shard 12 at 0X1fA\tfailed ", "shard 7 at 10xbeef failed", "É ", "%s"]),
+        message=pick([*AWKWARD_TEXTS, None, "Shard 12 at 0X1fA\tfailed ", "shard 7 at 10xf failed", "É\u00a0", "%s"]),
         transport_error=status == 500 and dice.random() < 0.5,
         elapsed_ms=pick([5, 5, 0, 2**31 - 1, None]),
     )

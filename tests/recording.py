@@ -33,8 +33,8 @@ class RecordingTransport:
         event_id = (body["eventInformation"] or {}).get("eventId")
         if (self._folder / f"break-at-{event_id}-{request.headers.get('x-attempt', '1')}").exists():
             raise RuntimeError("broke down")
-        noted = {"at": time.monotonic_ns(), "id": event_id, "body": body, "headers": request.headers, "url": request.url}
-        print(json.dumps(noted), file=self._file, flush=True)
+        noted = {"at": time.monotonic_ns(), "id": event_id, "body": body}
+        print(json.dumps(request._asdict() | noted), file=self._file, flush=True)
         return self._answering.send(request)
 
     def close(self) -> None:

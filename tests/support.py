@@ -18,7 +18,9 @@ from clickloom.sources.tables import SCHEMAS
 
 JOBS = all_jobs()
 SQL_OF = {
-    name: sql for name, job in JOBS.items() if (sql := getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None))
+    name: sql
+    for name, job in JOBS.items()
+    if (sql := getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None))
 }
 
 _JSON_COLUMNS = ("json_text", "report")

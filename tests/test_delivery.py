@@ -4,6 +4,7 @@ import io
 import json
 import time
 from bisect import bisect_right
+from collections import Counter
 from dataclasses import replace
 from functools import partial
 from itertools import pairwise
@@ -14,7 +15,7 @@ from pyspark.errors import PythonException
 
 from clickloom.delivery import dispatch, recovery, reports
 from clickloom.delivery.capacity import search_capacity
-from clickloom.delivery.dry_run import AcceptingTransport, RecoveringTransport, ThrottlingTransport, dry_run_collector
+from clickloom.delivery.dry_run import RecoveringTransport, ThrottlingTransport, dry_run_collector
 from clickloom.delivery.sender import Route
 from clickloom.delivery.state import DeliveryState
 from clickloom.delivery.transport import Collector, HttpTransport, SystemClock
@@ -83,6 +84,14 @@ def test_each_event_is_posted_once_with_its_body_alone(spark, recorder, tmp_path
     }
 
 
+def test_an_idempotency_key_is_the_same_for_every_attempt_at_one_event(spark, recorder, tmp_path):
+    twins = frame(spark, "app_events", [event(number, event_id=event_id(0)) for number in (1, 2)])
+    collector = replace(recorder.collector(), idempotency_header="Idempotency-Key")
+    recovery.deliver_until_settled(twins, collector, str(tmp_path), max_attempts=3)
+    keys = Counter(request["headers"]["idempotency-key"] for request in recorder.requests())
+    assert list(keys.values()) == [3, 3]
+
+
 def test_real_http_failures_become_receipts_without_credentials(spark, tmp_path):
     titles = ["201", "503", "ConnectTimeout", "ReadTimeout", "SSLError", "ChunkedEncodingError"]
     events = frame(spark, "app_events", [event(number, title=title) for number, title in enumerate(titles)])
@@ -110,8 +119,8 @@ def test_a_malformed_credential_is_rejected_without_being_shown():
 
 def test_the_real_clock_really_pauses(spark, recorder, tmp_path):
     events = frame(spark, "app_events", [event(number) for number in range(4)])
-    collector = replace(recorder.collector(), clock=SystemClock)
-    receipts = dispatch.deliver_in_lanes(events, collector, str(tmp_path), dispatch.run_lane(), route=Route(pause_ms=50))
+    collector, route = replace(recorder.collector(), clock=SystemClock), Route(pause_ms=50)
+    receipts = dispatch.deliver_in_lanes(events, collector, str(tmp_path), dispatch.run_lane(), route=route)
     assert all(later["at"] - earlier["at"] >= 50e6 for earlier, later in pairwise(recorder.requests()))
     assert all(0 < time.time() - row.sent_ms / 1000 < 60 for row in receipts.collect())
 
@@ -245,7 +254,8 @@ def test_the_capacity_search_closes_in_on_the_limit(spark, tmp_path, service_ms)
 
 
 def test_a_log_can_be_read_back_into_its_receipts(spark):
-    rows = [receipt(1, 1, 404), receipt(2, 2, event_id=None), receipt(3, 3, 500, transport_error=True, message="a: b\n")]
+    unanswered = receipt(3, 3, 500, transport_error=True, message="a: b\n")
+    rows = [receipt(1, 1, 404), receipt(2, 2, event_id=None), unanswered]
     log = reports.log_lines(frame(spark, "send_receipts", rows), ["attempt_no"])
     recovered = reports.receipts_from_log(log.withColumnRenamed("log_line", "raw_text"), ["attempt_no"])
     expected = [(1, event_id(1), 404, False, None), (2, None, 200, False, None), (3, event_id(3), 500, True, "a: b\n")]
@@ -255,7 +265,8 @@ def test_a_log_can_be_read_back_into_its_receipts(spark):
 @pytest.mark.usefixtures("split_heavy_groups")
 def test_pages_add_up_to_the_whole_report(spark):
     receipts = frame(spark, "send_receipts", [receipt(number**2, number) for number in reversed(range(25))] * 2)
-    pages = [json.loads(row.report)["results"] for row in reports.report_pages(receipts, 2).orderBy("page_no").collect()]
+    paged = reports.report_pages(receipts, page_size=2).orderBy("page_no")
+    pages = [json.loads(row.report)["results"] for row in paged.collect()]
     whole = json.loads(reports.run_reports(receipts, page_size=2).first().report)["results"]
     assert [len(page) for page in pages] == [2] * 12 + [1]
     assert sum(pages, []) == whole

@@ -80,7 +80,8 @@ def test_hex_ids_are_uniform_and_sessions_share_theirs(run_job, steps):
     sessions = {}
     for row in rows:
         step = steps[row["step_id"]]
-        assert sessions.setdefault((step["user_no"], step["session_id"]), row)["new_session_id"] == row["new_session_id"]
+        first = sessions.setdefault((step["user_no"], step["session_id"]), row)
+        assert row["new_session_id"] == first["new_session_id"]
     prefixes = {"project_id": "proj-", "nav_id": "nav-", "event_id": "event-", "test_id": "test-"}
     for name, prefix in (prefixes | {"url": "https://example.com/resource/", "new_session_id": "session-"}).items():
         ids = [row[name] for row in (sessions.values() if name == "new_session_id" else rows)]

@@ -1,9 +1,22 @@
 """Every ready-made job equals its SQL statement where it has one, and copes with odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from clickloom.operators.skew import MIN_HEAVY_ROWS
 from tests import builders
-from tests.support import JOBS, SQL_OF, assert_same_rows, query, rows_of
+from tests.support import JOBS, SQL_OF, assert_same_rows, query, rows_of, settings
+
+# Nothing is broadcast and heavy groups are split, so even tiny tables get the plans of huge ones.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HEAVY_ROWS: "2"}
+
+
+def run_selected_jobs(request, spark, data_dir):
+    """Run the jobs that the selected tests ask of a fixture, side by side, since each mostly waits on Spark."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda job: rows_of(job(spark, data_dir)), JOBS[name]) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -11,22 +24,36 @@ def empty_dir(tmp_path_factory, spark):
     return builders.write_tables(tmp_path_factory.mktemp("empty"), screens=[{"screen_no": 1, "screen_name": "a"}])
 
 
+@pytest.fixture(scope="module")
+def standard_results(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with settings(spark, AS_IF_HUGE):
+        return run_selected_jobs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", SQL_OF)
-def test_job_equals_its_sql(spark, data_dir, name):
+def test_job_equals_its_sql(standard_results, data_dir, name):
     expected = query(data_dir, SQL_OF[name])
     assert expected
-    assert_same_rows(rows_of(JOBS[name](spark, data_dir)), expected)
+    assert_same_rows(standard_results[name].result(), expected)
 
 
-@pytest.mark.usefixtures("split_heavy_groups")
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_odd_and_lopsided_tables(spark, odd_dir, name):
-    rows = rows_of(JOBS[name](spark, odd_dir))
+def test_job_on_odd_and_lopsided_tables(odd_results, odd_dir, name):
+    rows = odd_results[name].result()
     if name in SQL_OF:
         assert_same_rows(rows, query(odd_dir, SQL_OF[name]))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    expected = query(empty_dir, SQL_OF[name]) if name in SQL_OF else []
-    assert_same_rows(rows_of(JOBS[name](spark, empty_dir)), expected)
+def test_job_on_empty_tables(empty_results, empty_dir, name):
+    assert_same_rows(empty_results[name].result(), query(empty_dir, SQL_OF[name]) if name in SQL_OF else [])

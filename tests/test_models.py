@@ -35,7 +35,8 @@ def distance_between(first, second):
 def test_scripted_users_are_found_among_the_held_out(spark, large_data_dir):
     rows = rows_of(learning.detect_scripted_users(spark, large_data_dir))
     scores = {row["user_no"]: row.pop("score") for row in rows}
-    active = "SELECT user_no, is_scripted, user_no % 5 = 0 AS held_out FROM app_users SEMI JOIN app_events USING (user_no)"
+    active = """
+        SELECT user_no, is_scripted, user_no % 5 = 0 AS held_out FROM app_users SEMI JOIN app_events USING (user_no)"""
     assert_same_rows(rows, query(large_data_dir, active))
     assert all(0 <= score <= 1 for score in scores.values())
     judged = [row for row in rows if row["held_out"] and row["is_scripted"] is not None]
@@ -113,7 +114,8 @@ def test_segments_are_tight_and_settled(spark, request, tables):
                 AS mean_dwell
         FROM {EVENTS} WHERE user_no IS NOT NULL GROUP BY user_no"""
     assert_same_rows(rows, query(folder, profiles))
-    raw = np.array([[math.log(r["events"]), r["click_share"], r["scroll_share"], math.log1p(r["mean_dwell"])] for r in rows])
+    _, events, clicks, scrolls, dwell = np.array([list(row.values()) for row in rows]).T
+    raw = np.column_stack([np.log(events), clicks, scrolls, np.log1p(dwell)])
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
     assert set(segments) == set(range(5))
     means = np.array([points[segments == number].mean(axis=0) for number in range(5)])

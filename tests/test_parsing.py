@@ -90,14 +90,15 @@ def test_dumped_lines_equal_a_plain_reading(spark, large_data_dir):
 
 def test_json_is_read_by_the_letter(spark):
     whole = f"{{{WITH_ID}}}"
-    values = ["1", "-0", "1.0", "1e2", '"1"', "true", "null", "[]", "{}", "NaN", "01", "1.", "+1", "0.1234567890123456789"]
+    values = ["1", "-0", "1.0", "1e2", '"1"', "true", "null", "[]", "{}", "NaN", "01", "1.", "+1"]
+    values += ["0.1234567890123456789"]
     values += [str(2**63), str(-(2**63)), '""', '["a", null]', '["a", 1]', '[["a"]]', "[null]", '"\\x41"', '"a\tb"']
     slots = ['"user": %s', '"appInfo": %s', '"payload": {"tags": %s}', '"unknown": %s', '"User": %s']
     slots += ['"payload": {"metadata": {"size": %s}}', '"payload": {"metadata": {"rating": %s}}']
     slots += ['"payload": {"metadata": {"geo": %s}}', '"user": %s, "user": "last"', '"payload": {}, "payload": %s']
     texts = [f"{{{WITH_ID}, {slot % value}}}" for slot in slots for value in values]
-    texts += [before + whole + after for before in ("", " \r\n", "﻿", "\f", "[") for after in ("", "\t", "]", ",1")]
-    texts += [None, "", "\n", "\xa0", "{}", whole * 2, f"{whole},{whole}", whole + ",0]", whole.replace('"', "'")]
+    texts += [head + whole + tail for head in ("", " \r\n", "\ufeff", "\f", "[") for tail in ("", "\t", "]", ",1")]
+    texts += [None, "", "\n", "\xa0", "null", "{}", whole * 2, f"{whole},{whole}", whole + ",0]", whole.replace('"', "'")]
     texts += [json.dumps(body(title=text), ensure_ascii=escape) for text in AWKWARD_TEXTS for escape in (True, False)]
     texts += mutations(json.dumps(body()), ["", '"', "\\", ",", "}", "{", "]", ":", "0", "e", ".", "-", "null"], 1500)
     for row in rows_of(parse_json_events(lines_of(spark, texts))):
@@ -106,9 +107,9 @@ def test_json_is_read_by_the_letter(spark):
 
 @pytest.mark.filterwarnings("ignore::SyntaxWarning")
 def test_python_notation_is_read_by_the_letter(spark):
-    values = ["None", "1", "-1", "1e-07", "1_0", "0x1f", "+1", "01", "True", "true", "null", "(1,)", "{1}", "b'x'", "1j"]
-    values += ["'None'", "\"it's\"", r"'\x07 \U0001f600\101\a\N{BULLET}\q'", "'a' 'b'", "['a', None,]", "NoneNone"]
-    values += [r"'\/'", "'a\tb'", "'a\nb'", "'true'", "[None, 'None', None]", "'''a'''", "1e999"]
+    values = ["None", "1", "-1", "1e-07", "1_0", "0x1f", "+1", "01", "True", "true", "null", "(1,)", "{1}"]
+    values += ["'None'", "\"it's\"", r"'\x07\u2028\U0001f600\101\a\N{BULLET}\q'", "'a' 'b'", "['a', None,]", "NoneNone"]
+    values += [r"'\/'", "'a\tb'", "'a\nb'", "'true'", "[None, 'None', None]", "'''a'''", "1e999", "b'x'", "1j"]
     slots = ["'user': %s", "'unknown': %s", "'payload': {'tags': %s}", "'payload': {'metadata': {'size': %s}}"]
     texts = [f"{{'appInfo': None, {slot % value}}}" for slot in slots for value in values]
     texts += [repr(body(title=text, tags=[text])) for text in [*AWKWARD_TEXTS, "'\"", "None, 'x': {"]]
@@ -131,4 +132,5 @@ def test_shapes_use_the_last_of_a_repeated_key_at_any_depth(spark):
     rows = rows_of(json_shapes(lines_of(spark, texts)))
     found = {(row["json_path"], row["json_kind"]): (row["line_count"], row["in_schema"]) for row in rows}
     nested = {("/k" * depth, "object" if depth < 60 else "null"): (1, False) for depth in range(1, 61)}
-    assert found == nested | {("/user", "number"): (2, True), ("/", "object"): (1, False), ("//a~1~0", "array"): (1, False)}
+    escaped = {("/", "object"): (1, False), ("//a~1~0", "array"): (1, False)}
+    assert found == nested | escaped | {("/user", "number"): (2, True)}

@@ -28,7 +28,8 @@ def test_audiences_are_within_five_percent(spark, tables):
 
 
 def test_hot_resources_are_all_found_and_closely_counted(spark, tables):
-    counted = "SELECT body.payload.metadata.url AS url, count(*) AS n FROM app_events WHERE url IS NOT NULL GROUP BY ALL"
+    counted = """
+        SELECT body.payload.metadata.url AS url, count(*) AS n FROM app_events WHERE url IS NOT NULL GROUP BY ALL"""
     exact = {row["url"]: row["n"] for row in query(tables, counted)}
     total = sum(exact.values())
     rows = rows_of(analytics.approx_hot_resources(spark, tables))

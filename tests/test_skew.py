@@ -12,7 +12,7 @@ from clickloom.operators.identity import connected_components, group_users_by_de
 from clickloom.operators.ordered import scan_in_order, with_position
 from clickloom.operators.ranking import rank_resources
 from clickloom.operators.sequences import frequent_sequences
-from clickloom.operators.skew import find_heavy_groups, salted_join
+from clickloom.operators.skew import find_heavy_groups, join_evenly
 from clickloom.operators.weighted import Lottery
 from tests.builders import event, frame
 from tests.support import assert_frequencies, assert_same_rows, grouped, rows_of, settings
@@ -29,9 +29,9 @@ def largest_task_share(table):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_a_scan_equals_a_loop(spark, keys):
-    dice = random.Random(5)
+    pick = random.Random(5).choice
     rows = [
-        {"key": dice.choice(["hot", None, f"k{n % 40}"]), "a": dice.randrange(3), "b": n, "v": dice.choice([None, -2, 9])}
+        {"key": pick(["hot", None, f"k{n % 40}"]), "a": pick([0, 1, 2]), "b": n, "v": pick([None, -2, 9])}
         for n in range(900)
     ]
     table = spark.createDataFrame(rows + rows[:200], "key string, a int, b int, v int")
@@ -58,7 +58,7 @@ def test_a_heavy_key_is_joined_by_many_tasks(spark):
     many = spark.range(6000).selectExpr("id", "greatest(id, 3000) as key")
     one = spark.range(3000, 5000).selectExpr("id as key", "-id as value")
     with settings(spark, ONLY_SHUFFLES):
-        joined = salted_join(many, one, ["key"], spread_by=["id"], how="left")
+        joined = join_evenly(many, one, ["key"], spread_by=["id"], how="left")
         assert largest_task_share(joined) < 0.2
         assert sorted(joined.collect(), key=str) == sorted(many.join(one, "key", "left").collect(), key=str)
 
@@ -108,7 +108,8 @@ def test_sequences_are_followed_across_blocks(spark):
         path for trail in trails for length in (2, 3, 4) for path in set(combinations(trail.replace("-", ""), length))
     )
     found = frequent_sequences(frame(spark, "app_events", events), min_sessions=2, max_length=4, block_size=3)
-    assert sorted(map(tuple, found.collect())) == sorted((" > ".join(p), len(p), n) for p, n in support.items() if n > 1)
+    expected = [(" > ".join(path), len(path), sessions) for path, sessions in support.items() if sessions > 1]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
 def test_a_lottery_follows_its_weights(spark):

@@ -16,7 +16,7 @@ from clickloom.sources.tables import SCHEMAS, read_table, stream_files
 from clickloom.streaming import activity, events, monitoring
 from clickloom.traffic import Traffic, send_in_background
 from clickloom.vocabulary import WIDE
-from tests.builders import T0, arrow_table, event, flattened
+from tests.builders import T0, arrow_table, event
 from tests.support import assert_same_rows, assert_uniform, grouped, query, rows_of
 
 PARTS = 3
