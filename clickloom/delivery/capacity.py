@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.delivery.dispatch import deliver_in_lanes
-from clickloom.delivery.recovery import SERVER_ERROR, TOO_MANY_REQUESTS
 from clickloom.delivery.sender import Route
 from clickloom.delivery.transport import Collector
 from clickloom.functions.draws import Integer
+from clickloom.functions.logic import is_passing_failure
 from clickloom.operators.columns import with_draws
 from clickloom.operators.shape import encode_json
 from clickloom.sources.stored import StoredTable
@@ -67,10 +67,11 @@ def search_capacity(
 
 
 def _measure(receipts: DataFrame) -> DataFrame:
-    overloaded = (F.col("status") == TOO_MANY_REQUESTS) | (F.col("status") >= SERVER_ERROR)
-    return receipts.agg(
+    per_sender = receipts.groupBy("sender_no").agg(
         F.try_divide(1000 * F.count("*"), F.max("free_ms") - F.min("sent_ms")).alias("achieved_rate"),
         F.count("*").alias("events"),
-        F.count_if(overloaded).alias("failures"),
-        F.avg("elapsed_ms").alias("mean_elapsed_ms"),
+        F.count_if(is_passing_failure()).alias("failures"),
+        F.sum("elapsed_ms").alias("elapsed_ms"),
     )
+    totals = (F.sum(name).alias(name) for name in ("achieved_rate", "events", "failures"))
+    return per_sender.agg(*totals, (F.sum("elapsed_ms") / F.sum("events")).alias("mean_elapsed_ms"))

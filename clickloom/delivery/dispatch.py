@@ -5,7 +5,6 @@ same call with the same folder carries on where it stopped. A lost task is run a
 see a request twice, but no event ever gets two receipts.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,6 @@ from clickloom.operators.ordered import with_position
 from clickloom.operators.skew import find_heavy_groups, join_evenly
 from clickloom.session import task_count
 from clickloom.sources.stored import StoredTable
-from clickloom.vocabulary import COMPACT
 
 _WAVE = "wave"
 
@@ -100,8 +98,9 @@ def deliver_in_lanes(
     send(0, short_lanes.unionByName(waiting.where(F.col(_WAVE) == 0).drop(_WAVE)))
     for wave in range(1, max(last_waves.values()) + 1):
         earlier = receipts.read(wave - 1).where(F.col(LANE).isin(*last_waves))
-        resume_at = earlier.groupBy(LANE).agg(F.max("free_ms").alias(NOT_BEFORE_MS))
-        send(wave, waiting.where(F.col(_WAVE) == wave).drop(_WAVE, NOT_BEFORE_MS).join(F.broadcast(resume_at), LANE))
+        clocks = earlier.groupBy(LANE).agg(F.max("free_ms").alias("free_ms"))
+        due = waiting.where(F.col(_WAVE) == wave).join(F.broadcast(clocks), LANE)
+        send(wave, due.withColumn(NOT_BEFORE_MS, F.greatest(NOT_BEFORE_MS, "free_ms")).drop(_WAVE, "free_ms"))
     return receipts.read()
 
 
@@ -139,30 +138,3 @@ def deliver_runs(events: DataFrame, runs: DataFrame, collector: Collector, folde
     addressed = with_run(events, runs.select("run_id", "collector_url"))
     route = Route(url=F.col("collector_url"), headers={RUN_HEADER: F.col("run_id")})
     return deliver_in_lanes(addressed, collector, folder, run_lane(), route=route)
-
-
-def deliver_paced(
-    events: DataFrame, runs: DataFrame, collector: Collector, folder: str, default_pause_ms: int = COMPACT.pause_ms
-) -> DataFrame:
-    """Post every run in order, resting for its ``pause_ms`` after each attempt, or for the default if it has none."""
-    paced = with_run(events, runs.select("run_id", "pause_ms"), how="left")
-    pause_ms = F.when(F.col("pause_ms") >= 0, F.col("pause_ms")).otherwise(default_pause_ms)
-    return deliver_in_lanes(paced, collector, folder, run_lane(), route=Route(pause_ms=pause_ms))
-
-
-def deliver_rate_capped(
-    events: DataFrame, collector: Collector, folder: str, events_per_second: float, senders: int
-) -> DataFrame:
-    """Post from parallel senders that together stay under a rate, keeping each user's events in order.
-
-    Senders never talk to each other. Each is given a share of the rate in proportion to its share of the
-    events, so all finish together even when one of them has a very busy user. Receipts name ``sender_no``.
-    """
-    if events_per_second <= 0 or senders < 1:
-        raise ValueError("the rate and the number of senders must be positive")
-    assigned = events.withColumn("sender_no", F.pmod(user_lane(), senders).cast("int"))
-    loads = dict(assigned.groupBy("sender_no").agg(F.count_distinct("event_no")).collect())
-    duration_ms = 1000 * sum(loads.values()) / events_per_second
-    pauses = [math.ceil(duration_ms / loads.get(sender_no, 1)) for sender_no in range(senders)]
-    route = Route(pause_ms=F.get(F.lit(pauses), "sender_no"))
-    return deliver_in_lanes(assigned, collector, folder, F.col("sender_no"), route=route, senders=senders)

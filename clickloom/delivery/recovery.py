@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from clickloom.delivery.dispatch import deliver, deliver_in_lanes, run_lane
 from clickloom.delivery.sender import Route
 from clickloom.delivery.transport import ATTEMPT_HEADER, Collector
-from clickloom.functions.logic import succeeded
-from clickloom.operators.ordered import with_position
+from clickloom.functions.logic import is_passing_failure, is_server_failure, succeeded
 from clickloom.sources.stored import StoredTable, store
 from clickloom.sources.tables import SCHEMAS
 
-TOO_MANY_REQUESTS = 429
-SERVER_ERROR = 500
-
 
 class ReceiptHistory:
     """Every attempt made so far, stored in the form of the ``send_receipts`` table."""
@@ -50,8 +46,9 @@ class ReceiptHistory:
         number = self._attempts.next_number()
         receipts = deliver_in_lanes(events, collector, f"{self._folder}/{purpose}-{number}", run_lane())
         last_attempt_no = self.read().agg(F.max("attempt_no")).first()[0] or 0
-        attempts = with_position(receipts, [], ["event_no"], "position").select(
-            (F.col("position") + last_attempt_no + 1).alias("attempt_no"),
+        # Attempt numbers rise with the send order but have gaps, which lets every task assign its own.
+        attempts = receipts.orderBy("event_no").select(
+            (F.monotonically_increasing_id() + last_attempt_no + 1).alias("attempt_no"),
             *("run_id", "event_no", "event_id", "status", "message", "transport_error"),
             F.timestamp_millis("sent_ms").alias("sent_at"),
             "elapsed_ms",
@@ -76,8 +73,7 @@ def resume(events: DataFrame, history: ReceiptHistory, collector: Collector) ->
 
 def redeliver(events: DataFrame, history: ReceiptHistory, collector: Collector) -> DataFrame:
     """Post once more the undelivered events whose last attempt was throttled or met a server-side failure."""
-    passing = (F.col("status") == TOO_MANY_REQUESTS) | (F.col("status") >= SERVER_ERROR)
-    due = history.last_attempts().where(~F.col("delivered") & passing).select(
+    due = history.last_attempts().where(~F.col("delivered") & is_passing_failure()).select(
         "event_no", F.col("attempts").alias("earlier_attempts"), F.col("status").alias("previous_status")
     )
     return history.send(events.select("event_no", "run_id", "body").join(due, "event_no"), collector, "redeliver")
@@ -100,7 +96,7 @@ def deliver_until_settled(
     """
     if max_attempts < 1:
         raise ValueError("events need at least one attempt")
-    retry = F.col("status") >= SERVER_ERROR
+    retry = is_server_failure()
     carried = [name for name in events.columns if name != "body"] + ["event_id", "json_text"]
     pending, settled = events, None
     for attempt in range(1, max_attempts + 1):

@@ -18,7 +18,7 @@ from clickloom.session import ship_library_with_tasks
 
 # A lane is a run of consecutive rows that are sent one after another, on one clock.
 LANE = "lane"
-# A lane's first row waits until its clock has reached this time.
+# A row waits until its lane's clock has reached this time.
 NOT_BEFORE_MS = "_not_before_ms"
 
 # The status on a receipt when no reply came. Column transport_error tells it from a real 500.
@@ -36,11 +36,13 @@ class Route(NamedTuple):
     """What may differ from one event to the next, as constants or as expressions over the event's row.
 
     :param url: where to post, instead of the collector's own address.
+    :param not_before_ms: the time on the lane's clock until which the event is held back.
     :param pause_ms: how long the lane rests after the attempt, failed or not.
     :param headers: further headers. A null value leaves the header out.
     """
 
     url: Column | None = None
+    not_before_ms: Column | int = 0
     pause_ms: Column | int = 0
     headers: Mapping[str, Column] = MappingProxyType({})
 
@@ -51,7 +53,7 @@ def as_requests(events: DataFrame, lane: Column | int = 0, route: Route = Route(
     routed = events.withColumns(
         {
             LANE: F.lit(lane).cast("long"),
-            NOT_BEFORE_MS: F.lit(0).cast("long"),
+            NOT_BEFORE_MS: F.coalesce(F.lit(route.not_before_ms), F.lit(0)).cast("long"),
             "_url": F.lit(route.url).cast("string"),
             "_pause_ms": F.coalesce(F.lit(route.pause_ms), F.lit(0)).cast("long"),
             **headers,
@@ -108,9 +110,12 @@ class _Sender:
     def attempt(
         self, lane: int, not_before_ms: int, url: str | None, body: bytes, pause_ms: int, *header_values: str | None
     ) -> tuple[int, str, bool, int, int, int]:
-        """Post one event and take the pause after it."""
+        """Wait for one event's turn, post it, and take the pause after it."""
         if lane != self._lane:
-            self._start_lane(lane, not_before_ms)
+            self._lane, self._clock = lane, self._collector.clock()
+        early_ms = not_before_ms - self._clock.now_ms()
+        if early_ms > 0:
+            self._clock.sleep_ms(early_ms)
         headers = self._headers
         if header_values:
             own = zip(self._own_headers, header_values)
@@ -124,16 +129,10 @@ class _Sender:
         elapsed_ms = self._clock.now_ms() - sent_ms
         for secret in self._secrets:
             message = message.replace(secret, "[redacted]")
-        if pause_ms:
+        if pause_ms > 0:
             self._clock.sleep_ms(pause_ms)
         return status, message, no_reply, sent_ms, elapsed_ms, self._clock.now_ms()
 
-    def _start_lane(self, lane: int, not_before_ms: int) -> None:
-        self._lane, self._clock = lane, self._collector.clock()
-        early_ms = not_before_ms - self._clock.now_ms()
-        if early_ms > 0:
-            self._clock.sleep_ms(early_ms)
-
     def close(self) -> None:
         """Release the connection."""
         self._transport.close()

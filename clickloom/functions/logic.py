@@ -1,14 +1,30 @@
-"""Conditions that several jobs share."""
+"""Small expressions that several jobs share."""
 
 from collections.abc import Iterable
+from http import HTTPStatus
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def succeeded(status: str = "status") -> Column:
-    """Whether the HTTP status in that column is a success."""
-    return F.col(status).between(200, 299)
+def succeeded() -> Column:
+    """Whether the row's HTTP ``status`` is a success."""
+    return F.col("status").between(200, 299)
+
+
+def is_server_failure() -> Column:
+    """Whether that status puts the fault on the server's side, as it does when no reply came."""
+    return F.col("status") >= HTTPStatus.INTERNAL_SERVER_ERROR.value
+
+
+def is_passing_failure() -> Column:
+    """Whether the same request might succeed later: the server failed, or asked the sender to slow down."""
+    return is_server_failure() | (F.col("status") == HTTPStatus.TOO_MANY_REQUESTS.value)
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` behind a one-row generator, which stops the optimizer from copying it into filters and joins."""
+    return F.explode(F.array(value))
 
 
 def missing_reason(names: Iterable[str]) -> Column:

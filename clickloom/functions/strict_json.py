@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from clickloom.functions.logic import evaluated_once
 from clickloom.functions.quoting import identifier
 
 DOCUMENT = "document"
@@ -52,11 +53,6 @@ def canonical_pattern(data_type: DataType) -> str:
     return f"(?:{_SCALAR_PATTERNS[data_type.typeName()]}|null)"
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` behind a one-row generator, which stops the optimizer from copying it into later filters."""
-    return F.explode(F.array(value))
-
-
 def value_at(path: str) -> str:
     """SQL for the variant at a dotted path of ``document``; null where a key is missing."""
     return f"variant_get({DOCUMENT}, '$.{path}')"

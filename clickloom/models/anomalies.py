@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import duration
 from clickloom.operators.sessions import END, SCREEN, SESSION, START, with_rhythm
-from clickloom.sources.workspace import materialize, materialize_measured
+from clickloom.operators.shape import not_null
+from clickloom.operators.skew import join_evenly
+from clickloom.sources.workspace import materialize
 
 # Per aspect: its measures, and on which side of the usual each is suspicious.
 ASPECTS = {
@@ -42,10 +44,12 @@ def score_sessions(events: DataFrame) -> DataFrame:
 def _measure_sessions(events: DataFrame) -> DataFrame:
     move = ["screen_before", SCREEN]
     rhythm = with_rhythm(events).select(
-        *SESSION, *move, duration(START, END).alias("dwell"), "gap", "chain_break", "device_change"
+        *SESSION, "event_no", *move, duration(START, END).alias("dwell"), "gap", "chain_break", "device_change"
     )
-    steps, moves = materialize_measured(rhythm, "steps", F.count_if(F.isnotnull(move[0]) & F.isnotnull(move[1])))
-    surprises = steps.groupBy(*move).agg(F.log(max(moves or 0, 1) / F.count("*")).alias("surprise"))
+    steps = materialize(rhythm, "steps")
+    moves = not_null(steps, *move)
+    rarity = F.log(moves.count() / F.count("*")).alias("surprise")
+    surprises = materialize(moves.groupBy(*move).agg(rarity), "surprises")
 
     def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")
@@ -53,7 +57,7 @@ def _measure_sessions(events: DataFrame) -> DataFrame:
     def spread(name: str) -> Column:
         return F.stddev_samp(F.log1p(name))
 
-    return steps.join(materialize(surprises, "surprises"), move, "left").groupBy(*SESSION).agg(
+    return join_evenly(steps, surprises, move, spread_by=["event_no"], how="left").groupBy(*SESSION).agg(
         F.count("*").alias("events"),
         F.avg("dwell").alias("mean_dwell"),
         spread("dwell").alias("dwell_spread"),

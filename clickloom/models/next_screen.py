@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.sessions import SCREEN, SESSION, SESSION_ORDER, START, session_steps
 from clickloom.operators.shape import not_null
+from clickloom.operators.skew import join_evenly
 from clickloom.sources.workspace import materialize
 
 _CONTEXT = ("previous_screen", "current_screen")
@@ -58,5 +59,6 @@ def predict(cases: DataFrame, rules: DataFrame) -> DataFrame:
     general = rules.where(F.isnull("previous_screen"))
     by_screen = general.select("current_screen", F.col("predicted_screen").alias("by_screen"))
     overall = general.where(F.isnull("current_screen")).select("predicted_screen").scalar()
-    matched = cases.join(by_pair, list(_CONTEXT), "left").join(by_screen, "current_screen", "left")
+    matched = join_evenly(cases, by_pair, _CONTEXT, spread_by=["event_no"], how="left")
+    matched = join_evenly(matched, by_screen, ["current_screen"], spread_by=["event_no"], how="left", sized_by=cases)
     return matched.select(*cases.columns, F.coalesce("by_pair", "by_screen", overall).alias("predicted_screen"))

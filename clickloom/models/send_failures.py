@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.logic import succeeded
 from clickloom.functions.nesting import leaf
 from clickloom.models.logistic import fit_and_save, with_probability
-from clickloom.sources.workspace import materialize_measured
+from clickloom.sources.workspace import materialize
 
 _FEATURE_SLOTS = 4096
 # The precision of the Gaussian prior on every coefficient: a trait seen only a few times says little.
@@ -48,7 +48,8 @@ def train_failure_model(attempts: DataFrame, model_dir: str) -> None:
     blanks = attempts.sparkSession.range(2, numPartitions=1).selectExpr(
         "cast(array() as array<string>) as traits", "double(id) as label", "1L as weight"
     )
-    cells, weight = materialize_measured(counted.unionByName(blanks), "cells", F.sum("weight"))
+    cells = materialize(counted.unionByName(blanks), "cells")
+    weight = cells.agg(F.sum("weight")).first()[0]
     fit_and_save(_with_features(cells), model_dir, regParam=_PRIOR_PRECISION / weight, standardization=False)
 
 

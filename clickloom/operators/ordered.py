@@ -28,8 +28,7 @@ def scan_in_order(
 ) -> DataFrame:
     """Walk every group of ``keys`` in ascending ``order`` and add columns about each row's surroundings.
 
-    Rows that are equal in ``keys`` and ``order`` are taken to be copies and count once. With no keys, the
-    whole table is one group.
+    Rows that are equal in ``keys`` and ``order`` are taken to be copies and count once.
 
     :param previous: new column names, each with the column to take from the row before; null for the first.
     :param following: the same for the row after.
@@ -59,8 +58,7 @@ class _Scan:
 
     def whole_groups(self, rows: DataFrame) -> DataFrame:
         """Scan groups that fit a task even with their copies. One shuffle serves both steps."""
-        grouped = rows.repartition(*self.keys) if self.keys else rows
-        return self._within(grouped.dropDuplicates(self.keys + self.order), self.keys)
+        return self._within(rows.repartition(*self.keys).dropDuplicates(self.keys + self.order), self.keys)
 
     def range_by_range(self, rows: DataFrame) -> DataFrame:
         """Scan groups that need many tasks."""

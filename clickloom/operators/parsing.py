@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.strict_json import DOCUMENT, canonical_pattern, evaluated_once, kind_at, with_document
+from clickloom.functions.logic import evaluated_once
+from clickloom.functions.strict_json import DOCUMENT, canonical_pattern, kind_at, with_document
 from clickloom.schema import EVENT_TYPE, INTEGER, LEAVES, PATH_OF, REAL, STRUCT_PATHS, TEXT, TEXT_LIST
 from clickloom.session import ship_library_with_tasks
 

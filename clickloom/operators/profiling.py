@@ -27,6 +27,8 @@ CATEGORICAL_LEAVES = {
 # What a profile's range is taken over, for each type of value.
 _MEASURES = {TEXT: "length(value)", INTEGER: "value", REAL: "value", TEXT_LIST: "array_size(value)"}
 
+_ROUNDING_NOISE = 1e-14
+
 
 def profile_leaves(events: DataFrame) -> DataFrame:
     """Per leaf: its nulls, its exact number of distinct values, and the range of its values or lengths.
@@ -90,9 +92,10 @@ def measure_association(events: DataFrame) -> DataFrame:
             }
         )
     # In this form of the statistic, empty combinations contribute nothing and need not be listed.
+    phi_square = F.sum(F.col("share_of_a") * F.col("share_of_b")) - 1
     tables = cells.groupBy(*pair).agg(
         F.sum("count").alias("observed"),
-        F.greatest(F.sum(F.col("share_of_a") * F.col("share_of_b")) - 1, F.lit(0.0)).alias("phi_square"),
+        F.when(phi_square > _ROUNDING_NOISE, phi_square).otherwise(0.0).alias("phi_square"),
         (F.least(F.count_if("first_of_a"), F.count_if("first_of_b")) - 1).alias("freedom"),
     )
     titles = literals(title for titles in pairs for title in titles)

@@ -7,7 +7,7 @@ from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.sessions import SESSION, SESSION_ORDER, session_steps
 from clickloom.operators.shape import not_null
 from clickloom.operators.skew import find_heavy_groups, join_evenly
-from clickloom.sources.workspace import materialize, materialize_measured
+from clickloom.sources.workspace import materialize
 
 # An extra node that holds the part of the score which every real node has alike.
 _POOL = -1
@@ -23,24 +23,26 @@ def rank_resources(events: DataFrame, iterations: int = 20, damping: float = 0.8
     arrivals = materialize(steps.groupBy(came_from, "url").agg(F.count("*").alias("weight")), "arrivals")
     in_weight = F.sum(F.when(F.isnull("came_from"), 0).otherwise(F.col("weight"))).alias("in_weight")
     numbered = arrivals.groupBy("url").agg(in_weight).withColumn("node", F.monotonically_increasing_id())
-    nodes, size = materialize_measured(numbered, "nodes", F.count("*"))
+    nodes = materialize(numbered, "nodes")
     sources, targets = nodes.selectExpr("url as came_from", "node as source"), nodes.selectExpr("url", "node as target")
     links = arrivals.join(sources, "came_from").join(targets, "url").select("source", "target", "weight")
-    return page_rank(nodes, size, links, iterations, damping).select("url", "in_weight", "score")
+    return page_rank(nodes, links, iterations, damping).select("url", "in_weight", "score")
 
 
-def page_rank(nodes: DataFrame, size: int, links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Add ``score`` to ``size`` nodes, numbered from 0 up in ``node``, given ``source``, ``target`` and ``weight``.
+def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Add ``score`` to each ``node``, a non-negative number, from links of ``source``, ``target`` and ``weight``.
 
     What spreads evenly over all nodes is held in one extra node, the pool. That makes an iteration a single
     join and sum, with no total to collect in between.
     """
-    if not size:
-        return nodes.withColumn("score", F.lit(0.0))
+    size = nodes.count()
+    if not size or not iterations:
+        return nodes.withColumn("score", F.lit(1 / max(size, 1)))
     flows = materialize(_flows(nodes, size, links, damping), "flows")
     heavy = find_heavy_groups(flows, ["source"])
-    held = nodes.sparkSession.sql(f"select {_POOL}L as source, 1 / {size}D as held")
-    for done in range(1, iterations + 1):
+    # All nodes start alike, so in the first iteration only the pool has anything to give.
+    held = flows.where(F.col("source") == _POOL).selectExpr("target as source", f"share / {size} as held")
+    for done in range(2, iterations + 1):
         moved = heavy.join(flows, held, spread_by=["target"])
         held = moved.groupBy("target").agg(F.sum(F.col("held") * F.col("share"))).toDF("source", "held")
         if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:

@@ -35,7 +35,7 @@ def copy_sessions(events: DataFrame, copies: int, base_time: int, seed: int = DE
     shifts = steps.groupBy(*SESSION).agg((base_time - F.min(START)).alias("shift"))
     # Shifts are worked out on the keys alone, so bodies are shuffled just once, and evenly.
     shifted = join_evenly(steps, shifts, SESSION, spread_by=["event_no"])
-    originals = events.select("event_no", "body").dropDuplicates(["event_no"]).join(shifted, "event_no")
+    originals = events.select("event_no", "body").dropDuplicates(["event_no"]).join(shifted.hint("merge"), "event_no")
     repeated = originals.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     repeated = with_draws(repeated, {"new_session_id": RECIPES["session_id"]}, [*SESSION, "copy_no"], seed)
     repeated = with_draws(repeated, {"new_event_id": RECIPES["event_id"]}, ["event_no", "copy_no"], seed)

@@ -11,7 +11,7 @@ from clickloom.operators.ordered import scan_in_order, with_position
 from clickloom.operators.sessions import SCREEN, SESSION, SESSION_ORDER, session_steps
 from clickloom.operators.shape import not_null
 from clickloom.operators.skew import join_evenly
-from clickloom.sources.workspace import materialize, materialize_measured
+from clickloom.sources.workspace import materialize
 
 PATH_SEPARATOR = " > "
 
@@ -28,10 +28,9 @@ def frequent_sequences(
     if max_length < 2:
         raise ValueError("a sequence has at least two screens")
     numbered = with_position(session_steps(events, SCREEN), SESSION, SESSION_ORDER, "position")
-    steps, sessions = materialize_measured(
-        numbered.select(*SESSION, "position", SCREEN), "steps", F.count_if(F.col("position") == 0)
-    )
-    needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * (sessions or 0)))
+    steps = materialize(numbered.select(*SESSION, "position", SCREEN), "steps")
+    sessions = steps.where(F.col("position") == 0).count()
+    needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions))
     reach = not_null(steps, SCREEN).groupBy(SCREEN).agg(F.count_distinct(*SESSION).alias("sessions"))
     common = materialize(reach.where(F.col("sessions") >= needed).select(SCREEN), "screens")
     useful = join_evenly(steps, common, [SCREEN], spread_by=[*SESSION, "position"])
@@ -45,9 +44,9 @@ def frequent_sequences(
         if length < max_length:
             matches = materialize(matches, "matches")
         counted = matches.groupBy("path").agg(F.count("*").alias("sessions"))
-        frequent, paths = materialize_measured(counted.where(F.col("sessions") >= needed), "paths", F.count("*"))
+        frequent = materialize(counted.where(F.col("sessions") >= needed), "paths")
         found.append(frequent)
-        if not paths:
+        if length == max_length or frequent.isEmpty():
             break
         matches = join_evenly(matches, frequent.select("path"), ["path"], spread_by=SESSION)
     return reduce(DataFrame.unionByName, found).select(

@@ -17,7 +17,7 @@ _SALT = "_salt"
 
 
 def _group_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(['0', *map(identifier, keys)])})"
+    return f"xxhash64({', '.join(map(identifier, keys))})"
 
 
 @dataclass(frozen=True)

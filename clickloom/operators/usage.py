@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import duration, monday_of, utc_date
 from clickloom.operators.sessions import END, SCREEN, START
 from clickloom.operators.shape import distinct_fields, fields, not_null
-from clickloom.sources.workspace import materialize_measured
+from clickloom.sources.workspace import materialize
 from clickloom.vocabulary import RECIPES
 
 UNKNOWN, ALL = "(unknown)", "(all)"
@@ -59,6 +59,7 @@ def count_moves(events: DataFrame) -> DataFrame:
     moves = reported.groupBy(*ends.values()).agg(
         F.count("*").alias("moves"), F.count_distinct("user_no").alias("users")
     )
+    # By now a screen has one row per screen it leads to, however busy it is.
     return moves.withColumn("move_share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_screen")))
 
 
@@ -129,7 +130,8 @@ def count_tag_pairs(events: DataFrame) -> DataFrame:
     """
     tag_set = F.sort_array(F.array_distinct(F.array_compact("tags"))).alias("tags")
     tagged = fields(events, "event_no", "tags").select("event_no", tag_set).where(F.size("tags") > 0)
-    sets, total = materialize_measured(tagged.distinct().groupBy("tags").count(), "tag-sets", F.sum("count"))
+    sets = materialize(tagged.distinct().groupBy("tags").count(), "tag-sets")
+    total = sets.agg(F.sum("count")).first()[0]
     members = sets.select("tags", "count", F.posexplode("tags").alias("position", "tag_a"))
     later_tags = F.slice("tags", F.col("position") + 2, F.size("tags"))
     pairs = members.withColumn("tag_b", F.explode(later_tags)).groupBy("tag_a", "tag_b").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.draws import row_bits
+from clickloom.functions.logic import evaluated_once
 from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.skew import join_evenly
 from clickloom.sources.workspace import materialize
@@ -35,7 +36,8 @@ class Lottery:
 
     def draw(self, rows: DataFrame, bits: str) -> DataFrame:
         """Add the outcome columns, picked by the SQL expression ``bits``. Rows of an unseen context are dropped."""
-        sized = rows.withColumn("_context", self._context).join(self._sizes, "_context")
+        # Where every row has the same context, folding it away would leave a join without a key.
+        sized = rows.withColumn("_context", evaluated_once(self._context)).join(self._sizes, "_context")
         ticket = f"pmod({bits}, _tickets)"
         holding = sized.selectExpr("*", f"{ticket} as _ticket", f"{ticket} div _per_drawer as _drawer")
         matched = holding.join(self._drawers, ["_context", "_drawer"])

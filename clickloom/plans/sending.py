@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.delivery import dispatch, recovery
+from clickloom.delivery import dispatch, pacing, recovery
 from clickloom.delivery.capacity import search_capacity
 from clickloom.delivery.dry_run import (
     AcceptingTransport,
@@ -16,6 +16,7 @@ from clickloom.delivery.dry_run import (
     dry_run_collector,
 )
 from clickloom.plans.shared import ATTEMPTS, BASE_TIME, EVENTS, FATE, FLAKY_REPLY, FLAKY_STATUS
+from clickloom.session import task_count
 from clickloom.sources.tables import read_table
 from clickloom.sources.workspace import new_folder
 from clickloom.traffic import Traffic, send_and_report, send_flat_rows
@@ -75,7 +76,7 @@ FROM {EVENTS} JOIN delivery_runs USING (run_id)
 def deliver_paced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every run at its own pace, and show the run's clock at each attempt and after its pause."""
     events, runs = read_table(spark, data_dir, "app_events"), read_table(spark, data_dir, "delivery_runs")
-    receipts = dispatch.deliver_paced(events, runs, dry_run_collector(), new_folder(spark, "send"))
+    receipts = pacing.deliver_paced(events, runs, dry_run_collector(), new_folder(spark, "send"))
     return receipts.select("event_no", "run_id", "status", "sent_ms", "free_ms")
 
 
@@ -92,10 +93,24 @@ def deliver_rate_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every event from eight senders that together stay under 100 events a second."""
     events, collector = read_table(spark, data_dir, "app_events"), dry_run_collector(AcceptingTransport)
     folder = new_folder(spark, "send")
-    receipts = dispatch.deliver_rate_capped(events, collector, folder, events_per_second=100, senders=8)
+    receipts = pacing.deliver_rate_capped(events, collector, folder, events_per_second=100, senders=8)
     return receipts.select("event_no", "user_no", "status", "sender_no", "sent_ms")
 
 
+def replay_recorded_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post every event in the rhythm in which it was queued, an hour to the second, as a realistic load test."""
+    events, folder = read_table(spark, data_dir, "app_events"), new_folder(spark, "send")
+    receipts = pacing.deliver_as_recorded(events, dry_run_collector(), folder, speed_up=3600, senders=task_count(spark))
+    return receipts.select("event_no", "status", "sent_ms")
+
+
+REPLAY_RECORDED_PACE_SQL = f"""
+SELECT event_no, {FLAKY_STATUS} AS status,
+    (epoch_us(queued_at) - min(epoch_us(queued_at)) OVER ()) // 3600000 AS sent_ms
+FROM {EVENTS}
+"""
+
+
 def _copy_of_history(spark: SparkSession, data_dir: str) -> recovery.ReceiptHistory:
     history = recovery.ReceiptHistory(spark, new_folder(spark, "history"))
     history.add(read_table(spark, data_dir, "send_receipts"))

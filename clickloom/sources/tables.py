@@ -57,4 +57,6 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     parent, separator, name = path.rstrip("/").rpartition("/")
     # A stream takes a plain path for a folder, whereas a pattern also matches a single file.
     pattern = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default, a stream would skip a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(pattern)

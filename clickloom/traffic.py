@@ -89,14 +89,19 @@ def send_and_report(
 
 
 def send_in_background(
-    users: DataFrame, traffic: Traffic, collector: Collector, folder: str, senders: int | None = None
+    users: DataFrame,
+    traffic: Traffic,
+    collector: Collector,
+    folder: str,
+    senders: int | None = None,
+    every: str | None = None,
 ) -> Acknowledgement:
     """Answer at once, then synthesize and post traffic for a stream of users, batch by batch.
 
     ``folder`` gets the tables ``receipts`` and ``log``. A restart with the same folder skips finished batches.
     """
     campaign = _Campaign(users, traffic, collector, folder, senders)
-    query = start_stream(users.select("user_no"), folder, campaign.send)
+    query = start_stream(users.select("user_no"), folder, campaign.send, every=every)
     return Acknowledgement(STARTED, StreamJob(query, campaign.receipts.read))
 
 

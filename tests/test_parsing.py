@@ -98,7 +98,8 @@ def test_json_is_read_by_the_letter(spark):
     slots += ['"payload": {"metadata": {"geo": %s}}', '"user": %s, "user": "last"', '"payload": {}, "payload": %s']
     texts = [f"{{{WITH_ID}, {slot % value}}}" for slot in slots for value in values]
     texts += [head + whole + tail for head in ("", " \r\n", "\ufeff", "\f", "[") for tail in ("", "\t", "]", ",1")]
-    texts += [None, "", "\n", "\xa0", "null", "{}", whole * 2, f"{whole},{whole}", whole + ",0]", whole.replace('"', "'")]
+    texts += [None, "", "\n", "\xa0", "null", "{}"]
+    texts += [whole * 2, f"{whole},{whole}", whole + ",0]", whole.replace('"', "'")]
     texts += [json.dumps(body(title=text), ensure_ascii=escape) for text in AWKWARD_TEXTS for escape in (True, False)]
     texts += mutations(json.dumps(body()), ["", '"', "\\", ",", "}", "{", "]", ":", "0", "e", ".", "-", "null"], 1500)
     for row in rows_of(parse_json_events(lines_of(spark, texts))):

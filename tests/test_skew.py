@@ -27,15 +27,15 @@ def largest_task_share(table):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_a_scan_equals_a_loop(spark, keys):
+@pytest.mark.parametrize("keys, heavy_groups", [(["key"], 2), (["v"], 3), (["key", "v"], 0)])
+def test_a_scan_equals_a_loop(spark, keys, heavy_groups):
     pick = random.Random(5).choice
     rows = [
         {"key": pick(["hot", None, f"k{n % 40}"]), "a": pick([0, 1, 2]), "b": n, "v": pick([None, -2, 9])}
         for n in range(900)
     ]
     table = spark.createDataFrame(rows + rows[:200], "key string, a int, b int, v int")
-    assert len(find_heavy_groups(table, keys).hashes) == (2 if keys else 1)
+    assert len(find_heavy_groups(table, keys).hashes) == heavy_groups
     scanned = scan_in_order(
         table, keys, ["a", "b"], previous={"before": "v"}, following={"after": "v"}, running={"total": F.col("v")}
     )
