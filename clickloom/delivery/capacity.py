@@ -12,6 +12,7 @@ from clickloom.functions.draws import Integer
 from clickloom.functions.logic import is_passing_failure
 from clickloom.operators.columns import with_draws
 from clickloom.operators.shape import encode_json
+from clickloom.session import small_table
 from clickloom.sources.stored import StoredTable
 
 _TRIAL_SCHEMA = (
@@ -61,7 +62,7 @@ def search_capacity(
         highest_good, lowest_bad = (rate, lowest_bad) if sustained else (highest_good, rate)
         rate = min(2 * rate, (highest_good + lowest_bad) / 2)
 
-    report = spark.createDataFrame(results, _TRIAL_SCHEMA)
+    report = small_table(spark, results, _TRIAL_SCHEMA)
     capacity = max((achieved_rate for _, _, achieved_rate, *_, sustained in results if sustained), default=None)
     return report.withColumn("capacity", F.lit(capacity).cast("double"))
 

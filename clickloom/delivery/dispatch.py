@@ -5,20 +5,22 @@ same call with the same folder carries on where it stopped. A lost task is run a
 see a request twice, but no event ever gets two receipts.
 """
 
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.delivery.sender import LANE, NOT_BEFORE_MS, Route, as_requests, post
 from clickloom.delivery.transport import RUN_HEADER, Collector
-from clickloom.functions.quoting import literals
-from clickloom.operators.ordered import with_position
 from clickloom.operators.skew import find_heavy_groups, join_evenly
 from clickloom.session import task_count
 from clickloom.sources.stored import StoredTable
 
-_WAVE = "wave"
+_PART = "part"
 
 
 def user_lane(key: str = "event_no") -> Column:
@@ -70,67 +72,22 @@ def deliver_in_lanes(
 ) -> DataFrame:
     """Like :func:`deliver`, but events with the same ``lane`` number go out one by one in ``key`` order.
 
-    An ordered lane cannot be shared between tasks, so one that is far longer than a task's fair share is
-    cut into waves that follow each other. Each wave's receipts are stored before the next begins, which
-    bounds both a task's work and what a lost task sends again. On a receipt, ``sent_before`` counts the
-    events of its lane that went out in earlier waves.
+    Ordinary lanes share ``senders`` tasks. An ordered lane cannot be divided among tasks that run at once, so
+    one that is far longer than a task's fair share goes out beside the others, in waves that follow each other.
+    Each wave's receipts are stored before the next begins, which bounds both a task's work and what a lost task
+    sends again. On a receipt, ``sent_before`` counts the events of its lane that went out in earlier waves.
     """
     spark = events.sparkSession
     senders = senders or task_count(spark)
-    requests = as_requests(events, lane, route).withColumn("sent_before", F.lit(0).cast("long"))
-    receipts = StoredTable(spark, f"{folder}/receipts")
-    backlog = StoredTable(spark, f"{folder}/backlog")
-    if not receipts.commits() and not backlog.commits():
-        _store_long_lanes(requests, key, backlog)
-
-    if not backlog.commits():
-        receipts.append(post(_arrange(requests, key, senders), collector, key), number=0)
-        return receipts.read()
-
-    # There are fewer long lanes than tasks, which bounds both the collected and the broadcast rows.
-    waiting = backlog.read()
-    last_waves = dict(waiting.groupBy(LANE).max(_WAVE).collect())
-
-    def send(wave: int, rows: DataFrame) -> None:
-        receipts.append(post(_arrange(rows, key, senders, long_lanes=list(last_waves)), collector, key), wave)
-
-    short_lanes = requests.where(~F.col(LANE).isin(*last_waves))
-    send(0, short_lanes.unionByName(waiting.where(F.col(_WAVE) == 0).drop(_WAVE)))
-    for wave in range(1, max(last_waves.values()) + 1):
-        earlier = receipts.read(wave - 1).where(F.col(LANE).isin(*last_waves))
-        clocks = earlier.groupBy(LANE).agg(F.max("free_ms").alias("free_ms"))
-        due = waiting.where(F.col(_WAVE) == wave).join(F.broadcast(clocks), LANE)
-        send(wave, due.withColumn(NOT_BEFORE_MS, F.greatest(NOT_BEFORE_MS, "free_ms")).drop(_WAVE, "free_ms"))
-    return receipts.read()
-
-
-def _store_long_lanes(requests: DataFrame, key: Sequence[str], backlog: StoredTable) -> None:
-    """Assign the rows of long lanes to waves, and store them so that a restart finds the same waves."""
-    long_lanes = find_heavy_groups(requests, [LANE])
-    if long_lanes:
-        numbered = with_position(requests.where(long_lanes.holds_row), [LANE], key, "_position")
-        wave = F.expr(f"_position div {long_lanes.limit}")
-        waves = numbered.withColumns({_WAVE: wave, "sent_before": wave * long_lanes.limit})
-        backlog.append(waves.drop("_position"), partition_by=[_WAVE])
-
-
-def _arrange(requests: DataFrame, key: Sequence[str], senders: int, long_lanes: Sequence[int] = ()) -> DataFrame:
-    """Give each lane to one task, in order and without copies, in a single shuffle.
-
-    Short lanes share ``senders`` tasks. A long lane gets a task of its own, among the first to start.
-    """
-    task = f"{len(long_lanes)} + pmod({LANE}, {senders})"
-    if long_lanes:
-        own_tasks = literals(number for position, lane in enumerate(long_lanes) for number in (lane, position))
-        task = f"coalesce(try_element_at(map({own_tasks}), {LANE}), {task})"
-    order = ["_task", LANE, *key]
-    return (
-        requests.withColumn("_task", F.expr(task).cast("int"))
-        .repartitionById(len(long_lanes) + senders, "_task")
-        .dropDuplicates(order)
-        .sortWithinPartitions(*order)
-        .drop("_task")
-    )
+    delivery = _LaneDelivery(as_requests(events, lane, route), collector, folder, key)
+    long_lanes = delivery.plan_long_lanes()
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=senders) as pool:
+        running = [pool.submit(in_thread(delivery.send_waves), waves) for waves in long_lanes.values()]
+        delivery.send_other_lanes(list(long_lanes), senders)
+    for finished in running:
+        finished.result()
+    return delivery.receipts.read()
 
 
 def deliver_runs(events: DataFrame, runs: DataFrame, collector: Collector, folder: str) -> DataFrame:
@@ -138,3 +95,65 @@ def deliver_runs(events: DataFrame, runs: DataFrame, collector: Collector, folde
     addressed = with_run(events, runs.select("run_id", "collector_url"))
     route = Route(url=F.col("collector_url"), headers={RUN_HEADER: F.col("run_id")})
     return deliver_in_lanes(addressed, collector, folder, run_lane(), route=route)
+
+
+class _Wave(NamedTuple):
+    commit_no: int
+    lane: int
+    part: int
+    events: int
+
+
+class _LaneDelivery:
+    """The steps of an ordered delivery. Commit 0 holds the ordinary lanes' receipts, and each wave has its own."""
+
+    def __init__(self, requests: DataFrame, collector: Collector, folder: str, key: Sequence[str]) -> None:
+        self._requests, self._collector, self._key = requests, collector, key
+        self._backlog = StoredTable(requests.sparkSession, f"{folder}/backlog")
+        self.receipts = StoredTable(requests.sparkSession, f"{folder}/receipts")
+
+    def plan_long_lanes(self) -> dict[int, list[_Wave]]:
+        """The waves of every long lane, in order. In all there are no more of them than tasks."""
+        if not self.receipts.commits() and not self._backlog.commits():
+            self._store_backlog()
+        plan: dict[int, list[_Wave]] = {}
+        if self._backlog.commits():
+            sizes = sorted(self._backlog.read().groupBy(LANE, _PART).count().collect())
+            for commit_no, (lane, part, events) in enumerate(sizes, start=1):
+                plan.setdefault(lane, []).append(_Wave(commit_no, lane, part, events))
+        return plan
+
+    def send_waves(self, waves: Sequence[_Wave]) -> None:
+        """Send one long lane. Each wave takes up the lane's clock where the one before left it."""
+        backlog = self._backlog.read()
+        sent_before = free_ms = 0
+        for wave in waves:
+            rows = backlog.where((F.col(LANE) == wave.lane) & (F.col(_PART) == wave.part)).drop(_PART)
+            due = rows.withColumn(NOT_BEFORE_MS, F.greatest(NOT_BEFORE_MS, F.lit(free_ms)))
+            self._send(due.coalesce(1).sortWithinPartitions(*self._key), sent_before, wave.commit_no)
+            sent_before += wave.events
+            free_ms = self.receipts.read(wave.commit_no).agg(F.max("free_ms")).first()[0]
+
+    def send_other_lanes(self, long_lanes: list[int], senders: int) -> None:
+        """Send every ordinary lane from one task. A single shuffle groups the lanes and brings copies together."""
+        order = ["_task", LANE, *self._key]
+        arranged = (
+            self._requests.where(~F.col(LANE).isin(long_lanes))
+            .withColumn("_task", F.pmod(LANE, F.lit(senders)).cast("int"))
+            .repartitionById(senders, "_task")
+            .dropDuplicates(order)
+            .sortWithinPartitions(*order)
+        )
+        self._send(arranged.drop("_task"), sent_before=0, commit_no=0)
+
+    def _store_backlog(self) -> None:
+        """Cut the long lanes into ranges, and store them so that a restart finds the same waves."""
+        heavy = find_heavy_groups(self._requests, [LANE])
+        if heavy:
+            rows = self._requests.where(heavy.holds_row).dropDuplicates([LANE, *self._key])
+            ranges = rows.repartitionByRange(math.ceil(sum(heavy.sizes.values()) / heavy.limit), LANE, *self._key)
+            self._backlog.append(ranges.withColumn(_PART, F.spark_partition_id()), partition_by=[_PART])
+
+    def _send(self, requests: DataFrame, sent_before: int, commit_no: int) -> None:
+        counted = requests.withColumn("sent_before", F.lit(sent_before).cast("long"))
+        self.receipts.append(post(counted, self._collector, self._key), commit_no)

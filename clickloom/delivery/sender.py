@@ -49,15 +49,11 @@ class Route(NamedTuple):
 
 def as_requests(events: DataFrame, lane: Column | int = 0, route: Route = Route()) -> DataFrame:
     """Prepare events for :func:`post`. They need a nested ``body`` or, if already encoded, a ``json_text``."""
-    headers = {_HEADER + name.lower(): value.cast("string") for name, value in route.headers.items()}
+    numbers = {LANE: lane, NOT_BEFORE_MS: route.not_before_ms, "_pause_ms": route.pause_ms}
     routed = events.withColumns(
-        {
-            LANE: F.lit(lane).cast("long"),
-            NOT_BEFORE_MS: F.coalesce(F.lit(route.not_before_ms), F.lit(0)).cast("long"),
-            "_url": F.lit(route.url).cast("string"),
-            "_pause_ms": F.coalesce(F.lit(route.pause_ms), F.lit(0)).cast("long"),
-            **headers,
-        }
+        {name: F.coalesce(F.lit(value), F.lit(0)).cast("long") for name, value in numbers.items()}
+        | {_HEADER + name.lower(): value.cast("string") for name, value in route.headers.items()}
+        | {"_url": F.lit(route.url).cast("string")}
     )
     encoded = encode_json(routed) if "body" in events.columns else routed
     return encoded.withColumn("_body", F.col("json_text").cast("binary")).drop("json_text")

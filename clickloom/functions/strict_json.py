@@ -16,8 +16,10 @@ DOCUMENT = "document"
 # With this session setting the last of a repeated key counts. Without it, the whole text is refused.
 _ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+_UNESCAPED = r'[^"\\\x00-\x1f]*'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
 _SCALAR_PATTERNS = {
-    "string": r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"',
+    "string": rf'"{_UNESCAPED}(?:{_ESCAPE}{_UNESCAPED})*+"',
     "long": r"-?(?:0|[1-9][0-9]{0,17}+)",
     "double": r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,30}+)?(?:[eE][-+]?[0-9]{1,2}+)?",
 }

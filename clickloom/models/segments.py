@@ -9,6 +9,7 @@ from clickloom.functions.draws import DEFAULT_SEED
 from clickloom.functions.times import duration
 from clickloom.operators.sessions import END, START
 from clickloom.operators.shape import distinct_fields, not_null
+from clickloom.session import small_table
 
 # A user's point, before each coordinate is standardized.
 COORDINATES = ("ln(events)", "click_share", "scroll_share", "log1p(mean_dwell)")
@@ -36,11 +37,11 @@ def fit_centres(profiles: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED
         F.array(*(F.expr(f"if(min({value}) < max({value}), 1 / stddev_pop({value}), 0)") for value in COORDINATES)),
     ).first()
     if not users:
-        return spark.createDataFrame([], _CENTRE_SCHEMA)
+        return small_table(spark, [], _CENTRE_SCHEMA)
     points = profiles.select(array_to_vector(F.array(*_standardized(mean, scale))).alias("features"))
     centres = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points).clusterCenters()
     rows = [(number, centre, mean, scale) for number, centre in enumerate(sorted(c.tolist() for c in centres))]
-    return spark.createDataFrame(rows, _CENTRE_SCHEMA).coalesce(1)
+    return small_table(spark, rows, _CENTRE_SCHEMA)
 
 
 def assign_segments(profiles: DataFrame, centres: DataFrame) -> DataFrame:

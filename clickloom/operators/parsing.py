@@ -69,17 +69,21 @@ def parse_dumped_events(lines: DataFrame, column: str = "raw_text") -> DataFrame
 
 def _with_typed_body(lines: DataFrame, column: str) -> DataFrame:
     """Add ``body``, null unless the text is one JSON object, and ``mistyped``: whether a value did not fit it."""
-    is_canonical = F.col("_is_canonical")
-    marked = lines.withColumn("_is_canonical", F.col(column).rlike(_CANONICAL_EVENT))
-    parsed = with_document(marked.withColumn("_unusual", F.when(~is_canonical, F.col(column))), "_unusual")
+    parsed = _with_document_unless(lines, column, is_usual=F.col(column).rlike(_CANONICAL_EVENT))
     cast = F.try_variant_get(DOCUMENT, "$", EVENT_TYPE.simpleString())
-    body = F.when(is_canonical, F.from_json(column, EVENT_TYPE)).otherwise(cast)
+    body = F.when(F.col("is_usual"), F.from_json(column, EVENT_TYPE)).otherwise(cast)
     lost_structs = [f"body.{path} is null and {kind_at(path)} != 'VOID'" for path in STRUCT_PATHS]
     converted_leaves = [f"not {kind_at(leaf.path)} {_FITTING_KINDS[leaf.data_type]}" for leaf in LEAVES]
     mistyped = F.expr(f"exists(array({', '.join(lost_structs + converted_leaves)}), wrong -> wrong is true)")
     return parsed.withColumn("body", evaluated_once(body)).withColumn("mistyped", F.isnotnull(DOCUMENT) & mistyped)
 
 
+def _with_document_unless(lines: DataFrame, column: str, is_usual: Column) -> DataFrame:
+    """Add ``is_usual``, and pay for a ``document`` only where it is false."""
+    marked = lines.withColumn("is_usual", evaluated_once(is_usual))
+    return with_document(marked.withColumn("_unusual", F.when(~F.col("is_usual"), F.col(column))), "_unusual")
+
+
 def _python_literal_to_json(text: str | None) -> str | None:
     """Rewrite a literal of dictionaries, lists, strings, numbers and ``None`` as JSON. Anything else gives none."""
     if text is None:
@@ -111,7 +115,9 @@ def json_shapes(lines: DataFrame) -> DataFrame:
     """
     ship_library_with_tasks()
     distinct = lines.select("line_no", "received_at", "raw_text").distinct()
-    objects = with_document(distinct, "raw_text").where(F.isnotnull(DOCUMENT))
+    # Whole events without a null all have the same shape, so they form one group without being parsed.
+    is_whole = F.col("raw_text").rlike(_CANONICAL_EVENT) & ~F.col("raw_text").contains("null")
+    objects = _with_document_unless(distinct, "raw_text", is_whole).where(F.col("is_usual") | F.isnotnull(DOCUMENT))
     shapes = objects.groupBy(F.sha2(F.schema_of_variant(DOCUMENT), 256)).agg(
         F.any_value("raw_text").alias("example"), *_sightings(F.lit(1), "received_at", "received_at")
     )

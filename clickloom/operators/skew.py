@@ -1,6 +1,6 @@
 """Finding the groups that are too large for one task, and joining without letting them pile up."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,20 +24,20 @@ def _group_hash(keys: Sequence[str]) -> str:
 class HeavyGroups:
     """The groups of ``keys`` with more than ``limit`` rows. It is false if there are none.
 
-    Groups are known by their hash. A collision only sends a light group the way of the heavy ones.
+    ``sizes`` has their rows by the hash of their keys. A collision only sends a light group the heavy way.
     """
 
     keys: Sequence[str]
-    hashes: Sequence[int]
+    sizes: Mapping[int, int]
     limit: int
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
 
     @property
     def holds_row(self) -> Column:
         """Whether a row belongs to one of the groups."""
-        return F.expr(f"{_group_hash(self.keys)} in ({literals(self.hashes)})") if self else F.lit(False)
+        return F.expr(f"{_group_hash(self.keys)} in ({literals(self.sizes)})") if self else F.lit(False)
 
     def join(self, many: DataFrame, one: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join on the keys, dealing the heavy groups' rows of ``many`` to all tasks and copying those of ``one``."""
@@ -61,7 +61,7 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups:
     largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(tasks).collect()
     if largest:
         limit = max(limit, 2 * rows.count() // tasks)
-    return HeavyGroups(keys, [group for group, size in largest if size > limit], limit)
+    return HeavyGroups(keys, {group: size for group, size in largest if size > limit}, limit)
 
 
 def join_evenly(

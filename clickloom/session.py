@@ -1,7 +1,12 @@
-"""Starting a Spark session, and reading the settings that size the library's jobs."""
+"""Starting a Spark session, and the few things that the library needs from one."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import clickloom
 
@@ -35,6 +40,13 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a table whose size the optimizer knows, and that needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def ship_library_with_tasks() -> None:
     """Send the library's task-side code along with each task, so that executors need not have it installed."""
     cloudpickle.register_pickle_by_value(clickloom)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.session import small_table
+
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _APPEND, _REPLACE = "append", "replace"
 
@@ -81,7 +83,7 @@ class StoredTable:
         if not paths and self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         rows = self.spark.read.load(list(paths), self.file_format, self.schema, basePath=self.folder)
         return rows.drop("commit")
 

@@ -35,7 +35,7 @@ def test_a_scan_equals_a_loop(spark, keys, heavy_groups):
         for n in range(900)
     ]
     table = spark.createDataFrame(rows + rows[:200], "key string, a int, b int, v int")
-    assert len(find_heavy_groups(table, keys).hashes) == heavy_groups
+    assert len(find_heavy_groups(table, keys).sizes) == heavy_groups
     scanned = scan_in_order(
         table, keys, ["a", "b"], previous={"before": "v"}, following={"after": "v"}, running={"total": F.col("v")}
     )
