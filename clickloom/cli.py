@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from clickloom.delivery.dry_run import dry_run_collector
 from clickloom.delivery.transport import Collector
-from clickloom.functions.draws import DEFAULT_SEED
 from clickloom.functions.logic import succeeded
 from clickloom.operators.expand import label_table
 from clickloom.plans import all_jobs
@@ -50,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_traffic_options(parser: argparse.ArgumentParser, preset: Preset) -> argparse.ArgumentParser:
     parser.add_argument("--output", required=True, help="the folder for the results")
     parser.add_argument("--preset", choices=PRESETS, default=preset.name)
-    parser.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    parser.add_argument("--seed", type=int, help="by default the base time, so that every run has its own ids")
     parser.add_argument("--base-time", type=int, default=int(time.time()), help="epoch second at which sessions start")
     users = parser.add_mutually_exclusive_group()
     users.add_argument("--users", type=int, help="make traffic for users 1 to this number, instead of the preset's")
@@ -68,7 +67,8 @@ def _add_collector_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _traffic(arguments: argparse.Namespace) -> Traffic:
-    return Traffic(PRESETS[arguments.preset], arguments.base_time, arguments.seed)
+    seed = arguments.base_time if arguments.seed is None else arguments.seed
+    return Traffic(PRESETS[arguments.preset], arguments.base_time, seed)
 
 
 def _users(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

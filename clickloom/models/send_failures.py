@@ -4,6 +4,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.delivery.dispatch import with_run
 from clickloom.functions.logic import succeeded
 from clickloom.functions.nesting import leaf
 from clickloom.models.logistic import fit_and_save, with_probability
@@ -32,7 +33,7 @@ def with_traits(events: DataFrame, runs: DataFrame, assignments: DataFrame) -> D
         F.floor(F.log2(1 + text_bytes / 512)).alias("size"),
         (F.isnull(leaf("event_id")) | F.isnull(leaf("session_id"))).alias("lacks_id"),
     )
-    known = assignments.join(described.distinct(), "event_no").join(runs.select("run_id", "collector_url"), "run_id")
+    known = with_run(assignments, runs.select("run_id", "collector_url")).join(described.distinct(), "event_no")
     names = [["api"], ["size"], ["lacks_id"], ["collector_url"], ["api", "collector_url"]]
     traits = F.array(*(F.concat_ws("|", F.lit("+".join(group)), *group) for group in names))
     return known.select(*assignments.columns, traits.alias("traits"))

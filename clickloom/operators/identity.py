@@ -53,7 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ship_library_with_tasks()
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_shortcut_batches, _EDGE_SCHEMA).distinct(), "edges")
+        # Shortcuts depend on row order, so they are written at once: a shuffle could mix two runs of one task.
+        edges = materialize(edges.distinct().mapInArrow(_shortcut_batches, _EDGE_SCHEMA), "edges")
         if _forms_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges), "edges"))

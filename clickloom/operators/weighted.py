@@ -17,7 +17,8 @@ class Lottery:
 
     Every observation is one ticket. A context's tickets are filed in as many equal drawers as it has outcomes,
     so finding a ticket is an equality join that meets two outcomes on average, and a common context is spread
-    over all of its drawers.
+    over all of its drawers. The lookup of a context's size joins a stored table, which Spark broadcasts if it is
+    small and otherwise splits where it is skewed.
     """
 
     def __init__(self, counts: DataFrame, given: Sequence[str], outcome: Sequence[str], weight: str) -> None:

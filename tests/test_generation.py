@@ -105,6 +105,14 @@ def test_generated_events_are_valid_and_depend_only_on_their_user(spark):
     assert_same_rows(rows_of(few), [row for row in rows_of(many) if 0 <= row["user_no"] < 20])
 
 
+def test_a_seed_keeps_its_meaning_from_release_to_release(spark):
+    events = rows_of(generate_events(spark.range(1, 7).toDF("user_no"), COMPACT, T0, seed=42, tasks=1))
+    first = flattened(events[0]["body"])
+    assert len(events) == 289
+    assert (first["event_id"], first["mac_address"]) == ("event-181320", "85:97:e7:a4:27:0b")
+    assert (first["app_version"], first["tags"], first["latitude"]) == ("4.9.7", ["tag5", "tag3"], 19.379585)
+
+
 def test_preset_bounds_are_parameters(spark):
     users = spark.range(3).toDF("user_no")
     fixed = replace(WIDE, min_sessions=2, max_sessions=2, min_events=12, max_events=12)

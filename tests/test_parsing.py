@@ -120,6 +120,13 @@ def test_python_notation_is_read_by_the_letter(spark):
         assert {"parsed": row["parsed"]} | flattened(row["body"]) == read_dump(row["raw_text"]), row["raw_text"]
 
 
+@pytest.mark.parametrize("description", ["plain " * 100_000, "\"é\n'\\" * 100_000], ids=["plain", "escaped"])
+def test_very_long_lines_are_read_whole(spark, description):
+    long = body(description=description, tags=["tag", None] * 20_000)
+    assert rows_of(parse_json_events(lines_of(spark, [json.dumps(long)])))[0]["body"] == long
+    assert rows_of(parse_dumped_events(lines_of(spark, [repr(long)])))[0]["body"] == long
+
+
 def test_a_dump_is_never_run(spark, tmp_path):
     trace = tmp_path / "ran"
     [row] = rows_of(parse_dumped_events(lines_of(spark, [f"{{'appInfo': open({str(trace)!r}, 'w').close()}}"])))
