@@ -44,7 +44,7 @@ def with_document(rows: DataFrame, column: str) -> DataFrame:
 def canonical_pattern(data_type: DataType) -> str:
     """A regular expression for JSON that surely fits a type: every key in order, with a fitting value or null.
 
-    ``from_json`` reads such text correctly, and several times faster than a check by way of a variant.
+    ``from_json`` reads such text correctly, and faster than a check by way of a variant.
     """
     if isinstance(data_type, StructType):
         members = ", ?".join(f'"{field.name}": ?{canonical_pattern(field.dataType)}' for field in data_type)

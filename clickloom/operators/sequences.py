@@ -17,7 +17,7 @@ PATH_SEPARATOR = " > "
 
 
 def frequent_sequences(
-    events: DataFrame, min_share: float = 0.005, min_sessions: int = 3, max_length: int = 5, block_size: int = 1024
+    events: DataFrame, min_share: float = 0.005, min_sessions: int = 3, max_length: int = 5, block_size: int = 256
 ) -> DataFrame:
     """The sequences of two or more screens, adjacent or not, that enough sessions contain in that order.
 
