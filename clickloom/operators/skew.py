@@ -44,7 +44,8 @@ class HeavyGroups:
         if not self:
             return many.join(one, list(self.keys), how)
         salts = F.when(self.holds_row, task_count(many.sparkSession)).otherwise(1).cast("long")
-        spread = many.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
+        # The partition's number spreads even exact copies, and stays the same when a task is run again.
+        spread = many.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts))
         copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(copied, [*self.keys, _SALT], how).drop(_SALT)
 
@@ -75,7 +76,7 @@ def join_evenly(
     """An inner, left or semi join of ``many`` rows per key to ``one``, in which no key piles up in a task.
 
     If ``one`` is within the session's broadcast threshold, it is broadcast. Otherwise the heavy keys are salted
-    by the ``spread_by`` columns, which must tell a key's rows apart. Adaptive execution cannot be left to do
+    by the ``spread_by`` columns, which should vary within a key. Adaptive execution cannot be left to do
     that, since it keeps a join whole when a step before or after it shares the join's partitioning.
     Where ``many`` is costly to compute, ``sized_by`` is a cheaper table in which to count the keys.
     """

@@ -9,6 +9,7 @@ from clickloom.functions.times import HOUR, period_start
 from clickloom.operators.shape import fields, not_null
 from clickloom.operators.skew import first_per_key
 from clickloom.sources.stored import MergedTable, StoredTable
+from clickloom.streaming.copies import drop_copies
 from clickloom.streaming.runner import StreamJob, start_stream
 
 
@@ -18,7 +19,7 @@ def track_screen_traffic(
     """Count events, clicks and late arrivals per screen and hour of event time."""
     shown = fields(events, "event_no", "queued_at", "screen_start_time", "current_screen_name", "event_type")
     start = F.col("screen_start_time")
-    once = not_null(shown, "screen_start_time", "current_screen_name").dropDuplicates(["event_no"])
+    once = drop_copies(not_null(shown, "screen_start_time", "current_screen_name"), ["event_no"])
     keyed = once.withColumns(
         {"hour_start": F.timestamp_seconds(period_start(start, HOUR)), "screen_name": F.col("current_screen_name")}
     )
@@ -39,7 +40,7 @@ def track_visits(events: DataFrame, folder: str, gap: int = 1800, every: str | N
     """
     timed = not_null(fields(events, "event_no", "user_no", "screen_start_time"), "user_no", "screen_start_time")
     start = F.col("screen_start_time")
-    keyed = timed.dropDuplicates(["event_no"]).withColumn("slot", period_start(start, gap))
+    keyed = drop_copies(timed, ["event_no"]).withColumn("slot", period_start(start, gap))
     totals = [F.min(start).alias("first_start"), F.max(start).alias("last_start"), F.count("*").alias("events")]
     slots = _keep_totals(keyed, ["user_no", "slot"], totals, folder, every)
     return StreamJob(slots.query, lambda: _join_slots(slots.read(), gap))

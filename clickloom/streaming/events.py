@@ -12,6 +12,7 @@ from clickloom.operators.expand import check_plans
 from clickloom.operators.generate import PLAN_REQUIREMENTS, generate_planned_events
 from clickloom.schema import EVENT_TYPE, PATH_OF
 from clickloom.sources.stored import MergedTable, StoredTable
+from clickloom.streaming.copies import drop_copies
 from clickloom.streaming.runner import StreamJob, start_stream
 
 _WIRE_IDENTITY = ("user_label", "session_id", "event_id")
@@ -42,7 +43,7 @@ def deliver_stream(
     The stream's state holds only the numbers of the events seen, never their bodies.
     """
     key = ["event_no"]
-    requests = as_requests(events, route=route).dropDuplicates(key)
+    requests = drop_copies(as_requests(events, route=route), key)
     receipts = StoredTable(events.sparkSession, f"{folder}/receipts", post(requests, collector, key).schema)
 
     def store_batch(unseen: DataFrame, number: int) -> bool:
@@ -58,7 +59,7 @@ def ingest_stream(lines: DataFrame, folder: str, every: str | None = None) -> St
     """
     events = MergedTable(StoredTable(lines.sparkSession, f"{folder}/events", _INGESTED_SCHEMA), _first_arrivals)
     quarantine = StoredTable(lines.sparkSession, f"{folder}/quarantine")
-    identified = with_document(lines.dropDuplicates(["line_no"]), "raw_text").withColumns(
+    identified = with_document(drop_copies(lines, ["line_no"]), "raw_text").withColumns(
         {name: text_at(PATH_OF[name]) for name in _WIRE_IDENTITY}
     )
     reason = F.when(F.isnull(DOCUMENT), "not a JSON object").otherwise(missing_reason(_WIRE_IDENTITY))

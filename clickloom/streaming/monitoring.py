@@ -8,6 +8,7 @@ from clickloom.functions.logic import succeeded
 from clickloom.functions.times import DAY
 from clickloom.operators.skew import join_evenly
 from clickloom.sources.stored import MergedTable, StoredTable
+from clickloom.streaming.copies import drop_copies
 from clickloom.streaming.runner import StreamJob, start_stream
 
 _MICROS = 1_000_000
@@ -41,7 +42,7 @@ def watch_collectors(
         return windows.merge(per_run.join(collectors, "run_id").drop("run_id"), number)
 
     attempts = receipts.select("attempt_no", "run_id", "status", "transport_error", "sent_at")
-    query = start_stream(attempts.dropDuplicates(["attempt_no"]), folder, store_batch, every=every)
+    query = start_stream(drop_copies(attempts, ["attempt_no"]), folder, store_batch, every=every)
     alert = (F.col("attempts") >= min_attempts) & (F.col("failures") >= alert_share * F.col("attempts"))
     return StreamJob(query, lambda: windows.read().withColumn("alert", alert))
 
@@ -62,7 +63,7 @@ def match_receipts(
     # Times are stored as integers, because Parquet keeps no ranges for timestamps as Spark writes them by default.
     queued = events.select("event_no", "run_id", F.unix_micros("queued_at").alias("at"))
     attempted = receipts.select("event_no", "attempt_no", F.unix_micros("sent_at").alias("at"), "status")
-    both = queued.unionByName(attempted, allowMissingColumns=True).dropDuplicates(["event_no", "attempt_no"])
+    both = drop_copies(queued.unionByName(attempted, allowMissingColumns=True), ["event_no", "attempt_no"])
     arrivals = StoredTable(spark, f"{folder}/arrivals", both.schema)
     matches = MergedTable(StoredTable(spark, f"{folder}/matches", _MATCH_SCHEMA), _add_up_matches)
 

@@ -54,8 +54,9 @@ def test_a_heavy_group_is_scanned_by_many_tasks(spark):
         assert largest_task_share(numbered.where("n >= 0")) < 0.15
 
 
-def test_a_heavy_key_is_joined_by_many_tasks(spark):
-    many = spark.range(6000).selectExpr("id", "greatest(id, 3000) as key")
+@pytest.mark.parametrize("row_id", ["id", "greatest(id, 3000)"], ids=["distinct rows", "exact copies"])
+def test_a_heavy_key_is_joined_by_many_tasks(spark, row_id):
+    many = spark.range(6000, numPartitions=120).selectExpr(f"{row_id} as id", "greatest(id, 3000) as key")
     one = spark.range(3000, 5000).selectExpr("id as key", "-id as value")
     with settings(spark, ONLY_SHUFFLES):
         joined = join_evenly(many, one, ["key"], spread_by=["id"], how="left")

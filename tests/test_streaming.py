@@ -70,6 +70,14 @@ def test_delivery_posts_each_event_once(run_with_crash, recorder, odd_dir, out):
     assert recorder.ids() == Counter(row["event_id"] for row in expected)
 
 
+def test_a_flood_of_copies_never_reaches_the_state(spark, tmp_path, out):
+    pq.write_table(arrow_table("app_events", [event(1)] * 3000 + [event(2)]), tmp_path / "queue.parquet")
+    job = activity.track_screen_traffic(stream_files(spark, f"{tmp_path}/queue.parquet", SCHEMAS["app_events"]), out)
+    assert job.finish().first().events == 2
+    [seen] = (state for state in job.query.recentProgress[0].stateOperators if state.operatorName == "dedupe")
+    assert seen.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_ingestion_keeps_first_bodies_and_quarantines_the_rest(spark, run_with_crash, odd_dir, out):
     rows = rows_of(run_with_crash(lambda lines: events.ingest_stream(lines, out), "collector_lines"))
     texts = {line["line_no"]: line["raw_text"] for line in query(odd_dir, "FROM collector_lines")}
