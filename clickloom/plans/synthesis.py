@@ -8,6 +8,7 @@ from clickloom.operators.columns import fill_missing, with_draws, with_interval,
 from clickloom.operators.replay import copy_sessions, sample_whole_sessions
 from clickloom.operators.shape import fields, select_paths
 from clickloom.plans.shared import BASE_TIME
+from clickloom.sources.exports import read_lines
 from clickloom.sources.stored import store
 from clickloom.sources.tables import read_table
 from clickloom.sources.workspace import new_folder
@@ -26,9 +27,10 @@ def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthesize compact traffic into files of JSON lines without sending it, and show the lines."""
-    users = read_table(spark, data_dir, "app_users")
-    lines = export_traffic(users, Traffic(COMPACT, BASE_TIME), new_folder(spark, "export"))
-    shown = fields(lines, "user_label", "session_id", "screen_start_time", "current_screen_name", "json_line")
+    folder = new_folder(spark, "export")
+    export_traffic(read_table(spark, data_dir, "app_users"), Traffic(COMPACT, BASE_TIME), folder)
+    leaves = ("user_label", "session_id", "screen_start_time", "current_screen_name")
+    shown = fields(read_lines(spark, folder, leaves), *leaves, "json_line")
     return shown.toDF("user_label", "session_id", "start_time", "current_screen", "json_line")
 
 

@@ -1,6 +1,6 @@
 """The wire format: one nested event with 40 leaves."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
@@ -98,6 +98,11 @@ def _struct_type(tree: Mapping[str, Any]) -> StructType:
     )
 
 
-EVENT_TYPE = _struct_type(path_tree({leaf.path: leaf.data_type for leaf in LEAVES}))
+def event_type(names: Collection[str]) -> StructType:
+    """The type of an event that has only the named leaves."""
+    return _struct_type(path_tree({leaf.path: leaf.data_type for leaf in LEAVES if leaf.name in names}))
+
+
+EVENT_TYPE = event_type(PATH_OF)
 
 STRUCT_PATHS = tuple(dict.fromkeys(parent for leaf in LEAVES for parent in parents_of(leaf.path)))

@@ -1,5 +1,7 @@
 """Events as files of JSON lines: one body per line, exactly as it would be posted."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from clickloom.functions.nesting import wire_json
 from clickloom.functions.times import utc_date
 from clickloom.operators.skew import find_heavy_groups
-from clickloom.schema import EVENT_TYPE
+from clickloom.schema import EVENT_TYPE, PATH_OF, event_type
 from clickloom.sources.stored import StoredTable, list_paths
 
 _DAY = "queued_day"
@@ -19,10 +21,10 @@ def write_lines(events: DataFrame, folder: str) -> None:
     StoredTable(events.sparkSession, folder, file_format="text").replace(events.select(wire_json("body")))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back: each ``json_line`` and the ``body`` that it holds."""
+def read_lines(spark: SparkSession, folder: str, leaves: Collection[str] = PATH_OF) -> DataFrame:
+    """Read an export back: each ``json_line`` and its ``body``. Naming fewer ``leaves`` makes parsing cheaper."""
     lines = StoredTable(spark, folder, "json_line string", "text").read()
-    return lines.withColumn("body", F.from_json("json_line", EVENT_TYPE))
+    return lines.withColumn("body", F.from_json("json_line", event_type(leaves)))
 
 
 def write_daily(events: DataFrame, folder: str) -> None:
