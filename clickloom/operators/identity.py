@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.shape import fields, not_null
 from clickloom.operators.skew import join_evenly
 from clickloom.session import ship_library_with_tasks
-from clickloom.sources.workspace import materialize
+from clickloom.sources.workspace import interim_tables, materialize
 from clickloom.vocabulary import RECIPES
 
 # What a phone reports when it hides its real address.
@@ -52,12 +52,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     only with the logarithm of a chain's length. Between passes, each task also shortcuts the edges it holds.
     """
     ship_library_with_tasks()
-    while True:
-        # Shortcuts depend on row order, so they are written at once: a shuffle could mix two runs of one task.
-        edges = materialize(edges.distinct().mapInArrow(_shortcut_batches, _EDGE_SCHEMA), "edges")
-        if _forms_stars(edges):
-            return edges
-        edges = _small_star(materialize(_large_star(edges), "edges"))
+    with interim_tables(edges.sparkSession, "edges") as keep:
+        while True:
+            # Shortcuts depend on row order, so they are written at once: a shuffle could mix two runs of one task.
+            edges = keep(edges.distinct().mapInArrow(_shortcut_batches, _EDGE_SCHEMA))
+            if _forms_stars(edges):
+                return materialize(edges, "components")
+            edges = _small_star(keep(_large_star(edges)))
 
 
 def _with_lowest_neighbour(neighbours: DataFrame) -> DataFrame:

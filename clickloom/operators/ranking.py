@@ -7,7 +7,7 @@ from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.sessions import SESSION, SESSION_ORDER, session_steps
 from clickloom.operators.shape import not_null
 from clickloom.operators.skew import find_heavy_groups, join_evenly
-from clickloom.sources.workspace import materialize
+from clickloom.sources.workspace import interim_tables, materialize
 
 # An extra node that holds the part of the score which every real node has alike.
 _POOL = -1
@@ -38,15 +38,17 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     size = nodes.count()
     if not size or not iterations:
         return nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    flows = materialize(_flows(nodes, size, links, damping), "flows")
-    heavy = find_heavy_groups(flows, ["source"])
-    # All nodes start alike, so in the first iteration only the pool has anything to give.
-    held = flows.where(F.col("source") == _POOL).selectExpr("target as source", f"share / {size} as held")
-    for done in range(2, iterations + 1):
-        moved = heavy.join(flows, held, spread_by=["target"])
-        held = moved.groupBy("target").agg(F.sum(F.col("held") * F.col("share"))).toDF("source", "held")
-        if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-            held = materialize(held, "scores")
+    with interim_tables(nodes.sparkSession, "page-rank") as keep:
+        flows = keep(_flows(nodes, size, keep(links), damping))
+        heavy = find_heavy_groups(flows, ["source"])
+        # All nodes start alike, so in the first iteration only the pool has anything to give.
+        held = flows.where(F.col("source") == _POOL).selectExpr("target as source", f"share / {size} as held")
+        for done in range(1, iterations):
+            if done % _ITERATIONS_PER_CHECKPOINT == 0:
+                held = keep(held)
+            moved = heavy.join(flows, held, spread_by=["target"])
+            held = moved.groupBy("target").agg(F.sum(F.col("held") * F.col("share"))).toDF("source", "held")
+        held = materialize(held, "scores")
     pooled = held.where(F.col("source") == _POOL).first().held
     scored = nodes.join(held.toDF("node", "held"), "node", "left")
     return scored.withColumn("score", F.coalesce("held", F.lit(0.0)) + pooled).drop("held")
@@ -54,7 +56,6 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
 
 def _flows(nodes: DataFrame, size: int, links: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of what each ``source`` holds that moves to each ``target`` in one iteration."""
-    links = materialize(links, "links")
     out_weights = links.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     along_links = join_evenly(links, out_weights, ["source"], spread_by=["target"]).select(
         "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")

@@ -1,6 +1,7 @@
 """Mining the sequences of screens that many sessions follow."""
 
 import math
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import reduce
 
@@ -11,7 +12,7 @@ from clickloom.operators.ordered import scan_in_order, with_position
 from clickloom.operators.sessions import SCREEN, SESSION, SESSION_ORDER, session_steps
 from clickloom.operators.shape import not_null
 from clickloom.operators.skew import join_evenly
-from clickloom.sources.workspace import materialize
+from clickloom.sources.workspace import interim_tables, materialize
 
 PATH_SEPARATOR = " > "
 
@@ -28,30 +29,36 @@ def frequent_sequences(
     if max_length < 2:
         raise ValueError("a sequence has at least two screens")
     numbered = with_position(session_steps(events, SCREEN), SESSION, SESSION_ORDER, "position")
-    steps = materialize(numbered.select(*SESSION, "position", SCREEN), "steps")
-    sessions = steps.where(F.col("position") == 0).count()
-    needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions))
-    reach = not_null(steps, SCREEN).groupBy(SCREEN).agg(F.count_distinct(*SESSION).alias("sessions"))
-    common = materialize(reach.where(F.col("sessions") >= needed).select(SCREEN), "screens")
-    useful = join_evenly(steps, common, [SCREEN], spread_by=[*SESSION, "position"])
-    visits = materialize(_next_visits(useful, block_size), "visits")
+    with interim_tables(events.sparkSession, "sequences") as keep:
+        steps = keep(numbered.select(*SESSION, "position", SCREEN))
+        sessions = steps.where(F.col("position") == 0).count()
+        needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions))
+        reach = not_null(steps, SCREEN).groupBy(SCREEN).agg(F.count_distinct(*SESSION).alias("sessions"))
+        common_screens = keep(reach.where(F.col("sessions") >= needed).select(SCREEN))
+        useful = join_evenly(steps, common_screens, [SCREEN], spread_by=[*SESSION, "position"])
+        by_length = _grow_paths(keep(_next_visits(useful, block_size)), needed, max_length, block_size, keep)
+        paths = reduce(DataFrame.unionByName, by_length)
+    return paths.select(
+        F.array_join("path", PATH_SEPARATOR).alias("screen_path"), F.size("path").alias("path_length"), "sessions"
+    )
+
 
+def _grow_paths(
+    visits: DataFrame, needed: int, max_length: int, block_size: int, keep: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The stored paths that ``needed`` sessions or more contain, one length after another."""
     first_visits = visits.where((F.col("since") < 0) & (F.col("block") == 0))
     matches = first_visits.select(*SESSION, F.array(SCREEN).alias("path"), F.col("position").alias("end"))
-    found = []
     for length in range(2, max_length + 1):
         matches = _extend(matches, visits, block_size)
         if length < max_length:
-            matches = materialize(matches, "matches")
+            matches = keep(matches)
         counted = matches.groupBy("path").agg(F.count("*").alias("sessions"))
         frequent = materialize(counted.where(F.col("sessions") >= needed), "paths")
-        found.append(frequent)
+        yield frequent
         if length == max_length or frequent.isEmpty():
-            break
+            return
         matches = join_evenly(matches, frequent.select("path"), ["path"], spread_by=SESSION)
-    return reduce(DataFrame.unionByName, found).select(
-        F.array_join("path", PATH_SEPARATOR).alias("screen_path"), F.size("path").alias("path_length"), "sessions"
-    )
 
 
 def _next_visits(steps: DataFrame, block_size: int) -> DataFrame:

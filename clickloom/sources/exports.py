@@ -10,7 +10,8 @@ from clickloom.functions.nesting import wire_json
 from clickloom.functions.times import utc_date
 from clickloom.operators.skew import find_heavy_groups
 from clickloom.schema import EVENT_TYPE, PATH_OF, event_type
-from clickloom.sources.stored import StoredTable, list_paths
+from clickloom.sources.files import list_paths
+from clickloom.sources.stored import StoredTable
 
 _DAY = "queued_day"
 _EVENTS_PER_BLOCK_BITS = 17

@@ -14,18 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.session import small_table
+from clickloom.sources.files import list_paths
 
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _APPEND, _REPLACE = "append", "replace"
 
 
-def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on whichever file system it names, in sorted order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or ())
-
-
 class Commit(NamedTuple):
     """One finished write."""
 

@@ -1,11 +1,14 @@
 """Scratch space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.session import is_local
+from clickloom.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -28,6 +31,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that instead, which cuts their lineage."""
-    folder = new_folder(rows.sparkSession, purpose)
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a block its own way to :func:`materialize`, into a new folder that is removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        file_system, own_folder = locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

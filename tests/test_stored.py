@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clickloom.sources.stored import MergedTable, StoredTable, store_triaged
-from clickloom.sources.workspace import materialize, shared_folder
+from clickloom.sources.workspace import interim_tables, materialize, shared_folder
 
 
 def ids(frame):
@@ -86,6 +86,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_only_interim_tables_are_removed(spark):
+    with interim_tables(spark, "test") as keep:
+        interim = keep(spark.range(3))
+        files = [Path(path.removeprefix("file:")) for path in interim.inputFiles()]
+        lasting = materialize(interim, "test")
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert ids(lasting) == [0, 1, 2]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
