@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
+from urllib.parse import urlsplit
 
 # The headers that collectors require on every request.
 STANDARD_HEADERS = {"accept": "*/*", "content-type": "application/json"}
@@ -126,7 +127,8 @@ class Collector:
         return STANDARD_HEADERS | {name.lower(): value for name, value in self.headers.items()} | bearer
 
     def secrets(self) -> list[str]:
-        """The texts to blank out of replies, in case a collector quotes the request."""
+        """The texts to blank out of replies and error messages, which may quote the request."""
         values = [value for name, value in self.request_headers().items() if _SECRET_HEADER.search(name) and value]
         without_scheme = [value.split(maxsplit=1)[-1] for value in values]
-        return list(dict.fromkeys(values + without_scheme))
+        address = urlsplit(self.url or "")
+        return [text for text in dict.fromkeys([*values, *without_scheme, address.password, address.query]) if text]

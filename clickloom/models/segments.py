@@ -39,7 +39,8 @@ def fit_centres(profiles: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED
     if not users:
         return small_table(spark, [], _CENTRE_SCHEMA)
     points = profiles.select(array_to_vector(F.array(*_standardized(mean, scale))).alias("features"))
-    centres = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points).clusterCenters()
+    # The block solver fails when there are fewer distinct points than segments.
+    centres = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points).clusterCenters()
     rows = [(number, centre, mean, scale) for number, centre in enumerate(sorted(c.tolist() for c in centres))]
     return small_table(spark, rows, _CENTRE_SCHEMA)
 

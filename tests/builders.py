@@ -131,16 +131,32 @@ def write_tables(folder: Path, **tables: list[Row]) -> str:
     return str(folder)
 
 
-def odd_tables() -> dict[str, list[Row]]:
+def odd_tables(seed: int = 7) -> dict[str, list[Row]]:
     """All standard tables, as dirty and as lopsided as their promises allow."""
-    dice = random.Random(7)
+    dice = random.Random(seed)
     events = [_odd_event(dice, event_no) for event_no in range(-5, 400)]
     receipts = [_odd_receipt(dice, 3 * number, dice.choice(events[:300])) for number in range(500)]
     lines = [_odd_line(dice, line_no, dice.choice(events[:120])) for line_no in range(250)]
     printed = [{"line_no": line_no, "run_id": 1, "raw_text": _odd_print(dice)} for line_no in range(120)]
-    steps = [(0, at(0.9)), (-3, at(-0.1)), (2**31 - 1, at(1)), (None, None)]
+    steps = [
+        (0, None, None, 0, at(0.9)),
+        (-1, None, "", -3, at(-0.1)),
+        (2**63 - 1, 1, "é", 2**31 - 1, at(1)),
+        (-(2**63), 1, "é", None, None),
+    ]
+    plans = [
+        (-1, 1, "s", T0, None, None),
+        (0, 1, "s", T0, 0, 0),
+        (1, None, None, None, 0, 2),
+        (2, 2, "", T0, -1, 5),
+        (3, 2, "", T0, 9, None),
+        (2**63 - 1, 2, "", T0, 4000, 4200),
+    ]
     foreign_ids = [0, 1, 1, -1, 16**6, 2**63 - 1, -(2**63)]
 
+    def named(table: str, rows: list[tuple]) -> list[Row]:
+        return [dict(zip(StructType.fromDDL(SCHEMAS[table]).names, row)) for row in rows]
+
     def with_copies(rows: list[Row]) -> list[Row]:
         repeated = rows + dice.choices(rows, k=len(rows) // 10) + rows[:1] * 20
         return dice.sample(repeated, len(repeated))
@@ -164,11 +180,8 @@ def odd_tables() -> dict[str, list[Row]]:
                 (99, "other", at(6 * 86400), None),
             ]
         ],
-        "nav_steps": [
-            {"step_id": step_id, "user_no": None, "session_id": None, "nav_no": nav_no, "base_at": base_at}
-            for step_id, (nav_no, base_at) in enumerate(steps)
-        ],
-        "planned_sessions": [{"plan_id": plan_id} for plan_id in range(5)],
+        "nav_steps": named("nav_steps", steps),
+        "planned_sessions": named("planned_sessions", plans),
         "events": [
             {"event_id": number, "ts": at(-0.25) if number else None, "user_id": number or None, "event_type": text}
             for number, text in zip(foreign_ids, [None, *AWKWARD_TEXTS])
@@ -242,7 +255,8 @@ def _odd_print(dice: random.Random) -> str | None:
     event_id = dice.choice(["event-00002b", "None", "", "a b", "a:b", "é\n"])
     sent = f"✅ Événement {event_id} envoyé - Statut: {dice.choice(['200', '503', '20', '2000', '٢٠٠', '200\n'])}"
     failed = f"❌ Erreur lors de l'envoi de l'événement {event_id}: {dice.choice(['', 'a: b', 'x\ny', 'None'])}"
-    return dice.choice([sent, sent, failed, failed, " " + sent, failed[:20], None])
+    dump = repr(body(title=dice.choice(AWKWARD_TEXTS)))
+    return dice.choice([sent, sent, failed, failed, dump, " " + sent, failed[:20], dump[:-1], None])
 
 
 def _odd_flat_row(dice: random.Random, row_id: int, revised: Row) -> Row:

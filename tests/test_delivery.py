@@ -95,12 +95,13 @@ def test_an_idempotency_key_is_the_same_for_every_attempt_at_one_event(spark, re
 def test_real_http_failures_become_receipts_without_credentials(spark, tmp_path):
     titles = ["201", "503", "ConnectTimeout", "ReadTimeout", "SSLError", "ChunkedEncodingError"]
     events = frame(spark, "app_events", [event(number, title=title) for number, title in enumerate(titles)])
-    collector = Collector("https://collector.invalid/in", token=TOKEN, timeout_s=3, transport=scripted_http)
+    # The key in this address is made up for the test.
+    collector = Collector("https://collector.invalid/in?key=k3y", token=TOKEN, timeout_s=3, transport=scripted_http)
     receipts = dispatch.deliver(events, collector, str(tmp_path)).orderBy("event_no")
     assert [tuple(row) for row in receipts.select("status", "message", "transport_error").collect()] == [
         (201, "é POST 3 [redacted]", False),
         (503, "é POST 3 [redacted]", False),
-        *((500, f"{title} at https://collector.invalid/in", True) for title in titles[2:]),
+        *((500, f"{title} at https://collector.invalid/in?[redacted]", True) for title in titles[2:]),
     ]
     assert TOKEN not in repr(collector) + receipts._jdf.queryExecution().toString()
 

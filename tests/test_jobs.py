@@ -50,6 +50,7 @@ def test_job_equals_its_sql(standard_results, data_dir, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_odd_and_lopsided_tables(odd_results, odd_dir, name):
     rows = odd_results[name].result()
+    assert rows
     if name in SQL_OF:
         assert_same_rows(rows, query(odd_dir, SQL_OF[name]))
 

@@ -123,9 +123,12 @@ def test_segments_are_tight_and_settled(spark, request, tables):
     assert ((points - means[segments]) ** 2).sum() <= 0.6 * (points**2).sum()
 
 
-def test_equal_users_share_a_segment(spark, tmp_path):
-    tables = write_tables(tmp_path, app_events=[event(number, user_no=number) for number in range(7)])
-    assert [row.segment_no for row in learning.user_segments(spark, tables).collect()] == [0] * 7
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_equal_users_share_a_segment_however_few_kinds_there_are(spark, tmp_path, kinds):
+    actions = ["click", "scroll", "view"]
+    events = [event(n, user_no=n, dwell=10 * (n % kinds), event_type=actions[n % kinds]) for n in range(7)]
+    rows = rows_of(learning.user_segments(spark, write_tables(tmp_path, app_events=events)))
+    assert len(grouped(rows, "segment_no")) == len(grouped(rows, "segment_no", "mean_dwell")) == kinds
 
 
 def test_scripted_sessions_stand_out_without_labels(spark, large_data_dir):
