@@ -46,7 +46,7 @@ class ReceiptHistory:
         number = self._attempts.next_number()
         receipts = deliver_in_lanes(events, collector, f"{self._folder}/{purpose}-{number}", run_lane())
         last_attempt_no = self.read().agg(F.max("attempt_no")).first()[0] or 0
-        # Attempt numbers rise with the send order but have gaps, which lets every task assign its own.
+        # Attempt numbers rise with each run's send order but have gaps, which lets every task assign its own.
         attempts = receipts.orderBy("event_no").select(
             (F.monotonically_increasing_id() + last_attempt_no + 1).alias("attempt_no"),
             *("run_id", "event_no", "event_id", "status", "message", "transport_error"),

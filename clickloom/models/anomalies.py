@@ -24,20 +24,20 @@ def score_sessions(events: DataFrame) -> DataFrame:
     """Per session: a score for each aspect, their sum ``anomaly_score``, and the measure that added most.
 
     A measure adds the negative logarithm of the share of sessions that are at least as extreme in it, after
-    the empirical-tail method of Li et al. (2022). An ordinary session scores near zero on every aspect.
+    the empirical-tail method of Li et al. (2022). The more ordinary a session, the lower its score.
     """
     sessions = materialize(_measure_sessions(events), "sessions")
-    measures = [(aspect, name, side) for aspect, sides in ASPECTS.items() for name, side in sides.items()]
-    tails = _tail_scores(sessions, {name: side for _, name, side in measures})
+    tails = _tail_scores(sessions, {name: side for sides in ASPECTS.values() for name, side in sides.items()})
     scored = sessions.withColumns({f"_{name}": score for name, score in tails.items()})
     by_aspect = {aspect: sum(F.col(f"_{name}") for name in sides) for aspect, sides in ASPECTS.items()}
     reasons = F.array(*(F.struct(F.col(f"_{name}").alias("score"), F.lit(name).alias("name")) for name in tails))
+    total = sum(by_aspect.values())
     return scored.select(
         *SESSION,
         "events",
         *(score.alias(f"{aspect}_score") for aspect, score in by_aspect.items()),
-        sum(by_aspect.values()).alias("anomaly_score"),
-        F.array_max(reasons)["name"].alias("main_reason"),
+        total.alias("anomaly_score"),
+        F.when(total > 0, F.array_max(reasons)["name"]).alias("main_reason"),
     )
 
 

@@ -18,26 +18,30 @@ def _share(condition: Column) -> Column:
     return F.count_if(condition) / (F.count(condition) + 2)
 
 
-def _traits() -> list[Column]:
+def _traits() -> dict[str, Column]:
+    """Aggregates over a user's steps, in the order of the model's coefficients."""
     dwell, gap = duration(START, END), F.col("gap")
-    return [
-        F.log(F.count("*")),
-        _share(dwell == DWELL_SECONDS),
-        _share(gap == STEP_SECONDS),
-        _share(F.col("chain_break")),
-        _share(F.col(SCREEN) == F.col("screen_before")),
-        _share(F.col("device_change")),
-        _share(F.col("event_type") == "click"),
-        _share(F.col("event_type") == "view"),
-        F.count_distinct(SCREEN) / F.count("*"),
-        *(statistic(F.log1p(seconds)) for seconds in (dwell, gap) for statistic in (F.avg, F.stddev_pop)),
-    ]
+    return {
+        "activity": F.log(F.count("*")),
+        "scripted_dwells": _share(dwell == DWELL_SECONDS),
+        "scripted_gaps": _share(gap == STEP_SECONDS),
+        "chain_breaks": _share(F.col("chain_break")),
+        "stays_on_screen": _share(F.col(SCREEN) == F.col("screen_before")),
+        "device_changes": _share(F.col("device_change")),
+        "clicks": _share(F.col("event_type") == "click"),
+        "views": _share(F.col("event_type") == "view"),
+        "screen_variety": F.count_distinct(SCREEN) / F.count("*"),
+        "typical_dwell": F.avg(F.log1p(dwell)),
+        "dwell_spread": F.stddev_pop(F.log1p(dwell)),
+        "typical_gap": F.avg(F.log1p(gap)),
+        "gap_spread": F.stddev_pop(F.log1p(gap)),
+    }
 
 
 def behaviour_features(events: DataFrame) -> DataFrame:
     """Per ``user_no`` with events, ``traits`` of how it acts, moves and changes device, never of who it is."""
     traits = _traits()
-    measured = with_rhythm(events, "event_type").groupBy("user_no").agg(F.array(*traits).alias("traits"))
+    measured = with_rhythm(events, "event_type").groupBy("user_no").agg(F.array(*traits.values()).alias("traits"))
     active = not_null(events, "user_no").select("user_no").distinct()
     known = F.array(*(F.coalesce(F.get("traits", position), F.lit(0.0)) for position in range(len(traits))))
     return active.join(measured, "user_no", "left").withColumn("traits", known)
