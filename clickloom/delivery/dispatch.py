@@ -46,15 +46,19 @@ def deliver(
     key: Sequence[str] = ("event_no",),
     has_copies: bool = True,
     route: Route = Route(),
+    senders: int | None = None,
     keep_failed: bool = False,
 ) -> DataFrame:
     """Post each event once, in any order, and return the stored receipts.
 
-    Rows with equal ``key`` are copies. Saying that a table has none saves the only shuffle.
+    Rows with equal ``key`` are copies. Saying that a table has none saves the only shuffle. Every
+    partition is a sender, unless ``senders`` sets how many connections the collector gets at most.
     """
     requests = as_requests(events, route=route)
     if has_copies:
         requests = requests.dropDuplicates(list(key))
+    if senders:
+        requests = requests.repartition(senders, *key)
     receipts = StoredTable(events.sparkSession, f"{folder}/receipts")
     receipts.append(post(requests, collector, key, keep_failed), number=0)
     return receipts.read()

@@ -1,5 +1,6 @@
 """Getting events through after a stop or a failure: resuming, sending again, and retrying until settled."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +88,12 @@ class Settlement(NamedTuple):
 
 
 def deliver_until_settled(
-    events: DataFrame, collector: Collector, folder: str, max_attempts: int = 4, backoff_ms: int = 1000
+    events: DataFrame,
+    collector: Collector,
+    folder: str,
+    max_attempts: int = 4,
+    backoff_ms: int = 1000,
+    senders: int | None = None,
 ) -> Settlement:
     """Post all events, then keep posting those that met a server-side failure, up to ``max_attempts`` times.
 
@@ -98,12 +104,11 @@ def deliver_until_settled(
         raise ValueError("events need at least one attempt")
     retry = is_server_failure()
     carried = [name for name in events.columns if name != "body"] + ["event_id", "json_text"]
+    send = partial(deliver, senders=senders, keep_failed=True)
     pending, settled = events, None
     for attempt in range(1, max_attempts + 1):
         route = Route(headers={ATTEMPT_HEADER: F.lit(attempt)})
-        receipts = deliver(
-            pending, collector, f"{folder}/attempt-{attempt}", has_copies=attempt == 1, route=route, keep_failed=True
-        )
+        receipts = send(pending, collector, f"{folder}/attempt-{attempt}", has_copies=attempt == 1, route=route)
         pending = receipts.where(retry).select(*carried)
         is_last = attempt == max_attempts or pending.isEmpty()
         finished = (receipts if is_last else receipts.where(~retry)).withColumn("attempts", F.lit(attempt))

@@ -111,7 +111,7 @@ def export_traffic(users: DataFrame, traffic: Traffic, folder: str) -> DataFrame
     return read_lines(users.sparkSession, folder)
 
 
-def send_flat_rows(rows: DataFrame, collector: Collector, folder: str) -> DataFrame:
+def send_flat_rows(rows: DataFrame, collector: Collector, folder: str, senders: int | None = None) -> DataFrame:
     """Nest and post flat rows, and quarantine those that lack an id. Returns every row's ``outcome``.
 
     ``folder`` gets the tables ``receipts`` and ``quarantine``.
@@ -120,7 +120,7 @@ def send_flat_rows(rows: DataFrame, collector: Collector, folder: str) -> DataFr
     identified, lacking = split_by_identity(rows)
     quarantined = store(lacking, f"{folder}/quarantine")
     events = nest_flat_rows(identified, keep=["row_id"])
-    receipts = deliver(events, collector, folder, key=["row_id"], has_copies=False)
+    receipts = deliver(events, collector, folder, key=["row_id"], has_copies=False, senders=senders)
     sent = receipts.select("row_id", "event_id", F.lit("sent").alias("outcome"), "status", "message", "transport_error")
     set_aside = quarantined.select("row_id", "event_id", F.lit("quarantined").alias("outcome"))
     return sent.unionByName(set_aside, allowMissingColumns=True)

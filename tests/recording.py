@@ -56,6 +56,10 @@ class Recorder:
         lines = (line for file in self._folder.glob("*.requests") for line in file.read_text().splitlines())
         return sorted(map(json.loads, lines), key=lambda request: request["at"])
 
+    def connections(self) -> int:
+        """How many connections were opened."""
+        return len(list(self._folder.glob("*.requests")))
+
     def ids(self) -> Counter:
         """How often each event id was sent."""
         return Counter(request["id"] for request in self.requests())

@@ -84,6 +84,12 @@ def test_each_event_is_posted_once_with_its_body_alone(spark, recorder, tmp_path
     }
 
 
+def test_the_number_of_senders_is_a_parameter(spark, recorder, tmp_path):
+    events = frame(spark, "app_events", [event(number) for number in range(40)] * 2)
+    assert dispatch.deliver(events, recorder.collector(), str(tmp_path), senders=3).count() == 40
+    assert (recorder.connections(), len(recorder.requests())) == (3, 40)
+
+
 def test_an_idempotency_key_is_the_same_for_every_attempt_at_one_event(spark, recorder, tmp_path):
     twins = frame(spark, "app_events", [event(number, event_id=event_id(0)) for number in (1, 2)])
     collector = replace(recorder.collector(), idempotency_header="Idempotency-Key")
