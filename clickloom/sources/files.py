@@ -1,5 +1,7 @@
 """Access to whichever file system a path names, with the session's Hadoop settings."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -14,3 +16,8 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, in sorted order."""
     file_system, glob = locate(spark, pattern)
     return sorted(match.getPath().toString() for match in file_system.globStatus(glob) or ())
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

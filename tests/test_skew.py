@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators.identity import connected_components, group_users_by_device
+from clickloom.operators.components import connected_components
+from clickloom.operators.identity import group_users_by_device
 from clickloom.operators.ordered import scan_in_order, with_position
 from clickloom.operators.ranking import rank_resources
 from clickloom.operators.sequences import frequent_sequences
