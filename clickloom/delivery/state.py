@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.logic import succeeded
+from clickloom.sources.ledger import Ledger
 from clickloom.sources.stored import MergedTable, StoredTable
 
 _LEDGER_SCHEMA = "attempt_no bigint, event_no bigint, status int, message string, sent_at timestamp"
@@ -21,15 +22,17 @@ class DeliveryState:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._ledger = StoredTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+        self._ledger = Ledger(StoredTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA), "attempt_no")
         self._state = MergedTable(StoredTable(spark, f"{folder}/state", _STATE_SCHEMA), _combine)
 
     def merge(self, receipts: DataFrame) -> None:
         """Insert the events that are new in this batch and update the known ones."""
         attempts = receipts.select("attempt_no", "event_no", "status", "message", "sent_at").distinct()
-        self._ledger.append(attempts.join(self._ledger.read(), "attempt_no", "left_anti"))
-        for number in range(self._state.stored.next_number(), self._ledger.next_number()):
-            self._state.merge(_as_state(self._ledger.read(number)), number)
+        newest = self._ledger.stored.next_number()
+        known = self._ledger.between(*receipts.agg(F.min("attempt_no"), F.max("attempt_no")).first(), before=newest)
+        self._ledger.stored.append(attempts.join(known, "attempt_no", "left_anti"), newest)
+        for number in range(self._state.stored.next_number(), newest + 1):
+            self._state.merge(_as_state(self._ledger.stored.read(number)), number)
 
     def backfill(self, receipts: DataFrame, batches: int) -> None:
         """Merge a long history in equal spans of time, so that a stop loses at most one span's work."""

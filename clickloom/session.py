@@ -24,7 +24,7 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -40,6 +40,11 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster can run at the same time."""
+    return max(1, spark.sparkContext.defaultParallelism // int(spark.conf.get("spark.task.cpus", "1")))
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a table whose size the optimizer knows, and that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

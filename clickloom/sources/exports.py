@@ -1,4 +1,9 @@
-"""Events as files of JSON lines: one body per line, exactly as it would be posted."""
+"""Events as files of JSON lines: one body per line, exactly as it would be posted.
+
+Exports are meant for other tools, so a plain read of an export's folder sees each event once. What an export
+replaces is not deleted but kept under ``_replaced``, a name that Spark, Hadoop and Arrow skip. Only subfolders that
+an export wrote are ever put there.
+"""
 
 from collections.abc import Collection
 
@@ -10,7 +15,7 @@ from clickloom.functions.nesting import wire_json
 from clickloom.functions.times import utc_date
 from clickloom.operators.skew import find_heavy_groups
 from clickloom.schema import EVENT_TYPE, PATH_OF, event_type
-from clickloom.sources.files import list_paths
+from clickloom.sources.files import escape_glob, list_paths, move
 from clickloom.sources.stored import StoredTable
 
 _DAY = "queued_day"
@@ -19,7 +24,9 @@ _EVENTS_PER_BLOCK_BITS = 17
 
 def write_lines(events: DataFrame, folder: str) -> None:
     """Make the events' bodies the content of the export in ``folder``."""
-    StoredTable(events.sparkSession, folder, file_format="text").replace(events.select(wire_json("body")))
+    table = StoredTable(events.sparkSession, folder, file_format="text")
+    table.replace(events.select(wire_json("body")))
+    _set_aside(events.sparkSession, folder, [commit.path for commit in table.commits()[:-1]])
 
 
 def read_lines(spark: SparkSession, folder: str, leaves: Collection[str] = PATH_OF) -> DataFrame:
@@ -43,15 +50,14 @@ def write_daily(events: DataFrame, folder: str) -> None:
     once = lines.repartition(_DAY, "block").dropDuplicates([_DAY, "block", "event_no"])
     table = StoredTable(events.sparkSession, folder, file_format="text")
     table.append(once.select(_DAY, "json_line"), partition_by=[_DAY])
+    exported = _exported_days(events.sparkSession, folder)
+    current = dict(exported)
+    _set_aside(events.sparkSession, folder, [path for day, path in exported if path != current[day]])
 
 
 def day_folders(spark: SparkSession, folder: str) -> dict[str, str]:
     """The folder of JSON lines that holds each exported day now, by ISO date."""
-    return {
-        path.rpartition("=")[2]: path
-        for commit in StoredTable(spark, folder).commits()
-        for path in list_paths(spark, f"{commit.path}/{_DAY}=*")
-    }
+    return dict(_exported_days(spark, folder))
 
 
 def read_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +65,17 @@ def read_daily(spark: SparkSession, folder: str) -> DataFrame:
     table = StoredTable(spark, folder, StructType([*EVENT_TYPE.fields, StructField(_DAY, DateType())]), "json")
     rows = table.read_paths(list(day_folders(spark, folder).values()))
     return rows.select(_DAY, F.struct(*EVENT_TYPE.names).alias("body"))
+
+
+def _exported_days(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Each day's folders that have not been set aside, oldest first."""
+    return [
+        (path.rpartition("=")[2], path)
+        for commit in StoredTable(spark, folder).commits()
+        for path in list_paths(spark, f"{escape_glob(commit.path)}/{_DAY}=*")
+    ]
+
+
+def _set_aside(spark: SparkSession, folder: str, replaced: list[str]) -> None:
+    for path in replaced:
+        move(spark, path, f"{folder}/_replaced/{path.rpartition('commit=')[2]}")

@@ -1,6 +1,10 @@
 """Access to whichever file system a path names, with the session's Hadoop settings."""
 
+import json
 import re
+from collections.abc import Callable
+from typing import Any
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,4 +24,35 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def escape_glob(path: str) -> str:
     """A pattern that matches only this path. Spark's readers take every path for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The full address of a path, with the scheme under which tasks can open it through ``pyarrow.fs``."""
+    file_system, located = locate(spark, path)
+    return re.sub(r"^s3[an]:", "s3:", file_system.makeQualified(located).toUri().toASCIIString())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use yet."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remember(spark: SparkSession, path: str, compute: Callable[[], Any]) -> Any:
+    """A small JSON value that is computed on the first call for a path, and read from there ever after."""
+    file_system, note = locate(spark, path)
+    if not file_system.exists(note):
+        draft, content = f"{path}.{uuid4().hex}", json.dumps(compute()).encode()
+        writing = file_system.create(locate(spark, draft)[1])
+        try:
+            writing.write(content)
+        finally:
+            writing.close()
+        move(spark, draft, path)
+    reading = file_system.open(note)
+    try:
+        return json.loads(reading.readAllBytes())
+    finally:
+        reading.close()

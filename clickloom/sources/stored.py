@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.session import small_table
-from clickloom.sources.files import list_paths
+from clickloom.sources.files import escape_glob, list_paths
 
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _APPEND, _REPLACE = "append", "replace"
@@ -43,11 +43,11 @@ class StoredTable:
         """The finished commits in order, or only the one with that number."""
         prefix = "" if number is None else f"{number:010d}-"
         found = {}
-        for marker in list_paths(self.spark, f"{self.folder}/commit={prefix}*/_SUCCESS"):
+        for marker in list_paths(self.spark, f"{escape_glob(self.folder)}/commit={prefix}*/_SUCCESS"):
             path = marker.rpartition("/")[0]
             digits, kind, _ = path.rpartition("commit=")[2].split("-")
             found.setdefault(digits, Commit(int(digits), kind == _REPLACE, path))
-        return list(found.values())
+        return sorted(found.values())
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now. Any other subfolder is safe to clean away."""
@@ -78,8 +78,8 @@ class StoredTable:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
         if not paths:
             return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.load(list(paths), self.file_format, self.schema, basePath=self.folder)
-        return rows.drop("commit")
+        patterns = list(map(escape_glob, paths))
+        return self.spark.read.load(patterns, self.file_format, self.schema, basePath=self.folder).drop("commit")
 
     def _write(self, rows: DataFrame, number: int | None, kind: str, partition_by: Sequence[str]) -> bool:
         self.schema = self.schema or rows.schema
@@ -89,6 +89,8 @@ class StoredTable:
             return False
         writer = rows.write.format(self.file_format).option(_MARK_FINISHED, True)
         writer.partitionBy(*partition_by).save(f"{self.folder}/commit={number:010d}-{kind}-{uuid4().hex[:12]}")
+        if not self.commits(number):
+            raise OSError(f"commit {number} was written to {self.folder} but cannot be found there")
         return True
 
 

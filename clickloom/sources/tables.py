@@ -1,8 +1,13 @@
 """The input tables. Each is a Parquet file or folder called ``<name>.parquet`` in a data folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickloom.schema import EVENT_TYPE, LEAVES, START_LEAVES, STOP_LEAVES
+from clickloom.session import task_count
+from clickloom.sources.files import escape_glob, list_paths
 
 _DERIVED_LEAVES = {"gh_type", "user_label", *START_LEAVES, *STOP_LEAVES}
 
@@ -52,11 +57,28 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read a Parquet file, or a folder to which files are added, as a stream."""
-    parent, separator, name = path.rstrip("/").rpartition("/")
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    bytes_per_batch: int = 16 << 30,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Read a Parquet file, or a folder to which files are added, as a stream.
+
+    A batch has whole files of at most ``bytes_per_batch`` in all, or else that many ``files_per_batch``.
+    """
+    parent, separator, name = escape_glob(path.rstrip("/")).rpartition("/")
     # A stream takes a plain path for a folder, whereas a pattern also matches a single file.
     pattern = f"{parent}{separator}{{{name}}}"
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
     # By default, a stream would skip a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.parquet(pattern)
+    return spark.readStream.schema(schema).options(**limit, maxFileAge="36500d").parquet(pattern)
+
+
+def stream_in_batches(table: DataFrame, folder: str, order: str, batches: int) -> DataFrame:
+    """Play a stored table back as a stream of about that many batches, by way of files in a new ``folder``."""
+    spark = table.sparkSession
+    table.repartitionByRange(max(batches, task_count(spark)), order).write.parquet(folder)
+    files = len(list_paths(spark, f"{escape_glob(folder)}/part-*"))
+    return stream_files(spark, folder, table.schema, files_per_batch=math.ceil(files / batches))

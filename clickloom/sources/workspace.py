@@ -1,5 +1,7 @@
 """Scratch space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,19 +10,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.session import is_local
-from clickloom.sources.files import locate
+from clickloom.sources.files import escape_glob, locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that has none is given a temporary one."""
+    """The session's checkpoint folder. Only a local session that has none is given one, until Python exits."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
+    own_folder = tempfile.mkdtemp(prefix="clickloom-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -47,4 +51,4 @@ def interim_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Data
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))

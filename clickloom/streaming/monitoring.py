@@ -1,12 +1,13 @@
 """Live views of how delivery is going. Receipts may come late or more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.delivery.dispatch import with_run
 from clickloom.functions.logic import succeeded
 from clickloom.functions.times import DAY
 from clickloom.operators.skew import join_evenly
+from clickloom.sources.ledger import Ledger
 from clickloom.sources.stored import MergedTable, StoredTable
 from clickloom.streaming.copies import drop_copies
 from clickloom.streaming.runner import StreamJob, start_stream
@@ -64,14 +65,12 @@ def match_receipts(
     queued = events.select("event_no", "run_id", F.unix_micros("queued_at").alias("at"))
     attempted = receipts.select("event_no", "attempt_no", F.unix_micros("sent_at").alias("at"), "status")
     both = drop_copies(queued.unionByName(attempted, allowMissingColumns=True), ["event_no", "attempt_no"])
-    arrivals = StoredTable(spark, f"{folder}/arrivals", both.schema)
+    arrivals = Ledger(StoredTable(spark, f"{folder}/arrivals", both.schema), "at")
     matches = MergedTable(StoredTable(spark, f"{folder}/matches", _MATCH_SCHEMA), _add_up_matches)
 
     def store_batch(unseen: DataFrame, number: int) -> bool:
-        was_read = arrivals.append(unseen, number)
-        new = arrivals.read(number)
-        earlier = arrivals.read_paths([commit.path for commit in arrivals.commits() if commit.number < number])
-        earlier = earlier.where(_within_reach_of(new, deadline))
+        was_read = arrivals.stored.append(unseen, number)
+        new, earlier = arrivals.stored.read(number), arrivals.near(number, reach=deadline * _MICROS)
         new_events, earlier_events = _watched_events(new, runs), _watched_events(earlier, runs)
         # Every pair is counted in the batch that brings its later half.
         changes = (
@@ -86,12 +85,6 @@ def match_receipts(
     return StreamJob(query, lambda: matches.read().withColumn("overdue", F.isnull("delivered_at")))
 
 
-def _within_reach_of(arrivals: DataFrame, deadline: int) -> Column:
-    """A range of times as constants, which lets the file scan skip everything outside it."""
-    reach = deadline * _MICROS
-    return F.col("at").between(*arrivals.agg(F.min("at") - reach, F.max("at") + reach).first())
-
-
 def _watched_events(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
     events = with_run(arrivals.where(F.isnull("attempt_no")), runs.select("run_id"), how="left_semi")
     return events.select("event_no", F.timestamp_micros("at").alias("queued_at"))

@@ -137,9 +137,13 @@ def test_exported_lines_hold_whole_events(spark, data_dir):
 
 
 def test_exporting_again_replaces_the_batch(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("keep me")
     export_traffic(spark.range(5).toDF("user_no"), Traffic(COMPACT, T0), str(tmp_path))
+    first_files = {file.name for file in tmp_path.rglob("*") if file.is_file()}
     lines = export_traffic(spark.range(7, 8).toDF("user_no"), Traffic(COMPACT, T0), str(tmp_path))
     assert {row["body"]["user"] for row in rows_of(lines)} == {"user7"}
+    assert spark.read.text(str(tmp_path)).count() == lines.count()
+    assert first_files < {file.name for file in tmp_path.rglob("*")}
 
 
 def test_amplified_sessions_restart_together_with_fresh_ids(spark, data_dir):

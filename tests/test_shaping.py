@@ -58,6 +58,8 @@ def test_exporting_a_day_again_replaces_only_that_day(spark, tmp_path):
     assert on_disk == {day: [row["body"] for row in rows] for day, rows in expected.items()}
     read_back = [(str(row["queued_day"]), row["body"]) for row in rows_of(read_daily(spark, str(tmp_path)))]
     assert sorted(read_back, key=str) == [(day, row["body"]) for day, rows in expected.items() for row in rows]
+    plainly_read = [json.loads(row.value) for row in spark.read.text(str(tmp_path)).collect()]
+    assert sorted(plainly_read, key=str) == sorted((body for _, body in read_back), key=str)
 
 
 def test_merging_again_or_in_another_order_changes_nothing(spark, odd_dir, tmp_path):

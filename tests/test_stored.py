@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from clickloom.sources.ledger import Ledger
 from clickloom.sources.stored import MergedTable, StoredTable, store_triaged
 from clickloom.sources.workspace import interim_tables, materialize, shared_folder
 
@@ -74,6 +75,16 @@ def test_compaction_keeps_the_rows_and_shortens_the_reads(spark, tmp_path):
     assert [commit.number for commit in table.stored.live_commits()] == [3, 4]
 
 
+def test_a_late_batch_opens_as_few_files_of_a_ledger_as_an_early_one(spark, tmp_path):
+    ledger = Ledger(StoredTable(spark, str(tmp_path / "{ledger}*")), "id")
+    for number in range(31):
+        ledger.stored.append(spark.range(10 * number - 5, 10 * number + 10, numPartitions=1))
+    assert [len(ledger.near(number).inputFiles()) for number in (5, 30)] == [1, 1]
+    assert ids(ledger.near(30, reach=2)) == [*range(293, 300)]
+    assert ids(ledger.between(-1, 0, before=31)) == [-1, 0]
+    assert ids(ledger.between(None, None, before=31)) == []
+
+
 def test_triage_stores_both_parts_apart(spark, tmp_path):
     triage = store_triaged(spark.range(4), F.nullif(F.col("id"), F.lit(0)) > 1, str(tmp_path))
     assert (ids(triage.rows), ids(triage.accepted), ids(triage.quarantined)) == ([0, 1, 2, 3], [2, 3], [0, 1])
