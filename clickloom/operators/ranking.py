@@ -7,6 +7,7 @@ from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.sessions import SESSION, SESSION_ORDER, session_steps
 from clickloom.operators.shape import not_null
 from clickloom.operators.skew import find_heavy_groups, join_evenly
+from clickloom.session import task_count
 from clickloom.sources.workspace import interim_tables, materialize
 
 # An extra node that holds the part of the score which every real node has alike.
@@ -25,7 +26,9 @@ def rank_resources(events: DataFrame, iterations: int = 20, damping: float = 0.8
     numbered = arrivals.groupBy("url").agg(in_weight).withColumn("node", F.monotonically_increasing_id())
     nodes = materialize(numbered, "nodes")
     sources, targets = nodes.selectExpr("url as came_from", "node as source"), nodes.selectExpr("url", "node as target")
-    links = arrivals.join(sources, "came_from").join(targets, "url").select("source", "target", "weight")
+    moves = not_null(arrivals, "came_from")
+    from_sources = join_evenly(moves, sources, ["came_from"], spread_by=["url"])
+    links = join_evenly(from_sources, targets, ["url"], ["source"], sized_by=moves).select("source", "target", "weight")
     return page_rank(nodes, links, iterations, damping).select("url", "in_weight", "score")
 
 
@@ -43,12 +46,19 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
         heavy = find_heavy_groups(flows, ["source"])
         # All nodes start alike, so in the first iteration only the pool has anything to give.
         held = flows.where(F.col("source") == _POOL).selectExpr("target as source", f"share / {size} as held")
-        for done in range(1, iterations):
-            if done % _ITERATIONS_PER_CHECKPOINT == 0:
-                held = keep(held)
-            moved = heavy.join(flows, held, spread_by=["target"])
-            held = moved.groupBy("target").agg(F.sum(F.col("held") * F.col("share"))).toDF("source", "held")
-        held = materialize(held, "scores")
+        # The flows are dealt to the tasks once and stay there, so that only the scores move.
+        keys = heavy.salted_keys
+        dealt = heavy.spread(flows, ["target"]).repartition(task_count(nodes.sparkSession), *keys)
+        placed = dealt.sortWithinPartitions(*keys).persist()
+        try:
+            for done in range(1, iterations):
+                if done % _ITERATIONS_PER_CHECKPOINT == 0:
+                    held = keep(held)
+                moved = placed.join(heavy.copy(held), keys)
+                held = moved.groupBy("target").agg(F.sum(F.col("held") * F.col("share"))).toDF("source", "held")
+            held = materialize(held, "scores")
+        finally:
+            placed.unpersist()
     pooled = held.where(F.col("source") == _POOL).first().held
     scored = nodes.join(held.toDF("node", "held"), "node", "left")
     return scored.withColumn("score", F.coalesce("held", F.lit(0.0)) + pooled).drop("held")

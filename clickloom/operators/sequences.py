@@ -16,6 +16,8 @@ from clickloom.sources.workspace import interim_tables, materialize
 
 PATH_SEPARATOR = " > "
 
+_CODE = "screen_code"
+
 
 def frequent_sequences(
     events: DataFrame, min_share: float = 0.005, min_sessions: int = 3, max_length: int = 5, block_size: int = 256
@@ -34,23 +36,31 @@ def frequent_sequences(
         sessions = steps.where(F.col("position") == 0).count()
         needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions))
         reach = not_null(steps, SCREEN).groupBy(SCREEN).agg(F.count_distinct(*SESSION).alias("sessions"))
-        common_screens = keep(reach.where(F.col("sessions") >= needed).select(SCREEN))
-        useful = join_evenly(steps, common_screens, [SCREEN], spread_by=[*SESSION, "position"])
+        common = reach.where(F.col("sessions") >= needed)
+        codes = materialize(common.select(SCREEN, F.monotonically_increasing_id().alias(_CODE)), "screen-codes")
+        useful = join_evenly(steps, codes, [SCREEN], spread_by=[*SESSION, "position"]).drop(SCREEN)
         by_length = _grow_paths(keep(_next_visits(useful, block_size)), needed, max_length, block_size, keep)
         paths = reduce(DataFrame.unionByName, by_length)
-    return paths.select(
-        F.array_join("path", PATH_SEPARATOR).alias("screen_path"), F.size("path").alias("path_length"), "sessions"
-    )
+    places = paths.select("*", F.posexplode("path").alias("place", _CODE))
+    names = F.sort_array(F.collect_list(F.struct("place", SCREEN)))[SCREEN]
+    named = join_evenly(places, codes, [_CODE], spread_by=["path"]).groupBy("path", "sessions")
+    spelled = named.agg(F.array_join(names, PATH_SEPARATOR).alias("screen_path"))
+    return spelled.select("screen_path", F.size("path").alias("path_length"), "sessions")
 
 
 def _grow_paths(
     visits: DataFrame, needed: int, max_length: int, block_size: int, keep: Callable[[DataFrame], DataFrame]
 ) -> Iterator[DataFrame]:
-    """The stored paths that ``needed`` sessions or more contain, one length after another."""
+    """The stored paths of screen codes that ``needed`` sessions or more contain, one length after another."""
     first_visits = visits.where((F.col("since") < 0) & (F.col("block") == 0))
-    matches = first_visits.select(*SESSION, F.array(SCREEN).alias("path"), F.col("position").alias("end"))
+    matches = first_visits.select(*SESSION, F.array(_CODE).alias("path"), F.col("position").alias("end"))
+    frequent = None
     for length in range(2, max_length + 1):
         matches = _extend(matches, visits, block_size)
+        if frequent is not None:
+            # A path can only be frequent if it is so without its first screen, which rules out most extensions.
+            tails = matches.withColumn("tail", F.slice("path", 2, length))
+            matches = join_evenly(tails, frequent.selectExpr("path as tail"), ["tail"], spread_by=SESSION).drop("tail")
         if length < max_length:
             matches = keep(matches)
         counted = matches.groupBy("path").agg(F.count("*").alias("sessions"))
@@ -63,7 +73,7 @@ def _grow_paths(
 
 def _next_visits(steps: DataFrame, block_size: int) -> DataFrame:
     """A visit is its screen's next one for all positions ``since`` the visit before; list it in their blocks."""
-    visits = scan_in_order(steps, [*SESSION, SCREEN], ["position"], previous={"since": "position"})
+    visits = scan_in_order(steps, [*SESSION, _CODE], ["position"], previous={"since": "position"})
     first, last = (f"greatest({end}, 0) div {block_size:d}" for end in ("since", "position - 1"))
     return visits.fillna({"since": -1}).withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
 
@@ -75,5 +85,5 @@ def _extend(matches: DataFrame, visits: DataFrame, block_size: int) -> DataFrame
         matches.withColumn("block", F.expr(f"`end` div {block_size:d}"))
         .join(visits, [*SESSION, "block"])
         .where((F.col("since") <= end) & (end < F.col("position")))
-        .select(*SESSION, F.concat("path", F.array(SCREEN)).alias("path"), F.col("position").alias("end"))
+        .select(*SESSION, F.array_append("path", F.col(_CODE)).alias("path"), F.col("position").alias("end"))
     )

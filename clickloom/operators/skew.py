@@ -13,6 +13,7 @@ from clickloom.session import task_count
 MIN_HEAVY_ROWS = "spark.clickloom.minHeavyGroupRows"
 _DEFAULT_MIN_HEAVY_ROWS = 100_000
 
+_SIGHTINGS_AT_LIMIT = 1_000
 _SALT = "_salt"
 
 
@@ -39,30 +40,45 @@ class HeavyGroups:
         """Whether a row belongs to one of the groups."""
         return F.expr(f"{_group_hash(self.keys)} in ({literals(self.sizes)})") if self else F.lit(False)
 
-    def join(self, many: DataFrame, one: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join on the keys, dealing the heavy groups' rows of ``many`` to all tasks and copying those of ``one``."""
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns on which the results of :meth:`spread` and :meth:`copy` are joined."""
+        return [*self.keys, _SALT] if self else list(self.keys)
+
+    def spread(self, many: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Salt the heavy groups' rows, so that they are dealt to all tasks."""
         if not self:
-            return many.join(one, list(self.keys), how)
-        salts = F.when(self.holds_row, task_count(many.sparkSession)).otherwise(1).cast("long")
+            return many
         # The partition's number spreads even exact copies, and stays the same when a task is run again.
-        spread = many.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts))
-        copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(copied, [*self.keys, _SALT], how).drop(_SALT)
+        return many.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), self._salts(many)))
+
+    def copy(self, one: DataFrame) -> DataFrame:
+        """Repeat the heavy groups' rows with every salt."""
+        return one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts(one) - 1))) if self else one
+
+    def join(self, many: DataFrame, one: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join on the keys, dealing the heavy groups' rows of ``many`` to all tasks and copying those of ``one``."""
+        return self.spread(many, spread_by).join(self.copy(one), self.salted_keys, how).drop(_SALT)
+
+    def _salts(self, rows: DataFrame) -> Column:
+        return F.when(self.holds_row, task_count(rows.sparkSession)).otherwise(1).cast("long")
 
 
 def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups:
-    """Count the groups and name those that hold over twice a task's fair share of the rows.
+    """Name the groups that hold over twice a task's fair share of the rows.
 
-    This runs a job that reads only the key columns. Fewer groups than there are tasks can be heavy,
-    which bounds what is collected.
+    Only the key columns are read, and the table is never shuffled: sizes are estimated from a few hundred rows per
+    task, as Spark estimates range bounds. They only choose how rows are dealt to tasks, never which rows there are.
+    Fewer groups than there are tasks can be heavy, which bounds what is collected.
     """
-    tasks = task_count(rows.sparkSession)
-    limit = int(rows.sparkSession.conf.get(MIN_HEAVY_ROWS, str(_DEFAULT_MIN_HEAVY_ROWS)))
-    sizes = rows.groupBy(F.expr(_group_hash(keys))).count()
-    largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(tasks).collect()
-    if largest:
-        limit = max(limit, 2 * rows.count() // tasks)
-    return HeavyGroups(keys, {group: size for group, size in largest if size > limit}, limit)
+    tasks, total = task_count(rows.sparkSession), rows.count()
+    limit = max(1, 2 * total // tasks, int(rows.sparkSession.conf.get(MIN_HEAVY_ROWS, str(_DEFAULT_MIN_HEAVY_ROWS))))
+    if total <= limit:
+        return HeavyGroups(keys, {}, limit)
+    share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sightings = rows.select(F.expr(_group_hash(keys)).alias("group")).sample(share, seed=0).groupBy("group").count()
+    largest = sightings.where(F.col("count") > share * limit).orderBy(F.desc("count")).limit(tasks).collect()
+    return HeavyGroups(keys, {group: round(seen / share) for group, seen in largest}, limit)
 
 
 def join_evenly(
@@ -80,12 +96,13 @@ def join_evenly(
     that, since it keeps a join whole when a step before or after it shares the join's partitioning.
     Where ``many`` is costly to compute, ``sized_by`` is a cheaper table in which to count the keys.
     """
-    if _fits_broadcast(one):
+    if fits_broadcast(one):
         return many.join(F.broadcast(one), list(keys), how)
     return find_heavy_groups(many if sized_by is None else sized_by, keys).join(many, one, spread_by, how)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table's estimated size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 

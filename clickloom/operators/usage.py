@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import duration, monday_of, utc_date
+from clickloom.operators.expand import fan_out
 from clickloom.operators.sessions import END, SCREEN, START
 from clickloom.operators.shape import distinct_fields, fields, not_null
+from clickloom.operators.skew import join_evenly
 from clickloom.sources.workspace import materialize
 from clickloom.vocabulary import RECIPES
 
@@ -132,18 +134,18 @@ def count_tag_pairs(events: DataFrame) -> DataFrame:
     tagged = fields(events, "event_no", "tags").select("event_no", tag_set).where(F.size("tags") > 0)
     sets = materialize(tagged.distinct().groupBy("tags").count(), "tag-sets")
     total = sets.agg(F.sum("count")).first()[0]
-    members = sets.select("tags", "count", F.posexplode("tags").alias("position", "tag_a"))
-    later_tags = F.slice("tags", F.col("position") + 2, F.size("tags"))
-    pairs = members.withColumn("tag_b", F.explode(later_tags)).groupBy("tag_a", "tag_b").agg(
-        F.sum("count").alias("events")
-    )
-    singles = members.groupBy("tag_a").agg(F.sum("count").cast("double"))
+    # A long list is dealt out by position first, so that its pairs are not all one task's work.
+    places = fan_out(sets.withColumn("length", F.size("tags").cast("long")), "length", "position", ["tags"])
+    position = F.col("position").cast("int")
+    later_tags = F.explode(F.slice("tags", position + 2, F.size("tags"))).alias("tag_b")
+    listed = places.select(F.get("tags", position).alias("tag_a"), later_tags, "count")
+    pairs = materialize(listed.groupBy("tag_a", "tag_b").agg(F.sum("count").alias("events")), "tag-pairs")
+    members = sets.select(F.explode("tags").alias("tag"), "count")
+    singles = materialize(members.groupBy("tag").agg(F.sum("count").cast("double").alias("events")), "tags")
+    with_a = join_evenly(pairs, singles.toDF("tag_a", "with_a"), ["tag_a"], spread_by=["tag_b"])
+    with_both = join_evenly(with_a, singles.toDF("tag_b", "with_b"), ["tag_b"], spread_by=["tag_a"], sized_by=pairs)
     lift = F.col("events") * float(total or 0) / (F.col("with_a") * F.col("with_b"))
-    return (
-        pairs.join(singles.toDF("tag_a", "with_a"), "tag_a")
-        .join(singles.toDF("tag_b", "with_b"), "tag_b")
-        .select("tag_a", "tag_b", "events", lift.alias("lift"))
-    )
+    return with_both.select("tag_a", "tag_b", "events", lift.alias("lift"))
 
 
 def grid_traffic(events: DataFrame) -> DataFrame:

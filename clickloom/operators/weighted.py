@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.draws import row_bits
 from clickloom.functions.logic import evaluated_once
+from clickloom.functions.quoting import identifier
 from clickloom.operators.ordered import scan_in_order
-from clickloom.operators.skew import join_evenly
+from clickloom.operators.skew import HeavyGroups, fits_broadcast, join_evenly
+from clickloom.session import task_count
 from clickloom.sources.workspace import materialize
 
 
@@ -17,29 +19,41 @@ class Lottery:
 
     Every observation is one ticket. A context's tickets are filed in as many equal drawers as it has outcomes,
     so finding a ticket is an equality join that meets two outcomes on average, and a common context is spread
-    over all of its drawers. The lookup of a context's size joins a stored table, which Spark broadcasts if it is
-    small and otherwise splits where it is skewed.
+    over all of its drawers. The table of the contexts' sizes is broadcast if it is small. Otherwise the rows are
+    salted where they are likely to crowd: in contexts with a null, which stand for a start or for no condition, and
+    in those that were observed most.
     """
 
     def __init__(self, counts: DataFrame, given: Sequence[str], outcome: Sequence[str], weight: str) -> None:
         """``counts`` has one row per ``given`` and ``outcome``, with a positive whole ``weight``."""
         self._context = F.expr(row_bits(0, given))
-        options = counts.select(self._context.alias("_context"), *outcome, F.col(weight).alias("_weight"))
-        sizes = options.groupBy("_context").agg(
+        is_open = F.expr(" or ".join(f"{identifier(name)} is null" for name in given)).alias("_is_open")
+        options = counts.select(self._context.alias("_context"), is_open, *outcome, F.col(weight).alias("_weight"))
+        sizes = options.groupBy("_context", "_is_open").agg(
             F.sum("_weight").alias("_tickets"), F.ceil(F.avg("_weight")).alias("_per_drawer")
         )
         self._sizes = materialize(sizes, "contexts")
-        ranges = scan_in_order(options, ["_context"], outcome, running={"_end": F.col("_weight")})
+        self._crowded = None if fits_broadcast(self._sizes) else self._likely_crowds()
+        ranges = scan_in_order(options.drop("_is_open"), ["_context"], outcome, running={"_end": F.col("_weight")})
         drawers = F.expr("explode(sequence((_end - _weight) div _per_drawer, (_end - 1) div _per_drawer))")
         filed = join_evenly(ranges, self._sizes, ["_context"], spread_by=["_end"]).withColumn("_drawer", drawers)
-        self._drawers = materialize(filed.drop("_tickets", "_per_drawer"), "drawers")
+        self._drawers = materialize(filed.drop("_is_open", "_tickets", "_per_drawer"), "drawers")
         self._outcome = list(outcome)
 
     def draw(self, rows: DataFrame, bits: str) -> DataFrame:
         """Add the outcome columns, picked by the SQL expression ``bits``. Rows of an unseen context are dropped."""
         # Where every row has the same context, folding it away would leave a join without a key.
-        sized = rows.withColumn("_context", evaluated_once(self._context)).join(self._sizes, "_context")
-        ticket = f"pmod({bits}, _tickets)"
+        asking = rows.withColumn("_context", evaluated_once(self._context)).withColumn("_luck", F.expr(bits))
+        if self._crowded is None:
+            sized = asking.join(F.broadcast(self._sizes), "_context")
+        else:
+            sized = self._crowded.join(asking, self._sizes, spread_by=["_luck"])
+        ticket = "pmod(_luck, _tickets)"
         holding = sized.selectExpr("*", f"{ticket} as _ticket", f"{ticket} div _per_drawer as _drawer")
         matched = holding.join(self._drawers, ["_context", "_drawer"])
         return matched.where("_end - _weight <= _ticket and _ticket < _end").select(*rows.columns, *self._outcome)
+
+    def _likely_crowds(self) -> HeavyGroups:
+        likeliest = self._sizes.orderBy(F.desc("_is_open"), F.desc("_tickets"))
+        hashed = likeliest.limit(2 * task_count(likeliest.sparkSession)).select(F.xxhash64("_context"), "_tickets")
+        return HeavyGroups(["_context"], dict(hashed.collect()), limit=0)

@@ -1,6 +1,7 @@
 """Heavy groups are split over tasks, and the results equal those of a plain loop."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, combinations
 
@@ -124,3 +125,13 @@ def test_a_lottery_follows_its_weights(spark):
     for given, options in weights.items():
         shares = {outcome: weight / sum(options.values()) for outcome, weight in options.items()}
         assert_frequencies((row["outcome"] for row in drawn[given]), shares)
+
+
+def test_a_lottery_spreads_rows_that_all_have_one_context(spark):
+    counts = spark.range(500).selectExpr("string(null) as given", "id as outcome", "1 as n")
+    with settings(spark, ONLY_SHUFFLES):
+        lottery = Lottery(counts, ["given"], ["outcome"], "n")
+        drawn = lottery.draw(spark.range(6000).selectExpr("id", "string(null) as given"), "xxhash64(id)")
+        plan = drawn._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(_context#\w+, \d+\)", plan)
+        assert largest_task_share(drawn) < 0.2
