@@ -1,10 +1,14 @@
 """Small expressions that several jobs share."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from http import HTTPStatus
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 
 def succeeded() -> Column:
@@ -27,6 +31,16 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def in_batches(function: Callable[[Any], Any], result: DataType) -> Callable[[Column | str], Column]:
+    """Apply a Python function to a column, an Arrow batch at a time. Filter first: every row is sent to Python."""
+    kind = to_arrow_type(result)
+
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, values.to_pylist())), kind)
+
+    return F.arrow_udf(apply, result)
+
+
 def missing_reason(names: Iterable[str]) -> Column:
     """``missing a, b`` for the named columns that are null, or null if the row has them all."""
     missing = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in names))

@@ -4,17 +4,27 @@
 Text is parsed into a variant instead, which keeps the JSON type of every value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from clickloom.functions.logic import evaluated_once
+from clickloom.functions.logic import evaluated_once, in_batches
 from clickloom.functions.quoting import identifier
+from clickloom.functions.unbounded_json import tame
+from clickloom.schema import EVENT_TYPE
+from clickloom.session import ship_library_with_tasks
+from clickloom.sources.workspace import materialize
 
 DOCUMENT = "document"
+READABLE = "_readable"
+
+# Stores a table and reads it back.
+Keep = Callable[[DataFrame], DataFrame]
 
-# With this session setting the last of a repeated key counts. Without it, the whole text is refused.
-_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+# With no more brackets than this, a text cannot be nested too deeply for the JVM's recursive functions.
+_MAX_BRACKETS = 200
 
 _UNESCAPED = r'[^"\\\x00-\x1f]*'
 _ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
@@ -25,12 +35,32 @@ _SCALAR_PATTERNS = {
 }
 
 
-def with_document(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``document``: the text of ``column`` as a variant, or null unless it is exactly one JSON object.
+def with_document(rows: DataFrame, column: str, keep: Keep | None = None) -> DataFrame:
+    """Add ``document``: the text of ``column`` as a variant, or null unless it is exactly one JSON object."""
+    return parse_readable(with_readable(rows, column, keep), READABLE).drop(READABLE)
+
 
-    This turns on ``spark.sql.variant.allowDuplicateKeys`` for the session.
+def with_readable(rows: DataFrame, column: str, keep: Keep | None = None) -> DataFrame:
+    """Add ``_readable``: the text of ``column``, rewritten if it is valid JSON that the JVM's parser cannot take.
+
+    That parser refuses repeated keys, very deep nesting, and very long numbers and names. This runs a job that
+    picks out the few texts which may be such, has Python rewrite them, and stores them with ``keep``. No other
+    row ever leaves the JVM.
     """
-    rows.sparkSession.conf.set(_ALLOW_REPEATED_KEYS, True)
+    ship_library_with_tasks()
+    text = F.col(column)
+    trimmed = F.btrim(text, F.lit(" \t\n\r"))
+    is_deep = F.regexp_count(text, F.lit(r"[\[{]")) > _MAX_BRACKETS
+    is_beyond = F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.isnull(F.try_parse_json(text)) | is_deep)
+    is_suspect = F.when(~text.rlike(canonical_event()), is_beyond).eqNullSafe(True)
+    rewritten = rows.where(is_suspect).withColumn(READABLE, in_batches(tame, StringType())(text))
+    mended = keep(rewritten) if keep else materialize(rewritten, "unusual-json")
+    readable = rows.withColumn(READABLE, text)
+    return readable if mended.where(F.isnotnull(READABLE)).isEmpty() else readable.where(~is_suspect).union(mended)
+
+
+def parse_readable(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`with_document`, for text that :func:`with_readable` has been over."""
     text = identifier(column)
     # The parser stops after one value. So the text is put in an array, followed by its own hash: that hash
     # comes out as the second element only if nothing trails the first.
@@ -41,6 +71,11 @@ def with_document(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_sealed", sealed).withColumn(DOCUMENT, evaluated_once(document)).drop("_sealed")
 
 
+def canonical_event() -> str:
+    """A regular expression for a whole event as senders write it."""
+    return rf"\A(?!null){canonical_pattern(EVENT_TYPE)}\z"
+
+
 def canonical_pattern(data_type: DataType) -> str:
     """A regular expression for JSON that surely fits a type: every key in order, with a fitting value or null.
 

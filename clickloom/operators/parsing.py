@@ -7,15 +7,18 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from clickloom.functions.logic import evaluated_once
-from clickloom.functions.strict_json import DOCUMENT, canonical_pattern, kind_at, with_document
+from clickloom.functions.logic import evaluated_once, in_batches
+from clickloom.functions.strict_json import DOCUMENT, READABLE, canonical_event, kind_at, parse_readable, with_readable
+from clickloom.functions.unbounded_json import Number, load_object
 from clickloom.schema import EVENT_TYPE, INTEGER, LEAVES, PATH_OF, REAL, STRUCT_PATHS, TEXT, TEXT_LIST
 from clickloom.session import ship_library_with_tasks
+from clickloom.sources.workspace import materialize
 
 DUMP_PREFIX = "{'appInfo':"
 
-_CANONICAL_EVENT = rf"\A(?!null){canonical_pattern(EVENT_TYPE)}\z"
+_CANONICAL_EVENT = canonical_event()
 
 # The variant types that may fill a leaf of each type. A JSON null fits anywhere.
 _FITTING_KINDS = {
@@ -31,7 +34,7 @@ _PLAIN_MEMBER = rf"(?:'[A-Za-z]*+': |[\[{{](?![\]}}]))*+{_PLAIN_VALUE}[\]}}]*+"
 _PLAIN_DUMP = rf"\A{_PLAIN_MEMBER}(?:, {_PLAIN_MEMBER})*+\z"
 _NONE_OUTSIDE_STRINGS = r"\G((?:[^'N]++|'[^']*+')*+)None"
 
-_JSON_KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+_JSON_KINDS = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean"}
 
 
 def parse_json_events(lines: DataFrame, column: str = "raw_text") -> DataFrame:
@@ -58,10 +61,10 @@ def parse_dumped_events(lines: DataFrame, column: str = "raw_text") -> DataFrame
     the JVM; only the others, such as those with escapes, reach Python's own parser.
     """
     ship_library_with_tasks()
-    by_python = F.udf(_python_literal_to_json, "string", useArrow=True)(F.when(~F.col("_plain"), F.col(column)))
+    is_plain = F.col(column).rlike(_PLAIN_DUMP).eqNullSafe(True)
     respelled = F.replace(F.regexp_replace(column, _NONE_OUTSIDE_STRINGS, "$1null"), F.lit("'"), F.lit('"'))
-    marked = lines.withColumn("_plain", F.col(column).rlike(_PLAIN_DUMP))
-    as_json = marked.withColumn("_json", F.when(F.col("_plain"), respelled).otherwise(by_python))
+    by_python = lines.where(~is_plain).withColumn("_json", in_batches(_python_literal_to_json, TEXT)(column))
+    as_json = lines.where(is_plain).withColumn("_json", respelled).union(materialize(by_python, "unusual-dumps"))
     typed = _with_typed_body(as_json, "_json")
     parsed = F.isnotnull("body") & ~F.col("mistyped")
     return typed.select(*lines.columns, parsed.alias("parsed"), F.when(parsed, F.col("body")).alias("body"))
@@ -69,7 +72,7 @@ def parse_dumped_events(lines: DataFrame, column: str = "raw_text") -> DataFrame
 
 def _with_typed_body(lines: DataFrame, column: str) -> DataFrame:
     """Add ``body``, null unless the text is one JSON object, and ``mistyped``: whether a value did not fit it."""
-    parsed = _with_document_unless(lines, column, is_usual=F.col(column).rlike(_CANONICAL_EVENT))
+    parsed = _with_document_unless(with_readable(lines, column), is_usual=F.col(column).rlike(_CANONICAL_EVENT))
     cast = F.try_variant_get(DOCUMENT, "$", EVENT_TYPE.simpleString())
     body = F.when(F.col("is_usual"), F.from_json(column, EVENT_TYPE)).otherwise(cast)
     lost_structs = [f"body.{path} is null and {kind_at(path)} != 'VOID'" for path in STRUCT_PATHS]
@@ -78,23 +81,31 @@ def _with_typed_body(lines: DataFrame, column: str) -> DataFrame:
     return parsed.withColumn("body", evaluated_once(body)).withColumn("mistyped", F.isnotnull(DOCUMENT) & mistyped)
 
 
-def _with_document_unless(lines: DataFrame, column: str, is_usual: Column) -> DataFrame:
+def _with_document_unless(lines: DataFrame, is_usual: Column) -> DataFrame:
     """Add ``is_usual``, and pay for a ``document`` only where it is false."""
     marked = lines.withColumn("is_usual", evaluated_once(is_usual))
-    return with_document(marked.withColumn("_unusual", F.when(~F.col("is_usual"), F.col(column))), "_unusual")
+    return parse_readable(marked.withColumn("_unusual", F.when(~F.col("is_usual"), F.col(READABLE))), "_unusual")
 
 
 def _python_literal_to_json(text: str | None) -> str | None:
-    """Rewrite a literal of dictionaries, lists, strings, numbers and ``None`` as JSON. Anything else gives none."""
-    if text is None:
-        return None
+    """Rewrite a dictionary of dictionaries, lists, strings, numbers and ``None`` as JSON. Anything else gives none."""
     try:
         with warnings.catch_warnings(action="ignore"):
-            return _json_text(ast.literal_eval(text))
+            tree = ast.parse(text or "", mode="eval").body
+        after = b"\n".join(text.encode().splitlines()[tree.end_lineno - 1 :])[tree.end_col_offset :]
+        if after.strip() or not isinstance(tree, ast.Dict) or not all(map(_is_plain_node, ast.walk(tree))):
+            return None
+        return _json_text(ast.literal_eval(tree))
     except (SyntaxError, ValueError, TypeError, RecursionError, MemoryError):
         return None
 
 
+def _is_plain_node(node: ast.AST) -> bool:
+    if isinstance(node, ast.Constant):
+        return node.value is None or type(node.value) in (str, int, float)
+    return isinstance(node, ast.Dict | ast.List | ast.Load | ast.UnaryOp | ast.UAdd | ast.USub)
+
+
 def _json_text(value: Any) -> str:
     if isinstance(value, dict):
         keys = (json.dumps(key if isinstance(key, str) else _json_text(key)) for key in value)
@@ -103,9 +114,7 @@ def _json_text(value: Any) -> str:
         return "[" + ",".join(map(_json_text, value)) + "]"
     if type(value) in (int, float):
         return repr(value).replace("inf", "1e999")
-    if value is None or isinstance(value, str):
-        return json.dumps(value)
-    raise TypeError(f"an event holds no {type(value).__name__}")
+    return json.dumps(value)
 
 
 def json_shapes(lines: DataFrame) -> DataFrame:
@@ -114,14 +123,16 @@ def json_shapes(lines: DataFrame) -> DataFrame:
     Lines are first grouped by their shape, so only one example of each shape is walked key by key.
     """
     ship_library_with_tasks()
-    distinct = lines.select("line_no", "received_at", "raw_text").distinct()
+    distinct = with_readable(lines.select("line_no", "received_at", "raw_text").distinct(), "raw_text")
     # Whole events without a null all have the same shape, so they form one group without being parsed.
     is_whole = F.col("raw_text").rlike(_CANONICAL_EVENT) & ~F.col("raw_text").contains("null")
-    objects = _with_document_unless(distinct, "raw_text", is_whole).where(F.col("is_usual") | F.isnotnull(DOCUMENT))
-    shapes = objects.groupBy(F.sha2(F.schema_of_variant(DOCUMENT), 256)).agg(
+    objects = _with_document_unless(distinct, is_whole).where(F.col("is_usual") | F.isnotnull(DOCUMENT))
+    # A line that had to be rewritten may have lost keys on the way, so it is a shape of its own.
+    shape = F.when(F.col(READABLE) == F.col("raw_text"), F.schema_of_variant(DOCUMENT)).otherwise(F.col("raw_text"))
+    shapes = objects.groupBy(F.sha2(shape, 256)).agg(
         F.any_value("raw_text").alias("example"), *_sightings(F.lit(1), "received_at", "received_at")
     )
-    keys_of = F.udf(_keys_of, "array<struct<json_path: string, json_kind: string>>", useArrow=True)
+    keys_of = in_batches(_keys_of, DataType.fromDDL("array<struct<json_path: string, json_kind: string>>"))
     keys = shapes.select(F.inline(keys_of("example")), "line_count", "first_seen", "last_seen")
     known = ["/" + path.replace(".", "/") for path in (*STRUCT_PATHS, *PATH_OF.values())]
     counted = keys.groupBy("json_path", "json_kind").agg(*_sightings(F.col("line_count"), "first_seen", "last_seen"))
@@ -133,7 +144,7 @@ def _sightings(count: Column, first: str, last: str) -> list[Column]:
 
 
 def _keys_of(text: str) -> list[tuple[str, str]]:
-    keys, unvisited = [], [("", json.loads(text))]
+    keys, unvisited = [], [("", load_object(text))]
     while unvisited:
         parent, members = unvisited.pop()
         for key, value in members.items():

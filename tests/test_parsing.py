@@ -7,6 +7,8 @@ import random
 import pytest
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
+from clickloom.functions.strict_json import text_at, with_document
+from clickloom.functions.unbounded_json import tame
 from clickloom.operators.parsing import json_shapes, parse_dumped_events, parse_json_events
 from clickloom.plans import shaping
 from clickloom.schema import EVENT_TYPE
@@ -15,6 +17,12 @@ from tests.support import assert_same_rows, query, rows_of
 
 WITH_ID = '"eventInformation": {"eventId": "x"}'
 
+# Members that are valid JSON but beyond the limits of the JVM's parser.
+DEEP_ARRAYS = '"unknown": ' + "[" * 20_000 + "]" * 20_000
+DEEP_OBJECTS = '"k": ' + '{"k":' * 1_100 + "1" + "}" * 1_100
+LONG_NUMBER = '"unknown": ' + "9" * 5_001
+LONG_NAME = f'"{"n" * 50_001}": null'
+
 
 def fits(value, data_type):
     if value is None:
@@ -59,7 +67,7 @@ def read_dump(text):
         parsed = ast.literal_eval(text)
     except (SyntaxError, ValueError, TypeError):
         parsed = None
-    is_event = type(parsed) is dict and is_plain(parsed) and fits(parsed, EVENT_TYPE)
+    is_event = type(parsed) is dict and text.rstrip().endswith("}") and is_plain(parsed) and fits(parsed, EVENT_TYPE)
     return {"parsed": is_event} | flattened(parsed if is_event else None)
 
 
@@ -142,3 +150,50 @@ def test_shapes_use_the_last_of_a_repeated_key_at_any_depth(spark):
     nested = {("/k" * depth, "object" if depth < 60 else "null"): (1, False) for depth in range(1, 61)}
     escaped = {("/", "object"): (1, False), ("//a~1~0", "array"): (1, False)}
     assert found == nested | escaped | {("/user", "number"): (2, True)}
+
+
+def test_valid_json_beyond_the_jvm_parsers_limits_is_still_json(spark):
+    verdicts = dict.fromkeys([DEEP_ARRAYS, DEEP_OBJECTS, LONG_NUMBER, LONG_NAME], "ok") | {
+        '"k": ' + '{"k":' * 990 + "1" + "}" * 990: "ok",
+        '"payload": {"metadata": {"rating": 0.' + "5" * 1_001 + "}}": "ok",
+        '"payload": {"metadata": {"size": ' + "1" * 1_001 + "}}": "mistyped",
+        DEEP_ARRAYS.replace("unknown", "user"): "mistyped",
+        DEEP_ARRAYS[:-1]: "malformed",
+        LONG_NUMBER + "x": "malformed",
+    }
+    lines, before = lines_of(spark, [f"{{{WITH_ID}, {member}}}" for member in verdicts]), spark.conf.getAll
+    assert [row.verdict for row in parse_json_events(lines).orderBy("line_no").collect()] == list(verdicts.values())
+    ids = with_document(lines, "raw_text").orderBy("line_no").select(text_at("eventInformation.eventId")).collect()
+    assert [row[0] for row in ids] == [None if verdict == "malformed" else "x" for verdict in verdicts.values()]
+    assert spark.conf.getAll == before
+
+
+def test_shapes_include_keys_beyond_the_jvm_parsers_limits(spark):
+    rows = rows_of(json_shapes(lines_of(spark, [f"{{{member}}}" for member in (DEEP_OBJECTS, LONG_NUMBER, LONG_NAME)])))
+    expected = {"/k" * depth: "object" for depth in range(1, 1_101)}
+    expected |= {"/k" * 1_101: "number", "/unknown": "number", "/" + "n" * 50_001: "null"}
+    assert {row["json_path"]: row["json_kind"] for row in rows} == expected
+
+
+def test_the_fallback_parser_accepts_exactly_what_the_standard_one_does():
+    text = json.dumps({"a": [[], {}, [1, {"b": None}], -2.5e-3, True], "": {"c": "é\n"}})
+    for mutated in mutations(text, ["", '"', "\\", ",", "}", "{", "]", "[", ":", "0", "e", " ", "NaN"], 5_000):
+        try:
+            expected = json.loads(mutated, parse_constant=refuse)
+        except ValueError:
+            expected = None
+        assert json.loads(tame(mutated) or "null") == (expected if isinstance(expected, dict) else None), mutated
+
+
+def test_a_dump_is_one_plain_literal_and_nothing_more(spark):
+    verdicts = {
+        "{'appInfo': {}} # cut": False,
+        "{'appInfo': {}} # }": False,
+        "{'appInfo': True, 'appInfo': None}": False,
+        "{'appInfo': (), 'appInfo': None}": False,
+        "{'appInfo': 1, 'appInfo': None}": True,
+        "{'appInfo': {}, 'user': \"# é\"}\n": True,
+    }
+    parsed = parse_dumped_events(lines_of(spark, verdicts))
+    assert {row.raw_text: row.parsed for row in parsed.collect()} == verdicts
+    assert "Python" not in parsed._jdf.queryExecution().executedPlan().toString()
