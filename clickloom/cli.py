@@ -4,16 +4,19 @@ import argparse
 import time
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.delivery.dry_run import dry_run_collector
-from clickloom.delivery.transport import Collector
+from clickloom.delivery.outbox import claim
+from clickloom.delivery.transport import SECRET_HEADERS, Collector
 from clickloom.functions.logic import succeeded
 from clickloom.operators.expand import label_table
 from clickloom.plans import all_jobs
 from clickloom.session import start_session
+from clickloom.sources.files import remember
 from clickloom.sources.stored import StoredTable
 from clickloom.sources.tables import stream_files
 from clickloom.traffic import Traffic, export_traffic, send_and_report, send_in_background
@@ -50,7 +53,7 @@ def _add_traffic_options(parser: argparse.ArgumentParser, preset: Preset) -> arg
     parser.add_argument("--output", required=True, help="the folder for the results")
     parser.add_argument("--preset", choices=PRESETS, default=preset.name)
     parser.add_argument("--seed", type=int, help="by default the base time, so that every run has its own ids")
-    parser.add_argument("--base-time", type=int, default=int(time.time()), help="epoch second at which sessions start")
+    parser.add_argument("--base-time", type=int, help="epoch second at which sessions start; by default, now")
     users = parser.add_mutually_exclusive_group()
     users.add_argument("--users", type=int, help="make traffic for users 1 to this number, instead of the preset's")
     users.add_argument("--users-table", help="make traffic for every user_no of this Parquet table")
@@ -62,13 +65,27 @@ def _add_collector_options(parser: argparse.ArgumentParser) -> None:
     target.add_argument("--url", help="the collector's endpoint")
     target.add_argument("--dry-run", action="store_true", help="rehearse without a network and without pauses")
     parser.add_argument("--header", action="append", default=[], metavar="NAME=VALUE")
+    parser.add_argument("--secret-header", action="append", default=[], metavar="NAME", help="a header to keep secret")
     parser.add_argument("--token-file", type=Path, help="a file that holds the bearer token")
     parser.add_argument("--senders", type=int, default=1, help="parallel senders, each at the preset's pace")
+    parser.add_argument("--wave-seconds", type=int, default=60, help="about how often receipts and log are stored")
 
 
-def _traffic(arguments: argparse.Namespace) -> Traffic:
-    seed = arguments.base_time if arguments.seed is None else arguments.seed
-    return Traffic(PRESETS[arguments.preset], arguments.base_time, seed)
+def _traffic(arguments: argparse.Namespace, now: int) -> Traffic:
+    base_time = now if arguments.base_time is None else arguments.base_time
+    return Traffic(PRESETS[arguments.preset], base_time, base_time if arguments.seed is None else arguments.seed)
+
+
+def _campaign(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, Any]:
+    """What to send and how. A restart takes the time of the first start for now, so its traffic is the same."""
+    traffic = _traffic(arguments, remember(spark, f"{arguments.output}/started.json", lambda: int(time.time())))
+    return {
+        "traffic": traffic,
+        "collector": _collector(arguments),
+        "folder": arguments.output,
+        "senders": arguments.senders,
+        "wave_events": arguments.senders * arguments.wave_seconds * 1000 // traffic.preset.pause_ms,
+    }
 
 
 def _users(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -82,19 +99,20 @@ def _collector(arguments: argparse.Namespace) -> Collector:
     headers = {name: value for name, _, value in (header.partition("=") for header in arguments.header)}
     if arguments.dry_run:
         return dry_run_collector(headers=headers)
-    return Collector(arguments.url, headers, arguments.token_file and arguments.token_file.read_text().strip())
+    token = arguments.token_file and arguments.token_file.read_text().strip()
+    return Collector(arguments.url, headers, token, secret_headers=[*SECRET_HEADERS, *arguments.secret_header])
 
 
 def _export(arguments: argparse.Namespace) -> None:
     """Synthesize traffic into files of JSON lines, without sending it."""
-    lines = export_traffic(_users(start_session(), arguments), _traffic(arguments), arguments.output)
+    lines = export_traffic(_users(start_session(), arguments), _traffic(arguments, int(time.time())), arguments.output)
     print(f"Exported {lines.count()} events to {arguments.output}")
 
 
 def _send(arguments: argparse.Namespace) -> None:
     """Synthesize traffic, post it, and store receipts, a log and a report per user."""
-    users = _users(start_session(), arguments)
-    reports = send_and_report(users, _traffic(arguments), _collector(arguments), arguments.output, arguments.senders)
+    spark = start_session()
+    reports = send_and_report(_users(spark, arguments), **_campaign(spark, arguments))
     delivered, events = reports.agg(F.sum("delivered"), F.sum("events")).first()
     print(f"Delivered {delivered or 0} of {events or 0} events")
 
@@ -103,12 +121,13 @@ def _send_background(arguments: argparse.Namespace) -> None:
     """Acknowledge at once, then synthesize and post traffic as a stream that can be stopped and restarted."""
     spark = start_session()
     path = arguments.users_table
+    claim(spark, f"{arguments.output}/users.json", {"users": path or arguments.users})
     if not path:
         numbered = StoredTable(spark, f"{arguments.output}/users")
         numbered.append(_users(spark, arguments), number=0)
         path = numbered.commits()[0].path
     users = stream_files(spark, path, "user_no bigint")
-    started = send_in_background(users, _traffic(arguments), _collector(arguments), arguments.output, arguments.senders)
+    started = send_in_background(users, **_campaign(spark, arguments))
     print(started.status, flush=True)
     delivered, events = started.job.finish().agg(F.count_if(succeeded()), F.count("*")).first()
     print(f"Delivered {delivered} of {events} events")

@@ -1,20 +1,30 @@
 """Finding the highest rate that a collector sustains."""
 
 import math
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickloom.delivery.dispatch import deliver_in_lanes
+from clickloom.delivery.dispatch import deliver
+from clickloom.delivery.outbox import Census, claim
 from clickloom.delivery.sender import Route
-from clickloom.delivery.transport import Collector
-from clickloom.functions.draws import Integer
+from clickloom.delivery.transport import RUN_HEADER, SENDERS_HEADER, Collector
 from clickloom.functions.logic import is_passing_failure
-from clickloom.operators.columns import with_draws
+from clickloom.operators.ordered import with_position
 from clickloom.operators.shape import encode_json
-from clickloom.session import small_table
+from clickloom.session import small_table, task_slots
 from clickloom.sources.stored import StoredTable
 
+# How a search can end.
+LIMIT_FOUND = "limit found"
+NOTHING_SUSTAINED = "no rate sustained"
+CEILING_SUSTAINED = "limit not reached: max_rate was sustained"
+SENDERS_TOO_SLOW = "limit not reached: the senders could not go faster"
+
+# Senders that reach less than this share of a trial's rate are the bottleneck themselves.
+_KEEPING_UP = 0.8
+
 _TRIAL_SCHEMA = (
     "trial_no int, target_rate double, achieved_rate double, events bigint, failures bigint, "
     "mean_elapsed_ms double, sustained boolean"
@@ -27,52 +37,86 @@ def search_capacity(
     folder: str,
     *,
     first_rate: float = 100,
-    trials: int = 6,
-    senders: int = 8,
+    max_rate: float = math.inf,
+    trial_seconds: float = 10,
+    precision: float = 0.05,
     tolerance: float = 0.01,
+    senders: int = 8,
+    lead_ms: int = Route().lead_ms,
 ) -> DataFrame:
-    """Double the send rate until the collector starts to fail, then close in on the limit by halving.
+    """Double the send rate until the collector starts to fail, then bisect until the limit is known to ``precision``.
+
+    A trial posts ``trial_seconds`` worth of events, evenly spaced over all senders, however large the table is.
+    The events are taken in a random order, and again from the start once all have been used. A trial is
+    ``sustained`` if at most ``tolerance`` of its attempts are throttled or fail on the server's side.
 
-    The events are dealt evenly to the trials, so each is posted exactly once. A trial is ``sustained`` if at
-    most ``tolerance`` of its attempts are throttled or fail on the server's side. Slow replies hold a sender
-    below its target, so ``achieved_rate`` is measured from the receipts. There is one row per trial, each
-    with ``capacity``: the highest achieved rate that was sustained, or null if none was.
+    There is one row per trial. Each also has ``capacity``, the highest rate that was both reached and sustained,
+    and the search's ``outcome``, which says so if no limit was reached. All senders must run at once, so no more
+    are used than the cluster has task slots.
     """
+    if min(first_rate, max_rate, trial_seconds, precision, senders) <= 0:
+        raise ValueError("rates, trial length, precision and the number of senders must be positive")
     spark = events.sparkSession
-    dealing = {"trial_no": Integer(1, trials), "sender_no": Integer(0, senders - 1)}
-    hands = StoredTable(spark, f"{folder}/events")
-    hands.append(encode_json(with_draws(events, dealing, ["event_no"])), number=0, partition_by=["trial_no"])
-
-    results = []
-    rate, highest_good, lowest_bad = float(first_rate), 0.0, math.inf
-    for trial_no in range(1, trials + 1):
-        receipts = deliver_in_lanes(
-            hands.read().where(F.col("trial_no") == trial_no),
-            collector,
-            f"{folder}/trial-{trial_no}",
-            F.col("sender_no"),
-            route=Route(pause_ms=math.ceil(1000 * senders / rate)),
-            senders=senders,
-        )
-        measured = _measure(receipts).first()
-        if not measured.events:
-            continue
+    senders = min(senders, task_slots(spark))
+    pool = _shuffled(events, f"{folder}/events")
+    pool_size, used, trials = pool.count(), 0, []
+    rate, highest_good, lowest_bad = float(min(first_rate, max_rate)), 0.0, math.inf
+    outcome = None
+    for trial_no in count(1) if pool_size else ():
+        size = math.ceil(rate * trial_seconds)
+        turns = _take_turns(pool, pool_size, used, size).withColumn("trial_no", F.lit(trial_no))
+        measured = _run_trial(turns, collector, f"{folder}/trial-{trial_no}", rate, size, senders, lead_ms)
         sustained = measured.failures <= tolerance * measured.events
-        results.append((trial_no, rate, *measured, sustained))
+        trials.append((trial_no, rate, *measured, sustained))
+
         highest_good, lowest_bad = (rate, lowest_bad) if sustained else (highest_good, rate)
-        rate = min(2 * rate, (highest_good + lowest_bad) / 2)
+        if sustained and measured.achieved_rate < _KEEPING_UP * rate:
+            outcome = SENDERS_TOO_SLOW
+        elif highest_good >= max_rate:
+            outcome = CEILING_SUSTAINED
+        elif lowest_bad <= highest_good * (1 + precision):
+            outcome = LIMIT_FOUND
+        elif not sustained and size == 1:
+            outcome = NOTHING_SUSTAINED
+        if outcome:
+            break
+        rate, used = float(min(2 * rate, (highest_good + lowest_bad) / 2, max_rate)), used + size
+
+    capacity = max((achieved_rate for _, _, achieved_rate, *_, sustained in trials if sustained), default=None)
+    verdict = {"capacity": F.lit(capacity).cast("double"), "outcome": F.lit(outcome).cast("string")}
+    return small_table(spark, trials, _TRIAL_SCHEMA).withColumns(verdict)
+
+
+def _shuffled(events: DataFrame, folder: str) -> DataFrame:
+    """Each event once, encoded and stored in a random order that ``slot`` counts from 0."""
+    claim(events.sparkSession, f"{folder}.json", {"events": Census.of(events)})
+    pool = StoredTable(events.sparkSession, folder)
+    if not pool.commits():
+        drawn = encode_json(events).withColumns({"_all": F.lit(0), "_draw": F.xxhash64("event_no")})
+        pool.append(with_position(drawn, ["_all"], ["_draw", "event_no"], "slot").drop("_all", "_draw"))
+    return pool.read()
+
 
-    report = small_table(spark, results, _TRIAL_SCHEMA)
-    capacity = max((achieved_rate for _, _, achieved_rate, *_, sustained in results if sustained), default=None)
-    return report.withColumn("capacity", F.lit(capacity).cast("double"))
+def _take_turns(pool: DataFrame, pool_size: int, used: int, size: int) -> DataFrame:
+    """The next ``size`` events going round the pool, numbered by ``turn``. Only their part of the pool is read."""
+    first, slot = used % pool_size, F.col("slot")
+    taken = pool.where(slot.between(first, first + size - 1) | (slot < first + size - pool_size))
+    turns = F.sequence(F.pmod(slot - first, F.lit(pool_size)), F.lit(size - 1), F.lit(pool_size))
+    return taken.withColumn("turn", F.explode(turns))
 
 
-def _measure(receipts: DataFrame) -> DataFrame:
-    per_sender = receipts.groupBy("sender_no").agg(
-        F.try_divide(1000 * F.count("*"), F.max("free_ms") - F.min("sent_ms")).alias("achieved_rate"),
+def _run_trial(
+    turns: DataFrame, collector: Collector, folder: str, rate: float, size: int, senders: int, lead_ms: int
+) -> Row:
+    """Post the events as one wave. Each is due at a time of its own, so no rounded pause limits the rate."""
+    headers = {RUN_HEADER: F.col("trial_no"), SENDERS_HEADER: F.lit(senders)}
+    route = Route(due_ms=F.floor(F.col("turn") * 1000 / rate), lead_ms=lead_ms, headers=headers)
+    lane = F.col("turn") % senders
+    receipts = deliver(turns, collector, folder, lane, key=["turn"], route=route, senders=senders, wave_events=size)
+    took_ms = F.greatest(F.max("free_ms") - F.min("sent_ms"), 1000 * F.count("*") / rate)
+    return receipts.agg(
+        (1000 * F.count("*") / took_ms).alias("achieved_rate"),
         F.count("*").alias("events"),
         F.count_if(is_passing_failure()).alias("failures"),
-        F.sum("elapsed_ms").alias("elapsed_ms"),
-    )
-    totals = (F.sum(name).alias(name) for name in ("achieved_rate", "events", "failures"))
-    return per_sender.agg(*totals, (F.sum("elapsed_ms") / F.sum("events")).alias("mean_elapsed_ms"))
+        F.avg("elapsed_ms"),
+    ).first()

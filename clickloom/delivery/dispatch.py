@@ -1,26 +1,20 @@
-"""Delivering a table: spreading its events over tasks, keeping their order, and storing the receipts.
+"""Delivering a table: posting each of its events once, and storing a receipt and a log line for each.
 
-A delivery belongs to its folder. Receipts are written there once, so reading them sends nothing, and the
-same call with the same folder carries on where it stopped. A lost task is run again, so a collector may
-see a request twice, but no event ever gets two receipts.
+A delivery belongs to its folder. Receipts are written there once, so reading them sends nothing. The same call
+with the same folder carries on with the wave at which it stopped, and a call for other events or another collector
+is refused. A lost task is run again, so a collector may see a request twice, but no event ever gets two receipts.
 """
 
-import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.delivery.sender import LANE, NOT_BEFORE_MS, Route, as_requests, post
+from clickloom.delivery.outbox import Census, Outbox
+from clickloom.delivery.sender import Route, as_requests
 from clickloom.delivery.transport import RUN_HEADER, Collector
-from clickloom.operators.skew import find_heavy_groups, join_evenly
-from clickloom.session import task_count
-from clickloom.sources.stored import StoredTable
-
-_PART = "part"
+from clickloom.operators.skew import join_evenly
 
 
 def user_lane(key: str = "event_no") -> Column:
@@ -42,122 +36,29 @@ def deliver(
     events: DataFrame,
     collector: Collector,
     folder: str,
+    lane: Column | None = None,
     *,
     key: Sequence[str] = ("event_no",),
-    has_copies: bool = True,
     route: Route = Route(),
     senders: int | None = None,
-    keep_failed: bool = False,
+    wave_events: int | None = None,
+    after_wave: Callable[[], None] | None = None,
 ) -> DataFrame:
-    """Post each event once, in any order, and return the stored receipts.
+    """Post each event once, and return the stored receipts. Rows with equal ``key`` are copies.
 
-    Rows with equal ``key`` are copies. Saying that a table has none saves the only shuffle. Every
-    partition is a sender, unless ``senders`` sets how many connections the collector gets at most.
+    Events with the same ``lane`` number go out one by one in ``key`` order; without lanes, any order will do.
+    The collector never gets more than ``senders`` connections. The receipts and log lines of about every
+    ``wave_events`` events are stored, and ``after_wave`` is called, before any more are sent.
     """
-    requests = as_requests(events, route=route)
-    if has_copies:
-        requests = requests.dropDuplicates(list(key))
-    if senders:
-        requests = requests.repartition(senders, *key)
-    receipts = StoredTable(events.sparkSession, f"{folder}/receipts")
-    receipts.append(post(requests, collector, key, keep_failed), number=0)
-    return receipts.read()
-
-
-def deliver_in_lanes(
-    events: DataFrame,
-    collector: Collector,
-    folder: str,
-    lane: Column,
-    *,
-    key: Sequence[str] = ("event_no",),
-    route: Route = Route(),
-    senders: int | None = None,
-) -> DataFrame:
-    """Like :func:`deliver`, but events with the same ``lane`` number go out one by one in ``key`` order.
+    census = Census.of(events)
+    outbox = Outbox(events.sparkSession, folder, collector, key, {"events": census}, senders, wave_events, after_wave)
+    lane = F.pmod(F.xxhash64(*key), F.lit(outbox.senders)) if lane is None else lane
+    outbox.deliver(as_requests(events, lane, route), route, census.rows)
+    return outbox.receipts.read()
 
-    Ordinary lanes share ``senders`` tasks. An ordered lane cannot be divided among tasks that run at once, so
-    one that is far longer than a task's fair share goes out beside the others, in waves that follow each other.
-    Each wave's receipts are stored before the next begins, which bounds both a task's work and what a lost task
-    sends again. On a receipt, ``sent_before`` counts the events of its lane that went out in earlier waves.
-    """
-    spark = events.sparkSession
-    senders = senders or task_count(spark)
-    delivery = _LaneDelivery(as_requests(events, lane, route), collector, folder, key)
-    long_lanes = delivery.plan_long_lanes()
-    in_thread = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=senders) as pool:
-        running = [pool.submit(in_thread(delivery.send_waves), waves) for waves in long_lanes.values()]
-        delivery.send_other_lanes(list(long_lanes), senders)
-    for finished in running:
-        finished.result()
-    return delivery.receipts.read()
 
-
-def deliver_runs(events: DataFrame, runs: DataFrame, collector: Collector, folder: str) -> DataFrame:
+def deliver_runs(events: DataFrame, runs: DataFrame, collector: Collector, folder: str, **options: Any) -> DataFrame:
     """Post each event to its own run's ``collector_url``, in order. Events of unknown runs are not sent."""
-    addressed = with_run(events, runs.select("run_id", "collector_url"))
-    route = Route(url=F.col("collector_url"), headers={RUN_HEADER: F.col("run_id")})
-    return deliver_in_lanes(addressed, collector, folder, run_lane(), route=route)
-
-
-class _Wave(NamedTuple):
-    commit_no: int
-    lane: int
-    part: int
-    events: int
-
-
-class _LaneDelivery:
-    """The steps of an ordered delivery. Commit 0 holds the ordinary lanes' receipts, and each wave has its own."""
-
-    def __init__(self, requests: DataFrame, collector: Collector, folder: str, key: Sequence[str]) -> None:
-        self._requests, self._collector, self._key = requests, collector, key
-        self._backlog = StoredTable(requests.sparkSession, f"{folder}/backlog")
-        self.receipts = StoredTable(requests.sparkSession, f"{folder}/receipts")
-
-    def plan_long_lanes(self) -> dict[int, list[_Wave]]:
-        """The waves of every long lane, in order. In all there are no more of them than tasks."""
-        if not self.receipts.commits() and not self._backlog.commits():
-            self._store_backlog()
-        plan: dict[int, list[_Wave]] = {}
-        if self._backlog.commits():
-            sizes = sorted(self._backlog.read().groupBy(LANE, _PART).count().collect())
-            for commit_no, (lane, part, events) in enumerate(sizes, start=1):
-                plan.setdefault(lane, []).append(_Wave(commit_no, lane, part, events))
-        return plan
-
-    def send_waves(self, waves: Sequence[_Wave]) -> None:
-        """Send one long lane. Each wave takes up the lane's clock where the one before left it."""
-        backlog = self._backlog.read()
-        sent_before = free_ms = 0
-        for wave in waves:
-            rows = backlog.where((F.col(LANE) == wave.lane) & (F.col(_PART) == wave.part)).drop(_PART)
-            due = rows.withColumn(NOT_BEFORE_MS, F.greatest(NOT_BEFORE_MS, F.lit(free_ms)))
-            self._send(due.coalesce(1).sortWithinPartitions(*self._key), sent_before, wave.commit_no)
-            sent_before += wave.events
-            free_ms = self.receipts.read(wave.commit_no).agg(F.max("free_ms")).first()[0]
-
-    def send_other_lanes(self, long_lanes: list[int], senders: int) -> None:
-        """Send every ordinary lane from one task. A single shuffle groups the lanes and brings copies together."""
-        order = ["_task", LANE, *self._key]
-        arranged = (
-            self._requests.where(~F.col(LANE).isin(long_lanes))
-            .withColumn("_task", F.pmod(LANE, F.lit(senders)).cast("int"))
-            .repartitionById(senders, "_task")
-            .dropDuplicates(order)
-            .sortWithinPartitions(*order)
-        )
-        self._send(arranged.drop("_task"), sent_before=0, commit_no=0)
-
-    def _store_backlog(self) -> None:
-        """Cut the long lanes into ranges, and store them so that a restart finds the same waves."""
-        heavy = find_heavy_groups(self._requests, [LANE])
-        if heavy:
-            rows = self._requests.where(heavy.holds_row).dropDuplicates([LANE, *self._key])
-            ranges = rows.repartitionByRange(math.ceil(sum(heavy.sizes.values()) / heavy.limit), LANE, *self._key)
-            self._backlog.append(ranges.withColumn(_PART, F.spark_partition_id()), partition_by=[_PART])
-
-    def _send(self, requests: DataFrame, sent_before: int, commit_no: int) -> None:
-        counted = requests.withColumn("sent_before", F.lit(sent_before).cast("long"))
-        self.receipts.append(post(counted, self._collector, self._key), commit_no)
+    known = with_run(events, runs.select("run_id"), how="left_semi")
+    route = Route(addresses=runs, headers={RUN_HEADER: F.col("run_id")})
+    return deliver(known, collector, folder, run_lane(), route=route, **options)

@@ -3,10 +3,19 @@
 import json
 import re
 import secrets
-from collections import Counter
 from collections.abc import Callable, Mapping
 
-from clickloom.delivery.transport import ATTEMPT_HEADER, RUN_HEADER, Collector, Reply, Request, Transport
+from pyarrow.fs import FileSystem
+
+from clickloom.delivery.transport import (
+    ATTEMPT_HEADER,
+    RUN_HEADER,
+    SENDERS_HEADER,
+    Collector,
+    Reply,
+    Request,
+    Transport,
+)
 
 # Inside a JSON string these quotes would be escaped, so this finds the event's id without parsing the body.
 _WELL_FORMED_ID = re.compile(rb'"eventId": ?"event-([0-9a-f]{6})"')
@@ -61,34 +70,60 @@ class RecoveringTransport(FlakyTransport):
 
 
 class ThrottlingTransport(AcceptingTransport):
-    """Needs ``service_ms`` for each event, and turns away those that arrive while it is busy."""
+    """Takes ``per_second`` events from all senders together, and turns away the rest.
+
+    Like a fair-share rate limiter, it gives each of the senders that a request announces an equal part of the
+    limit, and lets a connection run ahead of its part by only a moment.
+    """
+
+    _BURST_MS = 20
 
-    def __init__(self, service_ms: int) -> None:
-        self._service_ms = service_ms
-        self._free_ms = 0
+    def __init__(self, per_second: float) -> None:
+        self._per_second = per_second
+        self._busy_until_ms = 0.0
 
     def send(self, request: Request) -> Reply:
-        if request.sent_ms < self._free_ms:
+        if self._busy_until_ms > request.sent_ms + self._BURST_MS:
             return Reply(429, "too many requests")
-        self._free_ms = request.sent_ms + self._service_ms
+        service_ms = 1000 * int(request.headers.get(SENDERS_HEADER, 1)) / self._per_second
+        self._busy_until_ms = max(self._busy_until_ms, request.sent_ms) + service_ms
         return _OK
 
 
 class EchoTransport(AcceptingTransport):
-    """Replies with a JSON account of what arrived, in the form of ``SCHEMA``."""
+    """Replies with a JSON account of what arrived, in the form of ``SCHEMA``.
+
+    As a real collector would, it goes on counting a run's requests from one connection to the next. It keeps those
+    counts in the shared folder at the address ``memory``.
+    """
 
     SCHEMA = (
         "http_method string, url string, accept string, content_type string, api_version string, "
         "has_bearer boolean, echoed_event_id string, echoed_description string, arrival_no bigint"
     )
 
-    def __init__(self, token: str) -> None:
+    def __init__(self, token: str, memory: str) -> None:
         self._bearer = f"Bearer {token}"
-        self._arrivals: Counter[str | None] = Counter()
+        self._files, self._folder = FileSystem.from_uri(memory)
+        self._arrivals: dict[str, int] = {}
+
+    def close(self) -> None:
+        """Leave the counts for the next connection."""
+        self._files.create_dir(self._folder)
+        for path, count in self._arrivals.items():
+            with self._files.open_output_stream(path) as file:
+                file.write(b"%d" % count)
+
+    def _count_arrival(self, run: str | None) -> int:
+        path = f"{self._folder}/run-{run}"
+        if path not in self._arrivals and self._files.get_file_info(path).is_file:
+            with self._files.open_input_stream(path) as file:
+                self._arrivals[path] = int(file.read())
+        self._arrivals[path] = self._arrivals.get(path, 0) + 1
+        return self._arrivals[path]
 
     def send(self, request: Request) -> Reply:
         event, headers = json.loads(request.body), request.headers
-        self._arrivals[headers.get(RUN_HEADER)] += 1
         echo = {
             "http_method": request.method,
             "url": request.url,
@@ -98,7 +133,7 @@ class EchoTransport(AcceptingTransport):
             "has_bearer": headers.get("authorization") == self._bearer,
             "echoed_event_id": (event.get("eventInformation") or {}).get("eventId"),
             "echoed_description": (event.get("payload") or {}).get("description"),
-            "arrival_no": self._arrivals[headers.get(RUN_HEADER)],
+            "arrival_no": self._count_arrival(headers.get(RUN_HEADER)),
         }
         return Reply(200, json.dumps(echo))
 

@@ -1,27 +1,37 @@
-"""Deliveries that keep to a pace: a pause per run, a cap on the overall rate, or the rhythm of the recording."""
+"""Deliveries that keep to a pace: a pause per run, a cap on the overall rate, or the rhythm of the recording.
+
+Further ``options`` are those of :func:`clickloom.delivery.dispatch.deliver`.
+"""
 
 import math
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.delivery.dispatch import deliver_in_lanes, run_lane, user_lane, with_run
-from clickloom.delivery.sender import Route
+from clickloom.delivery.dispatch import deliver, run_lane, user_lane, with_run
+from clickloom.delivery.sender import DUE_MS, Route
 from clickloom.delivery.transport import Collector
+from clickloom.session import task_slots
 from clickloom.vocabulary import COMPACT
 
 
 def deliver_paced(
-    events: DataFrame, runs: DataFrame, collector: Collector, folder: str, default_pause_ms: int = COMPACT.pause_ms
+    events: DataFrame,
+    runs: DataFrame,
+    collector: Collector,
+    folder: str,
+    default_pause_ms: int = COMPACT.pause_ms,
+    **options: Any,
 ) -> DataFrame:
     """Post every run in order, resting for its ``pause_ms`` after each attempt, or for the default if it has none."""
     paced = with_run(events, runs.select("run_id", "pause_ms"), how="left")
     pause_ms = F.when(F.col("pause_ms") >= 0, F.col("pause_ms")).otherwise(default_pause_ms)
-    return deliver_in_lanes(paced, collector, folder, run_lane(), route=Route(pause_ms=pause_ms))
+    return deliver(paced, collector, folder, run_lane(), route=Route(pause_ms=pause_ms), **options)
 
 
 def deliver_rate_capped(
-    events: DataFrame, collector: Collector, folder: str, events_per_second: float, senders: int
+    events: DataFrame, collector: Collector, folder: str, events_per_second: float, senders: int, **options: Any
 ) -> DataFrame:
     """Post from parallel senders that together stay under a rate, keeping each user's events in order.
 
@@ -35,24 +45,33 @@ def deliver_rate_capped(
     duration_ms = 1000 * sum(loads.values()) / events_per_second
     pauses = [math.ceil(duration_ms / loads.get(sender_no, 1)) for sender_no in range(senders)]
     route = Route(pause_ms=F.get(F.lit(pauses), "sender_no"))
-    return deliver_in_lanes(assigned, collector, folder, F.col("sender_no"), route=route, senders=senders)
+    return deliver(assigned, collector, folder, F.col("sender_no"), route=route, senders=senders, **options)
 
 
 def deliver_as_recorded(
-    events: DataFrame, collector: Collector, folder: str, speed_up: int, senders: int, lead_ms: int = 0
+    events: DataFrame,
+    collector: Collector,
+    folder: str,
+    speed_up: int,
+    senders: int,
+    lead_ms: int = Route().lead_ms,
+    **options: Any,
 ) -> DataFrame:
     """Replay events in the rhythm in which they were queued, ``speed_up`` times as fast, peaks and lulls included.
 
-    The first event is due ``lead_ms`` from now, which gives the job time to start. A sender that falls behind
-    posts without waiting until it has caught up. Receipts name ``sender_no``.
+    All senders must run at once, so no more are used than the cluster has task slots. Each wave is a slice of
+    time, and gets ``lead_ms`` to start; the rest of the replay is put off by that rather than sent in a burst.
+    A sender that falls behind within a wave posts without waiting until it has caught up. Receipts name
+    ``sender_no``, and say by how many ``late_ms`` each event missed its time.
     """
     if speed_up < 1 or senders < 1:
         raise ValueError("the speed-up and the number of senders must be positive")
+    senders = min(senders, task_slots(events.sparkSession))
     first_us = events.agg(F.min(F.unix_micros("queued_at"))).first()[0] or 0
-    offset_ms = F.expr(f"(unix_micros(queued_at) - {first_us}) div {1000 * speed_up:d}")
-    route = Route(not_before_ms=offset_ms + collector.clock().now_ms() + lead_ms)
-    assigned, key = _with_sender(events, senders), ["queued_at", "event_no"]
-    return deliver_in_lanes(assigned, collector, folder, F.col("sender_no"), key=key, route=route, senders=senders)
+    route = Route(due_ms=F.expr(f"(unix_micros(queued_at) - {first_us}) div {1000 * speed_up:d}"), lead_ms=lead_ms)
+    assigned, lane, key = _with_sender(events, senders), F.col("sender_no"), ["queued_at", "event_no"]
+    receipts = deliver(assigned, collector, folder, lane, key=key, route=route, senders=senders, **options)
+    return receipts.withColumn("late_ms", F.col("sent_ms") - F.col(DUE_MS))
 
 
 def _with_sender(events: DataFrame, senders: int) -> DataFrame:

@@ -1,13 +1,13 @@
 """Getting events through after a stop or a failure: resuming, sending again, and retrying until settled."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.delivery.dispatch import deliver, deliver_in_lanes, run_lane
-from clickloom.delivery.sender import Route
+from clickloom.delivery.dispatch import deliver, run_lane
+from clickloom.delivery.outbox import Outbox
+from clickloom.delivery.sender import Route, as_requests
 from clickloom.delivery.transport import ATTEMPT_HEADER, Collector
 from clickloom.functions.logic import is_passing_failure, is_server_failure, succeeded
 from clickloom.sources.stored import StoredTable, store
@@ -41,11 +41,14 @@ class ReceiptHistory:
     def send(self, events: DataFrame, collector: Collector, purpose: str) -> DataFrame:
         """Post events, each run in order, record the attempts and return their receipts.
 
-        Until the attempts are recorded, a call with the same ``purpose`` finishes this delivery instead of
-        starting another.
+        Until the attempts are recorded, a call with the same ``purpose`` and collector finishes this delivery
+        instead of starting another, even if more events have come since.
         """
         number = self._attempts.next_number()
-        receipts = deliver_in_lanes(events, collector, f"{self._folder}/{purpose}-{number}", run_lane())
+        folder = f"{self._folder}/{purpose}-{number}-{collector.fingerprint()[:12]}"
+        outbox = Outbox(events.sparkSession, folder, collector, ["event_no"], identity={})
+        outbox.deliver(as_requests(events, run_lane()), Route())
+        receipts = outbox.receipts.read()
         last_attempt_no = self.read().agg(F.max("attempt_no")).first()[0] or 0
         # Attempt numbers rise with each run's send order but have gaps, which lets every task assign its own.
         attempts = receipts.orderBy("event_no").select(
@@ -104,11 +107,10 @@ def deliver_until_settled(
         raise ValueError("events need at least one attempt")
     retry = is_server_failure()
     carried = [name for name in events.columns if name != "body"] + ["event_id", "json_text"]
-    send = partial(deliver, senders=senders, keep_failed=True)
     pending, settled = events, None
     for attempt in range(1, max_attempts + 1):
-        route = Route(headers={ATTEMPT_HEADER: F.lit(attempt)})
-        receipts = send(pending, collector, f"{folder}/attempt-{attempt}", has_copies=attempt == 1, route=route)
+        route = Route(headers={ATTEMPT_HEADER: F.lit(attempt)}, keep_failed=True)
+        receipts = deliver(pending, collector, f"{folder}/attempt-{attempt}", route=route, senders=senders)
         pending = receipts.where(retry).select(*carried)
         is_last = attempt == max_attempts or pending.isEmpty()
         finished = (receipts if is_last else receipts.where(~retry)).withColumn("attempts", F.lit(attempt))

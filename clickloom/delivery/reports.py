@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.delivery.sender import NO_REPLY_STATUS
@@ -82,13 +82,17 @@ def report_pages(receipts: DataFrame, page_size: int = 10_000) -> DataFrame:
     return _pages(receipts, page_size).withColumn("report", _document(F.col("entries"))).drop("entries")
 
 
-def run_reports(receipts: DataFrame, page_size: int = 10_000) -> DataFrame:
+def run_reports(receipts: DataFrame, page_size: int = 10_000, max_bytes: int = 2**31 - 2**20) -> DataFrame:
     """Each run's receipts in send order, as a single JSON report.
 
     Pages are sorted and encoded in parallel and only joined at the end. A report is still one value, which
-    Spark limits to 2 GB: for larger runs, use :func:`report_pages`.
+    Spark limits to 2 GB. A run of more than ``max_bytes`` fails the job before it is gathered: use
+    :func:`report_pages` for those.
     """
-    return _pages(receipts, page_size).groupBy("run_id").agg(
+    run_bytes = F.sum(F.octet_length("entries") + 1).over(Window.partitionBy("run_id"))
+    refusal = F.format_string("the report of run %s is too large for one value; use report_pages", "run_id")
+    checked = F.when(run_bytes > max_bytes, F.raise_error(refusal)).otherwise(F.col("entries"))
+    return _pages(receipts, page_size).withColumn("entries", checked).groupBy("run_id").agg(
         F.sum("receipts").alias("receipts"),
         F.min_by("first_event_id", "page_no").alias("first_event_id"),
         F.max_by("last_event_id", "page_no").alias("last_event_id"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from functools import lru_cache
 from types import MappingProxyType
 from typing import NamedTuple
 
@@ -20,6 +21,10 @@ from clickloom.session import ship_library_with_tasks
 LANE = "lane"
 # A row waits until its lane's clock has reached this time.
 NOT_BEFORE_MS = "_not_before_ms"
+# When a row was scheduled for, if it was. This stays on its receipt.
+DUE_MS = "due_ms"
+# Where a row is posted, if not to the collector's own address.
+URL = "_url"
 
 # The status on a receipt when no reply came. Column transport_error tells it from a real 500.
 NO_REPLY_STATUS = 500
@@ -27,45 +32,56 @@ NO_REPLY_STATUS = 500
 # What a receipt says about the attempt. free_ms is the lane's clock after the pause that follows it.
 OUTCOME_COLUMNS = "status int, message string, transport_error boolean, sent_ms bigint, elapsed_ms int, free_ms bigint"
 
-_REQUEST_COLUMNS = (LANE, NOT_BEFORE_MS, "_url", "_body", "_pause_ms")
+_REQUEST_COLUMNS = (LANE, NOT_BEFORE_MS, URL, "_body", "_pause_ms")
 # A column whose name starts like this holds the header named by the rest.
 _HEADER = "_header_"
+# Requests that have this column keep their text on the receipt if they are not delivered.
+_KEEP_FAILED = "_keep_failed"
 
 
 class Route(NamedTuple):
-    """What may differ from one event to the next, as constants or as expressions over the event's row.
+    """How events are posted. Columns are expressions over an event's row.
 
-    :param url: where to post, instead of the collector's own address.
-    :param not_before_ms: the time on the lane's clock until which the event is held back.
+    :param addresses: a table of ``run_id`` and ``collector_url``, where to post instead of the collector's own
+        address. It is looked up only as a wave goes out, so that a key in an address is never stored.
+    :param due_ms: how long after the start of the delivery the event is to be posted.
+    :param lead_ms: how long a wave with due times is given to start its senders before its first event is due.
     :param pause_ms: how long the lane rests after the attempt, failed or not.
     :param headers: further headers. A null value leaves the header out.
+    :param keep_failed: whether the receipt of an undelivered event also has its ``json_text``.
     """
 
-    url: Column | None = None
-    not_before_ms: Column | int = 0
-    pause_ms: Column | int = 0
+    addresses: DataFrame | None = None
+    due_ms: Column | None = None
+    lead_ms: int = 5_000
+    pause_ms: Column | int | None = None
     headers: Mapping[str, Column] = MappingProxyType({})
+    keep_failed: bool = False
 
 
 def as_requests(events: DataFrame, lane: Column | int = 0, route: Route = Route()) -> DataFrame:
     """Prepare events for :func:`post`. They need a nested ``body`` or, if already encoded, a ``json_text``."""
-    numbers = {LANE: lane, NOT_BEFORE_MS: route.not_before_ms, "_pause_ms": route.pause_ms}
+    numbers = {LANE: lane, NOT_BEFORE_MS: 0, "_pause_ms": route.pause_ms}
+    if route.due_ms is not None:
+        numbers[DUE_MS] = route.due_ms
     routed = events.withColumns(
         {name: F.coalesce(F.lit(value), F.lit(0)).cast("long") for name, value in numbers.items()}
         | {_HEADER + name.lower(): value.cast("string") for name, value in route.headers.items()}
-        | {"_url": F.lit(route.url).cast("string")}
+        | {URL: F.lit(None).cast("string")}
+        | ({_KEEP_FAILED: F.lit(True)} if route.keep_failed else {})
     )
     encoded = encode_json(routed) if "body" in events.columns else routed
     return encoded.withColumn("_body", F.col("json_text").cast("binary")).drop("json_text")
 
 
-def post(requests: DataFrame, collector: Collector, key: Sequence[str], keep_failed: bool = False) -> DataFrame:
+def post(requests: DataFrame, collector: Collector, key: Sequence[str]) -> DataFrame:
     """Post every request and return its receipt: the event's other columns, and what came of the attempt.
 
-    The ``key`` columns identify an event. With ``keep_failed``, the receipt of an undelivered event also has its
-    ``json_text``. The result is lazy, and every action on it sends again: write it to a table once and read that.
+    The ``key`` columns identify an event. The result is lazy, and every action on it sends again: write it to a
+    table once and read that.
     """
     ship_library_with_tasks()
+    keep_failed, requests = _KEEP_FAILED in requests.columns, requests.drop(_KEEP_FAILED)
     if collector.idempotency_header:
         value = F.concat_ws("-", *key, F.hex(F.xxhash64("_body")))
         requests = requests.withColumn(_HEADER + collector.idempotency_header.lower(), value)
@@ -98,7 +114,7 @@ class _Sender:
         self._collector = collector
         self._own_headers = own_headers
         self._headers = collector.request_headers()
-        self._secrets = collector.secrets()
+        self._secrets = lru_cache(maxsize=64)(collector.secrets)
         self._transport = collector.transport()
         self._lane: int | None = None
         self._clock: Clock = collector.clock()
@@ -123,8 +139,8 @@ class _Sender:
         except (ConnectionError, TimeoutError) as error:
             status, message, no_reply = NO_REPLY_STATUS, str(error), True
         elapsed_ms = self._clock.now_ms() - sent_ms
-        for secret in self._secrets:
-            message = message.replace(secret, "[redacted]")
+        for secret, blank in self._secrets(request.url):
+            message = message.replace(secret, blank)
         if pause_ms > 0:
             self._clock.sleep_ms(pause_ms)
         return status, message, no_reply, sent_ms, elapsed_ms, self._clock.now_ms()

@@ -2,19 +2,26 @@
 
 import re
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from hashlib import sha256
 from typing import NamedTuple, Protocol
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 # The headers that collectors require on every request.
 STANDARD_HEADERS = {"accept": "*/*", "content-type": "application/json"}
 
-# Headers by which a sender may tell a collector which run a request is from, and which try it is.
+# Headers by which a sender may tell a collector which run a request is from, which try it is, and how many
+# senders are at work.
 RUN_HEADER = "x-run-id"
 ATTEMPT_HEADER = "x-attempt"
+SENDERS_HEADER = "x-senders"
 
-_SECRET_HEADER = re.compile("authorization|cookie|key|token|secret|password")
+# The headers whose values are taken to be credentials, unless a collector names others.
+SECRET_HEADERS = ("authorization", "proxy-authorization", "cookie", "x-api-key")
+
+_BLANK = "[redacted]"
+_SHORTEST_BARE_KEY = 12
 _HEADER_VALUE = re.compile(r"([!-~][\t -~]*)?")
 
 
@@ -101,6 +108,7 @@ class Collector:
     :param url: the endpoint; it may be left out when each event names its own.
     :param headers: sent with every request, over and above the standard ones.
     :param token: sent as a bearer token.
+    :param secret_headers: the headers whose values are blanked out of replies. No other header ever changes one.
     :param idempotency_header: if set, a header of this name has the same value whenever the same event is sent
         again, so that the collector can drop the repeat.
     :param transport: makes one connection per task.
@@ -111,6 +119,7 @@ class Collector:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     token: str | None = field(default=None, repr=False)
     timeout_s: float = 30.0
+    secret_headers: Collection[str] = SECRET_HEADERS
     idempotency_header: str | None = None
     transport: Callable[[], Transport] = HttpTransport
     clock: Callable[[], Clock] = SystemClock
@@ -126,9 +135,25 @@ class Collector:
         bearer = {"authorization": f"Bearer {self.token}"} if self.token else {}
         return STANDARD_HEADERS | {name.lower(): value for name, value in self.headers.items()} | bearer
 
-    def secrets(self) -> list[str]:
-        """The texts to blank out of replies and error messages, which may quote the request."""
-        values = [value for name, value in self.request_headers().items() if _SECRET_HEADER.search(name) and value]
-        without_scheme = [value.split(maxsplit=1)[-1] for value in values]
+    def secrets(self, url: str | None) -> list[tuple[str, str]]:
+        """What to blank out of the replies and errors that a request to ``url`` gets, each with its replacement.
+
+        That is the secret headers' values and the address's password and query. These last two are only recognized
+        with the punctuation around them, or by values too long to be ordinary words.
+        """
+        secret_names = {"authorization", *map(str.lower, self.secret_headers)}
+        values = [value for name, value in self.request_headers().items() if name in secret_names and value]
+        values += [value.split(maxsplit=1)[-1] for value in values]
+        address = urlsplit(url or "")
+        in_address = [address.password or "", *(pair.partition("=")[2] for pair in address.query.split("&"))]
+        values += [value for value in (*in_address, *map(unquote, in_address)) if len(value) >= _SHORTEST_BARE_KEY]
+        in_context = [(f"?{address.query}", f"?{_BLANK}")] if address.query else []
+        in_context += [(f":{address.password}@", f":{_BLANK}@")] if address.password else []
+        return in_context + [(value, _BLANK) for value in dict.fromkeys(values)]
+
+    def fingerprint(self) -> str:
+        """A digest of where requests really go, and on which clock. New credentials do not change it."""
         address = urlsplit(self.url or "")
-        return [text for text in dict.fromkeys([*values, *without_scheme, address.password, address.query]) if text]
+        makers = (getattr(maker, "func", maker) for maker in (self.transport, self.clock))
+        names = [getattr(maker, "__qualname__", type(maker).__qualname__) for maker in makers]
+        return sha256(repr([address.scheme, address.hostname, address.port, address.path, *names]).encode()).hexdigest()

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.delivery import dispatch, pacing, recovery
+from clickloom.delivery import dispatch, pacing, progress, recovery
 from clickloom.delivery.capacity import search_capacity
 from clickloom.delivery.dry_run import (
     AcceptingTransport,
@@ -15,10 +15,13 @@ from clickloom.delivery.dry_run import (
     ThrottlingTransport,
     dry_run_collector,
 )
+from clickloom.delivery.sender import Route
 from clickloom.plans.shared import ATTEMPTS, BASE_TIME, EVENTS, FATE, FLAKY_REPLY, FLAKY_STATUS
-from clickloom.session import task_count
+from clickloom.session import task_slots
+from clickloom.sources.files import arrow_uri
+from clickloom.sources.stored import StoredTable
 from clickloom.sources.tables import read_table
-from clickloom.sources.workspace import new_folder
+from clickloom.sources.workspace import materialize, new_folder
 from clickloom.traffic import Traffic, send_and_report, send_flat_rows
 from clickloom.vocabulary import COMPACT
 
@@ -34,13 +37,27 @@ def generate_send_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every queued event once, each user's in order, and keep a receipt for it."""
     events = read_table(spark, data_dir, "app_events")
-    receipts = dispatch.deliver_in_lanes(events, dry_run_collector(), new_folder(spark, "send"), dispatch.user_lane())
+    receipts = dispatch.deliver(events, dry_run_collector(), new_folder(spark, "send"), dispatch.user_lane())
     return receipts.select("event_no", "event_id", *_REPLY)
 
 
 DELIVER_EVENTS_SQL = f"SELECT event_no, event_id, {FLAKY_REPLY} FROM {EVENTS}"
 
 
+def delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post every run in order, and read each run's progress and latest log line after every fifth of the events."""
+    events, folder = read_table(spark, data_dir, "app_events"), new_folder(spark, "send")
+    sizes, readings = materialize(progress.run_sizes(events), "run-sizes"), StoredTable(spark, f"{folder}/readings")
+
+    def take_reading() -> None:
+        reading_no = F.lit(readings.next_number() + 1).cast("long").alias("reading_no")
+        readings.append(progress.read_progress(sizes, folder).select(reading_no, "*"))
+
+    options = {"route": Route(pause_ms=100), "wave_events": max(1, -(-events.count() // 5)), "after_wave": take_reading}
+    dispatch.deliver(events, dry_run_collector(), folder, dispatch.run_lane(), **options)
+    return readings.read()
+
+
 def shape_and_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest flat rows into events and post them, setting aside the rows that lack an id."""
     return send_flat_rows(read_table(spark, data_dir, "flat_events"), dry_run_collector(), new_folder(spark, "send"))
@@ -56,13 +73,10 @@ UNION ALL SELECT row_id, event_id, 'quarantined', NULL, NULL, NULL FROM judged W
 def deliver_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post each run's events to that run's collector in order, and show what the collector saw arrive."""
     events, runs = read_table(spark, data_dir, "app_events"), read_table(spark, data_dir, "delivery_runs")
-    token = secrets.token_hex()
-    collector = dry_run_collector(partial(EchoTransport, token), {"x-api-version": "test"}, token)
+    token, memory = secrets.token_hex(), arrow_uri(spark, new_folder(spark, "echo"))
+    collector = dry_run_collector(partial(EchoTransport, token, memory), {"x-api-version": "test"}, token)
     receipts = dispatch.deliver_runs(events, runs, collector, new_folder(spark, "send"))
-    echoes = receipts.withColumn("echo", F.from_json("message", EchoTransport.SCHEMA))
-    # Every wave of a long run has its own connection, on which the echo starts counting again.
-    in_run = F.col("echo").withField("arrival_no", F.col("echo.arrival_no") + F.col("sent_before"))
-    return echoes.select("event_no", F.inline(F.array(in_run)))
+    return receipts.select("event_no", F.inline(F.array(F.from_json("message", EchoTransport.SCHEMA))))
 
 
 DELIVER_REQUESTS_SQL = f"""
@@ -100,13 +114,13 @@ def deliver_rate_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_recorded_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every event in the rhythm in which it was queued, an hour to the second, as a realistic load test."""
     events, folder = read_table(spark, data_dir, "app_events"), new_folder(spark, "send")
-    receipts = pacing.deliver_as_recorded(events, dry_run_collector(), folder, speed_up=3600, senders=task_count(spark))
-    return receipts.select("event_no", "status", "sent_ms")
+    receipts = pacing.deliver_as_recorded(events, dry_run_collector(), folder, 3600, task_slots(spark), lead_ms=0)
+    return receipts.select("event_no", "status", "sent_ms", "late_ms")
 
 
 REPLAY_RECORDED_PACE_SQL = f"""
 SELECT event_no, {FLAKY_STATUS} AS status,
-    (epoch_us(queued_at) - min(epoch_us(queued_at)) OVER ()) // 3600000 AS sent_ms
+    (epoch_us(queued_at) - min(epoch_us(queued_at)) OVER ()) // 3600000 AS sent_ms, 0 AS late_ms
 FROM {EVENTS}
 """
 
@@ -167,6 +181,6 @@ FROM (SELECT event_no, {FATE} AS fate FROM {EVENTS})
 
 
 def collector_capacity_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post the events at rising rates to find the most that a collector sustains; this one manages 320 a second."""
-    collector = dry_run_collector(partial(ThrottlingTransport, service_ms=25))
+    """Post events at rising rates to find the most that a collector sustains; this one manages 320 a second."""
+    collector = dry_run_collector(partial(ThrottlingTransport, per_second=320))
     return search_capacity(read_table(spark, data_dir, "app_events"), collector, new_folder(spark, "ramp"), senders=8)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.delivery.dispatch import run_lane
 from clickloom.delivery.dry_run import dry_run_collector
+from clickloom.delivery.sender import Route
 from clickloom.operators.generate import EVENT_KEYS, PLAN_KEYS
 from clickloom.operators.shape import fields
 from clickloom.plans.shared import ATTEMPTS, BASE_TIME, EVENTS, FLAKY_REPLY, OBJECT_LINES
-from clickloom.sources.tables import read_table, stream_table
+from clickloom.sources.tables import read_table, stream_in_batches, stream_table
 from clickloom.sources.workspace import new_folder
 from clickloom.streaming import activity, events, monitoring
 from clickloom.traffic import Traffic, send_in_background
@@ -31,6 +33,14 @@ def deliver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 DELIVER_STREAM_SQL = f"SELECT event_no, run_id, event_id, {FLAKY_REPLY} FROM {EVENTS}"
 
 
+def stream_paced_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed recorded events to the collector batch by batch, each run in order, from four senders that rest 10 ms."""
+    queue = stream_in_batches(read_table(spark, data_dir, "app_events"), new_folder(spark, "queue"), "event_no", 2)
+    folder, route = new_folder(spark, "stream"), Route(pause_ms=WIDE.pause_ms)
+    receipts = events.deliver_stream(queue, dry_run_collector(), folder, run_lane(), route=route, senders=4).finish()
+    return receipts.select("event_no", "run_id", "status", "transport_error", "batch_no", "sender_no", "sent_ms")
+
+
 def stream_synthesize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a stream of planned sessions into a growing table of synthetic events."""
     plans = stream_table(spark, data_dir, "planned_sessions")

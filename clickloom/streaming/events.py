@@ -1,8 +1,11 @@
 """Streams that make, take in or send whole events."""
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.delivery.outbox import Outbox
 from clickloom.delivery.sender import Route, as_requests, post
 from clickloom.delivery.transport import Collector
 from clickloom.functions.draws import DEFAULT_SEED
@@ -11,7 +14,9 @@ from clickloom.functions.strict_json import DOCUMENT, text_at, with_document
 from clickloom.operators.expand import check_plans
 from clickloom.operators.generate import PLAN_REQUIREMENTS, generate_planned_events
 from clickloom.schema import EVENT_TYPE, PATH_OF
+from clickloom.sources.ledger import Ledger
 from clickloom.sources.stored import MergedTable, StoredTable
+from clickloom.sources.workspace import interim_tables
 from clickloom.streaming.copies import drop_copies
 from clickloom.streaming.runner import StreamJob, start_stream
 
@@ -36,18 +41,35 @@ def synthesize_stream(plans: DataFrame, folder: str, seed: int = DEFAULT_SEED, e
 
 
 def deliver_stream(
-    events: DataFrame, collector: Collector, folder: str, route: Route = Route(), every: str | None = None
+    events: DataFrame,
+    collector: Collector,
+    folder: str,
+    lane: Column | None = None,
+    *,
+    route: Route = Route(),
+    every: str | None = None,
+    **options: Any,
 ) -> StreamJob:
-    """Post each event once, however often and however late its row comes, into a table of ``receipts``.
+    """Post each event once, however often and however late its row comes, into tables ``receipts`` and ``log``.
 
-    The stream's state holds only the numbers of the events seen, never their bodies.
-    """
-    key = ["event_no"]
-    requests = drop_copies(as_requests(events, route=route), key)
-    receipts = StoredTable(events.sparkSession, f"{folder}/receipts", post(requests, collector, key).schema)
+    Each batch goes out as :func:`clickloom.delivery.dispatch.deliver` sends a table, with the same ``options``.
+    A ``lane`` stays with one sender, which posts its events by ``batch_no`` and then ``event_no``. A sender takes
+    the route's pause after each attempt, and its clock carries on from batch to batch. Receipts name ``sender_no``.
 
-    def store_batch(unseen: DataFrame, number: int) -> bool:
-        return receipts.append(post(unseen, collector, key), number)
+    Copies are dropped inside the JVM, against those earlier batches whose event numbers overlap this one's.
+    """
+    spark, key = events.sparkSession, ["event_no"]
+    outbox = Outbox(spark, folder, collector, key, {"events": "stream"}, **options)
+    sender_no = F.pmod(F.xxhash64(*key) if lane is None else lane, F.lit(outbox.senders)).cast("int")
+    assigned = events.withColumns({"sender_no": sender_no, "batch_no": F.lit(0).cast("long")})
+    requests = as_requests(assigned, F.col("sender_no"), route)
+    arrivals = Ledger(StoredTable(spark, f"{folder}/arrivals", requests.schema), "event_no")
+    receipts = StoredTable(spark, outbox.receipts.folder, post(requests, collector, key).schema)
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        arrivals.stored.append(batch.dropDuplicates(key).withColumn("batch_no", F.lit(number).cast("long")), number)
+        unseen = arrivals.stored.read(number).join(arrivals.near(number).select(*key).distinct(), key, "left_anti")
+        outbox.deliver(unseen, route, batch_no=number)
 
     return StreamJob(start_stream(requests, folder, store_batch, every=every), receipts.read)
 
@@ -59,28 +81,24 @@ def ingest_stream(lines: DataFrame, folder: str, every: str | None = None) -> St
     """
     events = MergedTable(StoredTable(lines.sparkSession, f"{folder}/events", _INGESTED_SCHEMA), _first_arrivals)
     quarantine = StoredTable(lines.sparkSession, f"{folder}/quarantine")
-    identified = with_document(drop_copies(lines, ["line_no"]), "raw_text").withColumns(
-        {name: text_at(PATH_OF[name]) for name in _WIRE_IDENTITY}
-    )
     reason = F.when(F.isnull(DOCUMENT), "not a JSON object").otherwise(missing_reason(_WIRE_IDENTITY))
-
-    def store_batch(unseen: DataFrame, number: int) -> bool:
-        arrivals = unseen.where(F.isnull("reason")).select(
-            *_WIRE_IDENTITY,
-            F.lit(1).cast("long").alias("copies"),
-            F.col("line_no").alias("first_line_no"),
-            F.col("received_at").alias("first_received_at"),
-            F.col("raw_text").alias("first_body"),
-        )
-        unseen.persist()
-        try:
-            quarantine.append(unseen.where(F.isnotnull("reason")).drop(*_WIRE_IDENTITY), number)
-            return events.merge(arrivals, number)
-        finally:
-            unseen.unpersist()
-
-    judged = identified.withColumn("reason", reason).drop(DOCUMENT)
-    return StreamJob(start_stream(judged, folder, store_batch, every=every), events.read)
+    identity = {name: text_at(PATH_OF[name]) for name in _WIRE_IDENTITY}
+
+    def store_batch(unseen: DataFrame, number: int) -> None:
+        with interim_tables(unseen.sparkSession, "ingest") as keep:
+            identified = with_document(keep(unseen), "raw_text", keep).withColumns(identity)
+            judged = keep(identified.select(*lines.columns, *_WIRE_IDENTITY, reason.alias("reason")))
+            arrivals = judged.where(F.isnull("reason")).select(
+                *_WIRE_IDENTITY,
+                F.lit(1).cast("long").alias("copies"),
+                F.col("line_no").alias("first_line_no"),
+                F.col("received_at").alias("first_received_at"),
+                F.col("raw_text").alias("first_body"),
+            )
+            quarantine.append(judged.where(F.isnotnull("reason")).drop(*_WIRE_IDENTITY), number)
+            events.merge(arrivals, number)
+
+    return StreamJob(start_stream(drop_copies(lines, ["line_no"]), folder, store_batch, every=every), events.read)
 
 
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:

@@ -1,13 +1,19 @@
-"""The end-to-end entry points: make traffic, then report on it, send it in the background, or export it."""
+"""The end-to-end entry points: make traffic, then report on it, send it in the background, or export it.
 
-from typing import NamedTuple
+Those that send take ``senders``, ``wave_events`` and ``after_wave`` as further ``options``: see
+:func:`clickloom.delivery.dispatch.deliver`.
+"""
+
+import math
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.delivery.dispatch import deliver
-from clickloom.delivery.reports import log_lines, small_report
-from clickloom.delivery.sender import OUTCOME_COLUMNS, Route, as_requests, post
+from clickloom.delivery.outbox import Census, Outbox
+from clickloom.delivery.reports import small_report
+from clickloom.delivery.sender import OUTCOME_COLUMNS, Route, as_requests
 from clickloom.delivery.transport import Collector
 from clickloom.functions.draws import DEFAULT_SEED
 from clickloom.functions.logic import succeeded
@@ -49,35 +55,35 @@ class Acknowledgement(NamedTuple):
 
 
 class _Campaign:
-    """Sends numbered batches of users, and stores ``receipts`` and a ``log`` for each batch exactly once."""
-
-    def __init__(
-        self, users: DataFrame, traffic: Traffic, collector: Collector, folder: str, senders: int | None
-    ) -> None:
-        self._traffic, self._collector, self._senders = traffic, collector, senders
-        self.receipts = StoredTable(users.sparkSession, f"{folder}/receipts", _RECEIPT_SCHEMA)
-        self._log = StoredTable(users.sparkSession, f"{folder}/log")
-
-    def send(self, users: DataFrame, number: int) -> None:
-        # Events are generated already grouped by user and in order, so their bodies are never shuffled.
-        events = self._traffic.events_for(users, self._senders).withColumns(
-            {"session_id": leaf("session_id"), "start_time": leaf("screen_start_time")}
-        )
-        requests = as_requests(events, F.col("user_no"), Route(pause_ms=self._traffic.preset.pause_ms))
-        self.receipts.append(post(requests, self._collector, EVENT_KEYS), number)
-        self._log.append(log_lines(self.receipts.read(number), EVENT_KEYS), number)
-
-
-def send_and_report(
-    users: DataFrame, traffic: Traffic, collector: Collector, folder: str, senders: int | None = None
-) -> DataFrame:
+    """Sends numbered batches of users through an outbox, in waves of whole users."""
+
+    def __init__(self, outbox: Outbox, traffic: Traffic) -> None:
+        self._outbox, self._traffic = outbox, traffic
+        self.receipts = StoredTable(outbox.receipts.spark, outbox.receipts.folder, _RECEIPT_SCHEMA)
+
+    def send(self, users: DataFrame, batch_no: int, rows: int | None = None) -> None:
+        preset = self._traffic.preset
+        wave_users = math.ceil(self._outbox.wave_events / max(preset.mean_user_events, 1))
+        for number, wave in self._outbox.waves(users, ["user_no"], wave_users, rows, batch_no):
+            # Events are generated already grouped by user and in order, so their bodies are never shuffled.
+            events = self._traffic.events_for(wave, self._outbox.senders).withColumns(
+                {"session_id": leaf("session_id"), "start_time": leaf("screen_start_time")}
+            )
+            self._outbox.send(as_requests(events, F.col("user_no"), Route(pause_ms=preset.pause_ms)), number)
+
+
+def send_and_report(users: DataFrame, traffic: Traffic, collector: Collector, folder: str, **options: Any) -> DataFrame:
     """Synthesize traffic, post every event, and return one report of receipts per user.
 
-    Each of the ``senders`` rests for the preset's pause after every attempt. ``folder`` gets the tables
-    ``receipts``, ``log`` and ``reports``. Calling again with the same folder sends nothing.
+    Each sender rests for the preset's pause after every attempt. ``folder`` gets the tables ``receipts`` and
+    ``log`` wave by wave, and then ``reports``. The same call again sends only the waves that are missing, and one
+    with other users, traffic or collector is refused.
     """
-    campaign = _Campaign(users, traffic, collector, folder, senders)
-    campaign.send(users, 0)
+    numbers = users.select("user_no")
+    census = Census.of(numbers)
+    outbox = Outbox(users.sparkSession, folder, collector, EVENT_KEYS, {"users": census, "traffic": traffic}, **options)
+    campaign = _Campaign(outbox, traffic)
+    campaign.send(numbers, 0, census.rows)
     # The preset bounds a user's events, so a user's report is small.
     reports = campaign.receipts.read().groupBy("user_no", F.expr(USER_LABEL).alias("user_label")).agg(
         F.count_if(F.col("nav_no") == 0).alias("sessions"),
@@ -89,18 +95,15 @@ def send_and_report(
 
 
 def send_in_background(
-    users: DataFrame,
-    traffic: Traffic,
-    collector: Collector,
-    folder: str,
-    senders: int | None = None,
-    every: str | None = None,
+    users: DataFrame, traffic: Traffic, collector: Collector, folder: str, every: str | None = None, **options: Any
 ) -> Acknowledgement:
     """Answer at once, then synthesize and post traffic for a stream of users, batch by batch.
 
-    ``folder`` gets the tables ``receipts`` and ``log``. A restart with the same folder skips finished batches.
+    ``folder`` gets the tables ``receipts`` and ``log``. A restart with the same folder skips finished waves, and
+    one with other traffic or another collector is refused.
     """
-    campaign = _Campaign(users, traffic, collector, folder, senders)
+    outbox = Outbox(users.sparkSession, folder, collector, EVENT_KEYS, {"traffic": traffic}, **options)
+    campaign = _Campaign(outbox, traffic)
     query = start_stream(users.select("user_no"), folder, campaign.send, every=every)
     return Acknowledgement(STARTED, StreamJob(query, campaign.receipts.read))
 
@@ -111,16 +114,16 @@ def export_traffic(users: DataFrame, traffic: Traffic, folder: str) -> DataFrame
     return read_lines(users.sparkSession, folder)
 
 
-def send_flat_rows(rows: DataFrame, collector: Collector, folder: str, senders: int | None = None) -> DataFrame:
+def send_flat_rows(rows: DataFrame, collector: Collector, folder: str, **options: Any) -> DataFrame:
     """Nest and post flat rows, and quarantine those that lack an id. Returns every row's ``outcome``.
 
-    ``folder`` gets the tables ``receipts`` and ``quarantine``.
+    ``folder`` gets the tables ``receipts``, ``log`` and ``quarantine``.
     """
     require_columns(rows, {"row_id": "bigint"} | FLAT_COLUMNS)
     identified, lacking = split_by_identity(rows)
-    quarantined = store(lacking, f"{folder}/quarantine")
     events = nest_flat_rows(identified, keep=["row_id"])
-    receipts = deliver(events, collector, folder, key=["row_id"], has_copies=False, senders=senders)
+    receipts = deliver(events, collector, folder, key=["row_id"], **options)
+    quarantined = store(lacking, f"{folder}/quarantine")
     sent = receipts.select("row_id", "event_id", F.lit("sent").alias("outcome"), "status", "message", "transport_error")
     set_aside = quarantined.select("row_id", "event_id", F.lit("quarantined").alias("outcome"))
     return sent.unionByName(set_aside, allowMissingColumns=True)

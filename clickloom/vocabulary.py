@@ -90,6 +90,11 @@ class Preset:
         if min(self.users, self.min_sessions, self.min_events, self.pause_ms) < 0 or self.screens < 1:
             raise ValueError(f"preset {self.name!r} needs a screen, and cannot have negative sizes")
 
+    @property
+    def mean_user_events(self) -> float:
+        """How many events a user gets on average."""
+        return (self.min_sessions + self.max_sessions) * (self.min_events + self.max_events) / 4
+
 
 # The two standard sizes of traffic.
 WIDE = Preset("wide", users=50, min_sessions=5, max_sessions=10, screens=50, pause_ms=10)

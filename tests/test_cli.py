@@ -1,6 +1,7 @@
 """The command line reaches the entry points and the jobs."""
 
 import re
+import time
 
 import pytest
 
@@ -28,6 +29,18 @@ def test_send_background_acknowledges_first(tmp_path, capsys):
     assert re.fullmatch(r"Processing started\nDelivered [1-9]\d* of \d+ events\n", capsys.readouterr().out)
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_restart_keeps_its_seed_and_base_time(tmp_path, capsys):
+    command = ["send-background", "--dry-run", "--users", "2", "--output", str(tmp_path)]
+    main(command)
+    first = capsys.readouterr().out
+    time.sleep(1)
+    main(command)
+    assert capsys.readouterr().out == first
+    with pytest.raises(ValueError, match="differs in traffic"):
+        main([*command, "--seed", "1"])
+
+
 def test_sending_needs_a_url_or_a_dry_run(tmp_path):
     with pytest.raises(SystemExit):
         main(["send", "--output", str(tmp_path)])

@@ -11,11 +11,10 @@ from itertools import pairwise
 
 import pytest
 import requests
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from clickloom.delivery import dispatch, pacing, recovery, reports
-from clickloom.delivery.capacity import search_capacity
-from clickloom.delivery.dry_run import RecoveringTransport, ThrottlingTransport, dry_run_collector
+from clickloom.delivery.dry_run import RecoveringTransport, dry_run_collector
 from clickloom.delivery.sender import Route
 from clickloom.delivery.state import DeliveryState
 from clickloom.delivery.transport import Collector, HttpTransport, SystemClock
@@ -63,7 +62,7 @@ def scripted_http():
 def test_each_event_is_posted_once_with_its_body_alone(spark, recorder, tmp_path):
     rows = [event(1, title='é "x"\n'), event(2, without="payload"), event(3, event_id=event_id(2)), event(10, None)]
     events = frame(spark, "app_events", rows * 3)
-    receipts = dispatch.deliver_in_lanes(events, recorder.collector(), str(tmp_path), dispatch.user_lane())
+    receipts = dispatch.deliver(events, recorder.collector(), str(tmp_path), dispatch.user_lane())
     outcomes = receipts.select("event_no", "status", "message", "transport_error")
     assert sorted(map(tuple, outcomes.collect())) == [
         (1, 500, "server error", False),
@@ -71,7 +70,7 @@ def test_each_event_is_posted_once_with_its_body_alone(spark, recorder, tmp_path
         (3, 401, "unauthorized", False),
         (10, 500, "refused", True),
     ]
-    again = dispatch.deliver_in_lanes(events, recorder.collector(), str(tmp_path), dispatch.user_lane())
+    again = dispatch.deliver(events, recorder.collector(), str(tmp_path), dispatch.user_lane())
     assert again.count() == receipts.count() == 4
     sent = recorder.requests()
     assert sorted(json.dumps(request["body"]) for request in sent) == sorted(json.dumps(row["body"]) for row in rows)
@@ -127,18 +126,17 @@ def test_a_malformed_credential_is_rejected_without_being_shown():
 def test_the_real_clock_really_pauses(spark, recorder, tmp_path):
     events = frame(spark, "app_events", [event(number) for number in range(4)])
     collector, route = replace(recorder.collector(), clock=SystemClock), Route(pause_ms=50)
-    receipts = dispatch.deliver_in_lanes(events, collector, str(tmp_path), dispatch.run_lane(), route=route)
+    receipts = dispatch.deliver(events, collector, str(tmp_path), dispatch.run_lane(), route=route)
     assert all(later["at"] - earlier["at"] >= 50e6 for earlier, later in pairwise(recorder.requests()))
     assert all(0 < time.time() - row.sent_ms / 1000 < 60 for row in receipts.collect())
 
 
-@pytest.mark.usefixtures("split_heavy_groups")
 def test_a_long_lane_goes_out_in_waves_and_resumes_at_the_broken_one(spark, recorder, tmp_path):
     events = frame(spark, "app_events", [event(n, run_id=1 if n < 60 else n) for n in reversed(range(80))])
     runs = frame(spark, "delivery_runs", [run(1, pause_ms=7)])
     breakdown = recorder.break_at(event_id(45))
     with pytest.raises(PythonException, match="broke down"):
-        pacing.deliver_paced(events, runs, recorder.collector(), str(tmp_path))
+        pacing.deliver_paced(events, runs, recorder.collector(), str(tmp_path), wave_events=20)
     breakdown.unlink()
     receipts = rows_of(pacing.deliver_paced(events, runs, recorder.collector(), str(tmp_path)).orderBy("event_no"))
 
@@ -253,15 +251,10 @@ def test_retries_stop_when_nothing_is_left(spark, tmp_path):
     assert not (tmp_path / "attempt-4").exists()
 
 
-@pytest.mark.parametrize("service_ms", [8, 50])
-def test_the_capacity_search_closes_in_on_the_limit(spark, tmp_path, service_ms):
-    events = frame(spark, "app_events", [event(number) for number in range(1500)])
-    collector = dry_run_collector(partial(ThrottlingTransport, service_ms))
-    trials = rows_of(search_capacity(events, collector, str(tmp_path), senders=2))
-    limit = 2 * 1000 / service_ms
-    assert sum(trial["events"] for trial in trials) == 1500
+def test_the_capacity_search_closes_in_on_the_limit(spark, data_dir):
+    trials = rows_of(sending.collector_capacity_search(spark, data_dir))
     assert {trial["sustained"] for trial in trials} == {True, False}
-    assert 0.8 * limit < trials[0]["capacity"] <= limit
+    assert 0.95 * 320 < trials[0]["capacity"] <= 320
 
 
 def test_a_log_can_be_read_back_into_its_receipts(spark):
@@ -282,6 +275,8 @@ def test_pages_add_up_to_the_whole_report(spark):
     assert [len(page) for page in pages] == [2] * 12 + [1]
     assert sum(pages, []) == whole
     assert [result["eventId"] for result in whole] == [event_id(number) for number in range(25)]
+    with pytest.raises(SparkRuntimeException, match="run 1 is too large"):
+        reports.run_reports(receipts, page_size=2, max_bytes=500).collect()
 
 
 def test_delivery_state_survives_overlaps_repeats_and_a_stop(spark, odd_dir, tmp_path, monkeypatch):

@@ -2,12 +2,16 @@
 
 import random
 from collections import Counter
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from clickloom.delivery.dispatch import run_lane
 from clickloom.delivery.dry_run import dry_run_collector
+from clickloom.delivery.sender import Route
 from clickloom.operators.expand import check_plans
 from clickloom.operators.generate import PLAN_REQUIREMENTS, generate_planned_events
 from clickloom.plans import streams
@@ -70,6 +74,43 @@ def test_delivery_posts_each_event_once(run_with_crash, recorder, odd_dir, out):
     assert recorder.ids() == Counter(row["event_id"] for row in expected)
 
 
+def assert_paced(receipts, senders):
+    assert {row["sender_no"] for row in receipts} <= set(range(senders))
+    for sent in grouped(receipts, "sender_no").values():
+        assert sorted(row["sent_ms"] for row in sent) == list(range(0, 10 * len(sent), 10))
+    for sent in grouped(sorted(receipts, key=lambda row: (row["batch_no"], row["event_no"])), "run_id").values():
+        assert all(later["sent_ms"] >= earlier["sent_ms"] + 10 for earlier, later in pairwise(sent))
+
+
+def test_a_paced_feed_keeps_order_and_clocks_across_waves_and_restarts(run_with_crash, recorder, odd_dir, out):
+    options = {"route": Route(pause_ms=10), "senders": 2, "wave_events": 100}
+    feed = partial(events.deliver_stream, collector=recorder.collector(), folder=out, lane=run_lane(), **options)
+    receipts = rows_of(run_with_crash(feed, "app_events"))
+    assert_paced(receipts, senders=2)
+    assert recorder.ids() == Counter(row["event_id"] for row in query(odd_dir, streams.DELIVER_STREAM_SQL))
+
+
+def test_recorded_events_are_fed_in_several_batches_by_several_senders(spark, data_dir):
+    receipts = rows_of(streams.stream_paced_feed(spark, data_dir))
+    assert_paced(receipts, senders=4)
+    assert (grouped(receipts, "batch_no").keys(), len(grouped(receipts, "sender_no"))) == ({0, 1}, 4)
+    expected = query(data_dir, f"SELECT event_no, run_id, status, transport_error FROM ({streams.DELIVER_STREAM_SQL})")
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in receipts], expected)
+
+
+def test_batches_are_bounded_by_bytes_and_reach_python_only_to_be_posted(spark, tmp_path, out, capsys):
+    queue = tmp_path / "queue [a,b]"
+    queue.mkdir()
+    for number in range(2):
+        pq.write_table(arrow_table("app_events", [event(number), event(9)]), queue / f"{number}.parquet")
+    stream = stream_files(spark, str(queue), SCHEMAS["app_events"], bytes_per_batch=100)
+    job = events.deliver_stream(stream, dry_run_collector(), out)
+    assert sorted(row.batch_no for row in job.finish().collect()) == [0, 0, 1]
+    job.query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Arrow" not in plan
+
+
 def test_a_flood_of_copies_never_reaches_the_state(spark, tmp_path, out):
     pq.write_table(arrow_table("app_events", [event(1)] * 3000 + [event(2)]), tmp_path / "queue.parquet")
     job = activity.track_screen_traffic(stream_files(spark, f"{tmp_path}/queue.parquet", SCHEMAS["app_events"]), out)
