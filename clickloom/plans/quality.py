@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.nesting import leaf
 from clickloom.operators import profiling
+from clickloom.operators.comparison import COMPARED_FIELDS, LEAF_OF, compare_fields
 from clickloom.operators.parsing import json_shapes
 from clickloom.operators.quality import RULES, flag_violations, make_event_ids_unique, shared_ids
 from clickloom.operators.sessions import audit_session_shapes
@@ -176,3 +177,28 @@ SELECT json_path,
     json_path IN {tuple("/" + path.replace(".", "/") for path in (*STRUCT_PATHS, *PATH_OF.values()))} AS in_schema
 FROM members WHERE json_path <> '' GROUP BY ALL
 """
+
+
+def compare_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure field by field how far the flat rows lie from the recorded events, to see if they can stand in."""
+    return compare_fields(read_table(spark, data_dir, "app_events"), read_table(spark, data_dir, "flat_events"))
+
+
+_FIELD_DISTANCE = """
+SELECT '{name}' AS field_name,
+    (SELECT avg(({leaf} IS NULL)::INTEGER) FROM once) AS recorded_null_share,
+    (SELECT avg(({name} IS NULL)::INTEGER) FROM flat_events) AS candidate_null_share,
+    if({is_number}, max(abs(so_far)), sum(abs(gap)) / 2) AS distance
+FROM (
+    SELECT gap, sum(gap) OVER (ORDER BY value) AS so_far
+    FROM (
+        SELECT value, sum(ours) / nullif(sum(sum(ours)) OVER (), 0)
+            - sum(1 - ours) / nullif(sum(sum(1 - ours)) OVER (), 0) AS gap
+        FROM (SELECT {leaf} AS value, 1 AS ours FROM once UNION ALL SELECT {name}, 0 FROM flat_events)
+        WHERE value IS NOT NULL GROUP BY value))
+"""
+
+COMPARE_TRAFFIC_SQL = f"WITH once AS MATERIALIZED {EVENTS} " + " UNION ALL ".join(
+    _FIELD_DISTANCE.format(name=name, leaf=LEAF_OF.get(name, name), is_number=kind in ("bigint", "double"))
+    for name, kind in COMPARED_FIELDS.items()
+)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.delivery import audit, reports
 from clickloom.delivery.state import DeliveryState
+from clickloom.delivery.verification import verify_bodies
 from clickloom.plans.shared import ATTEMPTS, OBJECT_LINES
 from clickloom.sources.tables import read_table
 from clickloom.sources.workspace import new_folder
@@ -187,3 +188,8 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail reply times per collector and week."""
     receipts, runs = read_table(spark, data_dir, "send_receipts"), read_table(spark, data_dir, "delivery_runs")
     return audit.latency_quantiles(receipts, runs)
+
+
+def verify_received_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each body that a collector logged to its queued event, and name the leaves that changed on the way."""
+    return verify_bodies(read_table(spark, data_dir, "collector_lines"), read_table(spark, data_dir, "app_events"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators import expand, generate
+from clickloom.operators import expand, faults, generate
 from clickloom.operators.columns import fill_missing, with_draws, with_interval, with_samples
 from clickloom.operators.replay import copy_sessions, sample_whole_sessions
 from clickloom.operators.shape import fields, select_paths
@@ -11,7 +11,7 @@ from clickloom.plans.shared import BASE_TIME
 from clickloom.sources.exports import read_lines
 from clickloom.sources.stored import store
 from clickloom.sources.tables import read_table
-from clickloom.sources.workspace import new_folder
+from clickloom.sources.workspace import materialize, new_folder
 from clickloom.traffic import Traffic, export_traffic
 from clickloom.vocabulary import COMPACT, RECIPES, SCREEN_PREFIX, USER_PREFIX, WIDE, recipes_for
 
@@ -149,3 +149,10 @@ def sample_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable tenth of the recorded sessions, each one whole."""
     sample = sample_whole_sessions(read_table(spark, data_dir, "app_events"), fraction=0.1)
     return sample.select("event_no", "user_no", "session_id")
+
+
+def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a feed in which one event in ten is lost, doubled, late, cut or mistyped, and a record of which."""
+    faulty = materialize(faults.inject_faults(read_table(spark, data_dir, "app_events")), "faulty-events")
+    faults.write_faulty_feed(faulty, new_folder(spark, "faulty-feed"))
+    return faulty
