@@ -1,46 +1,58 @@
 """Learning what recorded traffic looks like, and synthesizing any amount of traffic that resembles it.
 
-The joint behaviour of the 40 leaves is modelled as a chain of factors. Each factor is a group of leaves that
-vary together, learned as plain frequencies given an earlier leaf. The order and timing of a session's screens
-come from a library of recorded outlines. Session, navigation and event ids, MAC addresses and positions within
-a degree are not learned but drawn afresh.
+The model has three parts, and none has a row per event or per session. Leaves that vary together form factors,
+learned as plain frequencies given an earlier leaf. Counts, times and ratings are histograms of equal depth. The
+order of screens is a Markov chain. Session, navigation and event ids, MAC addresses and positions within a degree
+are not learned but drawn afresh.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.draws import DEFAULT_SEED, Integer, Real, derive, row_bits
+from clickloom.functions.draws import DEFAULT_SEED, Chance, Choice, Integer, Real, derive, row_bits
 from clickloom.functions.nesting import wire_json
-from clickloom.functions.times import HOUR, period_start
+from clickloom.functions.times import HOUR
+from clickloom.models.chain import ENTRY, walk_moves
 from clickloom.operators.columns import with_draws
 from clickloom.operators.expand import fan_out
 from clickloom.operators.generate import EVENT_KEYS
-from clickloom.operators.ordered import with_position
+from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.sessions import END, SCREEN, SESSION, SESSION_ORDER, START, session_steps
-from clickloom.operators.shape import flat_mapping, nest
+from clickloom.operators.shape import distinct_fields, flat_mapping, nest
+from clickloom.operators.skew import join_evenly
 from clickloom.operators.weighted import Lottery
 from clickloom.schema import LEAVES, PATH_OF
 from clickloom.sources.stored import StoredTable, store
+from clickloom.sources.workspace import interim_tables
 from clickloom.vocabulary import recipes_for
 
 _USER, _SESSION = EVENT_KEYS[:1], EVENT_KEYS[:2]
+_PREVIOUS = "previous_screen_name"
+_TYPES = {leaf.name: leaf.data_type.simpleString() for leaf in LEAVES}
+
+_QUANTILES = 200
+# Numbers that are drawn at the same rank as another: the later a session, the later its device was last updated.
+_MOVES_WITH = {"updated": "first_start"}
+# A longer session is walked in legs of this many steps, each from the chain's entry, so no walk is one task's work.
+_LEG_STEPS = 64
 
 
 class Factor(NamedTuple):
-    """Values that are drawn together, once per ``per``, in the proportions seen with the ``given`` value."""
+    """Values that are drawn together, once per ``per``, in the proportions seen with the ``given`` values."""
 
     name: str
     per: Sequence[str]
-    given: str | None
+    given: Sequence[str]
     values: Sequence[str]
 
     @property
     def context(self) -> Column:
-        """The value that a row's draw is conditioned on."""
-        return F.col(self.given) if self.given else F.lit(None).cast("string")
+        """What a row's draw is conditioned on."""
+        return wire_json(F.struct(*self.given)) if self.given else F.lit(None).cast("string")
 
     @property
     def observation(self) -> Column:
@@ -49,55 +61,45 @@ class Factor(NamedTuple):
         return F.struct(F.lit(self.name).alias("factor"), self.context.alias("context"), outcome.alias("outcome"))
 
 
-ACTIVITY = Factor("activity", _USER, None, ["sessions"])
-OUTLINE = Factor("outline", _SESSION, None, ["outline_id", "steps"])
 # What a user's app and device are like. Weighing by events makes the mix of traffic match the recorded one.
 CLIENT_FACTORS = (
-    Factor("app", _USER, None, ["project_id", "project_name", "app_version", "api_version", "test_id"]),
-    Factor("device", _USER, "project_id", ["device_model", "manufacturer", "system_name", "system_version"]),
-    Factor("place", _USER, "project_id", ["media_language", "latitude", "longitude"]),
+    Factor("app", _USER, [], ["project_id", "project_name", "app_version", "api_version", "test_id"]),
+    Factor("device", _USER, [], ["device_model", "manufacturer", "system_name", "system_version"]),
+    Factor("place", _USER, [], ["media_language", "latitude", "longitude"]),
 )
+# The wide text of a resource is drawn last, so that it passes through no other join.
+_KIND = ["payload_type", "category"]
 STEP_FACTORS = (
-    Factor("action", EVENT_KEYS, SCREEN, ["nav_type", "event_type", "gh_type", "gh_sub_type"]),
-    Factor(
-        "content",
-        EVENT_KEYS,
-        SCREEN,
-        ["url", "payload_type", "category", "title", "description", "tags", "media_format", "media_size", "rating"],
-    ),
+    Factor("action", EVENT_KEYS, [SCREEN], ["nav_type", "event_type", "gh_type", "gh_sub_type"]),
+    Factor("kind", EVENT_KEYS, [SCREEN], _KIND),
+    Factor("resource", EVENT_KEYS, _KIND, ["url", "title", "description", "tags", "media_format", "media_size"]),
 )
 
-_OUTLINE_LEAVES = (END, "previous_screen_name", SCREEN, "app_installed_time", "last_update_time")
-_TYPES = {leaf.name: leaf.data_type.simpleString() for leaf in LEAVES}
-
 
 class TrafficModel(NamedTuple):
-    """The ``frequencies`` of every factor, and the steps of every session's ``outlines``."""
+    """The ``frequencies`` of every factor, the ``histograms`` of every number, and the ``moves`` between screens."""
 
     frequencies: DataFrame
-    outlines: DataFrame
+    histograms: DataFrame
+    moves: DataFrame
 
 
 def learn_traffic(events: DataFrame, folder: str) -> TrafficModel:
-    """Learn a model from the events that belong to sessions, and store its two tables in ``folder``."""
-    steps = with_position(session_steps(events, *_OUTLINE_LEAVES), SESSION, SESSION_ORDER, "nav_no")
-    blurred = {name: period_start(F.col(name), HOUR) for name in ("app_installed_time", "last_update_time")}
-    outline_id = F.xxhash64(*SESSION).alias("outline_id")
-    outlines = steps.withColumns(blurred).select(outline_id, "nav_no", START, *_OUTLINE_LEAVES)
-    outlines = store(outlines, f"{folder}/outlines")
-
+    """Learn a model and store its tables in ``folder``. Leaves are learned from all events, order from sessions."""
     factors = (*CLIENT_FACTORS, *STEP_FACTORS)
-    recorded = session_steps(events, SCREEN, *(name for factor in factors for name in factor.values)).distinct()
+    recorded = distinct_fields(events, SCREEN, *(name for factor in factors for name in factor.values))
     in_cells = recorded.withColumns({name: F.floor(name).cast("double") for name in ("latitude", "longitude")})
-    activity = session_steps(events).groupBy("user_no").agg(F.count_distinct("session_id").alias("sessions"))
-    lengths = outlines.groupBy("outline_id").agg(F.count("*").alias("steps"))
-    observations = (
-        in_cells.select(F.inline(F.array(*(factor.observation for factor in factors))))
-        .unionByName(activity.select(F.inline(F.array(ACTIVITY.observation))))
-        .unionByName(lengths.select(F.inline(F.array(OUTLINE.observation))))
-    )
-    frequencies = observations.groupBy("factor", "context", "outcome").count()
-    return TrafficModel(store(frequencies, f"{folder}/frequencies"), outlines)
+    observations = in_cells.select(F.inline(F.array(*(factor.observation for factor in factors))))
+    frequencies = store(observations.groupBy("factor", "context", "outcome").count(), f"{folder}/frequencies")
+
+    with interim_tables(events.sparkSession, "lookalike") as keep:
+        behind = {"screen_before": SCREEN, "start_before": START}
+        steps = keep(scan_in_order(session_steps(events, SCREEN, _PREVIOUS), SESSION, SESSION_ORDER, previous=behind))
+        source = F.when(F.isnull("start_before"), ENTRY).otherwise(F.xxhash64("screen_before")).alias("source")
+        moves = steps.groupBy(source, F.xxhash64(SCREEN).alias("target"), SCREEN, _PREVIOUS).count()
+        moves = moves.withColumn("move_no", F.expr(row_bits(0, ["source", SCREEN, _PREVIOUS])))
+        histograms = reduce(DataFrame.union, map(_histograms, _numbers(events, steps)))
+        return TrafficModel(frequencies, store(histograms, f"{folder}/histograms"), store(moves, f"{folder}/moves"))
 
 
 def load_traffic_model(spark: SparkSession, folder: str) -> TrafficModel:
@@ -105,30 +107,90 @@ def load_traffic_model(spark: SparkSession, folder: str) -> TrafficModel:
     return TrafficModel(*(StoredTable(spark, f"{folder}/{name}").read() for name in TrafficModel._fields))
 
 
-def synthesize_lookalikes(users: DataFrame, model: TrafficModel, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Sessions of whole events for every ``user_no``, over the recorded days: the event keys and a ``body``."""
+def synthesize_lookalikes(
+    users: DataFrame, model: TrafficModel, seed: int = DEFAULT_SEED, max_moves: int = 1_000_000
+) -> DataFrame:
+    """Sessions of whole events for every ``user_no``, over the recorded days: the event keys and a ``body``.
+
+    Sessions move between screens by the model's ``max_moves`` most frequent moves, which every task holds.
+    """
     lottery = Lottery(model.frequencies, given=["factor", "context"], outcome=["outcome"], weight="count")
+    histograms = {name: (null_share, quantiles) for name, null_share, quantiles in model.histograms.collect()}
 
-    def draw(rows: DataFrame, *factors: Factor) -> DataFrame:
+    def number(name: str, bits: str, kind: str = "bigint") -> str:
+        null_share, quantiles = histograms.get(name, (1, None))
+        value = Choice(quantiles or [0]).draw(derive(bits, _MOVES_WITH.get(name, name)))
+        return f"{kind}(if({Chance(null_share).draw(derive(bits, f'no {name}'))}, null, {value}))"
+
+    def with_numbers(rows: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
+        drawn = {name: F.expr(number(name, row_bits(seed, keys), _TYPES.get(name, "bigint"))) for name in names}
+        return rows.withColumns(drawn)
+
+    def with_factors(rows: DataFrame, factors: Sequence[Factor]) -> DataFrame:
         for factor in factors:
             asking = rows.withColumns({"factor": F.lit(factor.name), "context": factor.context})
             drawn = lottery.draw(asking, derive(row_bits(seed, factor.per), factor.name))
-            schema = ", ".join(f"{name} {_TYPES.get(name, 'bigint')}" for name in factor.values)
+            schema = ", ".join(f"{name} {_TYPES[name]}" for name in factor.values)
             rows = drawn.select(*rows.columns, F.inline(F.array(F.from_json("outcome", schema))))
         return rows
 
     within_cell = Real(0, 1, places=6)
     own = recipes_for("mac_address") | {"_north": within_cell, "_east": within_cell}
-    clients = with_draws(draw(users.select("user_no"), ACTIVITY, *CLIENT_FACTORS), own, _USER, seed)
-    sessions = draw(fan_out(clients, "sessions", "session_no", _USER), OUTLINE)
+    clients = with_draws(with_factors(users.select("user_no"), CLIENT_FACTORS), own, _USER, seed)
+    clients = with_numbers(clients, _USER, "sessions", "installed")
+
+    sessions = fan_out(clients, "sessions", "session_no", _USER)
+    sessions = with_numbers(sessions, _SESSION, "steps", "first_start", "updated")
     sessions = with_draws(sessions, recipes_for("session_id") | {"_shift": Integer(-HOUR, HOUR)}, _SESSION, seed)
-    steps = fan_out(sessions, "steps", "nav_no", _SESSION).join(model.outlines, ["outline_id", "nav_no"])
-    events = with_draws(draw(steps, *STEP_FACTORS), recipes_for("nav_id", "event_id"), EVENT_KEYS, seed)
+    mean_gap = sum(histograms.get("gap", (1, None))[1] or [0]) / _QUANTILES
+    steps = _walk(sessions, model.moves, max_moves, number("gap", "_step_luck"), round(mean_gap), seed)
+    steps = with_factors(with_numbers(steps, EVENT_KEYS, "dwell", "rating"), STEP_FACTORS)
+
     finished = {
-        "start_time": f"{START} + _shift",
-        "stop_time": f"{END} + _shift",
+        "start_time": "first_start + _shift + elapsed",
+        "stop_time": "first_start + _shift + elapsed + dwell",
+        "app_installed_time": "installed - greatest(installed - first_start - _shift, 0)",
+        "last_update_time": "updated + _shift",
         "latitude": "if(latitude = 90, latitude, round(latitude + _north, 6))",
         "longitude": "if(longitude = 180, longitude, round(longitude + _east, 6))",
     }
+    events = with_draws(steps, recipes_for("nav_id", "event_id"), EVENT_KEYS, seed)
     flat = events.withColumns({name: F.expr(value) for name, value in finished.items()})
     return nest(flat, flat_mapping() | {PATH_OF["gh_type"]: "gh_type"}, keep=EVENT_KEYS)
+
+
+def _numbers(events: DataFrame, steps: DataFrame) -> list[DataFrame]:
+    """Tables of the numbers that describe an event, a gap between events, a session and a user."""
+    per_event = distinct_fields(events, START, END, "app_installed_time", "last_update_time", "rating").selectExpr(
+        f"{END} - {START} as dwell", "app_installed_time as installed", "last_update_time as updated", "rating"
+    )
+    gaps = steps.where("start_before is not null").selectExpr(f"{START} - start_before as gap")
+    sessions = steps.groupBy(*SESSION).agg(F.count("*").alias("steps"), F.min(START).alias("first_start"))
+    per_user = sessions.groupBy("user_no").agg(F.count("*").alias("sessions"))
+    return [per_event, gaps, sessions.drop(*SESSION), per_user.drop("user_no")]
+
+
+def _histograms(numbers: DataFrame) -> DataFrame:
+    """For each column, its share of nulls and the middles of equal shares of its other values."""
+    reals = numbers.select(*(F.col(name).cast("double") for name in numbers.columns))
+    values = reals.unpivot([], None, "name", "value")
+    middles = F.expr(f"array({', '.join(str((part + 0.5) / _QUANTILES) for part in range(_QUANTILES))})")
+    null_share = F.avg(F.isnull("value").cast("int")).alias("null_share")
+    return values.groupBy("name").agg(null_share, F.percentile_approx("value", middles).alias("quantiles"))
+
+
+def _walk(sessions: DataFrame, moves: DataFrame, max_moves: int, gap: str, mean_gap: int, seed: int) -> DataFrame:
+    """A row for each step of each session, with its screens, its ``nav_no`` and the seconds ``elapsed`` before it."""
+    legs = fan_out(sessions.withColumn("legs", F.ceil(F.col("steps") / _LEG_STEPS)), "legs", "leg_no", _SESSION)
+    first = f"leg_no * {_LEG_STEPS}"
+    numbers = f"sequence({first}, least({first} + {_LEG_STEPS}, steps) - 1)"
+    luck = F.expr(f"transform({numbers}, _step -> xxhash64({row_bits(seed, _SESSION)}, _step))")
+    timed = legs.withColumn("luck", luck).withColumn("gaps", F.expr(f"transform(luck, _step_luck -> {gap})"))
+    walked = timed.select("*", F.posexplode(walk_moves(moves, F.col("luck"), max_moves)).alias("place", "move_no"))
+    steps = walked.selectExpr(
+        *sessions.columns,
+        "move_no",
+        f"{first} + place as nav_no",
+        f"aggregate(slice(gaps, 1, place), {first} * {mean_gap}, (total, gap) -> total + gap) as elapsed",
+    )
+    return join_evenly(steps, moves.select("move_no", SCREEN, _PREVIOUS), ["move_no"], spread_by=EVENT_KEYS)

@@ -1,6 +1,8 @@
 """Models are judged on data they did not see, and generators by how much their output resembles their input."""
 
 import math
+import re
+from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
@@ -10,11 +12,16 @@ from clickloom.models import lookalike
 from clickloom.models.anomalies import score_sessions
 from clickloom.plans import learning
 from clickloom.plans.shared import ATTEMPTS, EVENTS, IN_SESSION, STEPS
+from clickloom.schema import INTEGER, LEAVES, REAL
 from tests.builders import event, flattened, frame, receipt, run, write_tables
 from tests.support import assert_frequencies, assert_same_rows, grouped, query, rows_of
 
 FEBRUARY = 31 * 86400
 
+# The leaves that a lookalike gets afresh, with their forms.
+FRESH_LEAVES = {f"{kind}_id": kind + "-[0-9a-f]{6}" for kind in ("nav", "session", "event")}
+FRESH_LEAVES |= {"mac_address": "[0-9a-f:]{17}", "user_label": "user-?[0-9]+"}
+
 SHOWN = f"""(
     SELECT event_no, screen_start_time, current_screen_name AS current_screen,
         lead(current_screen_name) OVER {IN_SESSION} AS next_screen, row_number() OVER {IN_SESSION} AS position
@@ -32,6 +39,15 @@ def distance_between(first, second):
     return sum(abs(a[value] / a.total() - b[value] / b.total()) for value in a | b) / 2
 
 
+def coarsened(real, fake, are_numbers):
+    """Both samples by the first one's deciles, or else by its twenty most common values."""
+    if are_numbers:
+        cuts = np.quantile([value for value in real if value is not None], np.arange(1, 10) / 10).tolist()
+        return [[None if value is None else bisect_right(cuts, value) for value in values] for values in (real, fake)]
+    common = dict(Counter(map(str, real)).most_common(20))
+    return [[value if value in common else "other" for value in map(str, values)] for values in (real, fake)]
+
+
 def test_scripted_users_are_found_among_the_held_out(spark, large_data_dir):
     rows = rows_of(learning.detect_scripted_users(spark, large_data_dir))
     scores = {row["user_no"]: row.pop("score") for row in rows}
@@ -167,7 +183,7 @@ def test_walks_follow_the_recorded_moves(spark, large_data_dir):
 
 
 def test_lookalikes_resemble_the_recorded_traffic(spark, large_data_dir):
-    recorded = query(large_data_dir, f"FROM {STEPS}")
+    recorded = query(large_data_dir, f"FROM {EVENTS}")
     made = rows_of(learning.synthesize_lookalike_events(spark, large_data_dir))
     assert {row["user_no"] for row in made} == {row["user_no"] for row in query(large_data_dir, "FROM app_users")}
     assert len(grouped(made, "user_no", "session_no", "nav_no")) == len(made)
@@ -184,9 +200,22 @@ def test_lookalikes_resemble_the_recorded_traffic(spark, large_data_dir):
         real, fake = ([tuple(row[name] for name in names) for row in rows] for rows in (recorded, made))
         assert set(fake) <= set(real)
         assert distance_between(real, fake) < 0.2, names
-    lengths = [map(len, grouped(rows, "user_no", "session_id").values()) for rows in (recorded, made)]
+    in_sessions = query(large_data_dir, f"SELECT user_no, session_id FROM {STEPS}")
+    lengths = [map(len, grouped(rows, "user_no", "session_id").values()) for rows in (in_sessions, made)]
     assert distance_between(*lengths) < 0.05
     assert not {row["mac_address"] for row in made} & {row["mac_address"] for row in recorded}
+    for leaf in LEAVES:
+        real, fake = ([row[leaf.name] for row in rows] for rows in (recorded, made))
+        if leaf.name in FRESH_LEAVES:
+            assert all(re.fullmatch(FRESH_LEAVES[leaf.name], value) for value in fake), leaf.name
+        else:
+            assert distance_between(*coarsened(real, fake, leaf.data_type in (INTEGER, REAL))) < 0.15, leaf.name
+
+
+def test_a_traffic_model_does_not_grow_with_more_of_the_same_traffic(spark, tmp_path):
+    recorded = [event(n, n // 6, start=7 * n, dwell=n % 50, current_screen_name="abc"[n % 3]) for n in range(1200)]
+    model = lookalike.learn_traffic(frame(spark, "app_events", recorded), str(tmp_path))
+    assert sum(table.count() for table in model) < 30
 
 
 def test_a_stored_traffic_model_serves_any_number_of_users(spark, tmp_path):
