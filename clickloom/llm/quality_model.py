@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 
 from clickloom.llm.arrays import binary_array, chain_hashes, changes, distinct_pairs, offsets_of
 from clickloom.llm.texts import NOT_SPACE, Texts, Words
-from clickloom.llm.training import Sample, Scorer, draw_sample, sigmoid
+from clickloom.llm.training import Calibration, Sample, Scorer, draw_sample
 
 _FEATURE_BITS = 20
 _WORD_ORDER, _SHAPE_ORDER = 2, 3
@@ -35,14 +35,13 @@ class LinearScorer:
     """A weight for each hashed n-gram, and the sigmoid that turns their normalized sum into a probability."""
 
     weights: np.ndarray
-    slope: float
-    intercept: float
+    calibration: Calibration
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """For each UTF-8 text, how likely its label is to be 1."""
         owners, features = _ngrams(texts)
         totals = np.bincount(owners, self.weights[features], len(texts))
-        return sigmoid(self.slope * totals / np.sqrt(np.bincount(owners)) + self.intercept)
+        return self.calibration(totals / np.sqrt(np.bincount(owners)))
 
 
 def fit_quality_model(
@@ -79,7 +78,7 @@ def fit_nb_svm(sample: Sample, cost: float = 1.0, min_count: int = 3, seed: int
     else:
         unseen, trial = by_label, weights
     margins = np.array([trial[rows[row]].sum() / np.sqrt(len(rows[row])) for row in unseen])
-    return LinearScorer(weights, *_fit_sigmoid(margins, sample.labels[unseen]))
+    return LinearScorer(weights, Calibration.fit(margins, sample.labels[unseen]))
 
 
 def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, min_count: int) -> np.ndarray:
@@ -132,18 +131,6 @@ def fit_hinge(
     return np.append(weights, np.float32(bias))
 
 
-def _fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Platt's scaling: logistic regression of slightly softened labels on the margins, by Newton's method."""
-    positives = labels.sum()
-    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
-    inputs, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    for _ in range(50):
-        fitted = sigmoid(inputs @ line)
-        curvature = inputs.T @ (inputs * (fitted * (1 - fitted))[:, None]) + 1e-3 * np.eye(2)
-        line -= np.linalg.solve(curvature, inputs.T @ (fitted - targets))
-    return float(line[0]), float(line[1])
-
-
 def _ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and a hashed feature. Every text has at least the one for its length."""
     words = Words(Texts(texts), NOT_SPACE)

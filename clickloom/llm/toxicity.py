@@ -1,11 +1,11 @@
 """A toxicity classifier: a recurrent network that reads every overlapping window of a text.
 
 Each word enters as a learned vector of its own, beside the strongest responses to its character n-grams, which
-carry over to spellings that training never saw. A text is as toxic as its worst window. Labels belong to whole
-texts, so training alternates between finding each text's worst window and fitting the network on those.
+carry over to spellings that training never saw. A text's score comes from its worst windows. Labels belong to
+whole texts, so training alternates between finding each text's worst window and fitting the network on those.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from clickloom.llm import recurrent
 from clickloom.llm.arrays import distinct_pairs, offsets_of, owners_of, ranges
 from clickloom.llm.texts import ALPHANUMERIC, Texts, Words
-from clickloom.llm.training import Sample, Scorer, draw_sample, sigmoid
+from clickloom.llm.training import Calibration, Sample, Scorer, draw_sample, sigmoid
 
-_GRAM_BYTES = 4
+_GRAM_BYTES, _STEM_BYTES = 4, 8
 _WINDOWS_AT_ONCE = 512
+_WORST_WINDOWS = 3
+# Every term is taken to be in this many harmless texts more, so that a stem is blamed before its rare forms.
+_DOUBT = 3
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,8 @@ class Design:
     rounds: int = 3
     steps: int = 80
     batch: int = 96
+    rate: float = 0.02
+    embedding_rate: float = 0.002
     word_dropout: float = 0.15
 
 
@@ -61,11 +66,17 @@ class WindowScorer:
     words: pa.Array
     grams: pa.Array
     weights: recurrent.Weights
+    calibration: Calibration | None = None
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        """For each UTF-8 text, how likely its worst window is to be toxic. An empty text is one empty window."""
-        reading = self.read(texts)
-        return sigmoid(np.maximum.reduceat(self.window_logits(reading), reading.window_offsets[:-1]).astype(float))
+        """For each UTF-8 text, how likely it is to be toxic. An empty text is one empty window."""
+        return self.calibration(self.alarms(self.read(texts)))
+
+    def alarms(self, reading: _Reading) -> np.ndarray:
+        """For each text, the probabilities of its worst few windows, worst first. Harmless ones dilute nothing."""
+        chances, ends = sigmoid(self.window_logits(reading).astype(float)), reading.window_offsets[1:, None]
+        ranked = chances[np.lexsort([chances, owners_of(np.diff(reading.window_offsets))])]
+        return ranked[np.maximum(ends - 1 - np.arange(_WORST_WINDOWS), reading.window_offsets[:-1, None])]
 
     def read(self, texts: list[bytes]) -> _Reading:
         """Cut texts into windows that together cover every word, and look up their words and n-grams."""
@@ -102,8 +113,8 @@ class WindowScorer:
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 6_000,
-    max_bytes: int = 24 << 20,
+    max_rows: int = 5_000,
+    max_bytes: int = 16 << 20,
     design: Design = Design(),
     seed: int = 0,
 ) -> Scorer:
@@ -122,7 +133,7 @@ def fit_network(sample: Sample, design: Design = Design(), seed: int = 0) -> Win
     random = np.random.default_rng(seed)
     model = _untrained(sample, design, random)
     reading = _joined([model.read(part) for part in sample.parts()])
-    rates = dict.fromkeys(model.weights, 0.02) | {"word": 0.002, "gram": 0.001}
+    rates = dict.fromkeys(model.weights, design.rate) | dict.fromkeys(("word", "gram"), design.embedding_rate)
     optimizer = recurrent.Adam(model.weights, rates)
 
     owners = owners_of(np.diff(reading.window_offsets))
@@ -138,61 +149,84 @@ def fit_network(sample: Sample, design: Design = Design(), seed: int = 0) -> Win
             chosen = np.concatenate([random.choice(pool, design.batch // len(pools)) for pool in pools])
             batch = _select(reading, chosen, design.word_dropout, random)
             optimizer.step(_gradients(model, batch, sample.labels[owners[chosen]]))
-    return model
+    return replace(model, calibration=Calibration.fit(model.alarms(reading), sample.labels))
 
 
 def _untrained(sample: Sample, design: Design, random: np.random.Generator) -> WindowScorer:
     """A random network whose embeddings start with one coordinate set to each term's evidence of toxicity."""
-    holdings: dict[str, list[tuple[np.ndarray, pa.Array]]] = {"word": [], "gram": []}
+    words, grams = _Terms(), _Terms()
     done = 0
     for part in sample.parts():
-        words = Words(Texts(part), ALPHANUMERIC, lower=True)
-        codes, vocabulary = words.encode()
-        grams, gram_counts = _grams(vocabulary)
-        texts, codes = distinct_pairs(words.owners() + done, codes)
-        held_grams = grams.to_numpy()[ranges(offsets_of(gram_counts)[codes], gram_counts[codes])]
-        gram_texts, held_grams = distinct_pairs(np.repeat(texts, gram_counts[codes]), held_grams)
-        holdings["word"].append((texts.astype(np.int32), vocabulary.take(codes)))
-        holdings["gram"].append((gram_texts.astype(np.int32), pa.array(held_grams, grams.type)))
+        split = Words(Texts(part), ALPHANUMERIC, lower=True)
+        codes, vocabulary = split.encode()
+        texts, codes = distinct_pairs(split.owners() + done, codes)
+        words.add(vocabulary, texts, codes, sample.labels)
+        packed, counts = _grams(vocabulary)
+        encoded = packed.dictionary_encode()
+        held = encoded.indices.to_numpy()[ranges(offsets_of(counts)[codes], counts[codes])]
+        grams.add(encoded.dictionary, *distinct_pairs(np.repeat(texts, counts[codes]), held), sample.labels)
         done += len(part)
 
-    weights, known_terms = recurrent.initial_weights(2 * design.embedding, design.hidden, random), {}
-    for kind, parts in holdings.items():
-        texts, terms = zip(*parts)
-        encoded = pa.concat_arrays(terms).dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        evidence, holders = _evidence(np.concatenate(texts), codes, sample.labels), np.bincount(codes)
-        candidates = np.flatnonzero(holders > 1)
+    weights = recurrent.initial_weights(2 * design.embedding, design.hidden, random)
+    known_words, weights["word"] = words.embeddings(design, random)
+    known_grams, weights["gram"] = grams.embeddings(design, random)
+    return WindowScorer(design, known_words, known_grams, weights)
+
+
+class _Terms:
+    """Counts the texts that hold each word or n-gram, and remembers which of them the toxic texts hold."""
+
+    def __init__(self) -> None:
+        self._terms: list[pa.Array] = []
+        self._tallies: list[tuple[np.ndarray, ...]] = []
+
+    def add(self, terms: pa.Array, texts: np.ndarray, codes: np.ndarray, labels: np.ndarray) -> None:
+        """Take in the distinct pairs of a text and the code of one of ``terms``."""
+        toxic, first_code = labels[texts], sum(map(len, self._terms))
+        self._terms.append(terms)
+        self._tallies.append((np.bincount(codes), texts[toxic], codes[toxic] + first_code))
+
+    def embeddings(self, design: Design, random: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
+        """The terms that get a vector, which are the suspect ones and then the most frequent, and those vectors."""
+        encoded = pa.concat_arrays(self._terms).dictionary_encode()
+        terms = encoded.indices.to_numpy()
+        counts, toxic_texts, toxic_codes = map(np.concatenate, zip(*self._tallies))
+        holders = np.bincount(terms, counts)
+        evidence = _evidence(holders, toxic_texts, terms[toxic_codes])
+        candidates = np.flatnonzero(holders > 2)
         known = candidates[np.lexsort([-holders[candidates], evidence[candidates] < 0.01])][: design.max_terms]
-        table = random.normal(0, 0.02, (len(known) + 1, design.embedding)).astype(np.float32)
-        table[1:, 0] = evidence[known]
-        weights[kind], known_terms[kind] = table, encoded.dictionary.take(known)
-    return WindowScorer(design, known_terms["word"], known_terms["gram"], weights)
+        vectors = random.normal(0, 0.02, (len(known) + 1, design.embedding)).astype(np.float32)
+        vectors[1:, 0] = evidence[known]
+        return encoded.dictionary.take(known), vectors
 
 
-def _evidence(texts: np.ndarray, terms: np.ndarray, labels: np.ndarray, passes: int = 12) -> np.ndarray:
-    """From the pairs of a text and a term that it holds: how likely each term is to make a text toxic by itself.
+def _evidence(holders: np.ndarray, texts: np.ndarray, terms: np.ndarray, passes: int = 12) -> np.ndarray:
+    """How likely each term is to make a text toxic by itself, from the pairs of a toxic text and a term in it.
 
     This is a noisy-or model fitted by expectation-maximization. The terms of a toxic text share the blame for it,
     so a rare but harmless word is cleared by the insult beside it.
     """
-    holders, in_toxic = np.bincount(terms), labels[texts]
-    texts, terms = texts[in_toxic], terms[in_toxic]
     strength = np.full(len(holders), 0.01)
     for _ in range(passes):
-        explained = -np.expm1(np.bincount(texts, np.log1p(-strength[terms]), len(labels)))
-        strength = np.bincount(terms, strength[terms] / (explained[texts] + 1e-9), len(holders)) / (holders + 2)
+        explained = -np.expm1(np.bincount(texts, np.log1p(-strength[terms])))
+        blame = np.bincount(terms, strength[terms] / (explained[texts] + 1e-9), len(holders))
+        strength = blame / (holders + _DOUBT)
     return np.sqrt(strength)
 
 
 def _grams(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The byte n-grams of every word between spaces, each packed into a number, and how many each word has."""
-    spelled = vocabulary.to_numpy(zero_copy_only=False)
+    """The n-grams of every word, each packed into a number, and how many each word has.
+
+    They are its beginnings, which tell its stem, and then all runs of four bytes up to the space after it.
+    """
     lengths = pc.binary_length(vocabulary).to_numpy()
-    data = b" " + b"  ".join(spelled) + b" " * _GRAM_BYTES
-    counts = np.maximum(lengths + 3 - _GRAM_BYTES, 1)
-    packed = np.ndarray(len(data) - _GRAM_BYTES + 1, "<u4", data, strides=1)
-    return pa.array(packed[ranges(offsets_of(lengths + 2)[:-1], counts)]), counts
+    data = b"".join([b"   ".join(vocabulary.to_numpy(zero_copy_only=False)), b" " * _STEM_BYTES])
+    stems, runs = np.clip(lengths - _GRAM_BYTES + 1, 0, _STEM_BYTES - _GRAM_BYTES + 1), np.maximum(lengths - 2, 1)
+    words, places = owners_of(stems + runs), ranges(-stems, stems + runs)
+    starts = offsets_of(lengths + 3)[words] + np.maximum(places, 0)
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)[starts]
+    beginnings = eight_bytes << (8 * (9 - _GRAM_BYTES + np.minimum(places, 0))).astype(np.uint64)
+    return pa.array(np.where(places < 0, beginnings, eight_bytes & 0xFFFFFFFF)), stems + runs
 
 
 def _ids(terms: pa.Array, known: pa.Array) -> np.ndarray:
@@ -211,8 +245,10 @@ def _joined(readings: list[_Reading]) -> _Reading:
 
 
 def _select(reading: _Reading, chosen: np.ndarray, word_dropout: float, random: np.random.Generator) -> _Reading:
-    """Some windows with only their own codes, a random part of whose words are made unknown."""
-    codes, windows = np.unique(reading.windows[chosen], return_inverse=True)
+    """Some windows with only their own codes. Each is rotated at random, and some words are made unknown."""
+    width = reading.windows.shape[1]
+    places = (np.arange(width) + random.integers(width, size=(len(chosen), 1))) % width
+    codes, windows = np.unique(reading.windows[chosen[:, None], places], return_inverse=True)
     gram_counts = reading.gram_offsets[codes + 1] - reading.gram_offsets[codes]
     return _Reading(
         windows.reshape(len(chosen), -1),

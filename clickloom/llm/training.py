@@ -33,6 +33,29 @@ class ConstantScorer:
         return np.full(len(texts), self.probability)
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """Platt's scaling: a sigmoid that turns a model's raw outputs, one or more per text, into probabilities."""
+
+    coefficients: np.ndarray
+
+    @classmethod
+    def fit(cls, outputs: np.ndarray, labels: np.ndarray) -> "Calibration":
+        """Regress slightly softened labels on the outputs, by Newton's method."""
+        positives = labels.sum()
+        targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+        inputs = np.column_stack([outputs, np.ones(len(outputs))])
+        coefficients, penalty = np.zeros(inputs.shape[1]), 0.01 * np.eye(inputs.shape[1])
+        for _ in range(50):
+            fitted = sigmoid(inputs @ coefficients)
+            curvature = inputs.T @ (inputs * (fitted * (1 - fitted))[:, None]) + penalty
+            coefficients -= np.linalg.solve(curvature, inputs.T @ (fitted - targets) + penalty @ coefficients)
+        return cls(coefficients)
+
+    def __call__(self, outputs: np.ndarray) -> np.ndarray:
+        return sigmoid(np.column_stack([outputs, np.ones(len(outputs))]) @ self.coefficients)
+
+
 class Sample(NamedTuple):
     """Whole texts, and for each whether its label is 1."""
 
