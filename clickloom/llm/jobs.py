@@ -45,7 +45,8 @@ WITH texts AS (
 ), words AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
     FROM words QUALIFY len(run) = 8
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
@@ -134,7 +135,8 @@ WITH split AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
 ), runs AS (
     SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS run
     FROM (SELECT is_item, id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)

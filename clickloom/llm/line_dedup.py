@@ -96,7 +96,9 @@ class LineRuns:
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         """Merge runs from the newest to the oldest, so that only the smaller side of a join is ever shuffled."""
-        return reduce(_add_counts, map(self._read, reversed(runs))) if runs else small_table(self.spark, [], _RUN_SCHEMA)
+        if not runs:
+            return small_table(self.spark, [], _RUN_SCHEMA)
+        return reduce(_add_counts, map(self._read, reversed(runs)))
 
     def _write(self, counts: DataFrame, level: int, first: int, last: int, buckets: int) -> None:
         path = f"{self.folder}/level-{level}/batches-{first}-{last}-buckets-{buckets}-{uuid4().hex}"

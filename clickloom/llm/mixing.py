@@ -31,7 +31,7 @@ class Mix:
     seed: int
 
     def shares(self) -> DataFrame:
-        """Per document: ``size``, its source's ``source_size`` and ``target``, its ``copies``, and the words ``taken``."""
+        """Per document: ``size``, its source's ``source_size`` and ``target``, ``copies`` and the words ``taken``."""
         return self._with_copies(self.documents).selectExpr(
             "doc_id", "size", "source_size", "target", "size * copies as taken", "copies", "origin.source"
         )
@@ -83,7 +83,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_repea
             rows = join_evenly(bucketed, searching, ["origin", "bucket"], spread_by=["draw"])
             rows = rows if shift == _DRAW_BITS else keep(rows)
             boundaries = keep(_boundary_buckets(rows, shift - _BUCKET_BITS))
-            found.append(boundaries.where("is_single").selectExpr("origin", "draw + int(2 * wanted > size) as threshold"))
+            settled = boundaries.where("is_single")
+            found.append(settled.selectExpr("origin", "draw + int(2 * wanted > size) as threshold"))
             searching = boundaries.where("not is_single").select("origin", "bucket", "wanted")
             if searching.isEmpty():
                 break

@@ -5,7 +5,6 @@ bundle into a plain WARC 1.1 file; with the index, one record costs the reading
 """
 
 import hashlib
-import re
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,7 +27,7 @@ from clickloom.llm.documents import SLICE_BYTES, slices, text_bytes
 from clickloom.llm.seekable import FrameReader, write_frames
 from clickloom.operators.skew import join_evenly
 from clickloom.session import ship_library_with_tasks, task_count
-from clickloom.sources.files import escape_glob, locate
+from clickloom.sources.files import arrow_uri, escape_glob
 from clickloom.sources.workspace import materialize
 
 INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame int, offset long, length long"
@@ -78,7 +77,8 @@ def write_archive(
     resolved = join_evenly(records, originals, ["digest"], spread_by=["record_id"], how="left")
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_bundles, _bundles_uri(pages.sparkSession, folder), date, layout, _arrow(INDEX_SCHEMA))
+    bundles = arrow_uri(pages.sparkSession, f"{folder}/bundles")
+    write = partial(_write_bundles, bundles, date, layout, _arrow(INDEX_SCHEMA))
     resolved.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
 
@@ -97,7 +97,8 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     spark = entries.sparkSession
     stretches = entries.repartition(task_count(spark), "bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
     wanted = stretches.sortWithinPartitions("bundle", "frame", "offset").select("bundle", "frame", "offset", "length")
-    return wanted.mapInArrow(partial(_read_frames, _bundles_uri(spark, folder), _arrow(RECORD_SCHEMA)), RECORD_SCHEMA)
+    read = partial(_read_frames, arrow_uri(spark, f"{folder}/bundles"), _arrow(RECORD_SCHEMA))
+    return wanted.mapInArrow(read, RECORD_SCHEMA)
 
 
 def summarize_records(records: DataFrame) -> DataFrame:
@@ -120,12 +121,6 @@ def _arrow(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _bundles_uri(spark: SparkSession, folder: str) -> str:
-    """The full address of an archive's bundles, with the scheme under which Arrow knows its file system."""
-    file_system, path = locate(spark, f"{folder}/bundles")
-    return re.sub(r"^s3[an]:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
-
-
 def _write_bundles(
     uri: str, date: str, layout: Layout, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
