@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -17,7 +17,7 @@ from clickloom.llm.documents import KEY, SLICE_BYTES, key_columns, whole_groups,
 from clickloom.llm.texts import NOT_SPACE, Texts, Words
 from clickloom.operators.components import EDGE_SCHEMA, as_stars, connected_components
 from clickloom.operators.skew import first_per_key, join_evenly
-from clickloom.session import ship_library_with_tasks, task_count
+from clickloom.session import ship_library_with_tasks, small_table, task_count
 from clickloom.sources.workspace import materialize
 
 _BITS = 64
@@ -65,6 +65,14 @@ class Ring:
                 masks |= {sum(self.segment(start + place) for place in equal) for start in range(self.segments)}
         return sorted(masks)
 
+    def finer(self, mask: int) -> list[int]:
+        """Wider masks, under one of which any close pair that is equal under this mask is equal too.
+
+        The other bits form a ring of one more segment than a pair has differences, so one segment has none.
+        """
+        free, parts = [1 << bit for bit in range(_BITS) if not mask >> bit & 1], self.max_distance + 1
+        return [mask % 2**_BITS | sum(free[part::parts]) for part in range(parts)]
+
     def has_viable_chain(self, differences: np.ndarray) -> np.ndarray:
         """Whether some chain of each exclusive-or of two fingerprints stays within all of its budgets."""
         bits = np.stack([np.bitwise_count(differences & np.uint64(self.segment(n))) for n in range(self.segments)])
@@ -84,33 +92,39 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return with_text_results(docs, partial(_fingerprints, shingle_words), "fingerprint long")
 
 
-def link_fingerprints(fingerprints: DataFrame, ring: Ring = Ring(), block_rows: int = 512) -> DataFrame:
+def link_fingerprints(fingerprints: DataFrame, ring: Ring = Ring(), max_bucket: int = 512) -> DataFrame:
     """Edges (``high``, ``low``) that connect exactly the distinct fingerprints that chains of close pairs connect.
 
-    Fingerprints meet only if they are equal under a signature. A bucket of more than ``block_rows`` is cut into
-    blocks, and every two blocks meet in a tile of their own, so no bucket is too large and no pair is missed.
-    Tasks reduce the close pairs to spanning stars before they emit them.
+    Fingerprints meet only in a bucket, where they are equal under a signature. The members of a bucket of more
+    than ``max_bucket`` are dealt again under finer masks, which loses no close pair. Each round fixes more bits, so
+    after a few there is no room left for that many distinct fingerprints, however dense a cluster is. Tasks reduce
+    the close pairs to spanning stars before they emit them.
     """
+    if max_bucket < 2**ring.max_distance:
+        raise ValueError("a bucket must hold all fingerprints that differ only in max_distance given bits")
     ship_library_with_tasks()
-    masks = np.array(ring.signatures(), np.uint64).view(np.int64).tolist()
-    signed = fingerprints.select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
-    members = signed.select("fingerprint", F.expr("xxhash64(mask, fingerprint & mask)").alias("bucket"))
-
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    large = materialize(sizes.where("blocks > 1"), "large-buckets")
-    blocked = join_evenly(members, large, ["bucket"], spread_by=["fingerprint"], how="left").selectExpr(
-        "fingerprint",
-        "bucket",
-        "pmod(xxhash64(fingerprint), coalesce(blocks, 1)) as own",
-        "explode(sequence(0L, coalesce(blocks, 1) - 1)) as other",
-    )
-    tiles = blocked.selectExpr("xxhash64(bucket, least(own, other), greatest(own, other)) as tile", "fingerprint")
-    by_tile = tiles.repartition(task_count(tiles.sparkSession), "tile").sortWithinPartitions("tile", "fingerprint")
-    return by_tile.mapInArrow(partial(_link_tiles, ring), EDGE_SCHEMA)
+    spark, bucket = fingerprints.sparkSession, F.expr("xxhash64(mask, fingerprint & mask)")
+    members = fingerprints.select("fingerprint", F.explode(F.lit(_signed(ring.signatures()))).alias("mask"))
+    members, settled = members.withColumn("mask", F.col("mask").cast("long")).withColumn("bucket", bucket), []
+    while True:
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("mask").alias("coarse"))
+        crowded = materialize(sizes.where(F.col("size") > max_bucket).hint("rebalance"), "crowded-buckets")
+        # Masks come from the ring alone, so their number does not grow with the corpus.
+        finer = [(mask, _signed(ring.finer(mask))) for mask, in crowded.select("coarse").distinct().collect()]
+        if not finer:
+            break
+        flagged = join_evenly(members, crowded, ["bucket"], spread_by=["fingerprint"], how="left")
+        settled.append(flagged.where("coarse is null").select("bucket", "fingerprint"))
+        choices = F.broadcast(small_table(spark, finer, "coarse long, finer array<long>"))
+        dealt = flagged.join(choices, "coarse").select("fingerprint", F.explode("finer").alias("mask"))
+        members = materialize(dealt.distinct().withColumn("bucket", bucket), "refined-buckets")
+    everyone = reduce(DataFrame.union, settled, members.select("bucket", "fingerprint"))
+    by_bucket = everyone.repartition(task_count(spark), "bucket").sortWithinPartitions("bucket", "fingerprint")
+    return by_bucket.mapInArrow(partial(_link_buckets, ring), EDGE_SCHEMA)
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring(), block_rows: int = 512
+    docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring(), max_bucket: int = 512
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint``, ``component_id``, ``is_first`` and the document's key.
 
@@ -126,7 +140,7 @@ def group_near_duplicates(
     firsts = prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
     firsts = materialize(firsts, "distinct-fingerprints")
 
-    roots = connected_components(link_fingerprints(firsts, ring, block_rows)).toDF("fingerprint", "root")
+    roots = connected_components(link_fingerprints(firsts, ring, max_bucket)).toDF("fingerprint", "root")
     rooted = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = materialize(rooted, "fingerprint-roots")
     leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
@@ -169,15 +183,19 @@ def _fingerprints(shingle_words: int, batch: list[bytes]) -> dict[str, np.ndarra
     return {"fingerprint": fingerprints.view("<i8").ravel()}
 
 
-def _link_tiles(ring: Ring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the rows one, two, ... further on in its tile, in all tiles of a batch at once."""
-    for tiles in whole_groups(batches, "tile", SLICE_BYTES):
-        prints = tiles["fingerprint"].to_numpy()
-        starts, sizes = runs(tiles["tile"].to_numpy())
-        rows, tile_ends = np.arange(len(prints)), np.repeat(starts + sizes, sizes)
+def _signed(masks: list[int]) -> list[int]:
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _link_buckets(ring: Ring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each row with the rows one, two, ... further on in its bucket, in all buckets of a batch at once."""
+    for buckets in whole_groups(batches, "bucket", SLICE_BYTES):
+        prints = buckets["fingerprint"].to_numpy()
+        starts, sizes = runs(buckets["bucket"].to_numpy())
+        rows, bucket_ends = np.arange(len(prints)), np.repeat(starts + sizes, sizes)
         links, pending = [np.zeros((2, 0), np.int64)], 0
         for step in range(1, sizes.max()):
-            rows = rows[rows + step < tile_ends[rows]]
+            rows = rows[rows + step < bucket_ends[rows]]
             differences = (prints[rows] ^ prints[rows + step]).view(np.uint64)
             candidates = np.flatnonzero(ring.has_viable_chain(differences))
             close = rows[candidates[np.bitwise_count(differences[candidates]) <= ring.max_distance]]

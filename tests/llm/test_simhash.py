@@ -71,11 +71,11 @@ def test_the_stored_corpus(spark, data_dir):
     assert sorted(found) == sorted((doc_id, f"{value:016x}", first) for doc_id, value, first in expected)
 
 
-def test_tiles_of_a_crowded_bucket_lose_no_link(spark):
+def test_splitting_crowded_buckets_loses_no_link(spark):
     draw = random.Random(0)
     cloud = {-(2**62) ^ sum(1 << bit for bit in draw.sample(range(24), 6)) for _ in range(500)}
     prints = cloud | {2 ** (3 * step) - 1 for step in range(21)}
-    edges = link_fingerprints(small_table(spark, [(value,) for value in prints], "fingerprint long"), block_rows=40)
+    edges = link_fingerprints(small_table(spark, [(value,) for value in prints], "fingerprint long"), max_bucket=40)
     roots = dict(connected_components(edges).collect())
     assert {value: roots.get(value, value) for value in prints} == {
         value: min(group) for value, group in plain_components(prints).items()
