@@ -79,7 +79,8 @@ def write_archive(
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     bundles = arrow_uri(pages.sparkSession, f"{folder}/bundles")
     write = partial(_write_bundles, bundles, date, layout, _arrow(INDEX_SCHEMA))
-    resolved.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    # A fixed order makes a rerun task write the same bundles, and pages of one site compress well together.
+    resolved.sortWithinPartitions("url", "record_id").mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
 
 
