@@ -51,7 +51,11 @@ def deliver(
     ``wave_events`` events are stored, and ``after_wave`` is called, before any more are sent.
     """
     census = Census.of(events)
-    outbox = Outbox(events.sparkSession, folder, collector, key, {"events": census}, senders, wave_events, after_wave)
+    identity = {"events": census}
+    if route.addresses is not None:
+        without_credentials = F.regexp_replace("collector_url", r"(?<=//)[^/]*@|\?.*", "").alias("place")
+        identity["addresses"] = Census.of(route.addresses.select(without_credentials).distinct())
+    outbox = Outbox(events.sparkSession, folder, collector, key, identity, senders, wave_events, after_wave)
     lane = F.pmod(F.xxhash64(*key), F.lit(outbox.senders)) if lane is None else lane
     outbox.deliver(as_requests(events, lane, route), route, census.rows)
     return outbox.receipts.read()

@@ -15,6 +15,8 @@ from clickloom.streaming import activity, events, monitoring
 from clickloom.traffic import Traffic, send_in_background
 from clickloom.vocabulary import COMPACT, WIDE
 
+_PACED = Route(pause_ms=WIDE.pause_ms)
+
 
 def generate_send_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthesize wide traffic for a stream of users and post it in the background, then show the receipts."""
@@ -24,9 +26,9 @@ def generate_send_background(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain a stream of events to the collector, posting each once however often its row comes."""
+    """Drain a stream of events to the collector at the wide preset's pace, each once however often its row comes."""
     queue, folder = stream_table(spark, data_dir, "app_events"), new_folder(spark, "stream")
-    receipts = events.deliver_stream(queue, dry_run_collector(), folder).finish()
+    receipts = events.deliver_stream(queue, dry_run_collector(), folder, run_lane(), route=_PACED).finish()
     return receipts.select("event_no", "run_id", "event_id", "status", "message", "transport_error")
 
 
@@ -36,8 +38,8 @@ DELIVER_STREAM_SQL = f"SELECT event_no, run_id, event_id, {FLAKY_REPLY} FROM {EV
 def stream_paced_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed recorded events to the collector batch by batch, each run in order, from four senders that rest 10 ms."""
     queue = stream_in_batches(read_table(spark, data_dir, "app_events"), new_folder(spark, "queue"), "event_no", 2)
-    folder, route = new_folder(spark, "stream"), Route(pause_ms=WIDE.pause_ms)
-    receipts = events.deliver_stream(queue, dry_run_collector(), folder, run_lane(), route=route, senders=4).finish()
+    folder = new_folder(spark, "stream")
+    receipts = events.deliver_stream(queue, dry_run_collector(), folder, run_lane(), route=_PACED, senders=4).finish()
     return receipts.select("event_no", "run_id", "status", "transport_error", "batch_no", "sender_no", "sent_ms")
 
 
