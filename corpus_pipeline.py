@@ -5,6 +5,8 @@ that the stage before it kept. All but the last return the columns that they wer
 called, with ``n_chars`` following the text. Nulls are allowed in any column, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from clickloom.llm.jobs import read_corpus_table, standard_mix
 from clickloom.llm.line_dedup import without_frequent_lines
 from clickloom.llm.quality_rules import keep_clean_documents
 from clickloom.llm.simhash import Ring, drop_near_duplicates
-from clickloom.sources.workspace import materialize
+from clickloom.session import start_session
+from clickloom.sources.workspace import interim_tables, materialize
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,14 +54,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored under ``spark.checkpoint.dir`` for the next to read."""
+    """Apply the stages to ``documents``. Results are stored under ``spark.checkpoint.dir``; only the last stays."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (last_name, last_stage) = STAGES
+    with interim_tables(spark, "pipeline") as keep:
+        for _, stage in cleaning:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline over a folder of corpus tables, and write the mix as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.corpus).write.parquet(arguments.output)
 
 
 def _recount(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
