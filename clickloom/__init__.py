@@ -1,3 +1,3 @@
 """Synthesize, shape, deliver and analyse app clickstream events on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
