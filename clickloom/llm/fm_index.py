@@ -8,8 +8,8 @@ from clickloom.llm.suffixes import RankedBits, suffix_array
 class WaveletTree:
     """A sequence as one ranked bit vector for each bit of its symbols.
 
-    The nodes of a level lie side by side with all left children first, the layout that Claude and Navarro (2012)
-    give for large alphabets. Low bits are split first, so the leaves end up in the order of their symbols.
+    The nodes of a level lie side by side with all left children first, the layout for large alphabets that is
+    known as a wavelet matrix. Low bits are split first, so the leaves end up in their symbols' order.
     """
 
     def __init__(self, symbols: np.ndarray):

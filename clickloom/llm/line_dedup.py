@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.quoting import literal
 from clickloom.llm.documents import KEY, attach, key_columns, let, restore, set_aside, text_or_empty
 from clickloom.operators.skew import join_evenly
-from clickloom.session import small_table, task_count
+from clickloom.session import task_count
 from clickloom.sources.files import escape_glob, list_paths
 from clickloom.sources.workspace import materialize, new_folder
 
@@ -97,7 +97,7 @@ class LineRuns:
     def _merged(self, runs: list[Run]) -> DataFrame:
         """Merge runs from the newest to the oldest, so that only the smaller side of a join is ever shuffled."""
         if not runs:
-            return small_table(self.spark, [], _RUN_SCHEMA)
+            return self.spark.range(0).selectExpr("id as high", "id as low", "id as docs")
         return reduce(_add_counts, map(self._read, reversed(runs)))
 
     def _write(self, counts: DataFrame, level: int, first: int, last: int, buckets: int) -> None:

@@ -96,7 +96,7 @@ def link_fingerprints(fingerprints: DataFrame, ring: Ring = Ring(), max_bucket:
     """Edges (``high``, ``low``) that connect exactly the distinct fingerprints that chains of close pairs connect.
 
     Fingerprints meet only in a bucket, where they are equal under a signature. The members of a bucket of more
-    than ``max_bucket`` are dealt again under finer masks, which loses no close pair. Each round fixes more bits, so
+    than ``max_bucket`` are dealt again under finer masks, which loses no close pair. Each pass fixes more bits, so
     after a few there is no room left for that many distinct fingerprints, however dense a cluster is. Tasks reduce
     the close pairs to spanning stars before they emit them.
     """
