@@ -89,12 +89,13 @@ class WindowScorer:
         positions[positions >= words.offsets[owners + 1, None]] = len(codes)
 
         grams, gram_counts = _grams(vocabulary)
+        gram_codes, gram_ids = distinct_pairs(owners_of(gram_counts), _ids(grams, self.grams))
         return _Reading(
             np.append(codes, np.int32(len(vocabulary)))[positions],
             offsets_of(counts),
             np.append(_ids(vocabulary, self.words), 0),
-            np.append(_ids(grams, self.grams), 0),
-            offsets_of(np.append(gram_counts, 1)),
+            np.append(gram_ids, 0).astype(np.int32),
+            offsets_of(np.append(np.bincount(gram_codes), 1)),
         )
 
     def embed(self, reading: _Reading) -> np.ndarray:
