@@ -16,6 +16,7 @@ SEPARATOR = 0xFF
 
 # Patterns are cut into lanes of this many bytes, which all advance together.
 _LANE_BYTES = 384
+_WORDS_AT_ONCE = 2048
 
 
 class RunLengthIndex:
@@ -26,7 +27,7 @@ class RunLengthIndex:
         padded = np.concatenate([text, np.full(window + 16, SEPARATOR, np.uint8)])
         self._eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
 
-        suffixes = suffix_array(text)
+        suffixes = suffix_array(text).astype(np.int32)
         transform = text[suffixes - 1]
         self._first_rows, lengths = runs(transform)
         self._last_rows = self._first_rows + lengths - 1
@@ -58,33 +59,33 @@ class RunLengthIndex:
         if not is_indexed.any():
             return lengths, pointers
         # A byte that the text lacks is walked as one that it has, and the match then starts afresh.
-        known = is_indexed[patterns]
-        walked = np.where(known, patterns, np.uint8(is_indexed.argmax()))
+        stand_ins = np.where(is_indexed, np.arange(256), is_indexed.argmax()).astype(np.uint8)
 
-        owned_ends, ends, steps = self._lanes(offsets)
-        row, length = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
+        ends, steps = self._lanes(offsets)
+        row, length = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int32)
         pointer = np.full(len(ends), self._first_samples[0])
         for step in range(1, int(steps.max(initial=0)) + 1):
-            lanes = np.count_nonzero(steps >= step)
+            lanes = np.count_nonzero(steps[: len(row)] >= step)
             row, pointer, length, at = row[:lanes], pointer[:lanes], length[:lanes], ends[:lanes] - step
-            self._prepend(walked[at], row, pointer, length)
-            length *= known[at]
-            owned = slice(None) if step >= self._window else at < owned_ends[:lanes]
-            lengths[at[owned]], pointers[at[owned]] = length[owned], pointer[owned]
+            wanted = patterns.take(at)
+            self._prepend(stand_ins.take(wanted), row, pointer, length)
+            length *= is_indexed.take(wanted)
+            # Where lanes overlap, the one that has seen more of the pattern writes last.
+            lengths[at], pointers[at] = length, pointer
         return lengths, pointers
 
     def first_occurrence(self, positions: np.ndarray) -> np.ndarray:
         """Where the text first holds the window that starts at each position."""
         return positions - self._copy_distances[np.searchsorted(self._copy_starts, positions, side="right") - 1]
 
-    def _lanes(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per lane, longest first: the end of its own bytes, where its walk starts a window later, and its steps."""
+    def _lanes(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per lane, longest first: where its walk starts, a window beyond its own bytes, and how many steps it has."""
         counts = -(-np.diff(offsets) // _LANE_BYTES)
         patterns = owners_of(counts)
         starts = offsets[patterns] + ranges(0, counts) * _LANE_BYTES
         ends = np.minimum(starts + _LANE_BYTES + self._window - 1, offsets[patterns + 1])
         order = np.argsort(starts - ends, kind="stable")
-        return starts[order] + _LANE_BYTES, ends[order], (ends - starts)[order]
+        return ends[order], (ends - starts)[order]
 
     def _prepend(self, wanted: np.ndarray, row: np.ndarray, pointer: np.ndarray, length: np.ndarray) -> None:
         """Put one byte in front of each lane's match, in place."""
@@ -109,10 +110,14 @@ class RunLengthIndex:
         shared = np.zeros(len(left), np.int64)
         equal, depth = np.flatnonzero(limit > 0), 0
         while len(equal):
-            difference = self._eight_bytes[left[equal] + depth] ^ self._eight_bytes[right[equal] + depth]
-            shared[equal] += np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-            depth += 8
-            equal = equal[(difference == 0) & (limit[equal] > depth)]
+            # The fewer pairs are left, the more of their bytes are compared at once.
+            depths = np.arange(depth, self._window, 8)[: 1 + _WORDS_AT_ONCE // len(equal), None]
+            differences = self._eight_bytes[left[equal] + depths] ^ self._eight_bytes[right[equal] + depths]
+            same_bytes = np.bitwise_count(~differences & (differences - np.uint64(1))) >> 3
+            unbroken = np.logical_and.accumulate(differences == 0) if len(depths) > 1 else differences == 0
+            shared[equal] += same_bytes[0] + (same_bytes[1:] * unbroken[:-1]).sum(axis=0, dtype=np.int64)
+            depth += 8 * len(depths)
+            equal = equal[unbroken[-1] & (limit[equal] > depth)]
         return np.minimum(shared, limit)
 
     def _find_copies(self, padded: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
