@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import changes, list_array, merge_owned_spans, offsets_of, owners_of, ranges, true_spans
@@ -22,6 +22,7 @@ from clickloom.llm.documents import (
     SPANS,
     attach,
     key_columns,
+    let,
     slices,
     text_bytes,
     whole_groups,
@@ -61,11 +62,13 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = SLICE_
 
     crowded = requests.where(F.col("role") == ROUTE_AGAIN)
     if crowded_windows := crowded.agg(F.sum(F.col("end") - F.col("start"))).first()[0]:
+        crowds = _each_request(_with_requests(texts, crowded), window)
         # With the whole window as its anchor, all fragments of an anchor are alike and none can be crowded.
-        singly = replace(router, anchor=window).requests(_stretches(texts, crowded, window), crowded_windows, tasks)
+        singly = replace(router, anchor=window).requests(crowds, crowded_windows, tasks)
         requests = requests.where(F.col("role") != ROUTE_AGAIN).unionByName(singly)
 
-    by_cell = _stretches(texts, requests, window).repartition(tasks, "cell").sortWithinPartitions("cell")
+    stretches = _with_requests(texts, requests).mapInArrow(partial(_cut_stretches, window), _STRETCH_SCHEMA)
+    by_cell = stretches.repartition(tasks, "cell").sortWithinPartitions("cell")
     marks = by_cell.mapInArrow(partial(_mark_shards, window, shard_bytes), "doc long, twin long, start int, end int")
     merged = marks.repartition(*KEY).sortWithinPartitions(*KEY).withColumn("group", F.xxhash64(*KEY))
     spans = merged.mapInArrow(_merge_marks, f"doc long, twin long, spans {SPANS}")
@@ -73,12 +76,22 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = SLICE_
     return marked.withColumn("kept_bytes", without_spans(text_bytes(), F.col("spans")))
 
 
-def _stretches(texts: DataFrame, requests: DataFrame, window: int) -> DataFrame:
-    """The text that the requests ask for. A document has at most a few requests for each of its windows."""
+def _with_requests(texts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The documents that have requests, with their bytes. Each has at most a few for each of its windows."""
     wanted = requests.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end", "cell", "role")))
     joined = attach(texts, wanted.toDF(*KEY, "requests"), "inner")
-    sources = joined.select(*key_columns(), text_bytes().alias("data"), "requests")
-    return sources.mapInArrow(partial(_cut_stretches, window), _STRETCH_SCHEMA)
+    return joined.select(*key_columns(), text_bytes().alias("data"), "requests")
+
+
+def _each_request(requested: DataFrame, window: int) -> DataFrame:
+    """One row for each request, with the ``start`` and the ``data`` of its stretch."""
+
+    def cut(data: Column, request: Column) -> Column:
+        stretch = F.substring(data, request["start"] + 1, request["end"] - request["start"] + window - 1)
+        return F.struct(request["start"].alias("start"), stretch.alias("data"))
+
+    stretches = let(F.col("data"), lambda data: F.transform("requests", lambda request: cut(data, request)))
+    return requested.select(*KEY, F.inline(stretches))
 
 
 def _cut_stretches(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
