@@ -14,6 +14,9 @@ Requests with the same ``cell`` must reach the same index. Nothing here decides
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -62,39 +65,42 @@ class Router:
 
     :param max_rivals: the most different fragments of one anchor that go into one index.
     :param max_copies: the most fragments that are streamed against one earlier fragment, and the most records
-        that one batch of text sends to the task of one anchor.
-    :param task_fragments: how many fragments a routing task is meant to hold.
+        that one batch of text sends to the bucket of one anchor.
+    :param bucket_fragments: how many fragments are meant to be routed at once.
     """
 
     window: int
     anchor: int
     max_rivals: int = 2048
     max_copies: int = 128
-    task_fragments: int = 500_000
+    bucket_fragments: int = 500_000
 
-    def requests(self, stretches: DataFrame, total_bytes: int, min_tasks: int) -> DataFrame:
-        """The requests for stretches of text (``doc``, ``twin``, ``start``, ``data``) of that total size."""
-        tasks = max(min_tasks, total_bytes // (self._windows_per_fragment * self.task_fragments) + 1)
+    def requests(self, stretches: DataFrame, total_bytes: int, tasks: int) -> DataFrame:
+        """The requests for stretches of text (``doc``, ``twin``, ``start``, ``data``) of that total size.
+
+        Anchors are hashed into buckets that fit in memory, and each task works through its buckets one by one.
+        """
+        buckets = tasks * (total_bytes // (tasks * self._windows_per_fragment * self.bucket_fragments) + 1)
         # Both steps depend on the order of their rows, so it is fixed: a task that is run again must act alike.
         ordered = stretches.sortWithinPartitions("doc", "twin", "start")
-        parcels = ordered.mapInArrow(lambda batches: self._parcels(batches, tasks), "task int, fragments binary")
-        delivered = parcels.repartitionById(tasks, "task").withColumn("order", F.xxhash64("fragments"))
-        return delivered.sortWithinPartitions("order").mapInArrow(self._route, REQUEST_SCHEMA)
+        parcels = ordered.mapInArrow(partial(self._parcels, buckets=buckets), "bucket int, fragments binary")
+        delivered = parcels.repartitionById(tasks, F.col("bucket") % tasks).withColumn("order", F.xxhash64("fragments"))
+        return delivered.sortWithinPartitions("bucket", "order").mapInArrow(self._route, REQUEST_SCHEMA)
 
     @property
     def _windows_per_fragment(self) -> int:
         return (self.window - self.anchor + 2) // 2
 
-    def _parcels(self, batches: Iterable[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
-        """Cut text into fragments, and pack those that are bound for one task into one row."""
+    def _parcels(self, batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+        """Cut text into fragments, and pack those that are bound for one bucket into one row."""
         for batch in batches:
             for start, length in slices(batch["data"], _BATCH_FRAGMENTS * self._windows_per_fragment):
                 fragments = self._spread_heavy_anchors(self._fragments(batch.slice(start, length)))
-                bound_for = (chain_hashes(fragments["anchor"], 0) % np.uint64(tasks)).astype(np.int32)
+                bound_for = (chain_hashes(fragments["anchor"], 0) % np.uint64(buckets)).astype(np.int32)
                 order = np.argsort(bound_for, kind="stable")
                 firsts, counts = runs(bound_for[order])
                 packed = binary_array(fragments.take(order).tobytes(), offsets_of(counts) * _FRAGMENT.itemsize)
-                yield pa.record_batch({"task": bound_for[order[firsts]], "fragments": packed.cast(pa.binary())})
+                yield pa.record_batch({"bucket": bound_for[order[firsts]], "fragments": packed.cast(pa.binary())})
 
     def _fragments(self, stretches: pa.RecordBatch) -> np.ndarray:
         texts = stretches["data"].to_pylist()
@@ -143,7 +149,7 @@ class Router:
         places = chain_hashes(firsts["doc"].astype(np.uint64), firsts["start"].astype(np.uint64))
         heavy["anchor"] = np.repeat(chain_hashes(places, firsts["content"]), counts)
 
-        # Of a crowd of different fragments, one stays to tell the anchor's task that it is crowded.
+        # Of a crowd of different fragments, one stays to tell the anchor's bucket that it is crowded.
         _, rivals = runs(firsts["anchor"])
         firsts["crowded"] = np.repeat(rivals > self.max_copies, rivals)
         leaves = firsts["crowded"] & ~changes(firsts["anchor"])
@@ -151,9 +157,13 @@ class Router:
         return _joined(light, heavy.compress(np.repeat(counts > 1, counts)), firsts)
 
     def _route(self, parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Fold a task's fragments load by load, carrying on only the first of each kind."""
+        for _, bucket in groupby(_unpack(parcels), key=itemgetter(0)):
+            yield from self._route_bucket(_loads(bucket, 2 * self.bucket_fragments * _FRAGMENT.itemsize))
+
+    def _route_bucket(self, loads: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Fold a bucket's fragments load by load, carrying on only the first of each kind."""
         lone = rivals = np.zeros(0, _FRAGMENT)
-        for load in _loads(parcels, 2 * self.task_fragments * _FRAGMENT.itemsize):
+        for load in loads:
             lone, shared = _split_by_frequency(_joined(lone, rivals, load), 1)
             starts, counts = runs(shared["anchor"], shared["content"])
             yield from self._pair_copies(shared, starts, counts)
@@ -191,15 +201,22 @@ def _joined(*parts: np.ndarray) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(_FRAGMENT)
 
 
-def _loads(parcels: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
-    """Unpack parcels into arrays of about ``size`` bytes."""
-    load = bytearray()
+def _unpack(parcels: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """Each batch's parcels joined by bucket."""
     for batch in parcels:
-        for parcel in batch["fragments"]:
-            load += parcel.as_buffer()
-            if len(load) >= size:
-                yield np.frombuffer(load, _FRAGMENT)
-                load = bytearray()
+        buckets = batch["bucket"].to_numpy()
+        for start, count in zip(*runs(buckets)):
+            yield buckets[start], b"".join(batch["fragments"].slice(start, count).to_numpy(zero_copy_only=False))
+
+
+def _loads(unpacked: Iterable[tuple[int, bytes]], size: int) -> Iterator[np.ndarray]:
+    """A bucket's fragments in arrays of about ``size`` bytes."""
+    load = bytearray()
+    for _, data in unpacked:
+        load += data
+        if len(load) >= size:
+            yield np.frombuffer(load, _FRAGMENT)
+            load = bytearray()
     if load:
         yield np.frombuffer(load, _FRAGMENT)
 

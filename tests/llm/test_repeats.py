@@ -13,9 +13,9 @@ from clickloom.llm.jobs import read_corpus_table, repeated_passages
 from clickloom.llm.repeat_routing import ROUTE_AGAIN, Router
 from clickloom.llm.repeats import remove_repeats
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
-TIGHT = {"shard_bytes": 20_000, "max_rivals": 3, "max_copies": 2, "task_fragments": 900}
+TIGHT = {"shard_bytes": 20_000, "max_rivals": 3, "max_copies": 2, "bucket_fragments": 900}
 
 
 def assert_exact(docs, window, **limits):
@@ -47,7 +47,9 @@ def test_texts_spliced_from_a_few_passages(spark, window):
         "".join(draw.choice(passages)[draw.randrange(60) : draw.randrange(60, 260)] for _ in range(draw.randrange(5)))
         for _ in range(60)
     ]
-    assert_exact(documents(spark, enumerate(texts)), window, **TIGHT)
+    # Small batches make the crowded buckets arrive in several loads.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert_exact(documents(spark, enumerate(texts)), window, **TIGHT | {"bucket_fragments": 8})
 
 
 def test_a_match_must_be_full_length_and_within_one_document(spark):
@@ -69,11 +71,11 @@ def test_an_empty_table_stays_empty(spark):
     assert assert_exact(documents(spark, []), 100) == []
 
 
-@pytest.mark.parametrize("task_fragments", [200, 500_000])
-def test_no_cell_grows_with_the_copies_of_a_passage(task_fragments):
+@pytest.mark.parametrize("bucket_fragments", [200, 500_000])
+def test_no_cell_grows_with_the_copies_of_a_passage(bucket_fragments):
     texts = [f"{prose(number, 15)} {prose('shared', 30)}".encode() for number in range(3_000)]
     zeros = np.zeros(len(texts), np.int32)
     stretches = pa.table({"doc": np.arange(len(texts)), "twin": zeros, "start": zeros, "data": texts}).to_batches(300)
-    router = Router(100, 32, max_rivals=50, max_copies=20, task_fragments=task_fragments)
-    requests = pa.Table.from_batches(router._route(router._parcels(stretches, tasks=1))).to_pylist()
+    router = Router(100, 32, max_rivals=50, max_copies=20, bucket_fragments=bucket_fragments)
+    requests = pa.Table.from_batches(router._route(router._parcels(stretches, buckets=1))).to_pylist()
     assert max(Counter(row["cell"] for row in requests if row["role"] != ROUTE_AGAIN).values()) < 500
