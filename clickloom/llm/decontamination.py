@@ -10,17 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import distinct_pairs, list_array, merge_owned_spans, offsets_of, owners_of, ranges, sums
-from clickloom.llm.documents import (
-    SLICE_BYTES,
-    SPANS,
-    restore,
-    set_aside,
-    share,
-    text_bytes,
-    with_text_results,
-    without_spans,
-)
+from clickloom.llm.documents import SPANS, restore, set_aside, text_bytes, without_spans
 from clickloom.llm.fm_index import FMIndex
+from clickloom.llm.tasks import SLICE_BYTES, share, with_text_results
 from clickloom.llm.texts import ALPHANUMERIC, Texts, Words
 from clickloom.sources.workspace import materialize
 

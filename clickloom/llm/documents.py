@@ -1,20 +1,9 @@
-"""How the operators identify documents, hand their texts to Python, and put results back beside them."""
+"""How the operators identify documents, read their texts, and put results back beside them, all inside the JVM."""
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import Any
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from clickloom.llm.arrays import offsets_of, runs
-from clickloom.session import ship_library_with_tasks
 
 # A document's key: its id, and a hash of its text that tells apart documents with the same id or none.
 KEY = ("doc", "twin")
@@ -23,9 +12,6 @@ NULL_ID = 2**63 - 1
 # Sorted, disjoint spans of a text's UTF-8 bytes, counted from 0 and excluding the end.
 SPANS = "array<struct<start: int, end: int>>"
 
-# How much text Python works on at once. Arrays over this much still fit a core's cache reasonably well.
-SLICE_BYTES = 2 << 20
-
 
 def key_columns(table: str = "") -> list[Column]:
     """The two columns of a document's key, taken from the table with that alias if one is named."""
@@ -69,37 +55,6 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return joined.select("docs.*", *(f"results.{name}" for name in added))
 
 
-def with_text_results(
-    docs: DataFrame,
-    compute: Callable[..., Mapping[str, Any]],
-    schema: str,
-    *inputs: Column,
-    slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """Add the columns of ``schema``, computed in Python from whole texts. Nothing is shuffled.
-
-    ``compute`` gets about ``slice_bytes`` of texts as a list of bytes, then an Arrow array for each further
-    input, and returns an array for each column. No other column of ``docs`` leaves the JVM.
-    """
-    ship_library_with_tasks()
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
-
-    @F.arrow_udf(struct)
-    def text_results(*columns: pa.Array) -> pa.Array:
-        results = []
-        for start, length in slices(columns[0], slice_bytes):
-            texts, *others = (column.slice(start, length) for column in columns)
-            computed = pa.record_batch(dict(compute(texts.to_pylist(), *others)))
-            results.append(computed.select(arrow_schema.names).cast(arrow_schema).to_struct_array())
-        return pa.concat_arrays(results)
-
-    # Unpacking with a generator keeps a later filter from being pushed down into a second evaluation.
-    packed = _unused_name(docs, "results")
-    computed = docs.withColumn(packed, F.explode(F.array(text_results(text_bytes(), *inputs))))
-    return computed.drop(*struct.names).select("*", f"{packed}.*").drop(packed)
-
-
 def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns, and each whole row in a struct ``row``, where no result column can replace its fields."""
     return docs.select(*needed, F.struct("*").alias("row"))
@@ -109,45 +64,3 @@ def restore(rows: DataFrame, text: str | None = None) -> DataFrame:
     """The rows that were set aside, with their text taken from another column if one is named."""
     row = F.col("row").withField("text", F.col(text)) if text else F.col("row")
     return rows.select(row.alias("row")).select("row.*")
-
-
-def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
-    """Send a value of bounded size, with the code of its class, to each executor once. Tasks call the result for it."""
-    ship_library_with_tasks()
-    pickled, unpacked = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
-
-    def get() -> T:
-        if not unpacked:
-            unpacked.append(pickle.loads(pickled.value))
-        return unpacked[0]
-
-    return get
-
-
-def slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
-    """Cut a batch into consecutive rows whose texts start within ``size`` bytes; yield first row and row count."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    return zip(*(part.tolist() for part in runs(starts // size)))
-
-
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut rows that are sorted by ``key`` into batches of about ``size`` bytes that never part a key's rows."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        keys = batch[key].to_numpy()
-        group_starts, _ = runs(keys)
-        steps, _ = runs(group_starts * (4 * batch.nbytes) // (len(batch) * size))
-        for start, length in zip(group_starts[steps], np.diff(group_starts[steps], append=len(batch))):
-            if sum(part.nbytes for part in held) >= size and held[-1][key][-1].as_py() != keys[start]:
-                yield pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(start, length))
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _unused_name(rows: DataFrame, name: str) -> str:
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name

@@ -19,7 +19,8 @@ from clickloom.llm.arrays import (
     sums,
     window_hashes,
 )
-from clickloom.llm.documents import restore, set_aside, with_text_results
+from clickloom.llm.documents import restore, set_aside
+from clickloom.llm.tasks import with_text_results
 from clickloom.llm.texts import NOT_SPACE, Texts, Words
 
 # Characters that markup and spam leave behind.

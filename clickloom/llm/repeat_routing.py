@@ -34,7 +34,7 @@ from clickloom.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from clickloom.llm.documents import slices
+from clickloom.llm.tasks import slices
 
 REQUEST_SCHEMA = "doc long, twin long, start int, end int, cell long, role byte"
 

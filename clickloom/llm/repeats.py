@@ -16,20 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import changes, list_array, merge_owned_spans, offsets_of, owners_of, ranges, true_spans
-from clickloom.llm.documents import (
-    KEY,
-    SLICE_BYTES,
-    SPANS,
-    attach,
-    key_columns,
-    let,
-    slices,
-    text_bytes,
-    whole_groups,
-    without_spans,
-)
+from clickloom.llm.documents import KEY, SPANS, attach, key_columns, let, text_bytes, without_spans
 from clickloom.llm.repeat_routing import INDEXED, ROUTE_AGAIN, STREAMED, Router
 from clickloom.llm.run_length_index import SEPARATOR, RunLengthIndex
+from clickloom.llm.tasks import SLICE_BYTES, slices, whole_groups
 from clickloom.session import ship_library_with_tasks, task_count
 from clickloom.sources.workspace import materialize
 

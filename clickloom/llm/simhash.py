@@ -13,7 +13,8 @@ from xxhash import xxh64_intdigest
 
 from clickloom.functions.quoting import identifier
 from clickloom.llm.arrays import owners_of, ranges, runs
-from clickloom.llm.documents import KEY, SLICE_BYTES, key_columns, whole_groups, with_text_results
+from clickloom.llm.documents import KEY, key_columns
+from clickloom.llm.tasks import SLICE_BYTES, whole_groups, with_text_results
 from clickloom.llm.texts import NOT_SPACE, Texts, Words
 from clickloom.operators.components import EDGE_SCHEMA, as_stars, connected_components
 from clickloom.operators.skew import first_per_key, join_evenly

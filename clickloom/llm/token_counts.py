@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from clickloom.llm.arrays import binary_array, offsets_of, sums
-from clickloom.llm.documents import text_bytes, with_text_results
+from clickloom.llm.documents import text_bytes
+from clickloom.llm.tasks import with_text_results
 
 # What SentencePiece writes for a space.
 _SPACE_MARK = "▁"

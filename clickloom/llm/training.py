@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import offsets_of, runs
-from clickloom.llm.documents import SLICE_BYTES, share, text_bytes, with_text_results
+from clickloom.llm.documents import text_bytes
+from clickloom.llm.tasks import SLICE_BYTES, share, with_text_results
 from clickloom.session import small_table
 from clickloom.sources.workspace import interim_tables
 

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickloom.llm.documents import SLICE_BYTES, slices, text_bytes
+from clickloom.llm.documents import text_bytes
 from clickloom.llm.seekable import FrameReader, write_frames
+from clickloom.llm.tasks import SLICE_BYTES, slices
 from clickloom.operators.skew import join_evenly
 from clickloom.session import ship_library_with_tasks, task_count
 from clickloom.sources.files import arrow_uri, escape_glob

@@ -6,10 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm.arrays import merge_spans, offsets_of, ranges, true_spans
-from clickloom.llm.documents import whole_groups
 from clickloom.llm.fm_index import FMIndex
 from clickloom.llm.run_length_index import RunLengthIndex
 from clickloom.llm.suffixes import RankedBits, suffix_array
+from clickloom.llm.tasks import whole_groups
 from tests.llm.corpus import prose
 
 examples = settings(max_examples=150, deadline=None, database=None)
