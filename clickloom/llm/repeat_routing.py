@@ -34,7 +34,7 @@ from clickloom.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from clickloom.llm.tasks import slices
+from clickloom.llm.tasks import slices, without_repeated_rows
 
 REQUEST_SCHEMA = "doc long, twin long, start int, end int, cell long, role byte"
 
@@ -82,7 +82,7 @@ class Router:
         """
         buckets = tasks * (total_bytes // (tasks * self._windows_per_fragment * self.bucket_fragments) + 1)
         # Both steps depend on the order of their rows, so it is fixed: a task that is run again must act alike.
-        ordered = stretches.sortWithinPartitions("doc", "twin", "start")
+        ordered = stretches.sortWithinPartitions("doc", "twin", "start", F.length("data"))
         parcels = ordered.mapInArrow(partial(self._parcels, buckets=buckets), "bucket int, fragments binary")
         delivered = parcels.repartitionById(tasks, F.col("bucket") % tasks).withColumn("order", F.xxhash64("fragments"))
         return delivered.sortWithinPartitions("bucket", "order").mapInArrow(self._route, REQUEST_SCHEMA)
@@ -93,7 +93,7 @@ class Router:
 
     def _parcels(self, batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
         """Cut text into fragments, and pack those that are bound for one bucket into one row."""
-        for batch in batches:
+        for batch in (without_repeated_rows(batch, "doc", "twin", "start", "data") for batch in batches):
             for start, length in slices(batch["data"], _BATCH_FRAGMENTS * self._windows_per_fragment):
                 fragments = self._spread_heavy_anchors(self._fragments(batch.slice(start, length)))
                 bound_for = (chain_hashes(fragments["anchor"], 0) % np.uint64(buckets)).astype(np.int32)
@@ -135,7 +135,9 @@ class Router:
         fragments = np.zeros(len(starts), _FRAGMENT)
         fragments["anchor"], fragments["start"] = anchors[starts], begin + starts
         fragments["windows"] = np.diff(starts, append=len(anchors))
-        fragments["content"] = np.add.reduceat(window_hashes(substrings, self.window, covered=self.anchor), starts)
+        windows = window_hashes(substrings, self.window, covered=self.anchor)
+        # Where the anchor is the whole window, a fragment holds that one window, however many times.
+        fragments["content"] = windows[starts] if self.anchor == self.window else np.add.reduceat(windows, starts)
         fragments["periodic"] = np.logical_or.reduceat(recurs, starts)
         return fragments
 
@@ -222,12 +224,13 @@ def _loads(unpacked: Iterable[tuple[int, bytes]], size: int) -> Iterator[np.ndar
 
 
 def _split_by_frequency(fragments: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fragments whose anchor occurs at most ``limit`` times, and the others by anchor, content and place."""
+    """The fragments whose anchor occurs at most ``limit`` times, and the distinct others in sorted order."""
     kinds = pa.array(np.ascontiguousarray(fragments["anchor"])).dictionary_encode().indices.to_numpy()
     is_frequent = np.bincount(kinds)[kinds] > limit
     frequent = fragments.compress(is_frequent)
-    order = np.lexsort([frequent[field] for field in ("start", "twin", "doc", "content", "anchor")])
-    return fragments.compress(~is_frequent), frequent.take(order)
+    fields = ("crowded", "start", "twin", "doc", "content", "anchor")
+    ordered = frequent.take(np.lexsort([frequent[field] for field in fields]))
+    return fragments.compress(~is_frequent), ordered.compress(changes(*(ordered[field] for field in fields)))
 
 
 def _requests(fragments: np.ndarray, cells: np.ndarray, role: int) -> pa.RecordBatch:

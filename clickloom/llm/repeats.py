@@ -19,7 +19,7 @@ from clickloom.llm.arrays import changes, list_array, merge_owned_spans, offsets
 from clickloom.llm.documents import KEY, SPANS, attach, key_columns, let, text_bytes, without_spans
 from clickloom.llm.repeat_routing import INDEXED, ROUTE_AGAIN, STREAMED, Router
 from clickloom.llm.run_length_index import SEPARATOR, RunLengthIndex
-from clickloom.llm.tasks import SLICE_BYTES, slices, whole_groups
+from clickloom.llm.tasks import SLICE_BYTES, slices, whole_groups, without_repeated_rows
 from clickloom.session import ship_library_with_tasks, task_count
 from clickloom.sources.workspace import materialize
 
@@ -86,7 +86,8 @@ def _each_request(requested: DataFrame, window: int) -> DataFrame:
 
 def _cut_stretches(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each document's requested stretches out of it, joining those that overlap and have one destination."""
-    for docs in (batch.slice(*rows) for batch in batches for rows in slices(batch["data"], SLICE_BYTES)):
+    once = (without_repeated_rows(batch, *KEY) for batch in batches)
+    for docs in (batch.slice(*rows) for batch in once for rows in slices(batch["data"], SLICE_BYTES)):
         owners = owners_of(docs["requests"].value_lengths().to_numpy())
         starts, ends, cells, roles = (field.to_numpy() for field in docs["requests"].flatten().flatten())
         order = np.lexsort([roles, cells, owners])

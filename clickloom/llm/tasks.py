@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -71,6 +72,12 @@ def slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     return zip(*(part.tolist() for part in runs(starts // size)))
 
 
+def without_repeated_rows(batch: pa.RecordBatch, *names: str) -> pa.RecordBatch:
+    """A batch without the rows that equal the row before them in the named columns, which must have no nulls."""
+    differs = reduce(pc.or_, (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in names))
+    return batch.filter(pa.concat_arrays([pa.array([True]), differs])) if differs.false_count else batch
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut rows that are sorted by ``key`` into batches of about ``size`` bytes that never part a key's rows."""
     held: list[pa.RecordBatch] = []

@@ -52,6 +52,17 @@ def test_texts_spliced_from_a_few_passages(spark, window):
         assert_exact(documents(spark, enumerate(texts)), window, **TIGHT | {"bucket_fragments": 8})
 
 
+def test_a_crowd_of_runs_of_one_byte(spark):
+    assert_exact(documents(spark, [(number, f"{number}{'-' * (100 + number)}") for number in range(30)]), 100, **TIGHT)
+
+
+def test_a_flood_of_one_row_adds_no_requests():
+    text, zeros = prose(0).encode(), np.zeros(500, np.int32)
+    stretches = pa.record_batch({"doc": np.zeros(500, np.int64), "twin": zeros, "start": zeros, "data": [text] * 500})
+    router = Router(100, 32)
+    assert sum(map(len, router._route(router._parcels([stretches] * 3, buckets=1)))) == 0
+
+
 def test_a_match_must_be_full_length_and_within_one_document(spark):
     passage = "".join(f"{number:03d}," for number in range(25))
     texts = [passage[:50], passage[50:], f"<{passage[:99]}>", f"({passage})", f"[{passage}]"]
