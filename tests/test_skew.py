@@ -15,6 +15,7 @@ from clickloom.operators.ordered import scan_in_order, with_position
 from clickloom.operators.ranking import rank_resources
 from clickloom.operators.sequences import frequent_sequences
 from clickloom.operators.skew import find_heavy_groups, join_evenly
+from clickloom.operators.usage import count_tag_pairs
 from clickloom.operators.weighted import Lottery
 from tests.builders import event, frame
 from tests.support import assert_frequencies, assert_same_rows, grouped, rows_of, settings
@@ -135,3 +136,11 @@ def test_a_lottery_spreads_rows_that_all_have_one_context(spark):
         plan = drawn._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"hashpartitioning\(_context#\w+, \d+\)", plan)
         assert largest_task_share(drawn) < 0.2
+
+
+def test_the_pairs_of_a_popular_tag_are_joined_by_many_tasks(spark):
+    events = frame(spark, "app_events", [event(number, tags=["~hub", f"tag{number}"]) for number in range(800)])
+    with settings(spark, ONLY_SHUFFLES):
+        pairs = count_tag_pairs(events)
+        assert largest_task_share(pairs) < 0.2
+        assert pairs.count() == 800
