@@ -6,9 +6,8 @@ from itertools import count
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickloom.delivery.dispatch import deliver
-from clickloom.delivery.outbox import Census, claim
-from clickloom.delivery.sender import Route
+from clickloom.delivery.outbox import Census, Outbox, claim
+from clickloom.delivery.sender import Route, as_requests
 from clickloom.delivery.transport import RUN_HEADER, SENDERS_HEADER, Collector
 from clickloom.functions.logic import is_passing_failure
 from clickloom.operators.ordered import with_position
@@ -111,10 +110,10 @@ def _run_trial(
     """Post the events as one wave. Each is due at a time of its own, so no rounded pause limits the rate."""
     headers = {RUN_HEADER: F.col("trial_no"), SENDERS_HEADER: F.lit(senders)}
     route = Route(due_ms=F.floor(F.col("turn") * 1000 / rate), lead_ms=lead_ms, headers=headers)
-    lane = F.col("turn") % senders
-    receipts = deliver(turns, collector, folder, lane, key=["turn"], route=route, senders=senders, wave_events=size)
+    outbox = Outbox(turns.sparkSession, folder, collector, ["turn"], {"rate": rate, "events": size}, senders, size)
+    outbox.deliver(as_requests(turns, F.col("turn") % senders, route), route, size)
     took_ms = F.greatest(F.max("free_ms") - F.min("sent_ms"), 1000 * F.count("*") / rate)
-    return receipts.agg(
+    return outbox.receipts.read().agg(
         (1000 * F.count("*") / took_ms).alias("achieved_rate"),
         F.count("*").alias("events"),
         F.count_if(is_passing_failure()).alias("failures"),

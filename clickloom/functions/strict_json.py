@@ -23,8 +23,10 @@ READABLE = "_readable"
 # Stores a table and reads it back.
 Keep = Callable[[DataFrame], DataFrame]
 
-# With no more brackets than this, a text cannot be nested too deeply for the JVM's recursive functions.
+# Within these, a text cannot be nested too deeply for the JVM, or have too long a name or number.
 _MAX_BRACKETS = 200
+_MAX_PLAIN_LENGTH = 45_000
+_MAX_PLAIN_DIGITS = 300
 
 _UNESCAPED = r'[^"\\\x00-\x1f]*'
 _ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
@@ -47,16 +49,19 @@ def with_readable(rows: DataFrame, column: str, keep: Keep | None = None) -> Dat
     picks out the few texts which may be such, has Python rewrite them, and stores them with ``keep``. No other
     row ever leaves the JVM.
     """
-    ship_library_with_tasks()
     text = F.col(column)
-    trimmed = F.btrim(text, F.lit(" \t\n\r"))
+    is_huge = (F.length(text) > _MAX_PLAIN_LENGTH) | text.rlike(f"[0-9]{{{_MAX_PLAIN_DIGITS}}}")
+    # Of the refused texts, only one that a laxer parser can list the keys of may be refused for repeating a key.
+    may_be_valid = is_huge | text.rlike(r'\A\s*\{\s*"') & F.isnotnull(F.json_object_keys(text))
     is_deep = F.regexp_count(text, F.lit(r"[\[{]")) > _MAX_BRACKETS
-    is_beyond = F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.isnull(F.try_parse_json(text)) | is_deep)
+    is_beyond = is_deep | F.isnull(F.try_parse_json(text)) & may_be_valid
     is_suspect = F.when(~text.rlike(canonical_event()), is_beyond).eqNullSafe(True)
-    rewritten = rows.where(is_suspect).withColumn(READABLE, in_batches(tame, StringType())(text))
-    mended = keep(rewritten) if keep else materialize(rewritten, "unusual-json")
-    readable = rows.withColumn(READABLE, text)
-    return readable if mended.where(F.isnotnull(READABLE)).isEmpty() else readable.where(~is_suspect).union(mended)
+    readable, suspects = rows.withColumn(READABLE, text), rows.where(is_suspect)
+    if suspects.isEmpty():
+        return readable
+    ship_library_with_tasks()
+    rewritten = suspects.withColumn(READABLE, in_batches(tame, StringType())(text))
+    return readable.where(~is_suspect).union(keep(rewritten) if keep else materialize(rewritten, "unusual-json"))
 
 
 def parse_readable(rows: DataFrame, column: str) -> DataFrame:
