@@ -1,6 +1,7 @@
 """Connected components of a graph that is too large for any one machine."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,20 +15,23 @@ from clickloom.sources.workspace import interim_tables, materialize
 EDGE_SCHEMA = "high bigint, low bigint"
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = 500_000) -> DataFrame:
     """Rewrite edges from ``high`` to ``low`` until every node points straight at the lowest of its component.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014), so the passes needed grow
-    only with the logarithm of a chain's length. Between passes, each task also shortcuts the edges it holds.
+    only with the logarithm of a chain's length. Before each pass, tasks also shortcut the edges they hold,
+    ``edges_at_once`` at a time. They are given about that many, since scattered edges leave little to shortcut.
     """
     ship_library_with_tasks()
     with interim_tables(edges.sparkSession, "edges") as keep:
         while True:
+            stored = keep(edges)
+            packed = stored.coalesce(stored.count() // edges_at_once + 1)
             # Shortcuts depend on row order, so they are written at once: a shuffle could mix two runs of one task.
-            edges = keep(edges.distinct().mapInArrow(_shortcut_batches, EDGE_SCHEMA))
+            edges = keep(packed.mapInArrow(partial(_shortcut, edges_at_once), EDGE_SCHEMA))
             if _forms_stars(edges):
                 return materialize(edges, "components")
-            edges = _small_star(keep(_large_star(edges)))
+            edges = _small_star(keep(_large_star(edges))).distinct()
 
 
 def as_stars(edges: np.ndarray) -> np.ndarray:
@@ -65,7 +69,11 @@ def _forms_stars(edges: DataFrame) -> bool:
     return nodes.where("points and edges > 1").isEmpty()
 
 
-def _shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shortcut(edges_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = np.zeros((2, 0), np.int64)
     for batch in batches:
-        high, low = as_stars(np.stack([column.to_numpy() for column in batch.columns]))
-        yield pa.record_batch({"high": high, "low": low})
+        held = np.hstack([held, [column.to_numpy() for column in batch.columns]])
+        while held.shape[1] >= edges_at_once:
+            yield pa.record_batch(list(as_stars(held[:, :edges_at_once])), ["high", "low"])
+            held = held[:, edges_at_once:]
+    yield pa.record_batch(list(as_stars(held)), ["high", "low"])

@@ -72,8 +72,7 @@ def test_long_chains_and_hubs_end_as_stars(spark):
     links = [*zip(chain, chain[1:]), *((5000, spoke) for spoke in range(2000, 2300)), (-3, -7)]
     edges = spark.createDataFrame([(max(link), min(link)) for link in links], "high bigint, low bigint")
     # Tiny batches leave the tasks nothing to shortcut, so the star steps have to do the work.
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        roots = dict(connected_components(edges).collect())
+    roots = dict(connected_components(edges, edges_at_once=3).collect())
     components = [chain, [*range(2000, 2300), 5000], [-3, -7]]
     assert roots == {node: min(nodes) for nodes in components for node in nodes if node != min(nodes)}
 
@@ -140,7 +139,7 @@ def test_a_lottery_spreads_rows_that_all_have_one_context(spark):
 
 def test_the_pairs_of_a_popular_tag_are_joined_by_many_tasks(spark):
     events = frame(spark, "app_events", [event(number, tags=["~hub", f"tag{number}"]) for number in range(800)])
-    with settings(spark, ONLY_SHUFFLES):
+    with settings(spark, ONLY_SHUFFLES | {"spark.sql.shuffle.partitions": "32"}):
         pairs = count_tag_pairs(events)
         assert largest_task_share(pairs) < 0.2
         assert pairs.count() == 800
