@@ -45,6 +45,7 @@ def with_text_results(
             texts, *others = (column.slice(start, length) for column in columns)
             computed = pa.record_batch(dict(compute(texts.to_pylist(), *others)))
             results.append(computed.select(arrow_schema.names).cast(arrow_schema).to_struct_array())
+        _release_freed_memory()
         return pa.concat_arrays(results)
 
     # Unpacking with a generator keeps a later filter from being pushed down into a second evaluation.
@@ -94,6 +95,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iter
         yield pa.concat_batches(held)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep their peak size while other stages need the room."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     while name in taken:
