@@ -9,7 +9,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import distinct_pairs, list_array, merge_owned_spans, offsets_of, owners_of, ranges, sums
+from clickloom.llm.arrays import (
+    binary_array,
+    distinct_pairs,
+    list_array,
+    merge_owned_spans,
+    offsets_of,
+    owners_of,
+    ranges,
+    sums,
+)
 from clickloom.llm.documents import SPANS, restore, set_aside, text_bytes, without_spans
 from clickloom.llm.fm_index import FMIndex
 from clickloom.llm.tasks import SLICE_BYTES, share, with_text_results
@@ -102,9 +111,14 @@ class _Phrases:
         phrases, self._holders = distinct_pairs(phrases.ravel(), holders)
         self._holder_offsets = np.searchsorted(phrases, np.arange(len(firsts) + 1))
 
+        # One phrase stands in for all that the same items hold, so a passage lists its items once, not once per word.
+        holder_sets = binary_array(self._holders.tobytes(), self._holder_offsets * self._holders.itemsize)
+        kinds = holder_sets.dictionary_encode().indices.to_numpy()
+        self._stand_ins = np.unique(kinds, return_index=True)[1][kinds]
+
     def items_of(self, docs: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """Turn pairs of a document and a phrase into distinct pairs of a document and an item id."""
-        docs, phrases = distinct_pairs(docs, phrases)
+        docs, phrases = distinct_pairs(docs, self._stand_ins[phrases])
         counts = self._holder_offsets[phrases + 1] - self._holder_offsets[phrases]
         holders = self._holders[ranges(self._holder_offsets[phrases], counts)]
         docs, holders = distinct_pairs(np.repeat(docs, counts), holders)
