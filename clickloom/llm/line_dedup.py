@@ -19,7 +19,7 @@ from clickloom.functions.quoting import literal
 from clickloom.llm.documents import KEY, attach, key_columns, let, restore, set_aside, text_or_empty
 from clickloom.operators.skew import join_evenly
 from clickloom.session import task_count
-from clickloom.sources.files import escape_glob, list_paths
+from clickloom.sources.files import escape_glob, list_paths, remember
 from clickloom.sources.workspace import materialize, new_folder
 
 # A line is known by a 128-bit hash of its key, in two halves.
@@ -49,7 +49,8 @@ class LineRuns:
     by hash, which lets Spark merge them and join to them without shuffling them. A run counts once it is
     complete and until a merged run covers it; nothing is deleted, and the folder alone holds all the state.
 
-    :param min_docs: a line is frequent once this many documents have held it. It is not counted further.
+    :param min_docs: a line is frequent once this many documents have held it. It is not counted further, so the
+        folder cannot be opened again with another number.
     """
 
     spark: SparkSession
@@ -57,6 +58,11 @@ class LineRuns:
     min_docs: int = 10
     fanout: int = 3
 
+    def __post_init__(self) -> None:
+        counted_to = remember(self.spark, f"{self.folder}/min_docs.json", lambda: self.min_docs)
+        if counted_to != self.min_docs:
+            raise ValueError(f"the runs in {self.folder} were counted with min_docs={counted_to}; use a new folder")
+
     def live_runs(self) -> list[Run]:
         """The runs that together cover every batch once, oldest first."""
         markers = list_paths(self.spark, f"{escape_glob(self.folder)}/level-*/batches-*/_SUCCESS")
@@ -86,6 +92,16 @@ class LineRuns:
         """The hashes of the lines that at least ``min_docs`` documents have held."""
         return self._merged(self.live_runs()).where(F.col("docs") >= self.min_docs).select(*HASH)
 
+    def clean(self, batch_no: int, docs: DataFrame) -> DataFrame:
+        """Add a batch of new documents, and return its rows without the lines that are frequent by now.
+
+        This suits ``foreachBatch``: a batch that is replayed counts once and comes out the same. Earlier batches
+        keep a line that only later becomes frequent. Odd rows are treated as by :func:`drop_frequent_lines`.
+        """
+        lines = hash_lines(docs)
+        self.add(batch_no, lines)
+        return restore(drop_lines(set_aside(docs, "doc_id", "text"), lines, self.frequent()), text="kept_text")
+
     def _compact(self) -> None:
         while True:
             runs = self.live_runs()

@@ -53,3 +53,33 @@ def test_runs_are_compacted_skip_settled_lines_and_survive_a_restart(spark, tmp_
     assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
     assert runs.frequent().count() == 1
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
+
+
+def test_runs_refuse_another_threshold_than_they_were_counted_to(spark, tmp_path):
+    lines = hash_lines(documents(spark, [(1, "footer"), (2, "footer")]))
+    LineRuns(spark, str(tmp_path), min_docs=2).add(0, lines)
+    with pytest.raises(ValueError, match="min_docs=2"):
+        LineRuns(spark, str(tmp_path), min_docs=3)
+
+
+def test_a_stream_is_cleaned_by_what_its_batches_have_shown_so_far(spark, tmp_path):
+    arrivals = [
+        [(1, "Footer\none"), (2, None)],
+        [(3, "footer\nthree"), (3, "footer\nthree")],
+        [(4, "four\n FOOTER"), (None, "")],
+    ]
+    kept = {}
+
+    def clean(batch, batch_no):
+        runs = LineRuns(batch.sparkSession, str(tmp_path / "runs"), min_docs=3)
+        kept[batch_no] = sorted(row.text for row in runs.clean(batch_no, batch).collect())
+
+    for rows in arrivals:
+        docs = documents(spark, rows, clashing=True)
+        docs.write.mode("append").parquet(str(tmp_path / "inbox"))
+        writer = spark.readStream.schema(docs.schema).parquet(str(tmp_path / "inbox")).writeStream.foreachBatch(clean)
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "offsets")).awaitTermination()
+    expected = {0: ["", "Footer\none"], 1: ["footer\nthree"] * 2, 2: ["", "four"]}
+    assert kept == expected
+    clean(docs, 2)
+    assert kept == expected
