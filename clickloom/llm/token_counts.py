@@ -1,8 +1,13 @@
 """Exact token counts that run a tokenizer's merges only on the words that need them."""
 
+import json
 import os
+import re
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from clickloom.llm.arrays import binary_array, offsets_of, sums
 from clickloom.llm.documents import text_bytes
@@ -22,35 +28,46 @@ _SPACE_MARK = "▁"
 # add_dummy_prefix and remove_extra_whitespaces off, so a model that ends in it takes its input as it is.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
+# The pre-token that stands for any added token. No text can spell it, since UTF-8 never uses this byte.
+_ADDED_TOKEN = b"\xff"
+
 # Each distinct word of a slice is merged once, so larger slices than usual pay.
 _SLICE_BYTES = 8 << 20
 
 
-class WholeTokenCounter:
-    """Counts tokens as a SentencePiece model does, after two things have been proved of its vocabulary.
+class Vocabulary(Protocol):
+    """A tokenizer taken apart into its two steps: cutting texts into pre-tokens, and merging within each."""
+
+    def strings(self) -> list[str]:
+        """Every token, spelled as it would be in a pre-token."""
+
+    def cut(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all texts, and the offsets at which each text's begin, followed by their number."""
+
+    def merge(self, pre_tokens: list[str]) -> list[int]:
+        """How many tokens each pre-token becomes."""
+
+
+class PieceVocabulary:
+    """A SentencePiece model in which no piece has a space after another character.
 
-    First, no piece has a space after another character. No token then crosses the start of a run of spaces, so a
-    normalized text can be cut there into pre-tokens that are encoded alone. Second, every piece is encoded on its
-    own to see whether the merges really arrive at it. A pre-token equal to one of those ``whole_tokens`` counts 1.
+    No token then crosses the start of a run of spaces, so a normalized text can be cut there into pre-tokens that
+    are encoded alone. Other models are refused. The strings of control tokens are ordinary text.
     """
 
     def __init__(self, model: bytes):
         self._normalizer = SentencePieceProcessor(model_proto=model)
         self._merger = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
-        pieces = [piece.replace(_SPACE_MARK, " ") for piece in self._merger.id_to_piece([*range(len(self._merger))])]
+        pieces = self.strings()
         if " " not in pieces or any(" " in piece.lstrip(" ") for piece in pieces):
             raise ValueError("this model's tokens can span several words, so words cannot be counted alone")
-        encodings = self._merger.encode(pieces, num_threads=1)
-        whole = [piece.encode() for piece, tokens in zip(pieces, encodings) if len(tokens) == 1]
-        self.whole_tokens = pa.array(whole, pa.large_binary())
 
-    @classmethod
-    def load(cls, file_name: str, folder: str | None = None) -> "WholeTokenCounter":
-        """Read a ``.model`` file, by default from the folder in ``TOKENIZER_DIR``. Executors do not need the file."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_bytes())
+    def strings(self) -> list[str]:
+        """Every piece, with plain spaces."""
+        return [piece.replace(_SPACE_MARK, " ") for piece in self._merger.id_to_piece([*range(len(self._merger))])]
 
-    def count(self, texts: list[bytes]) -> np.ndarray:
-        """The number of tokens of each UTF-8 text, without begin or end tokens."""
+    def cut(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """Normalize the texts, and cut them before each run of spaces."""
         normalized = [self._normalizer.normalize(text.decode()).replace(_SPACE_MARK, " ").encode() for text in texts]
         data, text_offsets = b"".join(normalized), offsets_of(np.fromiter(map(len, normalized), np.int64))
         is_space = np.frombuffer(data, np.uint8) == ord(" ")
@@ -58,22 +75,101 @@ class WholeTokenCounter:
         is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
+        return binary_array(data, cuts), np.searchsorted(cuts, text_offsets)
+
+    def merge(self, pre_tokens: list[str]) -> list[int]:
+        """Encode each pre-token without normalizing it again."""
+        return [*map(len, self._merger.encode(pre_tokens, num_threads=1))]
+
+
+class JsonVocabulary:
+    """A tokenizer file of the ``tokenizers`` library, whose own normalizer and pre-tokenizer cut the texts.
 
-        pre_tokens = binary_array(data, cuts).dictionary_encode()
-        to_merge = ~pc.is_in(pre_tokens.dictionary, self.whole_tokens).to_numpy(zero_copy_only=False)
+    The string of an added token is that one token, as it is to the library. Files under which a pre-token's count
+    depends on chance or on its surroundings are refused.
+    """
+
+    def __init__(self, content: bytes):
+        spec = json.loads(content)
+        added = spec["added_tokens"]
+        conditions = ["single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else [])]
+        if any(token[condition] for token in added for condition in conditions):
+            raise ValueError("this tokenizer's added tokens are not found by their strings alone")
+        if spec["model"].get("dropout") or "Metaspace" in json.dumps(spec["pre_tokenizer"]):
+            raise ValueError("this tokenizer does not encode a word alike wherever it stands")
+        self._tokenizer = Tokenizer.from_buffer(content)
+        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
+        self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+
+    def strings(self) -> list[str]:
+        """Every token of the model, without the mark that it may put on the end of a word."""
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        return sorted({token.removesuffix(word_end) for token in self._tokenizer.get_vocab(with_added_tokens=False)})
+
+    def cut(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """Take out the added tokens, then normalize and pre-tokenize what lies between them."""
+        per_text = [[*self._pre_tokens(text.decode())] for text in texts]
+        offsets = offsets_of(np.fromiter(map(len, per_text), np.int64))
+        return pa.array(chain.from_iterable(per_text), pa.large_binary()), offsets
+
+    def merge(self, pre_tokens: list[str]) -> list[int]:
+        """Run the model alone on each pre-token."""
+        return [*map(len, map(self._tokenizer.model.tokenize, pre_tokens))]
+
+    def _pre_tokens(self, text: str) -> Iterator[bytes]:
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        stretches = self._added.split(text)
+        yield from [_ADDED_TOKEN] * (len(stretches) - 1)
+        for stretch in filter(None, stretches):
+            normalized = stretch if normalizer is None else normalizer.normalize_str(stretch)
+            if pre_tokenizer is None:
+                yield normalized.encode()
+            else:
+                yield from (word.encode() for word, _ in pre_tokenizer.pre_tokenize_str(normalized))
+
+
+_VOCABULARIES = {".model": PieceVocabulary, ".json": JsonVocabulary}
+
+
+class WholeTokenCounter:
+    """Counts tokens exactly as a tokenizer does, while most pre-tokens skip its merges.
+
+    Every string of the vocabulary is first encoded on its own, to prove whether the merges really arrive at it.
+    A pre-token equal to one of those ``whole_tokens`` counts 1, and only the others are merged.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        strings = vocabulary.strings()
+        whole = [string.encode() for string, tokens in zip(strings, vocabulary.merge(strings)) if tokens == 1]
+        self.whole_tokens = pa.array([*whole, _ADDED_TOKEN], pa.large_binary())
+
+    @classmethod
+    def load(cls, file_name: str, folder: str | None = None) -> "WholeTokenCounter":
+        """Read a ``.model`` or ``.json`` file, by default from ``TOKENIZER_DIR``. Executors do not need the file."""
+        path = Path(folder or os.environ["TOKENIZER_DIR"], file_name)
+        if path.suffix not in _VOCABULARIES:
+            raise ValueError(f"a tokenizer file must end in {' or '.join(_VOCABULARIES)}")
+        return cls(_VOCABULARIES[path.suffix](path.read_bytes()))
+
+    def count(self, texts: list[bytes]) -> np.ndarray:
+        """The number of tokens of each UTF-8 text, without begin or end tokens, truncation or padding."""
+        pre_tokens, offsets = self._vocabulary.cut(texts)
+        coded = pre_tokens.dictionary_encode()
+        to_merge = ~pc.is_in(coded.dictionary, self.whole_tokens).to_numpy(zero_copy_only=False)
         counts = np.ones(len(to_merge), np.int64)
         if to_merge.any():
-            rest = pre_tokens.dictionary.filter(to_merge).cast(pa.large_string()).to_numpy(zero_copy_only=False)
-            counts[to_merge] = [*map(len, self._merger.encode(rest.tolist(), num_threads=1))]
-        return sums(counts[pre_tokens.indices.to_numpy()], np.searchsorted(cuts, text_offsets))
+            rest = coded.dictionary.filter(to_merge).cast(pa.large_string()).to_numpy(zero_copy_only=False)
+            counts[to_merge] = self._vocabulary.merge(rest.tolist())
+        return sums(counts[coded.indices.to_numpy()], offsets)
 
 
 def with_token_counts(docs: DataFrame, counter: WholeTokenCounter) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` for each whole text, however long.
 
-    The strings of control tokens in a text are ordinary text, as they are to SentencePiece. A null or empty text
-    has no tokens. Every row is counted alone, so ids may be null or repeated. Input columns named like a result
-    are replaced, and an empty table stays empty.
+    The strings of special tokens in a text count as the tokenizer's library has them by default. A null or empty
+    text has no tokens. Every row is counted alone, so ids may be null or repeated. Input columns named like a
+    result are replaced, and an empty table stays empty.
     """
     sized = docs.withColumn("n_bytes", F.length(text_bytes()).cast("long"))
     return with_text_results(sized, partial(_count, counter), "n_tokens long", slice_bytes=_SLICE_BYTES)

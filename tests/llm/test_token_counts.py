@@ -1,19 +1,25 @@
 """The shortcut counts exactly what the tokenizer does."""
 
+import json
 import os
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from clickloom.llm.jobs import token_counts
-from clickloom.llm.token_counts import WholeTokenCounter, with_token_counts
+from clickloom.llm.token_counts import JsonVocabulary, WholeTokenCounter, with_token_counts
 from tests.llm.corpus import documents, odd_rows, stored_rows
 from tests.support import rows_of
 
 MODEL = "piece_bpe_32k.model"
 AWKWARD = [" ", "  ", " " * 17, "\n", "\t", "▁", "<s>", "</s>", "<unk>", "<0x41>", "the", "ing", "é", "😀", "\x00", "12"]
+JSON_FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
+AWKWARD_FOR_JSON = [*AWKWARD, "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "</w>", "'s", "ÿ", "İ", "Σ"]
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +32,13 @@ def tokenizer():
     return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
 
 
+@pytest.fixture(scope="module", params=JSON_FILES)
+def json_counters(request):
+    """The shortcut for a tokenizer file, and the library's own count of a text."""
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
+    return WholeTokenCounter.load(request.param), lambda text: len(library.encode(text, add_special_tokens=False))
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4)).map("".join), min_size=1))
 def test_counts_equal_the_tokenizers(counter, tokenizer, texts):
@@ -61,3 +74,37 @@ def test_the_stored_corpus(spark, data_dir, tokenizer):
     counted = rows_of(token_counts(spark, data_dir))
     assert {row["doc_id"]: row["n_tokens"] for row in counted} == expected
     assert all(row["over_limit"] == (row["n_tokens"] > 4096) for row in counted)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(texts=st.lists(st.lists(st.sampled_from(AWKWARD_FOR_JSON) | st.text(max_size=4)).map("".join), min_size=1))
+def test_counts_equal_those_of_a_json_tokenizer(json_counters, texts):
+    counter, plain_count = json_counters
+    assert counter.count([text.encode() for text in texts]).tolist() == list(map(plain_count, texts))
+
+
+def test_odd_rows_with_a_json_tokenizer(spark, json_counters):
+    counter, plain_count = json_counters
+    counted = rows_of(with_token_counts(documents(spark, odd_rows(), clashing=True), counter))
+    assert len(counted) == len(odd_rows())
+    assert [row["n_tokens"] for row in counted] == [plain_count(row["text"] or "") for row in counted]
+
+
+def test_a_token_that_the_merges_pass_by_is_not_whole():
+    vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
+    content = Tokenizer(BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")])).to_str().encode()
+    assert WholeTokenCounter(JsonVocabulary(content)).count([b"abc", b"ab", b""]).tolist() == [2, 1, 0]
+
+
+def test_tokenizers_that_the_shortcut_cannot_count_exactly_are_refused():
+    spec = json.loads(Path(os.environ["TOKENIZER_DIR"], JSON_FILES[0]).read_bytes())
+    changes = [
+        {"added_tokens": [spec["added_tokens"][0] | {"lstrip": True}]},
+        {"model": spec["model"] | {"dropout": 0.1}},
+        {"pre_tokenizer": {"type": "Metaspace", "replacement": "▁", "prepend_scheme": "first"}},
+    ]
+    for change in changes:
+        with pytest.raises(ValueError, match="this tokenizer"):
+            JsonVocabulary(json.dumps(spec | change).encode())
+    with pytest.raises(ValueError, match="must end in"):
+        WholeTokenCounter.load("byte_bpe_50k.tiktoken")
