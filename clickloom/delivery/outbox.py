@@ -37,8 +37,9 @@ class Census(NamedTuple):
 
     @classmethod
     def of(cls, table: DataFrame) -> "Census":
-        """Take the census in one scan without a shuffle. Spark cannot hash maps, so they are left out."""
-        hashed = F.xxhash64(*(identifier(name) for name, kind in table.dtypes if "map<" not in kind))
+        """Take the census in one scan without a shuffle. Spark cannot hash maps, so they go by their JSON."""
+        columns = ((F.col(identifier(name)), "map<" in kind) for name, kind in table.dtypes)
+        hashed = F.xxhash64(*(F.to_json(column) if has_map else column for column, has_map in columns))
         return cls(*table.agg(F.count("*"), F.sum(hashed.cast("decimal(38, 0)")).cast("string")).first())
 
 

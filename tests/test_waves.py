@@ -11,6 +11,7 @@ from itertools import accumulate, pairwise
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from clickloom.delivery import capacity, dispatch, pacing, progress
 from clickloom.delivery.dry_run import AcceptingTransport, EchoTransport, dry_run_collector
@@ -174,3 +175,13 @@ def test_progress_is_read_several_times_while_sending_goes_on(spark, request, ta
     total = sum(map(len, runs.values()))
     assert (len(readings), attempted[len(attempted)]) == (len(attempted) * len(runs), total)
     assert all(0 < attempted[number] - attempted[number - 1] <= -(-total // 3) for number in attempted)
+
+
+def test_a_folder_is_refused_for_bodies_that_differ_only_inside_a_map(spark, tmp_path):
+    def with_colour(colour):
+        extras = F.create_map(F.lit("colour"), F.lit(colour))
+        return numbered_events(spark, 2).withColumn("body", F.col("body").withField("extras", extras))
+
+    assert dispatch.deliver(with_colour("red"), dry_run_collector(), str(tmp_path)).count() == 2
+    with pytest.raises(ValueError, match="differs in events"):
+        dispatch.deliver(with_colour("blue"), dry_run_collector(), str(tmp_path))
