@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from clickloom.functions.logic import evaluated_once, in_batches
-from clickloom.functions.quoting import identifier
 from clickloom.functions.unbounded_json import tame
 from clickloom.schema import EVENT_TYPE
 from clickloom.session import ship_library_with_tasks
@@ -28,6 +27,10 @@ _MAX_BRACKETS = 200
 _MAX_PLAIN_LENGTH = 45_000
 _MAX_PLAIN_DIGITS = 300
 
+# The JVM's parser refuses a longer string, and only ``from_json`` can be told to take one.
+_MAX_STRING_LENGTH = 20_000_000
+STANDARD_JSON = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _UNESCAPED = r'[^"\\\x00-\x1f]*'
 _ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
 _SCALAR_PATTERNS = {
@@ -66,10 +69,12 @@ def with_readable(rows: DataFrame, column: str, keep: Keep | None = None) -> Dat
 
 def parse_readable(rows: DataFrame, column: str) -> DataFrame:
     """Like :func:`with_document`, for text that :func:`with_readable` has been over."""
-    text = identifier(column)
     # The parser stops after one value. So the text is put in an array, followed by its own hash: that hash
     # comes out as the second element only if nothing trails the first.
-    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    pair = F.concat(F.lit("["), column, F.lit(","), F.xxhash64(column), F.lit("]"))
+    with_long_strings = F.from_json(F.concat(F.lit("["), pair, F.lit("]")), "array<variant>", STANDARD_JSON)
+    is_long = F.octet_length(column) > _MAX_STRING_LENGTH
+    sealed = F.when(is_long, F.get(with_long_strings, 0)).otherwise(F.try_parse_json(pair))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == F.xxhash64(column)
     is_object = F.col(column).rlike(r"\A[ \t\n\r]*\{")
     document = F.when(is_whole & is_object, F.variant_get("_sealed", "$[0]", "variant"))

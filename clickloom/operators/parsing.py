@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from clickloom.functions.logic import evaluated_once, in_batches
-from clickloom.functions.strict_json import DOCUMENT, READABLE, canonical_event, kind_at, parse_readable, with_readable
+from clickloom.functions.strict_json import (
+    DOCUMENT,
+    READABLE,
+    STANDARD_JSON,
+    canonical_event,
+    kind_at,
+    parse_readable,
+    with_readable,
+)
 from clickloom.functions.unbounded_json import Number, load_object
 from clickloom.schema import EVENT_TYPE, INTEGER, LEAVES, PATH_OF, REAL, STRUCT_PATHS, TEXT, TEXT_LIST
 from clickloom.session import ship_library_with_tasks
@@ -74,7 +82,7 @@ def _with_typed_body(lines: DataFrame, column: str) -> DataFrame:
     """Add ``body``, null unless the text is one JSON object, and ``mistyped``: whether a value did not fit it."""
     parsed = _with_document_unless(with_readable(lines, column), is_usual=F.col(column).rlike(_CANONICAL_EVENT))
     cast = F.try_variant_get(DOCUMENT, "$", EVENT_TYPE.simpleString())
-    body = F.when(F.col("is_usual"), F.from_json(column, EVENT_TYPE)).otherwise(cast)
+    body = F.when(F.col("is_usual"), F.from_json(column, EVENT_TYPE, STANDARD_JSON)).otherwise(cast)
     lost_structs = [f"body.{path} is null and {kind_at(path)} != 'VOID'" for path in STRUCT_PATHS]
     converted_leaves = [f"not {kind_at(leaf.path)} {_FITTING_KINDS[leaf.data_type]}" for leaf in LEAVES]
     mistyped = F.expr(f"exists(array({', '.join(lost_structs + converted_leaves)}), wrong -> wrong is true)")

@@ -16,9 +16,8 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in a time zone that is not a whole number of hours from UTC, which no result may show."""
-    session = start_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
-    )
+    sizes = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
+    session = start_session("local[*]", sizes | {"spark.sql.session.timeZone": "America/St_Johns"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,6 +4,8 @@ import ast
 import json
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
@@ -168,6 +170,21 @@ def test_valid_json_beyond_the_jvm_parsers_limits_is_still_json(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_string_beyond_the_jvm_parsers_limit_is_read_whole(spark, tmp_path):
+    length = 20_000_001
+    outcomes = {
+        json.dumps(body(description="LONG")): ("ok", length),
+        f'{{{WITH_ID}, "payload": {{"description": "LONG"}}}}': ("ok", length),
+        f'{{{WITH_ID}, "appInfo": "LONG"}}': ("mistyped", None),
+        f'{{{WITH_ID}}}], [{{{WITH_ID}, "unknown": "LONG"}}': ("malformed", None),
+    }
+    for number, (text, outcome) in enumerate(outcomes.items()):
+        path = str(tmp_path / f"{number}.parquet")
+        pq.write_table(pa.table({"raw_text": [text.replace("LONG", "x" * length)]}), path)
+        parsed = parse_json_events(spark.read.parquet(path))
+        assert parsed.selectExpr("verdict", "length(body.payload.description)").collect() == [outcome]
+
+
 def test_shapes_include_keys_beyond_the_jvm_parsers_limits(spark):
     rows = rows_of(json_shapes(lines_of(spark, [f"{{{member}}}" for member in (DEEP_OBJECTS, LONG_NUMBER, LONG_NAME)])))
     expected = {"/k" * depth: "object" for depth in range(1, 1_101)}
