@@ -1,39 +1,102 @@
-"""Walking a Markov chain of bounded size for any number of steps, which joins could only do one step at a time."""
+"""Walking a Markov chain of any size for any number of steps.
+
+The chain is a table, and each step is drawn from it by a join. Joins can only take one step at a time, so a chain
+that Spark would broadcast to them anyway is handed to the tasks whole instead. Both ways take the very same steps.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.skew import fits_broadcast, join_evenly
+from clickloom.operators.weighted import Lottery
 from clickloom.session import ship_library_with_tasks
+from clickloom.sources.files import escape_glob
+from clickloom.sources.workspace import interim_tables, materialize, new_folder
 
-# The state in which every walk starts, and to which it returns from a state that has no move.
+# The state in which every walk starts, and to which it returns from a state that was never seen to be left.
 ENTRY = 0
 
+# Walks are stored leg by leg, which bounds the size of a row and of a plan. A leg goes on where the last one ended.
+_HELD_LEG_STEPS, _JOINED_LEG_STEPS = 1024, 8
+
+# ``onward`` is the state from which the next move is drawn.
+_MOVE = ("source", "target", "onward")
+_PATH = "array<struct<source: bigint, target: bigint, onward: bigint>>"
+
+# Adds the ``_path`` that starts at ``source`` and has a move for each of the ``_lucks``, given the most there are.
+_LegWalker = Callable[[DataFrame, int], DataFrame]
 
-def walk_moves(moves: DataFrame, luck: Column, max_moves: int) -> Column:
-    """The ``move_no`` taken for each of the random numbers in the array ``luck``, one after the other.
 
-    ``moves`` has ``move_no``, the states ``source`` and ``target``, and a ``count``. Its ``max_moves`` most
-    frequent rows make up the chain, which travels with the tasks.
+def walk_chain(walks: DataFrame, count: str, name: str, moves: DataFrame, bits: str) -> DataFrame:
+    """Take as many steps for each row as column ``count`` says, picked by the SQL expression ``bits``.
+
+    ``moves`` has the states ``source`` and ``target`` and a ``count``; rows of the same pair add up. Each step is a
+    row with its ``source``, its ``target`` and its number from 0 in column ``name``.
     """
+    spark, chain = walks.sparkSession, _pairs(moves)
+    is_held = fits_broadcast(chain)
+    walk_leg, leg_steps = (_in_tasks(chain), _HELD_LEG_STEPS) if is_held else (_by_joins(chain), _JOINED_LEG_STEPS)
+    numbers = f"sequence(_first, least(_first + {leg_steps}, {count}) - 1)"
+    lucks = F.expr(f"transform({numbers}, _step -> xxhash64({bits}, _step))")
+    folder = new_folder(spark, "legs")
+    with interim_tables(spark, "walks") as keep:
+        going = keep(walks).withColumn("source", F.lit(ENTRY).cast("long"))
+        longest = going.agg(F.greatest(F.max(count), F.lit(1))).first()[0]
+        for first in range(0, longest, leg_steps):
+            due = going.where(F.col(count) > first).withColumn("_first", F.lit(first).cast("long"))
+            walked = walk_leg(due.withColumn("_lucks", lucks), min(leg_steps, longest - first))
+            leg = walked.select(*walks.columns, "_first", "_path")
+            leg.write.parquet(f"{folder}/{first}")
+            stored = spark.read.schema(leg.schema).parquet(escape_glob(f"{folder}/{first}"))
+            going = stored.select(*walks.columns, F.element_at("_path", -1)["onward"].alias("source"))
+    legs = spark.read.schema(leg.schema).parquet(f"{escape_glob(folder)}/*")
+    steps = legs.select(*walks.columns, "_first", F.posexplode("_path").alias("_place", "_move"))
+    return steps.select(*walks.columns, F.expr("_first + _place").alias(name), "_move.source", "_move.target")
+
+
+def _pairs(moves: DataFrame) -> DataFrame:
+    """One row per ``source`` and ``target``, with its ``count`` and the state ``onward``."""
+    pairs = moves.groupBy("source", "target").agg(F.sum("count").alias("count"))
+    left = moves.selectExpr("source as target", "source as onward").distinct()
+    linked = join_evenly(pairs, left, ["target"], spread_by=["source"], how="left", sized_by=moves)
+    return materialize(linked.withColumn("onward", F.coalesce("onward", F.lit(ENTRY))), "chain")
+
+
+def _by_joins(chain: DataFrame) -> _LegWalker:
+    lottery = Lottery(chain, given=["source"], outcome=["target", "onward"], weight="count")
+
+    def walk_leg(due: DataFrame, steps: int) -> DataFrame:
+        walked = due.withColumn("_path", F.array().cast(_PATH))
+        moved = {"_path": F.array_append("_path", F.struct(*_MOVE)), "source": F.col("onward")}
+        for step in range(steps):
+            # A walk that has ended draws on with the others, which keeps the plan one chain.
+            drawn = lottery.draw(walked, f"_lucks[{step} % size(_lucks)]")
+            walked = drawn.withColumns(moved).drop("target", "onward")
+        return walked.withColumn("_path", F.slice("_path", 1, F.size("_lucks")))
+
+    return walk_leg
+
+
+def _in_tasks(chain: DataFrame) -> _LegWalker:
     ship_library_with_tasks()
-    frequent = moves.orderBy(F.col("source") != ENTRY, F.desc("count"), "move_no").limit(max_moves)
-    chain = frequent.select("source", "move_no", "target", "count").toArrow()
-    chain = chain.sort_by([("source", "ascending"), ("move_no", "ascending")])
-    sources, numbers, targets, counts = (column.to_numpy() for column in chain.columns)
+    whole = chain.select(*_MOVE, "count").toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
+    sources, targets, onward, counts = (column.to_numpy() for column in whole.columns)
     tickets = np.append(0, np.cumsum(counts))
-    targets = np.where(np.isin(targets, sources), targets, ENTRY)
 
-    @F.arrow_udf("array<bigint>")
-    def walk(lucks: pa.Array) -> pa.Array:
+    @F.arrow_udf(_PATH)
+    def walk(starts: pa.Array, lucks: pa.Array) -> pa.Array:
         lengths, draws = lucks.value_lengths().to_numpy(), lucks.flatten().to_numpy()
         offsets, taken = np.append(0, np.cumsum(lengths)), np.zeros(len(draws), np.int64)
         for step in range(lengths.max(initial=0)):
             places = offsets[:-1][lengths > step] + step
-            states = targets[taken[places - 1]] if step else np.full(len(places), ENTRY)
+            states = onward[taken[places - 1]] if step else starts.to_numpy()
             first, stop = (tickets[np.searchsorted(sources, states, side)] for side in ("left", "right"))
             taken[places] = np.searchsorted(tickets, first + draws[places] % (stop - first), "right") - 1
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers[taken])
+        path = pa.StructArray.from_arrays([sources[taken], targets[taken], onward[taken]], _MOVE)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), path)
 
-    return walk(luck)
+    return lambda due, _: due.withColumn("_path", walk("source", "_lucks"))

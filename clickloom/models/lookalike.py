@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from clickloom.functions.draws import DEFAULT_SEED, Chance, Choice, Integer, Real, derive, row_bits
 from clickloom.functions.nesting import wire_json
 from clickloom.functions.times import HOUR
-from clickloom.models.chain import ENTRY, walk_moves
+from clickloom.models.chain import ENTRY, walk_chain
 from clickloom.operators.columns import with_draws
 from clickloom.operators.expand import fan_out
 from clickloom.operators.generate import EVENT_KEYS
 from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.sessions import END, SCREEN, SESSION, SESSION_ORDER, START, session_steps
 from clickloom.operators.shape import distinct_fields, flat_mapping, nest
-from clickloom.operators.skew import join_evenly
 from clickloom.operators.weighted import Lottery
 from clickloom.schema import LEAVES, PATH_OF
 from clickloom.sources.stored import StoredTable, store
@@ -97,7 +96,6 @@ def learn_traffic(events: DataFrame, folder: str) -> TrafficModel:
         steps = keep(scan_in_order(session_steps(events, SCREEN, _PREVIOUS), SESSION, SESSION_ORDER, previous=behind))
         source = F.when(F.isnull("start_before"), ENTRY).otherwise(F.xxhash64("screen_before")).alias("source")
         moves = steps.groupBy(source, F.xxhash64(SCREEN).alias("target"), SCREEN, _PREVIOUS).count()
-        moves = moves.withColumn("move_no", F.expr(row_bits(0, ["source", SCREEN, _PREVIOUS])))
         histograms = reduce(DataFrame.union, map(_histograms, _numbers(events, steps)))
         return TrafficModel(frequencies, store(histograms, f"{folder}/histograms"), store(moves, f"{folder}/moves"))
 
@@ -107,13 +105,8 @@ def load_traffic_model(spark: SparkSession, folder: str) -> TrafficModel:
     return TrafficModel(*(StoredTable(spark, f"{folder}/{name}").read() for name in TrafficModel._fields))
 
 
-def synthesize_lookalikes(
-    users: DataFrame, model: TrafficModel, seed: int = DEFAULT_SEED, max_moves: int = 1_000_000
-) -> DataFrame:
-    """Sessions of whole events for every ``user_no``, over the recorded days: the event keys and a ``body``.
-
-    Sessions move between screens by the model's ``max_moves`` most frequent moves, which every task holds.
-    """
+def synthesize_lookalikes(users: DataFrame, model: TrafficModel, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Sessions of whole events for every ``user_no``, over the recorded days: the event keys and a ``body``."""
     lottery = Lottery(model.frequencies, given=["factor", "context"], outcome=["outcome"], weight="count")
     histograms = {name: (null_share, quantiles) for name, null_share, quantiles in model.histograms.collect()}
 
@@ -143,7 +136,7 @@ def synthesize_lookalikes(
     sessions = with_numbers(sessions, _SESSION, "steps", "first_start", "updated")
     sessions = with_draws(sessions, recipes_for("session_id") | {"_shift": Integer(-HOUR, HOUR)}, _SESSION, seed)
     mean_gap = sum(histograms.get("gap", (1, None))[1] or [0]) / _QUANTILES
-    steps = _walk(sessions, model.moves, max_moves, number("gap", "_step_luck"), round(mean_gap), seed)
+    steps = _walk(sessions, model.moves, number("gap", "_step_luck"), round(mean_gap), seed)
     steps = with_factors(with_numbers(steps, EVENT_KEYS, "dwell", "rating"), STEP_FACTORS)
 
     finished = {
@@ -179,18 +172,21 @@ def _histograms(numbers: DataFrame) -> DataFrame:
     return values.groupBy("name").agg(null_share, F.percentile_approx("value", middles).alias("quantiles"))
 
 
-def _walk(sessions: DataFrame, moves: DataFrame, max_moves: int, gap: str, mean_gap: int, seed: int) -> DataFrame:
+def _walk(sessions: DataFrame, moves: DataFrame, gap: str, mean_gap: int, seed: int) -> DataFrame:
     """A row for each step of each session, with its screens, its ``nav_no`` and the seconds ``elapsed`` before it."""
     legs = fan_out(sessions.withColumn("legs", F.ceil(F.col("steps") / _LEG_STEPS)), "legs", "leg_no", _SESSION)
     first = f"leg_no * {_LEG_STEPS}"
     numbers = f"sequence({first}, least({first} + {_LEG_STEPS}, steps) - 1)"
     luck = F.expr(f"transform({numbers}, _step -> xxhash64({row_bits(seed, _SESSION)}, _step))")
     timed = legs.withColumn("luck", luck).withColumn("gaps", F.expr(f"transform(luck, _step_luck -> {gap})"))
-    walked = timed.select("*", F.posexplode(walk_moves(moves, F.col("luck"), max_moves)).alias("place", "move_no"))
+    bits = row_bits(seed, [*_SESSION, "leg_no"])
+    walked = walk_chain(timed.withColumn("length", F.size("luck")), "length", "place", moves, bits)
     steps = walked.selectExpr(
         *sessions.columns,
-        "move_no",
+        "source",
+        "target",
         f"{first} + place as nav_no",
         f"aggregate(slice(gaps, 1, place), {first} * {mean_gap}, (total, gap) -> total + gap) as elapsed",
     )
-    return join_evenly(steps, moves.select("move_no", SCREEN, _PREVIOUS), ["move_no"], spread_by=EVENT_KEYS)
+    names = Lottery(moves, given=["source", "target"], outcome=[SCREEN, _PREVIOUS], weight="count")
+    return names.draw(steps, derive(row_bits(seed, EVENT_KEYS), _PREVIOUS))

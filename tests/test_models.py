@@ -7,14 +7,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.models import lookalike
 from clickloom.models.anomalies import score_sessions
+from clickloom.models.chain import ENTRY, walk_chain
 from clickloom.plans import learning
 from clickloom.plans.shared import ATTEMPTS, EVENTS, IN_SESSION, STEPS
 from clickloom.schema import INTEGER, LEAVES, REAL
 from tests.builders import event, flattened, frame, receipt, run, write_tables
-from tests.support import assert_frequencies, assert_same_rows, grouped, query, rows_of
+from tests.support import assert_frequencies, assert_same_rows, grouped, query, rows_of, settings
 
 FEBRUARY = 31 * 86400
 
@@ -228,3 +230,33 @@ def test_a_stored_traffic_model_serves_any_number_of_users(spark, tmp_path):
         steps = [flattened(row["body"]) for row in rows]
         assert [step["current_screen_name"] for step in steps] == list("abc")
         assert [step["screen_start_time"] - steps[0]["screen_start_time"] for step in steps] == [0, 30, 60]
+
+
+def test_the_rarest_of_over_a_million_moves_keep_their_share(spark, tmp_path):
+    recorded = [event(1, 1, current_screen_name="common"), event(2, 2, current_screen_name="rare")]
+    model = lookalike.learn_traffic(frame(spark, "app_events", recorded), str(tmp_path))
+    moves = spark.range(1_200_000).selectExpr(
+        f"bigint({ENTRY}) as source",
+        "if(id < 1000000, 'common', 'rare') as current_screen_name",
+        "string(id) as previous_screen_name",
+        "if(id < 1000000, 2L, 1L) as count",
+    )
+    model = model._replace(moves=moves.withColumn("target", F.xxhash64("current_screen_name")))
+    made = rows_of(lookalike.synthesize_lookalikes(spark.range(2200).toDF("user_no"), model))
+    assert len(made) == 2200
+    screens = [flattened(row["body"])["current_screen_name"] for row in made]
+    assert_frequencies(screens, {"common": 10 / 11, "rare": 1 / 11})
+
+
+def test_a_chain_too_large_to_broadcast_is_walked_the_same_way(spark):
+    seen = [(ENTRY, 1, 3), (ENTRY, -2, 1), (1, -2, 2), (1, -2, 3), (1, 1, 2), (-2, 1, 4), (-2, 3, 1)]
+    moves = spark.createDataFrame(seen, "source long, target long, count long")
+    walks = spark.range(60).selectExpr("id", "id % 11 as steps")
+    held = rows_of(walk_chain(walks, "steps", "step_no", moves, "xxhash64(id)").orderBy("step_no"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(rows_of(walk_chain(walks, "steps", "step_no", moves, "xxhash64(id)")), held)
+    assert {(row["source"], row["target"]) for row in held} == {move[:2] for move in seen}
+    for steps in grouped(held, "id").values():
+        assert [row["step_no"] for row in steps] == list(range(steps[0]["steps"]))
+        reached = [ENTRY if row["target"] == 3 else row["target"] for row in steps]
+        assert [row["source"] for row in steps] == [ENTRY, *reached[:-1]]
