@@ -1,9 +1,9 @@
 """Learning what recorded traffic looks like, and synthesizing any amount of traffic that resembles it.
 
 The model has three parts, and none has a row per event or per session. Leaves that vary together form factors,
-learned as plain frequencies given an earlier leaf. Counts, times and ratings are histograms of equal depth. The
-order of screens is a Markov chain. Session, navigation and event ids, MAC addresses and positions within a degree
-are not learned but drawn afresh.
+learned as plain frequencies given an earlier leaf; so are a user's sessions and a session's steps counted. Times and
+ratings are histograms. The order of screens is a Markov chain. Session, navigation and event ids, MAC addresses and
+positions within a degree are not learned but drawn afresh.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.draws import DEFAULT_SEED, Chance, Choice, Integer, Real, derive, row_bits
+from clickloom.functions.draws import DEFAULT_SEED, Chance, Integer, Real, derive, row_bits
 from clickloom.functions.nesting import wire_json
 from clickloom.functions.times import HOUR
 from clickloom.models.chain import ENTRY, walk_chain
+from clickloom.models.histograms import Histogram, count_values, learn_histograms
 from clickloom.operators.columns import with_draws
 from clickloom.operators.expand import fan_out
 from clickloom.operators.generate import EVENT_KEYS
@@ -33,7 +34,6 @@ _USER, _SESSION = EVENT_KEYS[:1], EVENT_KEYS[:2]
 _PREVIOUS = "previous_screen_name"
 _TYPES = {leaf.name: leaf.data_type.simpleString() for leaf in LEAVES}
 
-_QUANTILES = 200
 # Numbers that are drawn at the same rank as another: the later a session, the later its device was last updated.
 _MOVES_WITH = {"updated": "first_start"}
 # A longer session is walked in legs of this many steps, each from the chain's entry, so no walk is one task's work.
@@ -66,6 +66,9 @@ CLIENT_FACTORS = (
     Factor("device", _USER, [], ["device_model", "manufacturer", "system_name", "system_version"]),
     Factor("place", _USER, [], ["media_language", "latitude", "longitude"]),
 )
+# How much traffic there is. A few huge users or sessions can hold much of it, so every recorded size is kept.
+USER_SIZE = Factor("sessions", _USER, [], ["sessions"])
+SESSION_SIZE = Factor("steps", _SESSION, [], ["steps"])
 # The wide text of a resource is drawn last, so that it passes through no other join.
 _KIND = ["payload_type", "category"]
 STEP_FACTORS = (
@@ -89,14 +92,19 @@ def learn_traffic(events: DataFrame, folder: str) -> TrafficModel:
     recorded = distinct_fields(events, SCREEN, *(name for factor in factors for name in factor.values))
     in_cells = recorded.withColumns({name: F.floor(name).cast("double") for name in ("latitude", "longitude")})
     observations = in_cells.select(F.inline(F.array(*(factor.observation for factor in factors))))
-    frequencies = store(observations.groupBy("factor", "context", "outcome").count(), f"{folder}/frequencies")
 
     with interim_tables(events.sparkSession, "lookalike") as keep:
         behind = {"screen_before": SCREEN, "start_before": START}
         steps = keep(scan_in_order(session_steps(events, SCREEN, _PREVIOUS), SESSION, SESSION_ORDER, previous=behind))
         source = F.when(F.isnull("start_before"), ENTRY).otherwise(F.xxhash64("screen_before")).alias("source")
         moves = steps.groupBy(source, F.xxhash64(SCREEN).alias("target"), SCREEN, _PREVIOUS).count()
-        histograms = reduce(DataFrame.union, map(_histograms, _numbers(events, steps)))
+        sessions = keep(steps.groupBy(*SESSION).agg(F.count("*").alias("steps"), F.min(START).alias("first_start")))
+        users = sessions.groupBy("user_no").agg(F.count("*").alias("sessions"))
+        for sized, factor in ((users, USER_SIZE), (sessions, SESSION_SIZE)):
+            observations = observations.union(sized.select(F.inline(F.array(factor.observation))))
+        frequencies = store(observations.groupBy("factor", "context", "outcome").count(), f"{folder}/frequencies")
+        counts = keep(reduce(DataFrame.union, map(count_values, _numbers(events, steps, sessions))))
+        histograms = learn_histograms(counts)
         return TrafficModel(frequencies, store(histograms, f"{folder}/histograms"), store(moves, f"{folder}/moves"))
 
 
@@ -108,11 +116,11 @@ def load_traffic_model(spark: SparkSession, folder: str) -> TrafficModel:
 def synthesize_lookalikes(users: DataFrame, model: TrafficModel, seed: int = DEFAULT_SEED) -> DataFrame:
     """Sessions of whole events for every ``user_no``, over the recorded days: the event keys and a ``body``."""
     lottery = Lottery(model.frequencies, given=["factor", "context"], outcome=["outcome"], weight="count")
-    histograms = {name: (null_share, quantiles) for name, null_share, quantiles in model.histograms.collect()}
+    histograms = {name: (null_share, edges) for name, null_share, edges in model.histograms.collect()}
 
     def number(name: str, bits: str, kind: str = "bigint") -> str:
-        null_share, quantiles = histograms.get(name, (1, None))
-        value = Choice(quantiles or [0]).draw(derive(bits, _MOVES_WITH.get(name, name)))
+        null_share, edges = histograms.get(name, (1, [0.0]))
+        value = Histogram(edges, is_whole=kind == "bigint").draw(derive(bits, _MOVES_WITH.get(name, name)))
         return f"{kind}(if({Chance(null_share).draw(derive(bits, f'no {name}'))}, null, {value}))"
 
     def with_numbers(rows: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
@@ -123,20 +131,20 @@ def synthesize_lookalikes(users: DataFrame, model: TrafficModel, seed: int = DEF
         for factor in factors:
             asking = rows.withColumns({"factor": F.lit(factor.name), "context": factor.context})
             drawn = lottery.draw(asking, derive(row_bits(seed, factor.per), factor.name))
-            schema = ", ".join(f"{name} {_TYPES[name]}" for name in factor.values)
+            schema = ", ".join(f"{name} {_TYPES.get(name, 'bigint')}" for name in factor.values)
             rows = drawn.select(*rows.columns, F.inline(F.array(F.from_json("outcome", schema))))
         return rows
 
     within_cell = Real(0, 1, places=6)
     own = recipes_for("mac_address") | {"_north": within_cell, "_east": within_cell}
-    clients = with_draws(with_factors(users.select("user_no"), CLIENT_FACTORS), own, _USER, seed)
-    clients = with_numbers(clients, _USER, "sessions", "installed")
+    clients = with_draws(with_factors(users.select("user_no"), (*CLIENT_FACTORS, USER_SIZE)), own, _USER, seed)
+    clients = with_numbers(clients, _USER, "installed")
 
-    sessions = fan_out(clients, "sessions", "session_no", _USER)
-    sessions = with_numbers(sessions, _SESSION, "steps", "first_start", "updated")
+    sessions = with_factors(fan_out(clients, "sessions", "session_no", _USER), [SESSION_SIZE])
+    sessions = with_numbers(sessions, _SESSION, "first_start", "updated")
     sessions = with_draws(sessions, recipes_for("session_id") | {"_shift": Integer(-HOUR, HOUR)}, _SESSION, seed)
-    mean_gap = sum(histograms.get("gap", (1, None))[1] or [0]) / _QUANTILES
-    steps = _walk(sessions, model.moves, number("gap", "_step_luck"), round(mean_gap), seed)
+    gaps = histograms.get("gap", (1, [0]))[1]
+    steps = _walk(sessions, model.moves, number("gap", "_step_luck"), round(gaps[len(gaps) // 2]), seed)
     steps = with_factors(with_numbers(steps, EVENT_KEYS, "dwell", "rating"), STEP_FACTORS)
 
     finished = {
@@ -152,27 +160,16 @@ def synthesize_lookalikes(users: DataFrame, model: TrafficModel, seed: int = DEF
     return nest(flat, flat_mapping() | {PATH_OF["gh_type"]: "gh_type"}, keep=EVENT_KEYS)
 
 
-def _numbers(events: DataFrame, steps: DataFrame) -> list[DataFrame]:
-    """Tables of the numbers that describe an event, a gap between events, a session and a user."""
+def _numbers(events: DataFrame, steps: DataFrame, sessions: DataFrame) -> list[DataFrame]:
+    """Tables of the numbers that describe an event, a gap between events and a session."""
     per_event = distinct_fields(events, START, END, "app_installed_time", "last_update_time", "rating").selectExpr(
         f"{END} - {START} as dwell", "app_installed_time as installed", "last_update_time as updated", "rating"
     )
     gaps = steps.where("start_before is not null").selectExpr(f"{START} - start_before as gap")
-    sessions = steps.groupBy(*SESSION).agg(F.count("*").alias("steps"), F.min(START).alias("first_start"))
-    per_user = sessions.groupBy("user_no").agg(F.count("*").alias("sessions"))
-    return [per_event, gaps, sessions.drop(*SESSION), per_user.drop("user_no")]
+    return [per_event, gaps, sessions.select("first_start")]
 
 
-def _histograms(numbers: DataFrame) -> DataFrame:
-    """For each column, its share of nulls and the middles of equal shares of its other values."""
-    reals = numbers.select(*(F.col(name).cast("double") for name in numbers.columns))
-    values = reals.unpivot([], None, "name", "value")
-    middles = F.expr(f"array({', '.join(str((part + 0.5) / _QUANTILES) for part in range(_QUANTILES))})")
-    null_share = F.avg(F.isnull("value").cast("int")).alias("null_share")
-    return values.groupBy("name").agg(null_share, F.percentile_approx("value", middles).alias("quantiles"))
-
-
-def _walk(sessions: DataFrame, moves: DataFrame, gap: str, mean_gap: int, seed: int) -> DataFrame:
+def _walk(sessions: DataFrame, moves: DataFrame, gap: str, usual_gap: int, seed: int) -> DataFrame:
     """A row for each step of each session, with its screens, its ``nav_no`` and the seconds ``elapsed`` before it."""
     legs = fan_out(sessions.withColumn("legs", F.ceil(F.col("steps") / _LEG_STEPS)), "legs", "leg_no", _SESSION)
     first = f"leg_no * {_LEG_STEPS}"
@@ -186,7 +183,7 @@ def _walk(sessions: DataFrame, moves: DataFrame, gap: str, mean_gap: int, seed:
         "source",
         "target",
         f"{first} + place as nav_no",
-        f"aggregate(slice(gaps, 1, place), {first} * {mean_gap}, (total, gap) -> total + gap) as elapsed",
+        f"aggregate(slice(gaps, 1, place), {first} * {usual_gap}, (total, gap) -> total + gap) as elapsed",
     )
     names = Lottery(moves, given=["source", "target"], outcome=[SCREEN, _PREVIOUS], weight="count")
     return names.draw(steps, derive(row_bits(seed, EVENT_KEYS), _PREVIOUS))

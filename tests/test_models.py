@@ -260,3 +260,21 @@ def test_a_chain_too_large_to_broadcast_is_walked_the_same_way(spark):
         assert [row["step_no"] for row in steps] == list(range(steps[0]["steps"]))
         reached = [ENTRY if row["target"] == 3 else row["target"] for row in steps]
         assert [row["source"] for row in steps] == [ENTRY, *reached[:-1]]
+
+
+def test_the_heaviest_user_the_longest_session_and_extreme_values_recur(spark, tmp_path):
+    recorded = [event(n, n, dwell={0: -900, 1: 90_000}.get(n, 5 + n % 7)) for n in range(600)]
+    recorded += [event(1000 + n, 600, session_id=f"session-{n:06x}") for n in range(40)]
+    recorded += [event(2000 + n, 601, start=n) for n in range(50)]
+    model = lookalike.learn_traffic(frame(spark, "app_events", recorded), str(tmp_path))
+    events = lookalike.synthesize_lookalikes(spark.range(10_000).toDF("user_no"), model)
+    times = "body.payload.sectionTimeInterval"
+    made = rows_of(events.selectExpr("user_no", "session_no", f"{times}.stopTime - {times}.startTime as dwell"))
+    sessions = grouped(made, "user_no", "session_no")
+    lengths, per_user = list(map(len, sessions.values())), list(Counter(user for user, _ in sessions).values())
+    assert (set(lengths), set(per_user)) == ({1, 50}, {1, 40})
+    assert_frequencies(lengths, {1: 640 / 641, 50: 1 / 641})
+    assert_frequencies(per_user, {1: 601 / 602, 40: 1 / 602})
+    dwells = [row["dwell"] for row in made]
+    assert (min(dwells), max(dwells)) == (-900, 90_000)
+    assert_frequencies([5 <= dwell <= 11 for dwell in dwells], {True: 688 / 690, False: 2 / 690})
