@@ -1,9 +1,9 @@
 """Learning what recorded traffic looks like, and synthesizing any amount of traffic that resembles it.
 
 The model has three parts, and none has a row per event or per session. Leaves that vary together form factors,
-learned as plain frequencies given an earlier leaf; so are a user's sessions and a session's steps counted. Times and
-ratings are histograms. The order of screens is a Markov chain. Session, navigation and event ids, MAC addresses and
-positions within a degree are not learned but drawn afresh.
+learned as plain frequencies given an earlier leaf. Sessions per user and steps per session are plain frequencies too.
+Times and ratings are histograms. The order of screens is a Markov chain. Session, navigation and event ids, MAC
+addresses and positions within a degree are not learned but drawn afresh.
 """
 
 from collections.abc import Sequence
@@ -36,8 +36,6 @@ _TYPES = {leaf.name: leaf.data_type.simpleString() for leaf in LEAVES}
 
 # Numbers that are drawn at the same rank as another: the later a session, the later its device was last updated.
 _MOVES_WITH = {"updated": "first_start"}
-# A longer session is walked in legs of this many steps, each from the chain's entry, so no walk is one task's work.
-_LEG_STEPS = 64
 
 
 class Factor(NamedTuple):
@@ -143,8 +141,7 @@ def synthesize_lookalikes(users: DataFrame, model: TrafficModel, seed: int = DEF
     sessions = with_factors(fan_out(clients, "sessions", "session_no", _USER), [SESSION_SIZE])
     sessions = with_numbers(sessions, _SESSION, "first_start", "updated")
     sessions = with_draws(sessions, recipes_for("session_id") | {"_shift": Integer(-HOUR, HOUR)}, _SESSION, seed)
-    gaps = histograms.get("gap", (1, [0]))[1]
-    steps = _walk(sessions, model.moves, number("gap", "_step_luck"), round(gaps[len(gaps) // 2]), seed)
+    steps = _walk(sessions, model.moves, number("gap", row_bits(seed, EVENT_KEYS)), seed)
     steps = with_factors(with_numbers(steps, EVENT_KEYS, "dwell", "rating"), STEP_FACTORS)
 
     finished = {
@@ -169,21 +166,10 @@ def _numbers(events: DataFrame, steps: DataFrame, sessions: DataFrame) -> list[D
     return [per_event, gaps, sessions.select("first_start")]
 
 
-def _walk(sessions: DataFrame, moves: DataFrame, gap: str, usual_gap: int, seed: int) -> DataFrame:
+def _walk(sessions: DataFrame, moves: DataFrame, gap: str, seed: int) -> DataFrame:
     """A row for each step of each session, with its screens, its ``nav_no`` and the seconds ``elapsed`` before it."""
-    legs = fan_out(sessions.withColumn("legs", F.ceil(F.col("steps") / _LEG_STEPS)), "legs", "leg_no", _SESSION)
-    first = f"leg_no * {_LEG_STEPS}"
-    numbers = f"sequence({first}, least({first} + {_LEG_STEPS}, steps) - 1)"
-    luck = F.expr(f"transform({numbers}, _step -> xxhash64({row_bits(seed, _SESSION)}, _step))")
-    timed = legs.withColumn("luck", luck).withColumn("gaps", F.expr(f"transform(luck, _step_luck -> {gap})"))
-    bits = row_bits(seed, [*_SESSION, "leg_no"])
-    walked = walk_chain(timed.withColumn("length", F.size("luck")), "length", "place", moves, bits)
-    steps = walked.selectExpr(
-        *sessions.columns,
-        "source",
-        "target",
-        f"{first} + place as nav_no",
-        f"aggregate(slice(gaps, 1, place), {first} * {usual_gap}, (total, gap) -> total + gap) as elapsed",
-    )
+    walked = walk_chain(sessions, "steps", "nav_no", moves, derive(row_bits(seed, _SESSION), SCREEN))
+    waited = walked.withColumn("gap", F.expr(f"if(nav_no = 0, 0, {gap})"))
+    steps = scan_in_order(waited, _SESSION, ["nav_no"], running={"elapsed": F.col("gap")})
     names = Lottery(moves, given=["source", "target"], outcome=[SCREEN, _PREVIOUS], weight="count")
     return names.draw(steps, derive(row_bits(seed, EVENT_KEYS), _PREVIOUS))

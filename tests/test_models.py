@@ -4,6 +4,7 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -278,3 +279,16 @@ def test_the_heaviest_user_the_longest_session_and_extreme_values_recur(spark, t
     dwells = [row["dwell"] for row in made]
     assert (min(dwells), max(dwells)) == (-900, 90_000)
     assert_frequencies([5 <= dwell <= 11 for dwell in dwells], {True: 688 / 690, False: 2 / 690})
+
+
+def test_a_long_session_never_restarts_or_goes_back_in_time(spark, tmp_path):
+    screens = ["home", *"abc" * 400]
+    recorded = [event(n, start=n + 500 * (n // 10), current_screen_name=name) for n, name in enumerate(screens)]
+    model = lookalike.learn_traffic(frame(spark, "app_events", recorded), str(tmp_path))
+    made = rows_of(lookalike.synthesize_lookalikes(spark.range(3).toDF("user_no"), model))
+    assert len(made) == 3 * len(screens)
+    for rows in grouped(sorted(made, key=lambda row: row["nav_no"]), "user_no").values():
+        steps = [flattened(row["body"]) for row in rows]
+        assert [step["current_screen_name"] for step in steps] == screens
+        starts = [step["screen_start_time"] for step in steps]
+        assert all(1 <= later - earlier <= 501 for earlier, later in pairwise(starts))
