@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from clickloom.delivery.outbox import Census, Outbox, claim
 from clickloom.delivery.sender import Route, as_requests
 from clickloom.delivery.transport import RUN_HEADER, SENDERS_HEADER, Collector
-from clickloom.functions.logic import is_passing_failure
+from clickloom.functions.logic import is_passing_failure, succeeded
 from clickloom.operators.ordered import with_position
 from clickloom.operators.shape import encode_json
+from clickloom.operators.skew import join_evenly
 from clickloom.session import small_table, task_slots
 from clickloom.sources.stored import StoredTable
 
@@ -30,6 +31,14 @@ _TRIAL_SCHEMA = (
 )
 
 
+def recorded_capacity(receipts: DataFrame, runs: DataFrame) -> int:
+    """The most attempts that one collector accepted within a clock second, from all its runs. Copies count once."""
+    accepted = receipts.where(succeeded()).select("attempt_no", "run_id", F.unix_seconds("sent_at").alias("second"))
+    addressed = join_evenly(accepted, runs.select("run_id", "collector_url"), ["run_id"], spread_by=["attempt_no"])
+    loads = addressed.groupBy("collector_url", "second").agg(F.count_distinct("attempt_no").alias("accepted"))
+    return loads.agg(F.max("accepted")).first()[0] or 0
+
+
 def search_capacity(
     events: DataFrame,
     collector: Collector,

@@ -83,7 +83,7 @@ class ThrottlingTransport(AcceptingTransport):
         self._busy_until_ms = 0.0
 
     def send(self, request: Request) -> Reply:
-        if self._busy_until_ms > request.sent_ms + self._BURST_MS:
+        if not self._per_second or self._busy_until_ms > request.sent_ms + self._BURST_MS:
             return Reply(429, "too many requests")
         service_ms = 1000 * int(request.headers.get(SENDERS_HEADER, 1)) / self._per_second
         self._busy_until_ms = max(self._busy_until_ms, request.sent_ms) + service_ms

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.delivery import dispatch, pacing, progress, recovery
-from clickloom.delivery.capacity import search_capacity
+from clickloom.delivery.capacity import recorded_capacity, search_capacity
 from clickloom.delivery.dry_run import (
     AcceptingTransport,
     EchoTransport,
@@ -181,6 +181,7 @@ FROM (SELECT event_no, {FATE} AS fate FROM {EVENTS})
 
 
 def collector_capacity_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post events at rising rates to find the most that a collector sustains; this one manages 320 a second."""
-    collector = dry_run_collector(partial(ThrottlingTransport, per_second=320))
+    """Post events at rising rates to find the most that a collector sustains; this one matches the best on record."""
+    limit = recorded_capacity(*(read_table(spark, data_dir, name) for name in ("send_receipts", "delivery_runs")))
+    collector = dry_run_collector(partial(ThrottlingTransport, per_second=limit))
     return search_capacity(read_table(spark, data_dir, "app_events"), collector, new_folder(spark, "ramp"), senders=8)

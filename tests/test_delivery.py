@@ -13,7 +13,7 @@ import pytest
 import requests
 from pyspark.errors import PythonException, SparkRuntimeException
 
-from clickloom.delivery import dispatch, pacing, recovery, reports
+from clickloom.delivery import capacity, dispatch, pacing, recovery, reports
 from clickloom.delivery.dry_run import RecoveringTransport, dry_run_collector
 from clickloom.delivery.sender import Route
 from clickloom.delivery.state import DeliveryState
@@ -24,7 +24,7 @@ from clickloom.sources.stored import MergedTable, StoredTable
 from clickloom.sources.tables import read_table
 from clickloom.traffic import Traffic, send_and_report, send_flat_rows
 from clickloom.vocabulary import COMPACT
-from tests.builders import T0, body, event, flattened, frame, receipt, run
+from tests.builders import T0, body, event, flattened, frame, receipt, run, write_tables
 from tests.recording import TOKEN
 from tests.support import assert_same_rows, assert_uniform, grouped, query, rows_of
 
@@ -251,10 +251,21 @@ def test_retries_stop_when_nothing_is_left(spark, tmp_path):
     assert not (tmp_path / "attempt-4").exists()
 
 
-def test_the_capacity_search_closes_in_on_the_limit(spark, data_dir):
-    trials = rows_of(sending.collector_capacity_search(spark, data_dir))
+@pytest.mark.parametrize("limit", [320, 104])
+def test_the_capacity_search_closes_in_on_the_limit(spark, tmp_path, limit):
+    peak = [receipt(n, n, sent=n / 1000, run_id=1 + 2 * (n % 2)) for n in range(limit)]
+    others = [receipt(1000, 1, 429), receipt(1001, 1, run_id=2), receipt(1002, 1, sent=1)]
+    tables = {"send_receipts": peak * 2 + others, "delivery_runs": [run(1), run(2), run(3)]}
+    assert capacity.recorded_capacity(*(frame(spark, name, rows) for name, rows in tables.items())) == limit
+    folder = write_tables(tmp_path, app_events=[event(n) for n in range(500)], **tables)
+    trials = rows_of(sending.collector_capacity_search(spark, folder))
     assert {trial["sustained"] for trial in trials} == {True, False}
-    assert 0.95 * 320 < trials[0]["capacity"] <= 320
+    assert 0.95 * limit < trials[0]["capacity"] <= limit
+
+
+def test_a_collector_that_never_accepted_an_event_sustains_no_rate(spark, tmp_path):
+    folder = write_tables(tmp_path, app_events=[event(1)], send_receipts=[receipt(1, 1, 500)], delivery_runs=[run(1)])
+    assert sending.collector_capacity_search(spark, folder).first().outcome == capacity.NOTHING_SUSTAINED
 
 
 def test_a_log_can_be_read_back_into_its_receipts(spark):
