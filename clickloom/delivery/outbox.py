@@ -16,6 +16,7 @@ from clickloom.delivery.reports import log_lines
 from clickloom.delivery.sender import DUE_MS, LANE, NOT_BEFORE_MS, URL, Route, post
 from clickloom.delivery.transport import Collector
 from clickloom.functions.quoting import identifier
+from clickloom.operators.sieve import drop_repeats, with_range
 from clickloom.operators.skew import join_evenly
 from clickloom.session import task_count
 from clickloom.sources.files import escape_glob, list_paths, remember
@@ -24,7 +25,8 @@ from clickloom.sources.stored import StoredTable
 # How many events each sender posts in a wave, unless the caller sizes the waves.
 WAVE_EVENTS_PER_SENDER = 20_000
 
-_ROWS_PER_STAGING_TASK = 250_000
+# Waves that lie scattered over more tasks than this are gathered before they are stored.
+_MOST_FILES_PER_WAVE = 128
 # A wave's commit number is its batch's number times this, plus its own.
 _WAVES_PER_BATCH = 10**9
 
@@ -80,10 +82,12 @@ class Outbox:
         self._after_wave = after_wave
         self.receipts, self.log = (StoredTable(spark, f"{folder}/{name}") for name in ("receipts", "log"))
 
-    def deliver(self, requests: DataFrame, route: Route, rows: int | None = None, batch_no: int = 0) -> None:
+    def deliver(
+        self, requests: DataFrame, route: Route, rows: int | None = None, batch_no: int = 0, has_copies: bool = True
+    ) -> None:
         """Send requests wave by wave: rows with equal keys once, and each lane's in the order of the key."""
         started_ms = None
-        for number, wave in self.waves(requests, self._key, self.wave_events, rows, batch_no):
+        for number, wave in self.waves(requests, self._key, self.wave_events, rows, batch_no, has_copies):
             if not self.receipts.commits(number):
                 if route.addresses is not None:
                     addresses = route.addresses.select("run_id", F.col("collector_url").alias(URL))
@@ -97,21 +101,31 @@ class Outbox:
             self.send(self._dealt_to_senders(wave), number)
 
     def waves(
-        self, table: DataFrame, key: Sequence[str], wave_rows: int, rows: int | None = None, batch_no: int = 0
+        self,
+        table: DataFrame,
+        key: Sequence[str],
+        wave_rows: int,
+        rows: int | None = None,
+        batch_no: int = 0,
+        has_copies: bool = True,
     ) -> Iterator[tuple[int, DataFrame]]:
         """Cut a table of ``rows`` rows into ranges of its key; yield each with the number to send it under.
 
         The ranges are stored, so a restart finds the same ones. A table that is a single wave needs no such copy.
+        Ranges and, if the table ``has_copies``, repeated rows are found by shuffling the keys alone.
         """
         folder, first = f"{self._folder}/backlog/{batch_no}", batch_no * _WAVES_PER_BATCH
         count = remember(self._spark, f"{folder}/waves.json", lambda: math.ceil((rows or table.count()) / wave_rows))
         if count <= 1:
             yield first, table
             return
-        tasks_per_wave = math.ceil(wave_rows / _ROWS_PER_STAGING_TASK)
-        ranges = table.dropDuplicates(list(key)).repartitionByRange(count * tasks_per_wave, *key)
         backlog = StoredTable(self._spark, folder)
-        backlog.append(ranges.withColumn("_wave", F.expr(f"spark_partition_id() div {tasks_per_wave}")), 0, ["_wave"])
+        if not backlog.commits():
+            once = drop_repeats(table, key) if has_copies else table
+            ranges = with_range(once, key, count, "_wave", f"{folder}/bounds")
+            files = ranges.select(F.spark_partition_id(), "_wave").distinct().count()
+            is_scattered = files > count * _MOST_FILES_PER_WAVE
+            backlog.append(ranges.hint("rebalance", "_wave") if is_scattered else ranges, 0, ["_wave"])
         paths = list_paths(self._spark, f"{escape_glob(backlog.commits()[0].path)}/_wave=*")
         for number, path in sorted((int(path.rpartition("=")[2]), path) for path in paths):
             yield first + number, backlog.read_paths([path]).drop("_wave")

@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from clickloom.delivery.transport import Clock, Collector, Request
 from clickloom.functions.logic import succeeded
-from clickloom.operators.shape import encode_json
+from clickloom.functions.nesting import leaf, wire_json
 from clickloom.session import ship_library_with_tasks
 
 # A lane is a run of consecutive rows that are sent one after another, on one clock.
@@ -60,7 +60,10 @@ class Route(NamedTuple):
 
 
 def as_requests(events: DataFrame, lane: Column | int = 0, route: Route = Route()) -> DataFrame:
-    """Prepare events for :func:`post`. They need a nested ``body`` or, if already encoded, a ``json_text``."""
+    """Prepare events for :func:`post`. They need a nested ``body`` or, if already encoded, a ``json_text``.
+
+    A nested body stays nested until it is posted, as it takes far less room in a stored table than its text.
+    """
     numbers = {LANE: lane, NOT_BEFORE_MS: 0, "_pause_ms": route.pause_ms}
     if route.due_ms is not None:
         numbers[DUE_MS] = route.due_ms
@@ -70,8 +73,9 @@ def as_requests(events: DataFrame, lane: Column | int = 0, route: Route = Route(
         | {URL: F.lit(None).cast("string")}
         | ({_KEEP_FAILED: F.lit(True)} if route.keep_failed else {})
     )
-    encoded = encode_json(routed) if "body" in events.columns else routed
-    return encoded.withColumn("_body", F.col("json_text").cast("binary")).drop("json_text")
+    if "body" in events.columns:
+        return routed.withColumns({"event_id": leaf("event_id"), "_body": F.col("body")}).drop("body", "json_text")
+    return routed.withColumn("_body", F.col("json_text").cast("binary")).drop("json_text")
 
 
 def post(requests: DataFrame, collector: Collector, key: Sequence[str]) -> DataFrame:
@@ -82,6 +86,8 @@ def post(requests: DataFrame, collector: Collector, key: Sequence[str]) -> DataF
     """
     ship_library_with_tasks()
     keep_failed, requests = _KEEP_FAILED in requests.columns, requests.drop(_KEEP_FAILED)
+    if requests.schema["_body"].dataType != BinaryType():
+        requests = requests.withColumn("_body", wire_json("_body").cast("binary"))
     if collector.idempotency_header:
         value = F.concat_ws("-", *key, F.hex(F.xxhash64("_body")))
         requests = requests.withColumn(_HEADER + collector.idempotency_header.lower(), value)

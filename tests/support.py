@@ -55,6 +55,29 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def bytes_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count what a block's tasks have ``shuffled`` or spilled and what they have ``written``, from an event log."""
+    context, jvm, moved = spark._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "tasks").read_bytes().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"] + task["Disk Bytes Spilled"]
+            moved["written"] += task["Output Metrics"]["Bytes Written"]
+
+
 def query(data_dir: str, sql: str) -> list[dict[str, Any]]:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
