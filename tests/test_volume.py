@@ -52,3 +52,7 @@ def test_scattered_waves_are_gathered_into_few_files(spark, recorder, tmp_path,
     dispatch.deliver(events, recorder.collector(), str(tmp_path), dispatch.run_lane(), senders=1, wave_events=15)
     assert [int(request["id"][-6:], 16) for request in recorder.requests()] == [*range(30)]
     assert len(list(tmp_path.glob("backlog/0/*/_wave=*/*.parquet"))) == 2
+
+
+def test_a_paced_delivery_shuffles_each_body_once(moved_by):
+    assert moved_by("deliver_paced")["shuffled"] < 1.3 * ALL_BODIES
