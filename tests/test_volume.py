@@ -56,3 +56,7 @@ def test_scattered_waves_are_gathered_into_few_files(spark, recorder, tmp_path,
 
 def test_a_paced_delivery_shuffles_each_body_once(moved_by):
     assert moved_by("deliver_paced")["shuffled"] < 1.3 * ALL_BODIES
+
+
+def test_a_delivery_to_each_runs_address_shuffles_each_body_once(moved_by):
+    assert moved_by("deliver_requests")["shuffled"] < 1.3 * ALL_BODIES
