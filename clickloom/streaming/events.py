@@ -13,6 +13,7 @@ from clickloom.functions.logic import missing_reason
 from clickloom.functions.strict_json import DOCUMENT, text_at, with_document
 from clickloom.operators.expand import check_plans
 from clickloom.operators.generate import PLAN_REQUIREMENTS, generate_planned_events
+from clickloom.operators.sieve import drop_repeats
 from clickloom.schema import EVENT_TYPE, PATH_OF
 from clickloom.sources.ledger import Ledger
 from clickloom.sources.stored import MergedTable, StoredTable
@@ -67,9 +68,9 @@ def deliver_stream(
     receipts = StoredTable(spark, outbox.receipts.folder, post(requests, collector, key).schema)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        arrivals.stored.append(batch.dropDuplicates(key).withColumn("batch_no", F.lit(number).cast("long")), number)
-        unseen = arrivals.stored.read(number).join(arrivals.near(number).select(*key).distinct(), key, "left_anti")
-        outbox.deliver(unseen, route, batch_no=number)
+        arrivals.stored.append(batch.withColumn("batch_no", F.lit(number).cast("long")), number)
+        unseen = drop_repeats(arrivals.stored.read(number), key, seen=arrivals.near(number))
+        outbox.deliver(unseen, route, batch_no=number, has_copies=False)
 
     return StreamJob(start_stream(requests, folder, store_batch, every=every), receipts.read)
 

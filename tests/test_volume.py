@@ -60,3 +60,7 @@ def test_a_paced_delivery_shuffles_each_body_once(moved_by):
 
 def test_a_delivery_to_each_runs_address_shuffles_each_body_once(moved_by):
     assert moved_by("deliver_requests")["shuffled"] < 1.3 * ALL_BODIES
+
+
+def test_a_stream_shuffles_each_body_once(moved_by):
+    assert moved_by("deliver_stream")["shuffled"] < 1.3 * ALL_BODIES
