@@ -25,6 +25,9 @@ from clickloom.sources.stored import StoredTable
 # How many events each sender posts in a wave, unless the caller sizes the waves.
 WAVE_EVENTS_PER_SENDER = 20_000
 
+# The codec of tables that may hold bodies. It packs their repeated keys far tighter than Spark's default.
+BODY_COMPRESSION = "zstd"
+
 # Waves that lie scattered over more tasks than this are gathered before they are stored.
 _MOST_FILES_PER_WAVE = 128
 # A wave's commit number is its batch's number times this, plus its own.
@@ -80,7 +83,8 @@ class Outbox:
         claim(spark, f"{folder}/delivery.json", {"collector": collector.fingerprint(), **identity})
         self._spark, self._folder, self._collector, self._key = spark, folder, collector, list(key)
         self._after_wave = after_wave
-        self.receipts, self.log = (StoredTable(spark, f"{folder}/{name}") for name in ("receipts", "log"))
+        self.receipts = StoredTable(spark, f"{folder}/receipts", compression=BODY_COMPRESSION)
+        self.log = StoredTable(spark, f"{folder}/log")
 
     def deliver(
         self, requests: DataFrame, route: Route, rows: int | None = None, batch_no: int = 0, has_copies: bool = True
@@ -119,7 +123,7 @@ class Outbox:
         if count <= 1:
             yield first, table
             return
-        backlog = StoredTable(self._spark, folder)
+        backlog = StoredTable(self._spark, folder, compression=BODY_COMPRESSION)
         if not backlog.commits():
             once = drop_repeats(table, key) if has_copies else table
             ranges = with_range(once, key, count, "_wave", f"{folder}/bounds")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.delivery.dispatch import deliver, run_lane
-from clickloom.delivery.outbox import Outbox
+from clickloom.delivery.outbox import BODY_COMPRESSION, Outbox
 from clickloom.delivery.sender import Route, as_requests
 from clickloom.delivery.transport import ATTEMPT_HEADER, Collector
 from clickloom.functions.logic import is_passing_failure, is_server_failure, succeeded
-from clickloom.sources.stored import StoredTable, store
+from clickloom.sources.stored import StoredTable
 from clickloom.sources.tables import SCHEMAS
 
 
@@ -121,4 +121,6 @@ def deliver_until_settled(
     outcomes = settled.withColumn(
         "outcome", F.when(succeeded(), "delivered").when(retry, "exhausted").otherwise("rejected")
     )
-    return Settlement(outcomes.drop("json_text"), store(outcomes.where(~succeeded()), f"{folder}/dead_letters"))
+    dead_letters = StoredTable(events.sparkSession, f"{folder}/dead_letters", compression=BODY_COMPRESSION)
+    dead_letters.replace(outcomes.where(~succeeded()))
+    return Settlement(outcomes.drop("json_text"), dead_letters.read())

@@ -32,12 +32,18 @@ class StoredTable:
     """The rows of every commit in ``folder``, from the last one that replaced the table onwards."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str | None = None,
+        file_format: str = "parquet",
+        compression: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.file_format = file_format
+        self.compression = compression
 
     def commits(self, number: int | None = None) -> list[Commit]:
         """The finished commits in order, or only the one with that number."""
@@ -88,6 +94,8 @@ class StoredTable:
         elif self.commits(number):
             return False
         writer = rows.write.format(self.file_format).option(_MARK_FINISHED, True)
+        if self.compression:
+            writer = writer.option("compression", self.compression)
         writer.partitionBy(*partition_by).save(f"{self.folder}/commit={number:010d}-{kind}-{uuid4().hex[:12]}")
         if not self.commits(number):
             raise OSError(f"commit {number} was written to {self.folder} but cannot be found there")

@@ -64,3 +64,9 @@ def test_a_delivery_to_each_runs_address_shuffles_each_body_once(moved_by):
 
 def test_a_stream_shuffles_each_body_once(moved_by):
     assert moved_by("deliver_stream")["shuffled"] < 1.3 * ALL_BODIES
+
+
+def test_retries_shuffle_a_body_once_per_attempt_and_store_it_packed(moved_by):
+    moved = moved_by("deliver_until_settled")
+    assert moved["shuffled"] < 1.8 * ALL_BODIES
+    assert moved["written"] < 1.5 * ALL_BODIES
