@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.delivery.outbox import Outbox
+from clickloom.delivery.outbox import BODY_COMPRESSION, Outbox
 from clickloom.delivery.sender import Route, as_requests, post
 from clickloom.delivery.transport import Collector
 from clickloom.functions.draws import DEFAULT_SEED
@@ -64,7 +64,8 @@ def deliver_stream(
     sender_no = F.pmod(F.xxhash64(*key) if lane is None else lane, F.lit(outbox.senders)).cast("int")
     assigned = events.withColumns({"sender_no": sender_no, "batch_no": F.lit(0).cast("long")})
     requests = as_requests(assigned, F.col("sender_no"), route)
-    arrivals = Ledger(StoredTable(spark, f"{folder}/arrivals", requests.schema), "event_no")
+    batches = StoredTable(spark, f"{folder}/arrivals", requests.schema, compression=BODY_COMPRESSION)
+    arrivals = Ledger(batches, "event_no")
     receipts = StoredTable(spark, outbox.receipts.folder, post(requests, collector, key).schema)
 
     def store_batch(batch: DataFrame, number: int) -> None:

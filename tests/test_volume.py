@@ -70,3 +70,13 @@ def test_retries_shuffle_a_body_once_per_attempt_and_store_it_packed(moved_by):
     moved = moved_by("deliver_until_settled")
     assert moved["shuffled"] < 1.8 * ALL_BODIES
     assert moved["written"] < 1.5 * ALL_BODIES
+
+
+def test_a_paced_feed_shuffles_bodies_only_to_queue_and_to_send_them(spark, wide_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(outbox, "WAVE_EVENTS_PER_SENDER", 25)
+    with bytes_moved(spark, tmp_path) as moved:
+        rows = rows_of(JOBS["stream_paced_feed"](spark, wide_dir))
+    assert sorted(row["event_no"] for row in rows) == [*range(EVENTS)]
+    assert {row["batch_no"] for row in rows} == {0, 1}
+    assert moved["shuffled"] < 2.5 * ALL_BODIES
+    assert moved["written"] < 2.5 * ALL_BODIES
