@@ -6,7 +6,7 @@ Times and ratings are histograms. The order of screens is a Markov chain. Sessio
 addresses and positions within a degree are not learned but drawn afresh.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,7 +23,8 @@ from clickloom.operators.expand import fan_out
 from clickloom.operators.generate import EVENT_KEYS
 from clickloom.operators.ordered import scan_in_order
 from clickloom.operators.sessions import END, SCREEN, SESSION, SESSION_ORDER, START, session_steps
-from clickloom.operators.shape import distinct_fields, flat_mapping, nest
+from clickloom.operators.shape import distinct_fields, fields, flat_mapping, nest
+from clickloom.operators.sieve import may_repeat
 from clickloom.operators.weighted import Lottery
 from clickloom.schema import LEAVES, PATH_OF
 from clickloom.sources.stored import StoredTable, store
@@ -51,11 +52,12 @@ class Factor(NamedTuple):
         """What a row's draw is conditioned on."""
         return wire_json(F.struct(*self.given)) if self.given else F.lit(None).cast("string")
 
-    @property
-    def observation(self) -> Column:
-        """What a recorded row says about the factor."""
-        outcome = wire_json(F.struct(*self.values))
-        return F.struct(F.lit(self.name).alias("factor"), self.context.alias("context"), outcome.alias("outcome"))
+    def frequencies(self, recorded: DataFrame) -> DataFrame:
+        """The ``count`` of each context and outcome in the rows. They are counted first, so each is encoded once."""
+        counted, outcome = recorded.groupBy(*self.given, *self.values).count(), wire_json(F.struct(*self.values))
+        return counted.select(
+            F.lit(self.name).alias("factor"), self.context.alias("context"), outcome.alias("outcome"), "count"
+        )
 
 
 # What a user's app and device are like. Weighing by events makes the mix of traffic match the recorded one.
@@ -86,11 +88,6 @@ class TrafficModel(NamedTuple):
 
 def learn_traffic(events: DataFrame, folder: str) -> TrafficModel:
     """Learn a model and store its tables in ``folder``. Leaves are learned from all events, order from sessions."""
-    factors = (*CLIENT_FACTORS, *STEP_FACTORS)
-    recorded = distinct_fields(events, SCREEN, *(name for factor in factors for name in factor.values))
-    in_cells = recorded.withColumns({name: F.floor(name).cast("double") for name in ("latitude", "longitude")})
-    observations = in_cells.select(F.inline(F.array(*(factor.observation for factor in factors))))
-
     with interim_tables(events.sparkSession, "lookalike") as keep:
         behind = {"screen_before": SCREEN, "start_before": START}
         steps = keep(scan_in_order(session_steps(events, SCREEN, _PREVIOUS), SESSION, SESSION_ORDER, previous=behind))
@@ -98,9 +95,8 @@ def learn_traffic(events: DataFrame, folder: str) -> TrafficModel:
         moves = steps.groupBy(source, F.xxhash64(SCREEN).alias("target"), SCREEN, _PREVIOUS).count()
         sessions = keep(steps.groupBy(*SESSION).agg(F.count("*").alias("steps"), F.min(START).alias("first_start")))
         users = sessions.groupBy("user_no").agg(F.count("*").alias("sessions"))
-        for sized, factor in ((users, USER_SIZE), (sessions, SESSION_SIZE)):
-            observations = observations.union(sized.select(F.inline(F.array(factor.observation))))
-        frequencies = store(observations.groupBy("factor", "context", "outcome").count(), f"{folder}/frequencies")
+        counted = [*_leaf_frequencies(events, keep), USER_SIZE.frequencies(users), SESSION_SIZE.frequencies(sessions)]
+        frequencies = store(reduce(DataFrame.union, counted), f"{folder}/frequencies")
         counts = keep(reduce(DataFrame.union, map(count_values, _numbers(events, steps, sessions))))
         histograms = learn_histograms(counts)
         return TrafficModel(frequencies, store(histograms, f"{folder}/histograms"), store(moves, f"{folder}/moves"))
@@ -113,7 +109,6 @@ def load_traffic_model(spark: SparkSession, folder: str) -> TrafficModel:
 
 def synthesize_lookalikes(users: DataFrame, model: TrafficModel, seed: int = DEFAULT_SEED) -> DataFrame:
     """Sessions of whole events for every ``user_no``, over the recorded days: the event keys and a ``body``."""
-    lottery = Lottery(model.frequencies, given=["factor", "context"], outcome=["outcome"], weight="count")
     histograms = {name: (null_share, edges) for name, null_share, edges in model.histograms.collect()}
 
     def number(name: str, bits: str, kind: str = "bigint") -> str:
@@ -126,11 +121,11 @@ def synthesize_lookalikes(users: DataFrame, model: TrafficModel, seed: int = DEF
         return rows.withColumns(drawn)
 
     def with_factors(rows: DataFrame, factors: Sequence[Factor]) -> DataFrame:
+        lottery = _lottery(model.frequencies, factors)
         for factor in factors:
             asking = rows.withColumns({"factor": F.lit(factor.name), "context": factor.context})
             drawn = lottery.draw(asking, derive(row_bits(seed, factor.per), factor.name))
-            schema = ", ".join(f"{name} {_TYPES.get(name, 'bigint')}" for name in factor.values)
-            rows = drawn.select(*rows.columns, F.inline(F.array(F.from_json("outcome", schema))))
+            rows = drawn.select(*rows.columns, *(f"_values.{name}" for name in factor.values))
         return rows
 
     within_cell = Real(0, 1, places=6)
@@ -141,8 +136,14 @@ def synthesize_lookalikes(users: DataFrame, model: TrafficModel, seed: int = DEF
     sessions = with_factors(fan_out(clients, "sessions", "session_no", _USER), [SESSION_SIZE])
     sessions = with_numbers(sessions, _SESSION, "first_start", "updated")
     sessions = with_draws(sessions, recipes_for("session_id") | {"_shift": Integer(-HOUR, HOUR)}, _SESSION, seed)
-    steps = _walk(sessions, model.moves, number("gap", row_bits(seed, EVENT_KEYS)), seed)
-    steps = with_factors(with_numbers(steps, EVENT_KEYS, "dwell", "rating"), STEP_FACTORS)
+    # What a session's steps share travels as one value, which sorts and joins copy without looking into it.
+    shared = F.struct(*(name for name in sessions.columns if name not in (*_SESSION, "steps"))).alias("_shared")
+    packed = sessions.select(*_SESSION, "steps", shared)
+    steps = _walk(packed, model.moves, number("gap", row_bits(seed, EVENT_KEYS)), seed)
+    steps = with_numbers(steps, EVENT_KEYS, "dwell", "rating")
+    # Resources are many, so they get a lottery of their own and leave the others' small enough to broadcast.
+    steps = with_draws(with_factors(steps, STEP_FACTORS[:-1]), recipes_for("nav_id", "event_id"), EVENT_KEYS, seed)
+    events = with_factors(steps, STEP_FACTORS[-1:]).select("*", "_shared.*")
 
     finished = {
         "start_time": "first_start + _shift + elapsed",
@@ -152,11 +153,27 @@ def synthesize_lookalikes(users: DataFrame, model: TrafficModel, seed: int = DEF
         "latitude": "if(latitude = 90, latitude, round(latitude + _north, 6))",
         "longitude": "if(longitude = 180, longitude, round(longitude + _east, 6))",
     }
-    events = with_draws(steps, recipes_for("nav_id", "event_id"), EVENT_KEYS, seed)
     flat = events.withColumns({name: F.expr(value) for name, value in finished.items()})
     return nest(flat, flat_mapping() | {PATH_OF["gh_type"]: "gh_type"}, keep=EVENT_KEYS)
 
 
+def _leaf_frequencies(events: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """The frequencies of each factor of leaves. Copies count once, and only rows that may be copies are shuffled."""
+    factors, in_doubt = (*CLIENT_FACTORS, *STEP_FACTORS), may_repeat(events, ["event_no"])
+    leaves = fields(events, "event_no", SCREEN, *(name for factor in factors for name in factor.values))
+    recorded = leaves.where(~in_doubt).union(keep(leaves.where(in_doubt).distinct()))
+    in_cells = recorded.withColumns({name: F.floor(name).cast("double") for name in ("latitude", "longitude")})
+    return [factor.frequencies(in_cells) for factor in factors]
+
+
+def _lottery(frequencies: DataFrame, factors: Sequence[Factor]) -> Lottery:
+    """Draws these factors' ``_values``, which are parsed once per outcome instead of once per draw."""
+    schema = ", ".join(f"{name} {_TYPES.get(name, 'bigint')}" for factor in factors for name in factor.values)
+    seen = frequencies.where(F.col("factor").isin([factor.name for factor in factors]))
+    parsed = seen.withColumn("_values", F.from_json("outcome", schema))
+    return Lottery(parsed, given=["factor", "context"], outcome=["outcome", "_values"], weight="count")
+
+
 def _numbers(events: DataFrame, steps: DataFrame, sessions: DataFrame) -> list[DataFrame]:
     """Tables of the numbers that describe an event, a gap between events and a session."""
     per_event = distinct_fields(events, START, END, "app_installed_time", "last_update_time", "rating").selectExpr(

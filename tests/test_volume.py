@@ -5,6 +5,7 @@ import random
 import pytest
 
 from clickloom.delivery import dispatch, outbox
+from clickloom.models import lookalike
 from tests.builders import event, frame, receipt, run, write_tables
 from tests.support import JOBS, SQL_OF, assert_same_rows, bytes_moved, query, rows_of, settings
 
@@ -80,3 +81,17 @@ def test_a_paced_feed_shuffles_bodies_only_to_queue_and_to_send_them(spark, wide
     assert {row["batch_no"] for row in rows} == {0, 1}
     assert moved["shuffled"] < 2.5 * ALL_BODIES
     assert moved["written"] < 2.5 * ALL_BODIES
+
+
+def test_lookalikes_handle_a_text_once_per_outcome_instead_of_once_per_event(spark, tmp_path, capsys):
+    text = filler(0, 2 * BODY_BYTES)
+    recorded = [event(n, n, description=text) for n in (*range(EVENTS), 0, 0)]
+    events = spark.read.parquet(f"{write_tables(tmp_path, app_events=recorded)}/app_events.parquet")
+    with bytes_moved(spark, tmp_path) as moved:
+        model = lookalike.learn_traffic(events, f"{tmp_path}/model")
+    assert moved["shuffled"] < 0.2 * ALL_BODIES
+    assert [row["count"] for row in rows_of(model.frequencies)] == [EVENTS] * 8
+    made = lookalike.synthesize_lookalikes(spark.range(2).toDF("user_no"), model)
+    made.explain("formatted")
+    assert "from_json" not in capsys.readouterr().out
+    assert [row["body"]["payload"]["description"] for row in rows_of(made)] == [text] * 2
