@@ -16,6 +16,7 @@ from clickloom.functions.logic import succeeded
 from clickloom.operators.expand import label_table
 from clickloom.plans import all_jobs
 from clickloom.session import start_session
+from clickloom.sources.exports import LINES_COMPRESSION
 from clickloom.sources.files import remember
 from clickloom.sources.stored import StoredTable
 from clickloom.sources.tables import stream_files
@@ -38,7 +39,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    _add_traffic_options(command("export", _export), COMPACT)
+    export = _add_traffic_options(command("export", _export), COMPACT)
+    export.add_argument("--compression", default=LINES_COMPRESSION, help="a codec of Spark's, or none for plain text")
     _add_collector_options(_add_traffic_options(command("send", _send), COMPACT))
     _add_collector_options(_add_traffic_options(command("send-background", _send_background), WIDE))
     command("jobs", _list_jobs)
@@ -105,7 +107,8 @@ def _collector(arguments: argparse.Namespace) -> Collector:
 
 def _export(arguments: argparse.Namespace) -> None:
     """Synthesize traffic into files of JSON lines, without sending it."""
-    lines = export_traffic(_users(start_session(), arguments), _traffic(arguments, int(time.time())), arguments.output)
+    users, traffic = _users(start_session(), arguments), _traffic(arguments, int(time.time()))
+    lines = export_traffic(users, traffic, arguments.output, arguments.compression)
     print(f"Exported {lines.count()} events to {arguments.output}")
 
 

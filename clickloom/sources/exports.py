@@ -18,13 +18,16 @@ from clickloom.schema import EVENT_TYPE, PATH_OF, event_type
 from clickloom.sources.files import escape_glob, list_paths, move
 from clickloom.sources.stored import StoredTable
 
+# Every line repeats the same keys, so lines shrink a lot. Most readers of JSON lines unpack gzip by themselves.
+LINES_COMPRESSION = "gzip"
+
 _DAY = "queued_day"
 _EVENTS_PER_BLOCK_BITS = 17
 
 
-def write_lines(events: DataFrame, folder: str) -> None:
-    """Make the events' bodies the content of the export in ``folder``."""
-    table = StoredTable(events.sparkSession, folder, file_format="text")
+def write_lines(events: DataFrame, folder: str, compression: str = LINES_COMPRESSION) -> None:
+    """Make the events' bodies the content of the export in ``folder``. Compression ``"none"`` gives plain text."""
+    table = StoredTable(events.sparkSession, folder, file_format="text", compression=compression)
     table.replace(events.select(wire_json("body")))
     _set_aside(events.sparkSession, folder, [commit.path for commit in table.commits()[:-1]])
 

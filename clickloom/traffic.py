@@ -20,7 +20,7 @@ from clickloom.functions.logic import succeeded
 from clickloom.functions.nesting import leaf
 from clickloom.operators.generate import EVENT_KEYS, generate_events
 from clickloom.operators.shape import nest_flat_rows, require_columns, split_by_identity
-from clickloom.sources.exports import read_lines, write_lines
+from clickloom.sources.exports import LINES_COMPRESSION, read_lines, write_lines
 from clickloom.sources.stored import StoredTable, store
 from clickloom.sources.tables import FLAT_COLUMNS
 from clickloom.streaming.runner import StreamJob, start_stream
@@ -108,9 +108,9 @@ def send_in_background(
     return Acknowledgement(STARTED, StreamJob(query, campaign.receipts.read))
 
 
-def export_traffic(users: DataFrame, traffic: Traffic, folder: str) -> DataFrame:
+def export_traffic(users: DataFrame, traffic: Traffic, folder: str, compression: str = LINES_COMPRESSION) -> DataFrame:
     """Synthesize traffic into ``folder`` as JSON lines, in place of any earlier batch, and read it back."""
-    write_lines(traffic.events_for(users), folder)
+    write_lines(traffic.events_for(users), folder, compression)
     return read_lines(users.sparkSession, folder)
 
 

@@ -1,12 +1,15 @@
 """Bodies are by far the widest part of an event, so jobs move them as seldom as they can."""
 
+import gzip
 import random
 
 import pytest
 
 from clickloom.delivery import dispatch, outbox
 from clickloom.models import lookalike
-from tests.builders import event, frame, receipt, run, write_tables
+from clickloom.traffic import Traffic, export_traffic
+from clickloom.vocabulary import COMPACT
+from tests.builders import T0, event, frame, receipt, run, write_tables
 from tests.support import JOBS, SQL_OF, assert_same_rows, bytes_moved, query, rows_of, settings
 
 EVENTS, BODY_BYTES = 300, 20_000
@@ -95,3 +98,13 @@ def test_lookalikes_handle_a_text_once_per_outcome_instead_of_once_per_event(spa
     made.explain("formatted")
     assert "from_json" not in capsys.readouterr().out
     assert [row["body"]["payload"]["description"] for row in rows_of(made)] == [text] * 2
+
+
+def test_an_export_is_packed_unless_plain_text_is_asked_for(spark, tmp_path):
+    users, traffic = spark.range(40).toDF("user_no"), Traffic(COMPACT, T0)
+    lines = sorted(row.json_line.encode() for row in export_traffic(users, traffic, f"{tmp_path}/packed").collect())
+    packed = b"".join(file.read_bytes() for file in tmp_path.glob("packed/*/part-*"))
+    assert len(packed) < sum(map(len, lines)) / 5
+    assert sorted(gzip.decompress(packed).splitlines()) == lines
+    export_traffic(users, traffic, f"{tmp_path}/plain", compression="none")
+    assert sorted(b"".join(file.read_bytes() for file in tmp_path.glob("plain/*/part-*")).splitlines()) == lines
