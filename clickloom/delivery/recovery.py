@@ -10,6 +10,7 @@ from clickloom.delivery.outbox import BODY_COMPRESSION, Outbox
 from clickloom.delivery.sender import Route, as_requests
 from clickloom.delivery.transport import ATTEMPT_HEADER, Collector
 from clickloom.functions.logic import is_passing_failure, is_server_failure, succeeded
+from clickloom.operators.sieve import may_be_among
 from clickloom.sources.stored import StoredTable
 from clickloom.sources.tables import SCHEMAS
 
@@ -66,7 +67,9 @@ def resume(events: DataFrame, history: ReceiptHistory, collector: Collector) ->
     outcome = ["status", "message", "transport_error"]
     attempted = history.last_attempts().select("event_no", *outcome)
     known = events.select("event_no", "run_id").distinct().join(attempted, "event_no")
-    unsent = events.select("event_no", "run_id", "body").join(attempted, "event_no", "left_anti")
+    may_be_unsent = may_be_among(events.join(attempted, "event_no", "left_anti"), ["event_no"])
+    candidates = events.select("event_no", "run_id", "body").where(may_be_unsent)
+    unsent = candidates.join(attempted.where(may_be_unsent), "event_no", "left_anti")
     sent = history.send(unsent, collector, "resume")
     earlier, resumed = (
         rows.select("event_no", "run_id", F.lit(flag).alias("resumed"), *outcome)

@@ -108,3 +108,7 @@ def test_an_export_is_packed_unless_plain_text_is_asked_for(spark, tmp_path):
     assert sorted(gzip.decompress(packed).splitlines()) == lines
     export_traffic(users, traffic, f"{tmp_path}/plain", compression="none")
     assert sorted(b"".join(file.read_bytes() for file in tmp_path.glob("plain/*/part-*")).splitlines()) == lines
+
+
+def test_resuming_shuffles_only_the_bodies_that_are_still_to_be_sent(moved_by):
+    assert moved_by("resume_delivery", broadcast="-1")["shuffled"] < 0.2 * ALL_BODIES
