@@ -83,7 +83,9 @@ def redeliver(events: DataFrame, history: ReceiptHistory, collector: Collector)
     due = history.last_attempts().where(~F.col("delivered") & is_passing_failure()).select(
         "event_no", F.col("attempts").alias("earlier_attempts"), F.col("status").alias("previous_status")
     )
-    return history.send(events.select("event_no", "run_id", "body").join(due, "event_no"), collector, "redeliver")
+    may_be_due = may_be_among(due, ["event_no"])
+    candidates = events.select("event_no", "run_id", "body").where(may_be_due)
+    return history.send(candidates.join(due.where(may_be_due), "event_no"), collector, "redeliver")
 
 
 class Settlement(NamedTuple):

@@ -112,3 +112,7 @@ def test_an_export_is_packed_unless_plain_text_is_asked_for(spark, tmp_path):
 
 def test_resuming_shuffles_only_the_bodies_that_are_still_to_be_sent(moved_by):
     assert moved_by("resume_delivery", broadcast="-1")["shuffled"] < 0.2 * ALL_BODIES
+
+
+def test_sending_again_shuffles_only_the_bodies_that_failed(moved_by):
+    assert moved_by("redeliver_failures", broadcast="-1")["shuffled"] < 0.2 * ALL_BODIES
