@@ -12,6 +12,7 @@ from clickloom.delivery.transport import RUN_HEADER, SENDERS_HEADER, Collector
 from clickloom.functions.logic import is_passing_failure, succeeded
 from clickloom.operators.ordered import with_position
 from clickloom.operators.shape import encode_json
+from clickloom.operators.sieve import may_be_among
 from clickloom.operators.skew import join_evenly
 from clickloom.session import small_table, task_slots
 from clickloom.sources.stored import StoredTable
@@ -25,6 +26,9 @@ SENDERS_TOO_SLOW = "limit not reached: the senders could not go faster"
 # Senders that reach less than this share of a trial's rate are the bottleneck themselves.
 _KEEPING_UP = 0.8
 
+# Fetching bodies takes a pass over all events, so this many times as many are fetched as are needed so far.
+_FETCH_AHEAD = 16
+
 _TRIAL_SCHEMA = (
     "trial_no int, target_rate double, achieved_rate double, events bigint, failures bigint, "
     "mean_elapsed_ms double, sustained boolean"
@@ -66,13 +70,12 @@ def search_capacity(
         raise ValueError("rates, trial length, precision and the number of senders must be positive")
     spark = events.sparkSession
     senders = min(senders, task_slots(spark))
-    pool = _shuffled(events, f"{folder}/events")
-    pool_size, used, trials = pool.count(), 0, []
+    pool, used, trials = _Pool(events, folder), 0, []
     rate, highest_good, lowest_bad = float(min(first_rate, max_rate)), 0.0, math.inf
     outcome = None
-    for trial_no in count(1) if pool_size else ():
+    for trial_no in count(1) if pool.size else ():
         size = math.ceil(rate * trial_seconds)
-        turns = _take_turns(pool, pool_size, used, size).withColumn("trial_no", F.lit(trial_no))
+        turns = _take_turns(pool.covering(used + size), pool.size, used, size).withColumn("trial_no", F.lit(trial_no))
         measured = _run_trial(turns, collector, f"{folder}/trial-{trial_no}", rate, size, senders, lead_ms)
         sustained = measured.failures <= tolerance * measured.events
         trials.append((trial_no, rate, *measured, sustained))
@@ -95,14 +98,32 @@ def search_capacity(
     return small_table(spark, trials, _TRIAL_SCHEMA).withColumns(verdict)
 
 
-def _shuffled(events: DataFrame, folder: str) -> DataFrame:
-    """Each event once, encoded and stored in a random order that ``slot`` counts from 0."""
-    claim(events.sparkSession, f"{folder}.json", {"events": Census.of(events)})
-    pool = StoredTable(events.sparkSession, folder)
-    if not pool.commits():
-        drawn = encode_json(events).withColumns({"_all": F.lit(0), "_draw": F.xxhash64("event_no")})
-        pool.append(with_position(drawn, ["_all"], ["_draw", "event_no"], "slot").drop("_all", "_draw"))
-    return pool.read()
+class _Pool:
+    """Each event once, in a random order that ``slot`` counts from 0.
+
+    Only the event numbers are put in order. Bodies are fetched, encoded and stored as the trials come to them.
+    """
+
+    def __init__(self, events: DataFrame, folder: str) -> None:
+        claim(events.sparkSession, f"{folder}/events.json", {"events": Census.of(events)})
+        order, self._bodies = (StoredTable(events.sparkSession, f"{folder}/{name}") for name in ("order", "events"))
+        if not order.commits():
+            drawn = events.select("event_no").withColumns({"_all": F.lit(0), "_draw": F.xxhash64("event_no")})
+            order.append(with_position(drawn, ["_all"], ["_draw", "event_no"], "slot").select("event_no", "slot"))
+        self._events, self._order = events, order.read()
+        self.size = self._order.count()
+        self._fetched = self._bodies.read().count() if self._bodies.commits() else 0
+
+    def covering(self, turns: int) -> DataFrame:
+        """The encoded events of at least the first so many slots, or of all if there are fewer."""
+        if self._fetched < min(turns, self.size):
+            stop = min(_FETCH_AHEAD * turns, self.size)
+            slots = self._order.where(F.col("slot").between(self._fetched, stop - 1))
+            candidates = self._events.where(may_be_among(slots, ["event_no"])).dropDuplicates(["event_no"]).drop("slot")
+            placed = candidates.join(slots.toDF("_drawn", "slot"), F.expr("event_no <=> _drawn")).drop("_drawn")
+            self._bodies.append(encode_json(placed).sortWithinPartitions("slot"))
+            self._fetched = stop
+        return self._bodies.read()
 
 
 def _take_turns(pool: DataFrame, pool_size: int, used: int, size: int) -> DataFrame:

@@ -5,8 +5,10 @@ import random
 
 import pytest
 
-from clickloom.delivery import dispatch, outbox
+from clickloom.delivery import capacity, dispatch, outbox
+from clickloom.delivery.dry_run import AcceptingTransport
 from clickloom.models import lookalike
+from clickloom.sources.tables import read_table
 from clickloom.traffic import Traffic, export_traffic
 from clickloom.vocabulary import COMPACT
 from tests.builders import T0, event, frame, receipt, run, write_tables
@@ -116,3 +118,13 @@ def test_resuming_shuffles_only_the_bodies_that_are_still_to_be_sent(moved_by):
 
 def test_sending_again_shuffles_only_the_bodies_that_failed(moved_by):
     assert moved_by("redeliver_failures", broadcast="-1")["shuffled"] < 0.2 * ALL_BODIES
+
+
+def test_a_capacity_search_fetches_bodies_as_its_trials_come_to_them(spark, wide_dir, recorder, tmp_path, monkeypatch):
+    monkeypatch.setattr(capacity, "_FETCH_AHEAD", 2, raising=False)
+    events, collector = read_table(spark, wide_dir, "app_events"), recorder.collector(AcceptingTransport)
+    with bytes_moved(spark, tmp_path) as moved:
+        capacity.search_capacity(events, collector, str(tmp_path), first_rate=2, max_rate=8, trial_seconds=1, senders=1)
+    order = events.selectExpr("event_no", "xxhash64(event_no) as draw").distinct().orderBy("draw").head(2 + 4 + 8)
+    assert [int(request["id"][-6:], 16) for request in recorder.requests()] == [row.event_no for row in order]
+    assert moved.total() < 0.6 * ALL_BODIES
