@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickloom.delivery.outbox import Census, Outbox
 from clickloom.delivery.sender import Route, as_requests
 from clickloom.delivery.transport import RUN_HEADER, Collector
+from clickloom.functions.quoting import identifier
 from clickloom.operators.skew import join_evenly
 
 
@@ -32,6 +33,11 @@ def with_run(events: DataFrame, runs: DataFrame, how: str = "inner") -> DataFram
     return join_evenly(events, runs, ["run_id"], spread_by=["event_no"], how=how)
 
 
+def run_first(events: DataFrame) -> DataFrame:
+    """Put ``run_id`` before the other columns, where the receipts of a delivery by runs have it."""
+    return events.select("run_id", *map(identifier, events.drop("run_id").columns))
+
+
 def deliver(
     events: DataFrame,
     collector: Collector,
@@ -55,6 +61,9 @@ def deliver(
     if route.addresses is not None:
         without_credentials = F.regexp_replace("collector_url", r"(?<=//)[^/]*@|\?.*", "").alias("place")
         identity["addresses"] = Census.of(route.addresses.select(without_credentials).distinct())
+    if route.pauses is not None:
+        in_use = route.pauses.join(events.select("run_id").distinct(), "run_id", "left_semi")
+        identity["pauses"] = Census.of(in_use.select("run_id", "pause_ms"))
     outbox = Outbox(events.sparkSession, folder, collector, key, identity, senders, wave_events, after_wave)
     lane = F.pmod(F.xxhash64(*key), F.lit(outbox.senders)) if lane is None else lane
     outbox.deliver(as_requests(events, lane, route), route, census.rows)

@@ -9,13 +9,14 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.delivery.reports import log_lines
-from clickloom.delivery.sender import DUE_MS, LANE, NOT_BEFORE_MS, URL, Route, post
+from clickloom.delivery.sender import DUE_MS, LANE, NOT_BEFORE_MS, PAUSE_MS, URL, Route, post
 from clickloom.delivery.transport import Collector
 from clickloom.functions.quoting import identifier
+from clickloom.operators.lookup import Lookup, deal_with_lookups
 from clickloom.operators.sieve import drop_repeats, with_range
 from clickloom.operators.skew import join_evenly
 from clickloom.session import task_count
@@ -32,6 +33,8 @@ BODY_COMPRESSION = "zstd"
 _MOST_FILES_PER_WAVE = 128
 # A wave's commit number is its batch's number times this, plus its own.
 _WAVES_PER_BATCH = 10**9
+# The lanes' clocks are stored anew only after this many events for each, which keeps that cost per event fixed.
+_EVENTS_PER_STORED_CLOCK = 16
 
 
 class Census(NamedTuple):
@@ -92,6 +95,7 @@ class Outbox:
         """Send requests wave by wave: rows with equal keys once, and each lane's in the order of the key."""
         started_ms = None
         for number, wave in self.waves(requests, self._key, self.wave_events, rows, batch_no, has_copies):
+            lookups, filled = [], {}
             if not self.receipts.commits(number):
                 if route.addresses is not None:
                     addresses = route.addresses.select("run_id", F.col("collector_url").alias(URL))
@@ -100,9 +104,9 @@ class Outbox:
                     started_ms = self._start_of_schedule(wave, route.lead_ms, started_ms)
                     wave = wave.withColumn(DUE_MS, F.col(DUE_MS) + started_ms)
                     wave = wave.withColumn(NOT_BEFORE_MS, F.col(DUE_MS))
-                if route.pause_ms is not None:
-                    wave = self._with_lane_clocks(wave, number)
-            self.send(self._dealt_to_senders(wave), number)
+                lookups, filled = self._lookups(route, number)
+            dealt = self._dealt_to_senders(wave, lookups).withColumns(filled)
+            self.send(dealt.select(*map(identifier, wave.columns)), number)
 
     def waves(
         self,
@@ -141,11 +145,24 @@ class Outbox:
         if self.log.append(log_lines(self.receipts.read(number), list(shown)), number) and self._after_wave:
             self._after_wave()
 
-    def _dealt_to_senders(self, wave: DataFrame) -> DataFrame:
-        """Give each lane to one sender. A single shuffle groups the lanes and brings copies together."""
+    def _lookups(self, route: Route, number: int) -> tuple[list[Lookup], dict[str, Column]]:
+        """The tables in which a wave's requests are looked up, and the columns that are then filled from them."""
+        lookups, filled = [], {}
+        if route.pauses is not None:
+            lookups.append(Lookup(route.pauses.select("run_id", F.col("pause_ms").alias("_run_pause_ms")), "run_id"))
+            own = F.col("_run_pause_ms")
+            filled |= {"pause_ms": own, PAUSE_MS: F.when(own >= 0, own.cast("long")).otherwise(F.col(PAUSE_MS))}
+        is_paced = route.pause_ms is not None or route.pauses is not None
+        if is_paced and (clocks := self._lane_clocks(number)) is not None:
+            lookups.append(Lookup(clocks, LANE))
+            filled[NOT_BEFORE_MS] = F.greatest(NOT_BEFORE_MS, "free_ms")
+        return lookups, filled
+
+    def _dealt_to_senders(self, wave: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+        """Give each lane to one sender. A single shuffle groups the lanes, brings copies together and adds lookups."""
         order = ["_sender", LANE, *self._key]
         dealt = wave.withColumn("_sender", F.pmod(LANE, F.lit(self.senders)).cast("int"))
-        once = dealt.repartitionById(self.senders, "_sender").dropDuplicates(order)
+        once = deal_with_lookups(dealt, self.senders, "_sender", lookups).dropDuplicates(order)
         return once.sortWithinPartitions(*order).drop("_sender")
 
     def _start_of_schedule(self, wave: DataFrame, lead_ms: int, started_ms: int | None) -> int:
@@ -154,18 +171,18 @@ class Outbox:
         in_time = self._collector.clock().now_ms() + lead_ms - first_due_ms
         return in_time if started_ms is None else max(started_ms, in_time)
 
-    def _with_lane_clocks(self, wave: DataFrame, number: int) -> DataFrame:
-        """Hold each lane back until its last pause in an earlier wave is over, so that its clock carries on."""
+    def _lane_clocks(self, number: int) -> DataFrame | None:
+        """When each lane's last pause in an earlier wave is over, so that its clock carries on. At first, none."""
         clocks = StoredTable(self._spark, f"{self._folder}/clocks", f"{LANE} bigint, free_ms bigint")
         receipts = StoredTable(self._spark, self.receipts.folder, clocks.schema)
         # The clocks that are stored under a wave's number sum up the receipts of all waves before it.
         summed_up = clocks.next_number() - 1
         newer = [commit.path for commit in receipts.commits() if summed_up <= commit.number < number]
-        if newer:
-            readings = receipts.read_paths(newer).union(clocks.read())
-            clocks.replace(readings.groupBy(LANE).agg(F.max("free_ms").alias("free_ms")), number)
-        if not clocks.commits(number):
-            return wave
-        held = join_evenly(wave, clocks.read(number), [LANE], spread_by=self._key, how="left")
-        waiting = held.withColumn(NOT_BEFORE_MS, F.greatest(NOT_BEFORE_MS, "free_ms"))
-        return waiting.select(*map(identifier, wave.columns))
+        if not newer:
+            return clocks.read(number) if clocks.commits(number) else None
+        stored = clocks.read()
+        latest = receipts.read_paths(newer).union(stored).groupBy(LANE).agg(F.max("free_ms").alias("free_ms"))
+        if len(newer) * self.wave_events < _EVENTS_PER_STORED_CLOCK * stored.count():
+            return latest
+        clocks.replace(latest, number)
+        return clocks.read(number)

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.delivery.dispatch import deliver, run_lane, user_lane, with_run
+from clickloom.delivery.dispatch import deliver, run_first, run_lane, user_lane
 from clickloom.delivery.sender import DUE_MS, Route
 from clickloom.delivery.transport import Collector
 from clickloom.session import task_slots
@@ -25,9 +25,8 @@ def deliver_paced(
     **options: Any,
 ) -> DataFrame:
     """Post every run in order, resting for its ``pause_ms`` after each attempt, or for the default if it has none."""
-    paced = with_run(events, runs.select("run_id", "pause_ms"), how="left")
-    pause_ms = F.when(F.col("pause_ms") >= 0, F.col("pause_ms")).otherwise(default_pause_ms)
-    return deliver(paced, collector, folder, run_lane(), route=Route(pause_ms=pause_ms), **options)
+    route = Route(pause_ms=default_pause_ms, pauses=runs.select("run_id", "pause_ms"))
+    return deliver(run_first(events), collector, folder, run_lane(), route=route, **options)
 
 
 def deliver_rate_capped(

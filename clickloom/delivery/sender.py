@@ -25,6 +25,8 @@ NOT_BEFORE_MS = "_not_before_ms"
 DUE_MS = "due_ms"
 # Where a row is posted, if not to the collector's own address.
 URL = "_url"
+# How long a row's lane rests after it.
+PAUSE_MS = "_pause_ms"
 
 # The status on a receipt when no reply came. Column transport_error tells it from a real 500.
 NO_REPLY_STATUS = 500
@@ -32,7 +34,7 @@ NO_REPLY_STATUS = 500
 # What a receipt says about the attempt. free_ms is the lane's clock after the pause that follows it.
 OUTCOME_COLUMNS = "status int, message string, transport_error boolean, sent_ms bigint, elapsed_ms int, free_ms bigint"
 
-_REQUEST_COLUMNS = (LANE, NOT_BEFORE_MS, URL, "_body", "_pause_ms")
+_REQUEST_COLUMNS = (LANE, NOT_BEFORE_MS, URL, "_body", PAUSE_MS)
 # A column whose name starts like this holds the header named by the rest.
 _HEADER = "_header_"
 # Requests that have this column keep their text on the receipt if they are not delivered.
@@ -49,6 +51,8 @@ class Route(NamedTuple):
     :param pause_ms: how long the lane rests after the attempt, failed or not.
     :param headers: further headers. A null value leaves the header out.
     :param keep_failed: whether the receipt of an undelivered event also has its ``json_text``.
+    :param pauses: a table of ``run_id`` and ``pause_ms``, how long to rest instead, unless that is null or negative.
+        It is looked up as a wave goes out, and receipts show what was found as ``pause_ms``.
     """
 
     addresses: DataFrame | None = None
@@ -57,6 +61,7 @@ class Route(NamedTuple):
     pause_ms: Column | int | None = None
     headers: Mapping[str, Column] = MappingProxyType({})
     keep_failed: bool = False
+    pauses: DataFrame | None = None
 
 
 def as_requests(events: DataFrame, lane: Column | int = 0, route: Route = Route()) -> DataFrame:
@@ -64,7 +69,9 @@ def as_requests(events: DataFrame, lane: Column | int = 0, route: Route = Route(
 
     A nested body stays nested until it is posted, as it takes far less room in a stored table than its text.
     """
-    numbers = {LANE: lane, NOT_BEFORE_MS: 0, "_pause_ms": route.pause_ms}
+    if route.pauses is not None:
+        events = events.withColumn("pause_ms", F.lit(None).cast(route.pauses.schema["pause_ms"].dataType))
+    numbers = {LANE: lane, NOT_BEFORE_MS: 0, PAUSE_MS: route.pause_ms}
     if route.due_ms is not None:
         numbers[DUE_MS] = route.due_ms
     routed = events.withColumns(

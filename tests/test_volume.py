@@ -3,10 +3,11 @@
 import gzip
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
-from clickloom.delivery import capacity, dispatch, outbox
-from clickloom.delivery.dry_run import AcceptingTransport
+from clickloom.delivery import capacity, dispatch, outbox, pacing
+from clickloom.delivery.dry_run import AcceptingTransport, dry_run_collector
 from clickloom.models import lookalike
 from clickloom.sources.tables import read_table
 from clickloom.traffic import Traffic, export_traffic
@@ -64,6 +65,18 @@ def test_a_paced_delivery_shuffles_each_body_once(moved_by):
     assert moved_by("deliver_paced")["shuffled"] < 1.3 * ALL_BODIES
 
 
+def test_pauses_and_clocks_too_large_to_broadcast_cost_no_further_shuffle_of_bodies(moved_by):
+    assert moved_by("deliver_paced", broadcast="-1")["shuffled"] < 1.3 * ALL_BODIES
+
+
+def test_the_clocks_of_many_lanes_carry_on_without_being_stored_after_every_wave(spark, tmp_path):
+    events = frame(spark, "app_events", [event(n, run_id=n % 25) for n in range(50)])
+    runs = frame(spark, "delivery_runs", [run(n, pause_ms=n) for n in range(25)])
+    receipts = pacing.deliver_paced(events, runs, dry_run_collector(), str(tmp_path), senders=2, wave_events=10)
+    assert [row.sent_ms for row in receipts.orderBy("event_no").collect()] == [0] * 25 + [*range(25)]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("clocks/*/*.parquet")) <= 25
+
+
 def test_a_delivery_to_each_runs_address_shuffles_each_body_once(moved_by):
     assert moved_by("deliver_requests")["shuffled"] < 1.3 * ALL_BODIES
 

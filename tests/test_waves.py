@@ -82,6 +82,26 @@ def test_a_heavy_lane_never_opens_more_connections_than_senders(spark, split_hea
     assert all(a.free_ms <= b.sent_ms for a, b in pairwise(row for row in rows if row.run_id == 1))
 
 
+@pytest.mark.parametrize("senders, id_type", [(1, "int"), (2, "bigint")])
+def test_pauses_too_many_to_broadcast_keep_the_clocks_and_the_senders(spark, recorder, tmp_path, senders, id_type):
+    run_ids, pauses, taken = [1, 2, 3, 4, 5, None], {1: 7, 2: 0, 3: -5, 4: None, 9: 1}, [7, 0, 100, 100, 100, 100]
+    events = frame(spark, "app_events", [event(n, run_id=run_ids[n % 6]) for n in (*range(24), 3)])
+
+    def send(pauses):
+        runs = spark.createDataFrame([*pauses.items()] * 2, f"run_id {id_type}, pause_ms int")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            collector, folder = recorder.collector(), str(tmp_path)
+            receipts = pacing.deliver_paced(events, runs, collector, folder, senders=senders, wave_events=12)
+        return [(row.pause_ms, row.sent_ms, row.free_ms) for row in receipts.orderBy("event_no").collect()]
+
+    expected = [(pauses.get(run_ids[n % 6]), n // 6 * taken[n % 6], (n // 6 + 1) * taken[n % 6]) for n in range(24)]
+    assert send(pauses) == send(pauses | {9: 2}) == expected
+    assert recorder.ids().total() == 24
+    assert recorder.connections() <= 3 * senders
+    with pytest.raises(ValueError, match="differs in pauses"):
+        send(pauses | {1: 8})
+
+
 def test_the_echo_counts_a_run_across_waves(spark, tmp_path):
     collector = dry_run_collector(partial(EchoTransport, TOKEN, (tmp_path / "echo").as_uri()))
     runs = frame(spark, "delivery_runs", [run(1)])
