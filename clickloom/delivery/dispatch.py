@@ -15,6 +15,7 @@ from clickloom.delivery.outbox import Census, Outbox
 from clickloom.delivery.sender import Route, as_requests
 from clickloom.delivery.transport import RUN_HEADER, Collector
 from clickloom.functions.quoting import identifier
+from clickloom.operators.sieve import may_be_among
 from clickloom.operators.skew import join_evenly
 
 
@@ -56,7 +57,7 @@ def deliver(
     The collector never gets more than ``senders`` connections. The receipts and log lines of about every
     ``wave_events`` events are stored, and ``after_wave`` is called, before any more are sent.
     """
-    census = Census.of(events)
+    census = Census.of(events, None if route.addresses is None else route.addresses.select("run_id"))
     identity = {"events": census}
     if route.addresses is not None:
         without_credentials = F.regexp_replace("collector_url", r"(?<=//)[^/]*@|\?.*", "").alias("place")
@@ -72,6 +73,8 @@ def deliver(
 
 def deliver_runs(events: DataFrame, runs: DataFrame, collector: Collector, folder: str, **options: Any) -> DataFrame:
     """Post each event to its own run's ``collector_url``, in order. Events of unknown runs are not sent."""
-    known = with_run(events, runs.select("run_id"), how="left_semi")
+    known = events.select("run_id").distinct().join(runs, "run_id", "left_semi")
+    # The few unknown runs that pass this sieve are dropped when their wave finds no address for them.
+    candidates = run_first(events).where(may_be_among(known, ["run_id"]))
     route = Route(addresses=runs, headers={RUN_HEADER: F.col("run_id")})
-    return deliver(known, collector, folder, run_lane(), route=route, **options)
+    return deliver(candidates, collector, folder, run_lane(), route=route, **options)

@@ -18,7 +18,6 @@ from clickloom.delivery.transport import Collector
 from clickloom.functions.quoting import identifier
 from clickloom.operators.lookup import Lookup, deal_with_lookups
 from clickloom.operators.sieve import drop_repeats, with_range
-from clickloom.operators.skew import join_evenly
 from clickloom.session import task_count
 from clickloom.sources.files import escape_glob, list_paths, remember
 from clickloom.sources.stored import StoredTable
@@ -44,11 +43,19 @@ class Census(NamedTuple):
     checksum: str
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Census":
-        """Take the census in one scan without a shuffle. Spark cannot hash maps, so they go by their JSON."""
+    def of(cls, table: DataFrame, among: DataFrame | None = None) -> "Census":
+        """Take the census in one scan that shuffles only sums. Spark cannot hash maps, so they go by their JSON.
+
+        :param among: a table of key columns. Only the rows whose keys it holds are counted.
+        """
         columns = ((F.col(identifier(name)), "map<" in kind) for name, kind in table.dtypes)
         hashed = F.xxhash64(*(F.to_json(column) if has_map else column for column, has_map in columns))
-        return cls(*table.agg(F.count("*"), F.sum(hashed.cast("decimal(38, 0)")).cast("string")).first())
+        keys = [] if among is None else among.columns
+        sums = table.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(hashed.cast("decimal(38, 0)")).alias("_sum"))
+        if among is not None:
+            sums = sums.join(among, keys, "left_semi")
+        rows, checksum = sums.agg(F.sum("_rows"), F.sum("_sum").cast("string")).first()
+        return cls(rows or 0, checksum)
 
 
 def claim(spark: SparkSession, path: str, identity: Mapping[str, Any]) -> None:
@@ -97,11 +104,8 @@ class Outbox:
         for number, wave in self.waves(requests, self._key, self.wave_events, rows, batch_no, has_copies):
             lookups, filled = [], {}
             if not self.receipts.commits(number):
-                if route.addresses is not None:
-                    addresses = route.addresses.select("run_id", F.col("collector_url").alias(URL))
-                    wave = join_evenly(wave.drop(URL), addresses, ["run_id"], spread_by=self._key)
                 if route.due_ms is not None:
-                    started_ms = self._start_of_schedule(wave, route.lead_ms, started_ms)
+                    started_ms = self._start_of_schedule(wave, route, started_ms)
                     wave = wave.withColumn(DUE_MS, F.col(DUE_MS) + started_ms)
                     wave = wave.withColumn(NOT_BEFORE_MS, F.col(DUE_MS))
                 lookups, filled = self._lookups(route, number)
@@ -148,6 +152,10 @@ class Outbox:
     def _lookups(self, route: Route, number: int) -> tuple[list[Lookup], dict[str, Column]]:
         """The tables in which a wave's requests are looked up, and the columns that are then filled from them."""
         lookups, filled = [], {}
+        if route.addresses is not None:
+            addresses = route.addresses.select("run_id", F.col("collector_url").alias("_run_url"))
+            lookups.append(Lookup(addresses, "run_id", "inner"))
+            filled[URL] = F.col("_run_url")
         if route.pauses is not None:
             lookups.append(Lookup(route.pauses.select("run_id", F.col("pause_ms").alias("_run_pause_ms")), "run_id"))
             own = F.col("_run_pause_ms")
@@ -165,10 +173,12 @@ class Outbox:
         once = deal_with_lookups(dealt, self.senders, "_sender", lookups).dropDuplicates(order)
         return once.sortWithinPartitions(*order).drop("_sender")
 
-    def _start_of_schedule(self, wave: DataFrame, lead_ms: int, started_ms: int | None) -> int:
+    def _start_of_schedule(self, wave: DataFrame, route: Route, started_ms: int | None) -> int:
         """The time that due times count from. It moves on if a wave would otherwise begin late, and so in a burst."""
+        if route.addresses is not None:
+            wave = wave.groupBy("run_id").agg(F.min(DUE_MS).alias(DUE_MS)).join(route.addresses, "run_id", "left_semi")
         first_due_ms = wave.agg(F.min(DUE_MS)).first()[0] or 0
-        in_time = self._collector.clock().now_ms() + lead_ms - first_due_ms
+        in_time = self._collector.clock().now_ms() + route.lead_ms - first_due_ms
         return in_time if started_ms is None else max(started_ms, in_time)
 
     def _lane_clocks(self, number: int) -> DataFrame | None:

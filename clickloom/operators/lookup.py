@@ -1,7 +1,7 @@
 """Adding columns of other tables to wide rows, within a shuffle that those rows need anyway."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,14 +12,15 @@ from clickloom.operators.skew import fits_broadcast
 
 
 class Lookup(NamedTuple):
-    """A table with one row for each value of its column ``key``."""
+    """A table with one row for each value of its column ``key``, and ``how`` rows are joined to it."""
 
     table: DataFrame
     key: str
+    how: Literal["left", "inner"] = "left"
 
 
 def deal_with_lookups(rows: DataFrame, tasks: int, task: str, lookups: Sequence[Lookup] = ()) -> DataFrame:
-    """Move each row to the partition that its column ``task`` names, left joined to every one of the ``lookups``.
+    """Move each row to the partition that its column ``task`` names, joined to every one of the ``lookups``.
 
     The rows are shuffled once, however large the lookups are. Small ones are broadcast. The others are joined to
     the rows' distinct keys, and what is found travels in the rows' own shuffle to be handed out on arrival.
@@ -27,20 +28,21 @@ def deal_with_lookups(rows: DataFrame, tasks: int, task: str, lookups: Sequence[
     joined, large = rows, []
     for lookup in lookups:
         if fits_broadcast(lookup.table):
-            joined = joined.join(F.broadcast(lookup.table), lookup.key, "left")
+            joined = joined.join(F.broadcast(lookup.table), lookup.key, lookup.how)
         else:
             large.append(lookup)
     if not large:
         return joined.repartitionById(tasks, task)
     group = [task, *dict.fromkeys(lookup.key for lookup in large)]
     found = rows.select(*group).distinct()
-    for table, key in large:
+    for table, key, how in large:
         # Equal keys of different types hash differently, so those cannot be sieved.
         if table.schema[key].dataType == rows.schema[key].dataType:
             table = table.where(may_be_among(rows, [key]))
-        found = found.join(table, key, "left")
+        found = found.join(table, key, how)
     packed = found.select(*group, F.struct(*map(identifier, found.drop(*group).columns)).alias("_found"))
     # A window keeps the partitions that it is given, whereas Spark may deal the rows out anew for a join.
     dealt = joined.unionByName(packed, allowMissingColumns=True).repartitionById(tasks, task)
     shared = dealt.withColumn("_shared", F.first("_found", ignorenulls=True).over(Window.partitionBy(*group)))
-    return shared.where(F.isnull("_found")).select(*map(identifier, joined.columns), "_shared.*")
+    matched = shared.where(F.isnull("_found") & F.isnotnull("_shared"))
+    return matched.select(*map(identifier, joined.columns), "_shared.*")

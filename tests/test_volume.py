@@ -81,6 +81,10 @@ def test_a_delivery_to_each_runs_address_shuffles_each_body_once(moved_by):
     assert moved_by("deliver_requests")["shuffled"] < 1.3 * ALL_BODIES
 
 
+def test_addresses_too_large_to_broadcast_cost_no_further_shuffle_of_bodies(moved_by):
+    assert moved_by("deliver_requests", broadcast="-1")["shuffled"] < 1.3 * ALL_BODIES
+
+
 def test_a_stream_shuffles_each_body_once(moved_by):
     assert moved_by("deliver_stream")["shuffled"] < 1.3 * ALL_BODIES
 

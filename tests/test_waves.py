@@ -109,6 +109,23 @@ def test_the_echo_counts_a_run_across_waves(spark, tmp_path):
     assert [json.loads(row.message)["arrival_no"] for row in receipts.orderBy("event_no").collect()] == [*range(1, 10)]
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_unknown_runs_that_pass_the_sieve_are_neither_sent_nor_taken_for_sent(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr(dispatch, "may_be_among", lambda wanted, keys: F.lit(True))
+    collector = dry_run_collector(partial(EchoTransport, TOKEN, (tmp_path / "echo").as_uri()))
+    events = frame(spark, "app_events", [event(n, run_id=[1, 2, 3, None][n % 4]) for n in (*range(12), 0)])
+    known = [run(1) | {"collector_url": "https://a.invalid/in"}, run(2) | {"collector_url": None}]
+    send = partial(dispatch.deliver_runs, events, collector=collector, folder=str(tmp_path), senders=2, wave_events=4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        echoes = {row.event_no: json.loads(row.message) for row in send(frame(spark, "delivery_runs", known)).collect()}
+        with pytest.raises(ValueError, match="differs in events;"):
+            send(frame(spark, "delivery_runs", [*known, known[0] | {"run_id": 3}]))
+    urls = ["https://a.invalid/in", collector.url]
+    assert {number: (echo["url"], echo["arrival_no"]) for number, echo in echoes.items()} == {
+        number: (urls[number % 4], number // 4 + 1) for number in range(12) if number % 4 < 2
+    }
+
+
 def test_generated_traffic_goes_out_in_waves_and_owns_its_folder(spark, recorder, tmp_path):
     users, traffic, folder = spark.range(6).toDF("user_no"), Traffic(COMPACT, T0), str(tmp_path)
     assert send_and_report(users, traffic, dry_run_collector(), folder, wave_events=88).count() == 6
