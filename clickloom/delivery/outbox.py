@@ -30,6 +30,8 @@ BODY_COMPRESSION = "zstd"
 
 # Waves that lie scattered over more tasks than this are gathered before they are stored.
 _MOST_FILES_PER_WAVE = 128
+# About this many keys per wave are candidates for the waves' bounds, which is more than Spark samples from them.
+_BOUND_CANDIDATES_PER_WAVE = 1_000
 # A wave's commit number is its batch's number times this, plus its own.
 _WAVES_PER_BATCH = 10**9
 # The lanes' clocks are stored anew only after this many events for each, which keeps that cost per event fixed.
@@ -93,22 +95,33 @@ class Outbox:
         claim(spark, f"{folder}/delivery.json", {"collector": collector.fingerprint(), **identity})
         self._spark, self._folder, self._collector, self._key = spark, folder, collector, list(key)
         self._after_wave = after_wave
+        self._stored_clocks = 0
         self.receipts = StoredTable(spark, f"{folder}/receipts", compression=BODY_COMPRESSION)
         self.log = StoredTable(spark, f"{folder}/log")
 
     def deliver(
-        self, requests: DataFrame, route: Route, rows: int | None = None, batch_no: int = 0, has_copies: bool = True
+        self,
+        requests: DataFrame,
+        route: Route,
+        rows: int | None = None,
+        batch_no: int = 0,
+        once: DataFrame | None = None,
+        lanes: int | None = None,
     ) -> None:
-        """Send requests wave by wave: rows with equal keys once, and each lane's in the order of the key."""
+        """Send requests wave by wave: rows with equal keys once, and each lane's in the order of the key.
+
+        :param once: as for :meth:`waves`.
+        :param lanes: the most lanes that the delivery can ever have, if that is known.
+        """
         started_ms = None
-        for number, wave in self.waves(requests, self._key, self.wave_events, rows, batch_no, has_copies):
+        for number, wave in self.waves(requests, self._key, self.wave_events, rows, batch_no, once):
             lookups, filled = [], {}
             if not self.receipts.commits(number):
                 if route.due_ms is not None:
                     started_ms = self._start_of_schedule(wave, route, started_ms)
                     wave = wave.withColumn(DUE_MS, F.col(DUE_MS) + started_ms)
                     wave = wave.withColumn(NOT_BEFORE_MS, F.col(DUE_MS))
-                lookups, filled = self._lookups(route, number)
+                lookups, filled = self._lookups(route, number, lanes)
             dealt = self._dealt_to_senders(wave, lookups).withColumns(filled)
             self.send(dealt.select(*map(identifier, wave.columns)), number)
 
@@ -119,25 +132,34 @@ class Outbox:
         wave_rows: int,
         rows: int | None = None,
         batch_no: int = 0,
-        has_copies: bool = True,
+        once: DataFrame | None = None,
     ) -> Iterator[tuple[int, DataFrame]]:
         """Cut a table of ``rows`` rows into ranges of its key; yield each with the number to send it under.
 
         The ranges are stored, so a restart finds the same ones. A table that is a single wave needs no such copy.
-        Ranges and, if the table ``has_copies``, repeated rows are found by shuffling the keys alone.
+        Ranges and repeated rows are found by shuffling the keys alone.
+
+        :param once: the rows to send, if the caller has already dropped the table's repeats. The ranges are still
+            found in the table, which is cheaper to read.
         """
         folder, first = f"{self._folder}/backlog/{batch_no}", batch_no * _WAVES_PER_BATCH
-        count = remember(self._spark, f"{folder}/waves.json", lambda: math.ceil((rows or table.count()) / wave_rows))
+        to_send = table if once is None else once
+        count = remember(self._spark, f"{folder}/waves.json", lambda: math.ceil((rows or to_send.count()) / wave_rows))
         if count <= 1:
-            yield first, table
+            yield first, to_send
             return
         backlog = StoredTable(self._spark, folder, compression=BODY_COMPRESSION)
         if not backlog.commits():
-            once = drop_repeats(table, key) if has_copies else table
-            ranges = with_range(once, key, count, "_wave", f"{folder}/bounds")
-            files = ranges.select(F.spark_partition_id(), "_wave").distinct().count()
-            is_scattered = files > count * _MOST_FILES_PER_WAVE
-            backlog.append(ranges.hint("rebalance", "_wave") if is_scattered else ranges, 0, ["_wave"])
+            once = drop_repeats(table, key) if once is None else once
+            keys, one_in = table.select(*key), max(1, wave_rows // _BOUND_CANDIDATES_PER_WAVE)
+            candidates = keys.where(F.pmod(F.xxhash64(F.lit("bounds"), *key), one_in) == 0).distinct()
+            ranges = with_range(once, key, count, "_wave", f"{folder}/bounds", sized_by=candidates)
+            # A wave gets at most one file from each task that reads the table or drops its repeats.
+            if keys.rdd.getNumPartitions() + task_count(self._spark) > _MOST_FILES_PER_WAVE:
+                files = ranges.select(F.spark_partition_id(), "_wave").distinct().count()
+                if files > count * _MOST_FILES_PER_WAVE:
+                    ranges = ranges.hint("rebalance", "_wave")
+            backlog.append(ranges, 0, ["_wave"])
         paths = list_paths(self._spark, f"{escape_glob(backlog.commits()[0].path)}/_wave=*")
         for number, path in sorted((int(path.rpartition("=")[2]), path) for path in paths):
             yield first + number, backlog.read_paths([path]).drop("_wave")
@@ -149,7 +171,7 @@ class Outbox:
         if self.log.append(log_lines(self.receipts.read(number), list(shown)), number) and self._after_wave:
             self._after_wave()
 
-    def _lookups(self, route: Route, number: int) -> tuple[list[Lookup], dict[str, Column]]:
+    def _lookups(self, route: Route, number: int, lanes: int | None) -> tuple[list[Lookup], dict[str, Column]]:
         """The tables in which a wave's requests are looked up, and the columns that are then filled from them."""
         lookups, filled = [], {}
         if route.addresses is not None:
@@ -161,7 +183,7 @@ class Outbox:
             own = F.col("_run_pause_ms")
             filled |= {"pause_ms": own, PAUSE_MS: F.when(own >= 0, own.cast("long")).otherwise(F.col(PAUSE_MS))}
         is_paced = route.pause_ms is not None or route.pauses is not None
-        if is_paced and (clocks := self._lane_clocks(number)) is not None:
+        if is_paced and (clocks := self._lane_clocks(number, lanes)) is not None:
             lookups.append(Lookup(clocks, LANE))
             filled[NOT_BEFORE_MS] = F.greatest(NOT_BEFORE_MS, "free_ms")
         return lookups, filled
@@ -181,7 +203,7 @@ class Outbox:
         in_time = self._collector.clock().now_ms() + route.lead_ms - first_due_ms
         return in_time if started_ms is None else max(started_ms, in_time)
 
-    def _lane_clocks(self, number: int) -> DataFrame | None:
+    def _lane_clocks(self, number: int, lanes: int | None) -> DataFrame | None:
         """When each lane's last pause in an earlier wave is over, so that its clock carries on. At first, none."""
         clocks = StoredTable(self._spark, f"{self._folder}/clocks", f"{LANE} bigint, free_ms bigint")
         receipts = StoredTable(self._spark, self.receipts.folder, clocks.schema)
@@ -192,7 +214,10 @@ class Outbox:
             return clocks.read(number) if clocks.commits(number) else None
         stored = clocks.read()
         latest = receipts.read_paths(newer).union(stored).groupBy(LANE).agg(F.max("free_ms").alias("free_ms"))
-        if len(newer) * self.wave_events < _EVENTS_PER_STORED_CLOCK * stored.count():
+        # No clock is ever dropped, so once every lane has one there is nothing new to count.
+        if self._stored_clocks != lanes:
+            self._stored_clocks = stored.count()
+        if len(newer) * self.wave_events < _EVENTS_PER_STORED_CLOCK * self._stored_clocks:
             return latest
         clocks.replace(latest, number)
         return clocks.read(number)

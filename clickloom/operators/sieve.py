@@ -45,13 +45,16 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str], seen: DataFrame | None =
     return rows.where(~in_doubt).unionByName(settled)
 
 
-def with_range(rows: DataFrame, keys: Sequence[str], count: int, name: str, folder: str) -> DataFrame:
+def with_range(
+    rows: DataFrame, keys: Sequence[str], count: int, name: str, folder: str, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Cut the keys into about ``count`` equal ranges, and give each row its range's number without moving it.
 
     The bounds come from a sample, so they are stored in ``folder`` for all readers of the result to share.
+    Where ``rows`` is costly to read, ``sized_by`` is a cheaper table whose keys are spread alike.
     """
     position = F.struct(*keys)
-    ranged = rows.select(*keys).repartitionByRange(count, *keys)
+    ranged = (rows if sized_by is None else sized_by).select(*keys).repartitionByRange(count, *keys)
     firsts = ranged.groupBy(F.spark_partition_id()).agg(F.min(position).alias("first"))
     bounds = store(firsts.agg(F.sort_array(F.collect_list("first")).alias("firsts")), folder).scalar()
     numbered = rows.withColumn(name, F.lit(0))

@@ -8,12 +8,12 @@ from clickloom.sources.stored import StoredTable
 
 
 class Ledger:
-    """Numbered batches of rows, each with a note of the least and greatest value of its whole-number ``column``."""
+    """Numbered batches of rows, each with a note of its size and of the span of its whole-number ``column``."""
 
     def __init__(self, stored: StoredTable, column: str) -> None:
         self.stored = stored
         self._column = column
-        self._spans: dict[int, list[int | None]] = {}
+        self._notes: dict[int, list[int | None]] = {}
 
     def between(self, low: int | None, high: int | None, before: int) -> DataFrame:
         """The rows from ``low`` to ``high`` in the batches before that number. No other batch's files are opened."""
@@ -32,10 +32,18 @@ class Ledger:
 
     def span(self, number: int) -> list[int | None]:
         """The least and greatest value in a stored batch; both are none if it is empty."""
-        if number not in self._spans:
-            self._spans[number] = remember(
+        return self._note(number)[:2]
+
+    def size(self, number: int) -> int:
+        """The number of rows in a stored batch. They are counted again only if its note holds just the span."""
+        _, _, *size = self._note(number)
+        return size[0] if size else self.stored.read(number).count()
+
+    def _note(self, number: int) -> list[int | None]:
+        if number not in self._notes:
+            self._notes[number] = remember(
                 self.stored.spark,
                 f"{self.stored.folder}/_spans/{number}.json",
-                lambda: self.stored.read(number).agg(F.min(self._column), F.max(self._column)).first(),
+                lambda: self.stored.read(number).agg(F.min(self._column), F.max(self._column), F.count("*")).first(),
             )
-        return self._spans[number]
+        return self._notes[number]

@@ -70,8 +70,11 @@ def deliver_stream(
 
     def store_batch(batch: DataFrame, number: int) -> None:
         arrivals.stored.append(batch.withColumn("batch_no", F.lit(number).cast("long")), number)
-        unseen = drop_repeats(arrivals.stored.read(number), key, seen=arrivals.near(number))
-        outbox.deliver(unseen, route, batch_no=number, has_copies=False)
+        arrived, size = arrivals.stored.read(number), arrivals.size(number)
+        unseen = drop_repeats(arrived, key, seen=arrivals.near(number))
+        # A small batch is left to be counted without its repeats, since it needs no backlog if it is then one wave.
+        rows = size if size > 2 * outbox.wave_events else None
+        outbox.deliver(arrived, route, rows, batch_no=number, once=unseen, lanes=outbox.senders)
 
     return StreamJob(start_stream(requests, folder, store_batch, every=every), receipts.read)
 

@@ -57,8 +57,24 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def bytes_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Count what a block's tasks have ``shuffled`` or spilled and what they have ``written``, from an event log."""
-    context, jvm, moved = spark._jsc.sc(), spark._jvm, Counter()
+    """Count what a block's tasks have ``shuffled`` or spilled and what they have ``written``."""
+    moved = Counter()
+    with task_metrics(spark, folder) as tasks:
+        yield moved
+    for task in tasks:
+        moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"] + task["Disk Bytes Spilled"]
+        moved["written"] += task["Output Metrics"]["Bytes Written"]
+
+
+def rows_read(tasks: Iterable[Mapping[str, Any]]) -> int:
+    """How many rows the tasks of :func:`task_metrics` have read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict[str, Any]]]:
+    """List the metrics of a block's tasks once it has ended, from an event log."""
+    context, jvm, tasks = spark._jsc.sc(), spark._jvm, []
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
@@ -67,15 +83,14 @@ def bytes_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(log)
     try:
-        yield moved
+        yield tasks
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
     for line in (folder / "tasks").read_bytes().splitlines():
         if task := json.loads(line).get("Task Metrics"):
-            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"] + task["Disk Bytes Spilled"]
-            moved["written"] += task["Output Metrics"]["Bytes Written"]
+            tasks.append(task)
 
 
 def query(data_dir: str, sql: str) -> list[dict[str, Any]]:
