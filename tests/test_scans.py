@@ -1,5 +1,7 @@
 """Jobs read their input and their own stored tables as seldom as they can."""
 
+import json
+
 import pytest
 
 from clickloom.delivery import outbox
@@ -11,8 +13,8 @@ from clickloom.sources.ledger import Ledger
 from clickloom.sources.stored import StoredTable
 from clickloom.sources.tables import SCHEMAS, stream_files
 from clickloom.streaming.events import deliver_stream
-from tests.builders import event, frame
-from tests.support import rows_read, task_metrics
+from tests.builders import at, event, frame, write_tables
+from tests.support import JOBS, rows_of, rows_read, task_metrics
 
 
 @pytest.fixture
@@ -69,3 +71,16 @@ def test_a_ledger_reads_notes_that_hold_no_size(spark, tmp_path):
     ledger.stored.append(spark.range(3))
     remember(spark, f"{tmp_path}/_spans/0.json", lambda: [0, 2])
     assert (ledger.span(0), ledger.size(0)) == ([0, 2], 3)
+
+
+def test_verifying_reads_the_events_of_runs_without_lines_once_and_never_shuffles_them(spark, tmp_path):
+    events = [event(n, run_id=n // 20) for n in range(1000)]
+    lines = [
+        {"line_no": n, "run_id": 0, "received_at": at(0), "raw_text": json.dumps(events[n]["body"])} for n in range(20)
+    ]
+    folder = write_tables(tmp_path, app_events=events, collector_lines=lines)
+    with task_metrics(spark, tmp_path) as tasks:
+        verified = rows_of(JOBS["verify_received_bodies"](spark, folder))
+    assert sorted((row["event_no"], row["verdict"]) for row in verified) == [(n, "intact") for n in range(20)]
+    assert rows_read(tasks) < 1.5 * len(events)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 0.5 * len(events)
