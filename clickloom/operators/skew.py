@@ -64,21 +64,30 @@ class HeavyGroups:
         return F.when(self.holds_row, task_count(rows.sparkSession)).otherwise(1).cast("long")
 
 
-def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups:
+def find_heavy_groups(rows: DataFrame, keys: Sequence[str], count_first: bool = True) -> HeavyGroups:
     """Name the groups that hold over twice a task's fair share of the rows.
 
     Only the key columns are read, and the table is never shuffled: sizes are estimated from a few hundred rows per
     task, as Spark estimates range bounds. They only choose how rows are dealt to tasks, never which rows there are.
     Fewer groups than there are tasks can be heavy, which bounds what is collected.
+
+    :param count_first: whether to count the rows in a scan of their own, which keeps the sample that small. If not,
+        their number is estimated too, from a sample at the rate that the least limit needs: 1% by default.
     """
-    tasks, total = task_count(rows.sparkSession), rows.count()
+    tasks, total = task_count(rows.sparkSession), rows.count() if count_first else 0
     limit = max(1, 2 * total // tasks, int(rows.sparkSession.conf.get(MIN_HEAVY_ROWS, str(_DEFAULT_MIN_HEAVY_ROWS))))
-    if total <= limit:
+    if count_first and total <= limit:
         return HeavyGroups(keys, {}, limit)
     share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = rows.select(F.expr(_group_hash(keys)).alias("group")).sample(share, seed=0).groupBy("group").count()
+    sample = rows.select(F.expr(_group_hash(keys)).alias("group")).sample(share, seed=0)
+    sightings = (sample.groupBy("group") if count_first else sample.rollup("group")).count()
     largest = sightings.where(F.col("count") > share * limit).orderBy(F.desc("count")).limit(tasks).collect()
-    return HeavyGroups(keys, {group: round(seen / share) for group, seen in largest}, limit)
+    sizes = {group: round(seen / share) for group, seen in largest}
+    # No hash is null, so a null group is the rollup's total.
+    if None in sizes:
+        limit = max(limit, 2 * sizes.pop(None) // tasks)
+        sizes = {group: size for group, size in sizes.items() if size > limit}
+    return HeavyGroups(keys, sizes, limit)
 
 
 def join_evenly(

@@ -46,7 +46,7 @@ def write_daily(events: DataFrame, folder: str) -> None:
     day = utc_date(F.unix_seconds("queued_at"))
     block = F.shiftright("event_no", _EVENTS_PER_BLOCK_BITS)
     lines = events.select(day.alias(_DAY), block.alias("block"), "event_no", wire_json("body").alias("json_line"))
-    heavy = find_heavy_groups(events, ["event_no"])
+    heavy = find_heavy_groups(events, ["event_no"], count_first=False)
     if heavy:
         lines = lines.where(~heavy.holds_row).unionByName(lines.where(heavy.holds_row).distinct())
     # One shuffle brings copies together, keeps a day's files few, and still splits a busy day into blocks.

@@ -8,13 +8,15 @@ from clickloom.delivery import outbox
 from clickloom.delivery.dispatch import run_lane
 from clickloom.delivery.dry_run import dry_run_collector
 from clickloom.delivery.sender import Route
+from clickloom.operators.skew import MIN_HEAVY_ROWS, find_heavy_groups
+from clickloom.sources.exports import read_daily, write_daily
 from clickloom.sources.files import remember
 from clickloom.sources.ledger import Ledger
 from clickloom.sources.stored import StoredTable
-from clickloom.sources.tables import SCHEMAS, stream_files
+from clickloom.sources.tables import SCHEMAS, read_table, stream_files
 from clickloom.streaming.events import deliver_stream
 from tests.builders import at, event, frame, write_tables
-from tests.support import JOBS, rows_of, rows_read, task_metrics
+from tests.support import JOBS, rows_of, rows_read, settings, task_metrics
 
 
 @pytest.fixture
@@ -84,3 +86,29 @@ def test_verifying_reads_the_events_of_runs_without_lines_once_and_never_shuffle
     assert sorted((row["event_no"], row["verdict"]) for row in verified) == [(n, "intact") for n in range(20)]
     assert rows_read(tasks) < 1.5 * len(events)
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 0.5 * len(events)
+
+
+@pytest.mark.usefixtures("split_heavy_groups")
+@pytest.mark.parametrize(
+    "numbers, scans",
+    [([*range(100), *[7, None] * 5], 2), ([*range(100), *[7, None] * 150], 3), ([], 0)],
+    ids=["few copies", "flood of copies", "empty"],
+)
+def test_a_daily_export_looks_for_floods_of_copies_in_one_scan(spark, tmp_path, numbers, scans):
+    events = [event(number or 0, title=str(number)) | {"event_no": number} for number in numbers]
+    table = read_table(spark, write_tables(tmp_path, app_events=events), "app_events")
+    with task_metrics(spark, tmp_path) as tasks:
+        write_daily(table, f"{tmp_path}/export")
+    titles = [row["body"]["payload"]["title"] for row in rows_of(read_daily(spark, f"{tmp_path}/export"))]
+    assert sorted(titles) == sorted(set(map(str, numbers)))
+    assert rows_read(tasks) == scans * len(numbers)
+
+
+@pytest.mark.parametrize("least, sizes", [(2, [40_000, 30_000]), (5_000, [40_000, 30_000]), (50_000, [])])
+def test_one_scan_finds_the_heavy_groups_that_two_do(spark, least, sizes):
+    key = "case when id < 40000 then null when id < 70000 then 1 when id < 85000 then 2 else id end as key"
+    rows = spark.range(100_000, numPartitions=8).selectExpr(key)
+    with settings(spark, {MIN_HEAVY_ROWS: str(least)}):
+        counted, estimated = find_heavy_groups(rows, ["key"]), find_heavy_groups(rows, ["key"], count_first=False)
+    assert estimated.sizes.keys() == counted.sizes.keys()
+    assert list(estimated.sizes.values()) == pytest.approx(sizes, rel=0.1)
